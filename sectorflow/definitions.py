@@ -8,9 +8,15 @@ it costs, so that they can serve as documentation and as a test of the Spark pla
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def definition_names() -> set[str]:
+    """The names of all definitions."""
+    return set(_FILES)
+
 
 def definition(name: str) -> str:
     """The complete SQL text of a definition."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{definition(used[1])})", text)

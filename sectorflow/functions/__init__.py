@@ -1 +1,4 @@
-"""Column expressions for codes, numbers, names and dates."""
+"""Column expressions for codes, numbers, names and dates.
+
+An argument typed ``str`` is a column name or any SQL expression.
+"""

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sectorflow.functions.text import as_column
-
 # Code widths: national tariff line, product (HS6), product class (CPC), heading and chapter.
 TARIFF_LINE_DIGITS = 8
 PRODUCT_DIGITS = 6
@@ -17,27 +15,26 @@ FILLER_CODE = "999999"
 NO_CODE = ("", FILLER_CODE, "NULL", "missing")
 
 
-def pad_code(code: Column | str, digits: int = PRODUCT_DIGITS) -> Column:
+def pad_code(code: str, digits: int = PRODUCT_DIGITS) -> Column:
     """Restore lost leading zeros. Longer codes stay whole, so that checks can refuse them."""
-    code = as_column(code)
-    return F.when(F.length(code) < digits, F.lpad(code, digits, "0")).otherwise(code)
+    return F.expr(f"lpad({code}, greatest(length({code}), {digits}), '0')")
 
 
-def undot_code(code: Column | str) -> Column:
+def undot_code(code: str) -> Column:
     """Turn a dotted product code such as ``101.30`` into ``010130``."""
-    return pad_code(F.replace(code, F.lit(".")))
+    return pad_code(f"replace({code}, '.')")
 
 
-def tariff_line_to_hs6(code: Column | str, line_digits: int = TARIFF_LINE_DIGITS) -> Column:
+def tariff_line_to_hs6(code: str, line_digits: int = TARIFF_LINE_DIGITS) -> Column:
     """The product of a national tariff line: ``1012100`` gives ``010121``."""
-    return F.substring(F.lpad(code, line_digits, "0"), 1, PRODUCT_DIGITS)
+    return F.expr(f"left(lpad({code}, {line_digits}, '0'), {PRODUCT_DIGITS})")
 
 
-def is_code(cell: Column | str) -> Column:
+def is_code(cell: str) -> Column:
     """True where a correlation cell holds a code; null for null cells."""
-    return ~as_column(cell).isin(*NO_CODE)
+    return F.expr(f"{cell} NOT IN {NO_CODE}")
 
 
-def correlated_code(cell: Column | str) -> Column:
+def correlated_code(cell: str) -> Column:
     """A correlation cell as a padded product code, or null where it holds none."""
     return F.when(is_code(cell), pad_code(cell))

@@ -11,44 +11,43 @@ from sectorflow.functions.text import as_column
 # Spark's cast checks the grammar of a number but also takes NaN, Infinity, hex and suffixes such
 # as "1d". Allowing only these characters rules those out. Digits are spelled out because a class
 # without ranges is matched by one table lookup, several times faster on the largest table.
-DECIMAL_CHARACTERS = r"\A[0123456789eE.+\- \t\n\x0B\f\r]*+\z"
+DECIMAL_CHARACTERS = r"0123456789eE.+\- \t\n\x0B\f\r"
+DECIMAL_TEXT = rf"\A[{DECIMAL_CHARACTERS}]++\z"
+AMOUNT_TEXT = rf"\A[{DECIMAL_CHARACTERS},]++\z"
 
 DEFAULT_TOLERANCE = math.sqrt(sys.float_info.epsilon)
 
 
-def finite(number: Column | str) -> Column:
-    """The number, or null where it is NaN or infinite."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+def finite(number: str) -> Column:
+    """The number, or null where it is NaN or infinite. It is evaluated only once."""
+    return F.expr(f"nullif(nullif(nanvl({number}, NULL), double('inf')), double('-inf'))")
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(text: str) -> Column:
     """Read a finite ASCII decimal number, with optional sign and exponent; null otherwise."""
-    text = as_column(text)
-    number = F.when(text.rlike(DECIMAL_CHARACTERS), text.try_cast("double"))
-    # Unlike finite(), nullif evaluates its argument once.
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return finite(f"if({text} RLIKE r'{DECIMAL_TEXT}', try_cast({text} AS double), NULL)")
 
 
-def parse_amount(text: Column | str) -> Column:
-    """Read an amount that may have thousands commas; null if it is no number."""
-    return parse_decimal(F.replace(text, F.lit(",")))
+def parse_amount(text: str) -> Column:
+    """Read such a number with thousands commas allowed."""
+    number = f"try_cast(replace({text}, ',') AS double)"
+    return finite(f"if({text} RLIKE r'{AMOUNT_TEXT}', {number}, NULL)")
 
 
-def weighted_avg(rate: Column | str, weight: Column | str) -> Column:
+def weighted_avg(rate: str, weight: str) -> Column:
     """Aggregate: the mean rate over rows of positive weight, or 0 if there are none.
 
     A missing rate counts as 0 and keeps its weight.
     """
-    weight = as_column(weight)
-    positive = F.when((weight > 0) & ~F.isnan(weight), weight)
-    return F.coalesce(F.try_divide(F.sum(as_column(rate) * positive), F.sum(positive)), F.lit(0.0))
+    positive = f"if({weight} > 0, nanvl({weight}, NULL), NULL)"
+    return F.expr(f"coalesce(sum(({rate}) * {positive}) / sum({positive}), 0D)")
 
 
-def sum_where(value: Column | str, condition: Column | str) -> Column:
-    """Aggregate: the sum over rows that meet a condition (a column or SQL text), or 0."""
-    condition = F.expr(condition) if isinstance(condition, str) else condition
-    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0.0))
+def sum_where(value: str, condition: Column | str) -> Column:
+    """Aggregate: the sum over the rows that meet a condition, or 0 if none does."""
+    if isinstance(condition, str):
+        return F.expr(f"coalesce(sum(if({condition}, {value}, NULL)), 0D)")
+    return F.coalesce(F.sum(F.when(condition, F.expr(value))), F.lit(0.0))
 
 
 def share_of(part: Column | str, total: Column | str) -> Column:

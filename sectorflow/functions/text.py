@@ -11,8 +11,8 @@ ASCII_SPACE = " \t\n\v\f\r"
 
 
 def as_column(column: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
+    """Accept a column, a column name or a SQL expression."""
+    return F.expr(column) if isinstance(column, str) else column
 
 
 def quoted(name: str) -> str:
@@ -20,9 +20,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_missing(text: Column | str) -> Column:
+def is_missing(text: str) -> Column:
     """True for null and empty text. A space is a value."""
-    return F.coalesce(text, F.lit("")) == ""
+    return F.expr(f"coalesce({text}, '') = ''")
 
 
 def trim_space(text: Column | str) -> Column:

@@ -113,7 +113,7 @@ def refresh_sectors(
         remaining = changed.where("trade_value IS NOT NULL")
         return stored.join(changed, key, "left_anti").unionByName(remaining)
 
-    before = results.read().selectExpr(*key, "trade_value AS value_before", "tariff AS tariff_before")
     results.merge(batch, changes, replace_touched)
-    after = changes.selectExpr(*key, "trade_value AS value_after", "tariff AS tariff_after")
+    before = results.read_before(batch).toDF(*key, "value_before", "tariff_before")
+    after = changes.toDF(*key, "value_after", "tariff_after")
     return before.join(after, key, "right")

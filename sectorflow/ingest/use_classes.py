@@ -12,7 +12,7 @@ from sectorflow.schemas import INTERMEDIATE
 from sectorflow.sources.delimited import read_text_csv
 from sectorflow.sources.mappings import (
     mapping_entries,
-    read_documents,
+    read_document,
     require_mapping,
     write_documents,
 )
@@ -52,15 +52,15 @@ def classify_by_use(
 
 
 def intermediate_products(correlations: DataFrame, categories: DataFrame) -> DataFrame:
-    """Distinct ``hs6`` of the products with at least one intermediate use."""
+    """``hs6`` of the products with an intermediate use, once for each row that says so."""
     coded = correlations.where(is_code("hs17") & is_code("bec4"))
     wanted = categories.where(f"category = '{INTERMEDIATE}'")
-    return coded.join(wanted, "bec4", "left_semi").selectExpr("hs17 AS hs6").distinct()
+    return coded.join(wanted, "bec4", "left_semi").selectExpr("hs17 AS hs6")
 
 
 def read_intermediates(spark: SparkSession, path: str) -> DataFrame:
     """Distinct ``hs6`` of the intermediates in a use-class file; none if it lacks that key."""
-    entries = mapping_entries(require_mapping(read_documents(spark, path), path))
+    entries = mapping_entries(require_mapping(read_document(spark, path), path))
     return entries.where(f"label = '{INTERMEDIATE}'").selectExpr("code AS hs6").distinct()
 
 
@@ -95,13 +95,13 @@ def ingest_use_classes(correlations: DataFrame, use_map_path: str, target: str)
     """
     spark = correlations.sparkSession
     folder, name = posixpath.split(target)
-    categories = materialize(use_categories(read_documents(spark, use_map_path)))
+    categories = materialize(use_categories(read_document(spark, use_map_path)))
     named = F.lit(name).alias("file_name")
     classes = classify_by_use(correlations, categories).select("*", named)
     document = _class_documents(spark.range(1).select(named), classes, categories)
     write_documents(document, folder or ".")
 
-    written = read_documents(spark, target).selectExpr(
+    written = read_document(spark, target).selectExpr(
         "explode(from_json(body, 'map<string, array<string>>')) AS (category, codes)"
     )
     return written.selectExpr(
@@ -117,13 +117,15 @@ def ingest_use_class_workbooks(
     Returns ``file_name, category, hs6, readable``; an unreadable workbook stops nothing, but has
     one row with empty ``category`` and ``hs6`` and is listed with its problem in ``quarantine``.
     """
-    categories = materialize(use_categories(read_documents(spark, use_map_path)))
+    categories = materialize(use_categories(read_document(spark, use_map_path)))
     cells = materialize(sheet_rows(read_whole_files(spark, source), SHEET, SHEET_COLUMNS))
     store(cells.where("problem IS NOT NULL").select("file_name", "problem"), quarantine)
     classes = classify_by_use(cells, categories, by=["file_name"])
     readable = cells.where("problem IS NULL").select("file_name").distinct()
     documents = _class_documents(readable, classes, categories)
-    documents.write.mode("overwrite").partitionBy("file_name").text(target)
+    # The cost here is in opening files, not in bytes, so every core should get a share.
+    spread = documents.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    spread.write.mode("overwrite").partitionBy("file_name").text(target)
     unreadable = cells.where("problem IS NOT NULL").selectExpr(
         "file_name", "'' AS category", "'' AS hs6", "false AS readable"
     )

@@ -14,7 +14,7 @@ from sectorflow.ingest.use_classes import classify_by_use, intermediate_products
 from sectorflow.operators.allocation import sector_links
 from sectorflow.operators.tariffs import apply_tariffs
 from sectorflow.plans.panel import SectorModel
-from sectorflow.sources.mappings import read_documents, sector_maps
+from sectorflow.sources.mappings import read_document, sector_maps
 
 TABLES = {
     "customs_lines": schemas.CUSTOMS_LINES,
@@ -72,7 +72,7 @@ class Landing:
         return classify_by_use(self.table("hs_correlations"), self._use_categories())
 
     def intermediates(self) -> DataFrame:
-        """``hs6`` of the intermediate goods."""
+        """``hs6`` of the intermediate goods; a code may be listed more than once."""
         return intermediate_products(self.table("hs_correlations"), self._use_categories())
 
     def map_documents(self) -> DataFrame:
@@ -82,7 +82,7 @@ class Landing:
     def map_document(self, name: str | None = None) -> DataFrame:
         """The landed sector map of this name, or the file at this path if it has a slash."""
         if name and "/" in name:
-            return read_documents(self.spark, name)
+            return read_document(self.spark, name)
         return self.map_documents().where(F.col("file_name") == (name or defaults.SECTOR_MAP))
 
     def sector_map(self, name: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ product's ``fan_out`` concordance rows, ``n_links`` lead to that target.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.operators.prefixes import longest_prefix_join
@@ -14,9 +14,10 @@ from sectorflow.operators.prefixes import longest_prefix_join
 
 def equal_links(bridge: DataFrame, source: str, target: str) -> DataFrame:
     """Links from any two-column bridge. A repeated pair counts each time."""
-    pairs = bridge.groupBy(F.col(source).alias("product_code"), target)
-    counted = pairs.agg(F.expr("count(*) AS n_links"))
-    return counted.withColumn("fan_out", F.sum("n_links").over(Window.partitionBy("product_code")))
+    pairs = bridge.selectExpr(
+        f"{source} AS product_code", target, f"count(*) OVER (PARTITION BY {source}) AS fan_out"
+    )
+    return pairs.groupBy("product_code", target, "fan_out").agg(F.expr("count(*) AS n_links"))
 
 
 def class_links(concordance: DataFrame) -> DataFrame:

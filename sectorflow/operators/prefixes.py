@@ -22,12 +22,8 @@ def longest_prefix_join(
     entries; unmatched codes are left out. A ``startswith`` join would compare every code with
     every entry, so each code is instead spelled out into its own prefixes, the empty one included.
     """
-    candidates = (
-        codes.select(code)
-        .distinct()
-        .selectExpr(code, f"explode(sequence(0, length({code}))) AS prefix_length")
-        .selectExpr("*", f"left({code}, prefix_length) AS {prefix}")
-    )
-    best = F.max(F.struct("prefix_length", position, prefix, label)).alias("best")
+    lengths = codes.selectExpr(code, f"explode(sequence(0, length({code}))) AS prefix_length")
+    candidates = lengths.selectExpr("*", f"left({code}, prefix_length) AS {prefix}")
+    best = F.expr(f"max(struct(prefix_length, {position}, {prefix}, {label})) AS best")
     matched = candidates.join(entries, prefix).groupBy(*by, code).agg(best)
     return matched.select(*by, code, f"best.{prefix}", f"best.{label}")

@@ -61,13 +61,11 @@ def attach_rates(trade: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def flag_exempt(trade: DataFrame, intermediates: DataFrame | None) -> DataFrame:
-    """Add ``is_exempt``: true for imports of the distinct products ``intermediates.hs6``."""
+    """Add ``is_exempt``: true for imports of the products listed in ``intermediates.hs6``."""
     if intermediates is None:
         return trade.withColumn("is_exempt", F.lit(False))
-    listed = intermediates.selectExpr("hs6 AS product_code", "true AS is_exempt").distinct()
-    return trade.join(listed, "product_code", "left").withColumn(
-        "is_exempt", F.expr(f"is_exempt IS NOT NULL AND indicator <=> '{IMPORTS}'")
-    )
+    is_listed = F.col("product_code").isin(intermediates.select("hs6"))
+    return trade.withColumn("is_exempt", F.expr(f"indicator <=> '{IMPORTS}'") & is_listed)
 
 
 def apply_tariffs(

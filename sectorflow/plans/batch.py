@@ -124,9 +124,9 @@ def serve_requests(
 ) -> DataFrame:
     """Answer every acceptable request and return the sector rows by ``request_id``.
 
-    Writes ``refusals``, ``rows`` and ``documents`` under ``folder``; the last has one JSON document
-    per accepted request, in a subfolder named after its id. A rerun replaces all three, so no
-    request is ever answered twice.
+    Writes ``refusals``, ``rows`` and ``documents`` under ``folder``. The last has one line per
+    accepted request, ``{"request_id": ..., "document": ...}``, as a file each would mean millions
+    of small files. A rerun replaces all three, so no request is ever answered twice.
     """
     trade = materialize(inputs.trade())
     judged = materialize(judge_requests(requests, trade, scenarios, map_documents))
@@ -144,5 +144,6 @@ def serve_requests(
 
     runs = accepted.select("request_id")
     documents = nest_results(runs, rows, intermediates, ["request_id"])
-    documents.write.mode("overwrite").partitionBy("request_id").text(f"{folder}/documents")
+    line = F.format_string('{"request_id":%d,"document":%s}', "request_id", "body")
+    documents.select(line).write.mode("overwrite").text(f"{folder}/documents")
     return rows

@@ -6,9 +6,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorflow.errors import RefusedInput
 from sectorflow.ingest.use_classes import read_intermediates
 from sectorflow.operators.tariffs import filter_trade, sum_flows
-from sectorflow.sources.mappings import held_document, read_documents, require_mapping, sector_maps
+from sectorflow.sources.mappings import held_document, read_document, require_mapping, sector_maps
 from sectorflow.sources.tables import read_concordance, read_trade
 
 # A schedule is a table or a Parquet path; a sector map is a mapping or the name of a JSON file.
@@ -30,7 +31,7 @@ class SectorInputs(Protocol):
         """``hs6, cpc`` pairs."""
 
     def intermediates(self) -> DataFrame:
-        """Distinct ``hs6`` of the intermediate goods."""
+        """``hs6`` of the intermediate goods; a code may be listed more than once."""
 
     def map_document(self, name: str | None = None) -> DataFrame:
         """``file_name, body`` of the named sector map, or of the default one."""
@@ -38,7 +39,7 @@ class SectorInputs(Protocol):
 
 @dataclass(frozen=True)
 class StoredInputs:
-    """The files that the ingest jobs write, and a default sector map.
+    """The files that the ingest jobs write, and optionally a default sector map.
 
     Set ``repeated_flows`` for a trade table from elsewhere that may list a flow more than once.
     """
@@ -47,7 +48,7 @@ class StoredInputs:
     trade_path: str
     concordance_path: str
     use_classes_path: str
-    sector_map_path: str
+    sector_map_path: str | None = None
     repeated_flows: bool = False
 
     def trade(
@@ -67,7 +68,10 @@ class StoredInputs:
 
     def map_document(self, name: str | None = None) -> DataFrame:
         """The sector map at the given path, or the default one."""
-        return read_documents(self.spark, name or self.sector_map_path)
+        path = name or self.sector_map_path
+        if not path:
+            raise RefusedInput("No sector map was named, and these inputs have no default one.")
+        return read_document(self.spark, path)
 
 
 def load_sector_map(inputs: SectorInputs, source: MapSource | None) -> DataFrame:

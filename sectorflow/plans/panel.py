@@ -115,4 +115,4 @@ def build_panel(
         intermediates if exempt_intermediates else None,
         on_overlap,
     )
-    return SectorResult(model.panel(inputs.trade(years, partners)), intermediates)
+    return SectorResult(model.panel(inputs.trade(years, partners)), intermediates.distinct())

@@ -34,6 +34,17 @@ class RawFiles:
     sector_map: str
 
 
+def built_inputs(spark: SparkSession, folder: str, sector_map: str | None = None) -> StoredInputs:
+    """The cleaned inputs that a rebuild left in ``folder``, optionally with a default map."""
+    return StoredInputs(
+        spark,
+        trade_path=f"{folder}/trade/table",
+        concordance_path=f"{folder}/concordance/table",
+        use_classes_path=f"{folder}/use_classes/use_classes.json",
+        sector_map_path=sector_map,
+    )
+
+
 @dataclass(frozen=True)
 class Rebuild:
     """One rebuild into ``folder``. Run it again to resume; use a new folder for new raw files.
@@ -50,13 +61,7 @@ class Rebuild:
     @property
     def inputs(self) -> StoredInputs:
         """The cleaned inputs, ready for further sector runs."""
-        return StoredInputs(
-            self.spark,
-            trade_path=f"{self.folder}/trade/table",
-            concordance_path=f"{self.folder}/concordance/table",
-            use_classes_path=f"{self.folder}/use_classes/use_classes.json",
-            sector_map_path=self.raw.sector_map,
-        )
+        return built_inputs(self.spark, self.folder, self.raw.sector_map)
 
     def run(self) -> DataFrame:
         """Finish the open stages, stopping at the first failure; return every year's world rows."""

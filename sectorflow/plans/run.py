@@ -124,4 +124,4 @@ def run_sectors(
         rows = merge_partners(rows, WORLD)
     elif len(names) > 1:
         rows = merge_partners(rows, PARTNER_GROUP)
-    return SectorRun(rows, intermediates, names, year)
+    return SectorRun(rows, intermediates.distinct(), names, year)

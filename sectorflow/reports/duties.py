@@ -22,9 +22,7 @@ def duty_by_partner(rated: DataFrame) -> DataFrame:
             F.expr("sum(trade_value) AS import_value"),
             F.expr("sum(trade_value * tariff) / 100 AS duty"),
             F.expr("sum(trade_value * coalesce(scheduled_rate, 0)) / 100 AS duty_no_exemption"),
-            (sum_where(F.expr("trade_value * world_rate"), "NOT is_exempt") / 100).alias(
-                "duty_general"
-            ),
+            sum_where("trade_value * world_rate / 100", "NOT is_exempt").alias("duty_general"),
         )
     )
 

@@ -8,7 +8,7 @@ import json
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.errors import RefusedInput
@@ -28,10 +28,22 @@ _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _MEMBER = rf"{_STRING}{_GAP}:{_GAP}" + _json_list(r"\[", _STRING, r"\]")
 MAPPING_SHAPE = rf"\A{_GAP}" + _json_list(r"\{", _MEMBER, r"\}") + rf"{_GAP}\z"
 
+# Why a document is no usable mapping; null if it is one.
+FAULT = f"""CASE WHEN NOT endswith(file_name, '.json') THEN 'bad_ending'
+                 WHEN body NOT RLIKE r'{MAPPING_SHAPE}' THEN 'bad_content' END"""
+
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One document per file of a folder, or the one file at ``path``."""
-    return read_whole_files(spark, path).selectExpr("file_name", "cast(content AS string) AS body")
+    """One document per file of a folder."""
+    return read_whole_files(spark, path).selectExpr("file_name", "string(content) AS body")
+
+
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """The one document at ``path``; a file of no bytes gives no row."""
+    if not files.is_file(spark, path):
+        raise RefusedInput(f"No such file: {path}.")
+    scan = spark.read.format("binaryFile").load(path)
+    return scan.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS body")
 
 
 def held_document(spark: SparkSession, mapping: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -39,15 +51,8 @@ def held_document(spark: SparkSession, mapping: Mapping[str, Sequence[str]]) ->
     return parameter_table(spark, {"file_name": ["held.json"], "body": [json.dumps(dict(mapping))]})
 
 
-def mapping_fault() -> Column:
-    """Why a document is no usable mapping: ``bad_ending``, ``bad_content``, or null if it is."""
-    return F.when(~F.col("file_name").endswith(".json"), "bad_ending").when(
-        ~F.col("body").rlike(MAPPING_SHAPE), "bad_content"
-    )
-
-
 def _members(documents: DataFrame) -> DataFrame:
-    return documents.where(mapping_fault().isNull()).selectExpr(
+    return documents.where(f"{FAULT} IS NULL").selectExpr(
         "file_name", "map_entries(from_json(body, 'map<string, array<string>>')) AS members"
     )
 
@@ -77,17 +82,17 @@ def sector_names(documents: DataFrame) -> DataFrame:
 
 def usable_maps(documents: DataFrame) -> DataFrame:
     """``map_file`` of every usable map, even an empty one."""
-    return documents.where(mapping_fault().isNull()).selectExpr("file_name AS map_file")
+    return documents.where(f"{FAULT} IS NULL").selectExpr("file_name AS map_file")
 
 
 def refused_maps(documents: DataFrame) -> DataFrame:
     """``file_name, fault`` of every document that is no usable map."""
-    return documents.select("file_name", mapping_fault().alias("fault")).where("fault IS NOT NULL")
+    return documents.selectExpr("file_name", f"{FAULT} AS fault").where("fault IS NOT NULL")
 
 
 def require_mapping(document: DataFrame, name: str) -> DataFrame:
     """Return a single document, or refuse it for being absent, misnamed or malformed."""
-    found = document.select(mapping_fault()).first()
+    found = document.selectExpr(FAULT).first()
     if found is None:
         raise RefusedInput(f"The mapping {name} is absent or empty.")
     if found[0] == "bad_ending":

@@ -40,13 +40,14 @@ class VersionedTable:
     schema: str
     partition_by: str | None = None
 
-    def version(self) -> Version:
-        """The newest version; an empty one for a table never written."""
-        names = files.list_names(self.spark, f"{self.folder}/versions")
-        if not names:
+    def version(self, number: int | None = None) -> Version:
+        """The table after so many batches, by default after all."""
+        if number is None:
+            names = files.list_names(self.spark, f"{self.folder}/versions")
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        if number == 0:
             return Version()
-        text = files.read_text(self.spark, f"{self.folder}/versions/{names[-1]}")
-        return Version(**json.loads(text))
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been merged."""
@@ -55,11 +56,15 @@ class VersionedTable:
     def read(self, written_by: str | None = None) -> DataFrame:
         """The current rows, or only the partitions that the given batch was the last to write."""
         version = self.version()
-        return self._scan(
-            f"{self.folder}/data/{write}/{partition}"
-            for partition, write in version.partitions.items()
-            if written_by is None or write == version.batches[written_by]
-        )
+        wanted = version.partitions
+        if written_by is not None:
+            wanted = [name for name in wanted if wanted[name] == version.batches[written_by]]
+        return self._scan(version, wanted)
+
+    def read_before(self, batch: str) -> DataFrame:
+        """The rows as they stood just before a batch that has been merged."""
+        version = self.version(list(self.version().batches).index(batch))
+        return self._scan(version, version.partitions)
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> bool:
         """Combine a batch with the partitions it touches. False if it was merged before."""
@@ -69,23 +74,22 @@ class VersionedTable:
         write = uuid.uuid4().hex
         with files.draft_folder(self.spark, f"{self.folder}/versions") as draft:
             touched = [WHOLE_TABLE]
-            if self.partition_by:
+            if self.partition_by and before.partitions:
                 touched = self._write(changes, f"{draft}/changes")
                 reader = self.spark.read.schema(changes.schema)
                 changes = reader.parquet(f"{draft}/changes").drop("part")
-            stored = self._scan(
-                f"{self.folder}/data/{before.partitions[partition]}/{partition}"
-                for partition in touched
-                if partition in before.partitions
-            )
+            stored = self._scan(before, before.partitions.keys() & touched)
             written = self._write(combine(stored, changes), f"{self.folder}/data/{write}")
             kept = {name: old for name, old in before.partitions.items() if name not in touched}
             after = Version(before.batches | {batch: write}, kept | dict.fromkeys(written, write))
             self._publish(after, draft)
         return True
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010d}.json"
+
+    def _scan(self, version: Version, partitions: Iterable[str]) -> DataFrame:
+        folders = [f"{self.folder}/data/{version.partitions[name]}/{name}" for name in partitions]
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -96,7 +100,7 @@ class VersionedTable:
         return files.list_names(self.spark, folder)
 
     def _publish(self, version: Version, draft: str) -> None:
-        target = f"{self.folder}/versions/{len(version.batches):010d}.json"
+        target = self._version_file(len(version.batches))
         if files.exists(self.spark, target):
             raise ConcurrentCommit(f"{self.folder} changed during this merge; offer it again.")
         files.write_text(self.spark, f"{draft}/version.json", json.dumps(asdict(version)))

@@ -16,7 +16,8 @@ def sheet_rows(workbooks: DataFrame, sheet: str, columns: Mapping[str, str]) ->
     """Read one sheet of every workbook (``file_name, content``) as text.
 
     ``columns`` maps headers to column names. The result has ``file_name``, ``problem`` and those
-    columns. A workbook that cannot be read gives a single row whose ``problem`` says why.
+    columns. A workbook that cannot be read gives one row of nulls whose ``problem`` says why, and
+    a sheet with only its header one row of nulls without a problem.
     """
     headers = list(columns)
     names = ["file_name", "problem", *columns.values()]
@@ -26,12 +27,11 @@ def sheet_rows(workbooks: DataFrame, sheet: str, columns: Mapping[str, str]) ->
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 try:
-                    cells = read_columns(content.as_py(), sheet, headers)
-                    rows = [(name, None, *row) for row in cells]
+                    problem, cells = None, read_columns(content.as_py(), sheet, headers)
                 except unreadable as error:
-                    rows = [(name, f"{type(error).__name__}: {error}", *[None] * len(headers))]
-                if rows:
-                    yield pa.record_batch([pa.array(c, pa.string()) for c in zip(*rows)], names)
+                    problem, cells = f"{type(error).__name__}: {error}", []
+                rows = [(name, problem, *row) for row in cells or [[None] * len(headers)]]
+                yield pa.record_batch([pa.array(c, pa.string()) for c in zip(*rows)], names)
 
     schema = ", ".join(f"{name} string" for name in names)
     return workbooks.select("file_name", "content").mapInArrow(decode, schema)

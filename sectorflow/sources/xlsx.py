@@ -4,6 +4,7 @@ Elements are matched by local name, so transitional, strict and other namespaces
 """
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -14,6 +15,7 @@ from xml.etree import ElementTree
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,

@@ -23,6 +23,12 @@ def _publish_rates(data: Landing, output: str) -> DataFrame:
     return deploy_bound_rates(data.bound_schedule(), f"{output}/bound_rates")
 
 
+def publish_landed(data: Landing, output: str) -> None:
+    """Publish both the trade table and the ceiling rates."""
+    _publish_trade(data, output)
+    _publish_rates(data, output)
+
+
 def publish_trade_table(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -79,9 +85,7 @@ def sql_trade_with_tariffs(
 ) -> DataFrame:
     """Export a year's trade beside the ceiling rates as JSON records."""
     output = output or new_folder(spark, "warehouse")
-    data = Landing(spark, data_dir)
-    _publish_trade(data, output)
-    _publish_rates(data, output)
+    publish_landed(Landing(spark, data_dir), output)
     statement = stored_statement("trade_beside_ceilings")
     return export_sql_file(spark, statement, f"{output}/export", "json", parameters={"year": year})
 
@@ -96,8 +100,6 @@ def run_sql_file(
 ) -> DataFrame:
     """Export the result of any SQL file; without one, the ceiling duty per year and chapter."""
     output = output or new_folder(spark, "warehouse")
-    data = Landing(spark, data_dir)
-    _publish_trade(data, output)
-    _publish_rates(data, output)
+    publish_landed(Landing(spark, data_dir), output)
     statement = sql_file or stored_statement("ceiling_duty_by_chapter")
     return export_sql_file(spark, statement, f"{output}/export", file_format)
