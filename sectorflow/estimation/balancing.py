@@ -38,10 +38,10 @@ def fit_margins(
     sizes = cells.groupBy("target_year").count()
     all_small = sizes.where(F.col("count") > single_task_cells).isEmpty()
     value = F.col("balanced_value")
-    scalings = [
-        F.try_divide(value, F.sum(value).over(Window.partitionBy("target_year", margin))) * F.col(target)
-        for margin, target in MARGINS.items()
-    ]
+    scalings = []
+    for margin, target in MARGINS.items():
+        total = F.sum(value).over(Window.partitionBy(margin, "target_year"))
+        scalings.append(F.try_divide(value, total) * F.col(target))
     for done in range(0, n_sweeps, SWEEPS_PER_PLAN):
         if all_small:
             cells = cells.repartition("target_year")

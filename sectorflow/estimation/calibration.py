@@ -20,7 +20,9 @@ def calibrate_cut(rated: DataFrame, links: DataFrame, cut: float = 0.3) -> DataF
     """
     if not 0 < cut < 1:
         raise RefusedInput(f"A cut of {cut} is not between 0 and 1.")
-    imports = imports_of(rated).where("value > 0").withColumn("rate", F.expr("greatest(tariff, 0D)"))
+    imports = imports_of(rated).where("value > 0").withColumn(
+        "rate", F.expr("greatest(tariff, 0D)")
+    )
     sectors = (
         sum_allocated(imports, links, ["year", "rate"], value=F.sum("value"))
         .groupBy("year", "sam")

@@ -4,7 +4,7 @@ The model is multinomial naive Bayes, written as joins and sums so that neither
 a popular product's texts ever have to fit in one place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.codes import CHAPTER_DIGITS, HEADING_DIGITS, PRODUCT_DIGITS
@@ -48,7 +48,9 @@ def label_scores(terms: DataFrame, training: DataFrame, targets: DataFrame) -> D
     ``training`` has ``product_code, label``. Terms that no training product has are ignored.
     """
     counts = materialize(
-        terms.join(training, "product_code").groupBy("label", "term").agg(F.expr("sum(weight) AS n"))
+        terms.join(training, "product_code")
+        .groupBy("label", "term")
+        .agg(F.expr("sum(weight) AS n"))
     )
     vocabulary = counts.agg(F.count_distinct("term")).scalar()
     labels = counts.groupBy("label").agg(
@@ -108,7 +110,7 @@ def sector_accuracy(suggestions: DataFrame) -> DataFrame:
 
 
 def score_intermediates(kept: DataFrame, use_classes: DataFrame) -> DataFrame:
-    """A ``score`` from 0 to 1 that a product is intermediate, for unclassified and held-out ones."""
+    """For unclassified and held-out products, a ``score`` from 0 to 1 for being intermediate."""
     terms = product_terms(kept)
     labels = use_classes.groupBy(F.expr("hs6 AS product_code")).agg(
         F.expr(f"any(category = '{INTERMEDIATE}') AS label")
@@ -117,7 +119,10 @@ def score_intermediates(kept: DataFrame, use_classes: DataFrame) -> DataFrame:
     scores = (
         label_scores(terms, training, targets)
         .groupBy("product_code")
-        .agg(F.expr("max(if(label, score, NULL)) AS yes"), F.expr("max(if(label, NULL, score)) AS no"))
+        .agg(
+            F.expr("max(if(label, score, NULL)) AS yes"),
+            F.expr("max(if(label, NULL, score)) AS no"),
+        )
     )
     chance = "coalesce(1 / (1 + exp(no - yes)), nvl2(yes, 1D, nvl2(no, 0D, 0.5D)))"
     return targets.join(scores, "product_code", "left").selectExpr(

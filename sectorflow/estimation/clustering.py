@@ -19,7 +19,7 @@ DISTANCE = "sqrt(aggregate(zip_with(basket, mean, (a, b) -> pow(a - b, 2)), 0D,
 def import_baskets(
     trade: DataFrame, links: DataFrame, sectors: list[str], min_sectors: int = 5
 ) -> DataFrame:
-    """Each partner's ``basket``: the shares of its positive imports, in the order of ``sectors``."""
+    """Each partner's ``basket``: its positive imports as shares, ordered like ``sectors``."""
     values = sum_allocated(imports_of(trade), links, ["partner_name"], value=F.sum("value"))
     share = F.col("value") / F.sum("value").over(Window.partitionBy("partner_name"))
     basket = F.transform(
@@ -70,7 +70,9 @@ def group_baskets(baskets: DataFrame, n_groups: int = 6, seed: int = 0) -> DataF
     n_groups = members.select("shape").distinct().limit(n_groups).count()
     if n_groups > 1:
         points = members.drop("cluster").withColumn("features", array_to_vector(F.col("shape")))
-        k_means = KMeans(k=n_groups, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, predictionCol="cluster")
+        k_means = KMeans(
+            k=n_groups, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, predictionCol="cluster"
+        )
         members = materialize(k_means.fit(points).transform(points).drop("features"))
         filled = {cluster for (cluster,) in members.select("cluster").distinct().collect()}
         for empty in sorted(set(range(n_groups)) - filled):

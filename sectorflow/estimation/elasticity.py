@@ -72,7 +72,8 @@ def _fit(centred: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_obs"),
             F.expr("count_if(partner_name = first_partner) AS n_products"),
-            *(F.expr(f"sum({' * '.join(term)}) AS {term}") for term in ("x", "y", "xx", "xy", "yy")),
+            *(F.expr(f"sum({name}) AS {name}") for name in VARIABLES),
+            *(F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in ("xx", "xy", "yy")),
         )
         .toArrow()
     )

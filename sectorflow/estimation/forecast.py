@@ -26,29 +26,32 @@ def _fit(history: DataFrame, year: int) -> DataFrame:
     """``sam, season, forecast_value``: a damped linear trend times shrunken seasonal factors.
 
     Factors are drawn towards 1 by the part of their spread that year-to-year noise explains, so a
-    thinly traded sector gets a nearly flat forecast.
+    thinly traded sector gets a nearly flat forecast. A few large lines lift the mean above the
+    typical month, so the forecast is scaled to the median, which has the least absolute error.
     """
-    level = F.avg("value").over(Window.partitionBy("sam", "year"))
-    sector = Window.partitionBy("sam")
-    factors = (
+    sector = "OVER (PARTITION BY sam)"
+    noise_share = "try_divide(noise, spread * (n_years - 1))"
+    trust = f"greatest(coalesce(1 - {noise_share}, {UNTESTED_SEASON_TRUST}), 0)"
+    next_level = f"mean_level + coalesce(slope, 0) * ({year - 1 + TREND_DAMPING} - mean_year)"
+    return (
         history.withColumn("value", F.expr("greatest(value, 0D)"))
-        .withColumn("level", level)
+        .selectExpr("*", "avg(value) OVER (PARTITION BY sam, year) AS level")
         .where("level > 0")
-        .withColumn("factor", F.expr("avg(value / level)").over(Window.partitionBy("sam", "season")))
+        .selectExpr("*", "avg(value / level) OVER (PARTITION BY sam, season) AS factor")
+        .selectExpr(
+            "*",
+            f"count(*) {sector} / 12 AS n_years",
+            f"avg(year) {sector} AS mean_year",
+            f"avg(level) {sector} AS mean_level",
+            f"regr_slope(level, year) {sector} AS slope",
+            f"avg(pow(factor - 1, 2)) {sector} AS spread",
+            f"avg(pow(value / level - factor, 2)) {sector} AS noise",
+        )
+        .withColumn("factor", F.expr(f"1 + {trust} * (factor - 1)"))
+        .selectExpr("*", f"median(try_divide(value, level * factor)) {sector} AS typical")
+        .groupBy("sam", "season")
+        .agg(F.expr(f"max(({next_level}) * factor * typical) AS forecast_value"))
     )
-    moments = {
-        "n_months": "count(*)",
-        "mean_year": "avg(year)",
-        "mean_level": "avg(level)",
-        "slope": "regr_slope(level, year)",
-        "spread": "avg(pow(factor - 1, 2))",
-        "noise": "avg(pow(value / level - factor, 2))",
-    }
-    fitted = factors.withColumns({name: F.expr(text).over(sector) for name, text in moments.items()})
-    trust = f"coalesce(1 - try_divide(noise, spread * (n_months / 12 - 1)), {UNTESTED_SEASON_TRUST})"
-    next_level = f"mean_level + coalesce(slope, 0) * ({year - 1 + TREND_DAMPING} - mean_year)"
-    forecast = f"({next_level}) * (1 + greatest({trust}, 0) * (factor - 1))"
-    return fitted.groupBy("sam", "season").agg(F.expr(f"max({forecast}) AS forecast_value"))
 
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:

@@ -54,7 +54,9 @@ def predict_amounts(weighed: DataFrame) -> DataFrame:
     return (
         weighed.where("role != 'train'")
         .join(_log_prices(weighed), "product_code")
-        .selectExpr("line_id", "role", "amount", f"exp({bounded}) AS predicted_amount", "log_weight")
+        .selectExpr(
+            "line_id", "role", "amount", f"exp({bounded}) AS predicted_amount", "log_weight"
+        )
     )
 
 

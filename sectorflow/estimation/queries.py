@@ -59,7 +59,9 @@ def sampled_sector_preview(
 ) -> DataFrame:
     """Import shares by sector from a weighted sample. ``output`` gets the sample, for reuse."""
     data = Landing(spark, data_dir)
-    sample = store(sampling.sample_imports(data.kept_lines()), output or new_folder(spark, "sample"))
+    sample = store(
+        sampling.sample_imports(data.kept_lines()), output or new_folder(spark, "sample")
+    )
     sectors = data.sector_map().select("sam").distinct()
     return sampling.preview_shares(sample, data.sector_links(), sectors)
 
@@ -69,7 +71,9 @@ def predict_unmapped_sectors(
 ) -> DataFrame:
     """Suggest a sector for each traded product that the concordance lacks."""
     data = Landing(spark, data_dir)
-    suggestions = classify.suggest_sectors(data.kept_lines(), data.concordance(), data.sector_links())
+    suggestions = classify.suggest_sectors(
+        data.kept_lines(), data.concordance(), data.sector_links()
+    )
     folder = output or new_folder(spark, "sector_suggestions")
     return _store_with_quality(suggestions, classify.sector_accuracy, folder)
 
@@ -120,7 +124,9 @@ def forecast_sector_imports(
     data = Landing(spark, data_dir)
     monthly = forecast.monthly_imports(data.kept_lines(), data.sector_links())
     folder = output or new_folder(spark, "import_forecast")
-    return _store_with_quality(forecast.forecast_year(monthly, year), forecast.forecast_error, folder)
+    return _store_with_quality(
+        forecast.forecast_year(monthly, year), forecast.forecast_error, folder
+    )
 
 
 def estimate_tariff_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

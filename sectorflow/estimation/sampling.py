@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import log_bucket
 from sectorflow.operators.allocation import sum_allocated
-from sectorflow.operators.ranking import repeat_for_each
+from sectorflow.operators.fan_out import repeat_for_each
 from sectorflow.operators.tariffs import imports_of
 from sectorflow.sources.scratch import materialize
 
@@ -61,5 +61,7 @@ def preview_shares(sample: DataFrame, links: DataFrame, sectors: DataFrame) -> D
     return (
         repeat_for_each(years, sectors)
         .join(reached, ["year", "sam"], "left")
-        .selectExpr("year", "sam", "coalesce(weight / year_weight, 0D) AS share", "n_lines", "n_sampled")
+        .selectExpr(
+            "year", "sam", "coalesce(weight / year_weight, 0D) AS share", "n_lines", "n_sampled"
+        )
     )

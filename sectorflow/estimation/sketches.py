@@ -25,13 +25,14 @@ MERGE_LANES = 256
 
 def monthly_sketches(kept: DataFrame) -> DataFrame:
     """Per direction and month, the number of lines and sketches of their products and flows."""
+    product, flow = F.xxhash64("product_code"), F.xxhash64("partner_name", "product_code")
     return (
         kept.where("declared_at IS NOT NULL")
         .groupBy("indicator", utc_month("declared_at").alias("month"))
         .agg(
             F.expr("count(*) AS n_lines"),
-            F.theta_sketch_agg(F.xxhash64("product_code"), LOG2_HASHES).alias("products"),
-            F.theta_sketch_agg(F.xxhash64("partner_name", "product_code"), LOG2_HASHES).alias("flows"),
+            F.theta_sketch_agg(product, LOG2_HASHES).alias("products"),
+            F.theta_sketch_agg(flow, LOG2_HASHES).alias("flows"),
         )
         .withColumn("month", month_label("month"))
     )
@@ -54,9 +55,10 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(kept: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of line amounts per direction, year and chapter."""
+    chapter = F.expr(f"left(product_code, {CHAPTER_DIGITS}) AS chapter")
     quantiles = F.percentile_approx("value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        kept.groupBy("indicator", "year", F.expr(f"left(product_code, {CHAPTER_DIGITS}) AS chapter"))
+        kept.groupBy("indicator", "year", chapter)
         .agg(F.expr("count(*) AS n_lines"), quantiles.alias("q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

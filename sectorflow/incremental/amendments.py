@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import finite
-from sectorflow.operators.ranking import top_rows
-from sectorflow.quality.schedules import summarize_scenarios
+from sectorflow.quality.schedules import ScenarioAudit
 from sectorflow.schemas import SCHEDULE, SCHEDULE_KEY
-from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store_batch
 from sectorflow.sources.versioned import VersionedTable
 
 
 def _latest_rates(stored: DataFrame, changes: DataFrame) -> DataFrame:
     rates = stored.unionByName(changes, allowMissingColumns=True)
-    return top_rows(rates, SCHEDULE_KEY, [F.desc_nulls_last("scenario_id")], 1).drop("place")
+    latest = F.expr("max((scenario_id, value)) AS latest")
+    return rates.groupBy(*SCHEDULE_KEY).agg(latest).select(*SCHEDULE_KEY, "latest.*")
 
 
 class AmendedSchedule:
@@ -35,10 +34,10 @@ class AmendedSchedule:
         """Merge stacked amendments; a faulty one is refused whole and listed in ``refusals``."""
         if self._rates.has_batch(batch):
             return False
-        refused = materialize(summarize_scenarios(amendments).where("NOT is_valid"))
-        store_batch(refused, self.refusals, batch)
-        accepted = amendments.join(refused, "scenario_id", "left_anti")
-        return self._rates.merge(batch, accepted.where(finite("value").isNotNull()), _latest_rates)
+        audit = ScenarioAudit(amendments)
+        store_batch(audit.summary().where("NOT is_valid"), self.refusals, batch)
+        rated = audit.valid_scenarios().where(finite("value").isNotNull())
+        return self._rates.merge(batch, rated, _latest_rates)
 
     def current(self) -> DataFrame:
         """One row per schedule key."""

@@ -15,11 +15,11 @@ from sectorflow.incremental.amendments import AmendedSchedule
 from sectorflow.incremental.deliveries import delivered_trade, merge_delivery
 from sectorflow.incremental.revisions import (
     LineTable,
-    distinct_lines,
     refresh_sectors,
+    revised_flows,
     sector_results,
+    trade_as_of,
 )
-from sectorflow.ingest.customs import clean_trade
 from sectorflow.landing import Landing
 from sectorflow.sources.scratch import new_folder
 from sectorflow.sources.versioned import replace_rows
@@ -78,10 +78,10 @@ def refresh_revised_sectors(
     """Store the sector panel of the unrevised lines, correct it, and report the rows touched."""
     data = Landing(spark, data_dir)
     model = data.model(data.applied_schedule())
-    lines = distinct_lines(data.table("customs_lines"))
+    flows = revised_flows(data.table("customs_lines"), data.table("customs_revisions"))
     results = sector_results(spark, output or new_folder(spark, "revised_sectors"))
-    results.merge("landed lines", model.panel(clean_trade(lines)), replace_rows("year"))
-    return refresh_sectors(results, "landed revisions", lines, data.table("customs_revisions"), model)
+    results.merge("landed lines", model.panel(trade_as_of(flows, "before")), replace_rows("year"))
+    return refresh_sectors(results, "landed revisions", flows, model)
 
 
 def upsert_tariff_schedule(

@@ -1,5 +1,7 @@
 """Corrections to customs lines, which arrive repeated and out of order."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,8 @@ class LineTable:
 
     def load(self, batch: str, lines: DataFrame) -> bool:
         """Add lines as declared. False if this batch was loaded before."""
-        return self._declared.merge(
-            batch, lines, lambda stored, new: distinct_lines(new.select(stored.columns).union(stored))
-        )
+        text = lines.select("line_id", *LINE_FIELDS)
+        return self._declared.merge(batch, text, lambda stored, new: stored.union(new).distinct())
 
     def revise(self, batch: str, revisions: DataFrame) -> bool:
         """Merge revisions, quarantining those that do not count. False if merged before."""
@@ -77,36 +78,44 @@ def sector_results(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, SECTOR_RESULT, "year")
 
 
-def _revised_flows(lines: DataFrame, deciding: DataFrame) -> DataFrame:
-    """Each flow's value after the revisions, null if it is gone, and whether one touched it.
+def revised_flows(lines: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each flow's value ``before`` and ``after`` the revisions, and whether one touched it.
 
-    Values are summed anew rather than adjusted, so a corrected huge amount leaves no residue.
+    A value is null on a side where the flow has no lines. Both sides are summed from lines, in one
+    pass, since subtracting a corrected huge amount would leave a floating-point residue.
     """
-    named = deciding.selectExpr("line_id", "true AS is_revised")
-    before = lines.join(named, "line_id", "left").selectExpr(
-        *LINE_FIELDS, "is_revised IS NOT NULL AS is_revised", "is_revised IS NULL AS stands"
-    )
-    after = _new_text(deciding).selectExpr(*LINE_FIELDS, "true AS is_revised", "true AS stands")
-    return (
-        kept_lines(before.unionByName(after))
+    deciding = materialize(deciding_revisions(revisions))
+    named = deciding.selectExpr("line_id", "'withdrawn' AS fate")
+    old = distinct_lines(lines).join(named, "line_id", "left").fillna({"fate": "stands"})
+    new = _new_text(deciding).selectExpr("line_id", *LINE_FIELDS, "'added' AS fate")
+    return materialize(
+        kept_lines(old.unionByName(new))
         .groupBy(*TRADE_KEY)
-        .agg(F.expr("sum(if(stands, value, NULL)) AS value"), F.expr("any(is_revised) AS is_touched"))
+        .agg(
+            F.expr("sum(if(fate = 'added', NULL, value)) AS before"),
+            F.expr("sum(if(fate = 'withdrawn', NULL, value)) AS after"),
+            F.expr("any(fate != 'stands') AS is_touched"),
+        )
     )
 
 
+def trade_as_of(flows: DataFrame, side: Literal["before", "after"]) -> DataFrame:
+    """The trade table on one side of ``revised_flows``."""
+    return flows.selectExpr(*TRADE_KEY, f"{side} AS value").where("value IS NOT NULL")
+
+
 def refresh_sectors(
-    results: VersionedTable, batch: str, lines: DataFrame, revisions: DataFrame, model: SectorModel
+    results: VersionedTable, batch: str, flows: DataFrame, model: SectorModel
 ) -> DataFrame:
-    """Update, insert and delete the stored sector rows that revised lines reach, old or new.
+    """Update, insert and delete the stored sector rows that the touched ``flows`` reach.
 
-    ``lines`` are the distinct lines that ``results`` were made from. Returns the touched rows
-    with their figures before and after, null on a side where the row does not exist.
+    Returns those rows with their figures before and after, null on a side where one is absent.
     """
     key = list(SECTOR_KEY)
-    flows = materialize(_revised_flows(lines, materialize(deciding_revisions(revisions))))
     links = sector_links(model.concordance, model.sector_map)
-    touched = materialize(flows.where("is_touched").join(links, "product_code").select(key).distinct())
-    affected = flows.where("value IS NOT NULL").join(touched, list(PARTNER_KEY), "left_semi")
+    reached = flows.where("is_touched").join(links, "product_code")
+    touched = materialize(reached.select(key).distinct())
+    affected = trade_as_of(flows, "after").join(touched, list(PARTNER_KEY), "left_semi")
     changes = materialize(touched.join(model.panel(affected), key, "left"))
 
     def replace_touched(stored: DataFrame, changed: DataFrame) -> DataFrame:

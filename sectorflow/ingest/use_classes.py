@@ -1,5 +1,6 @@
 """End-use categories of products, which decide the intermediate goods that pay no tariff."""
 
+import logging
 import posixpath
 from collections.abc import Sequence
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.errors import RefusedInput
 from sectorflow.functions.codes import is_code
+from sectorflow.operators.fan_out import spread
 from sectorflow.schemas import INTERMEDIATE
 from sectorflow.sources.delimited import read_text_csv
 from sectorflow.sources.mappings import (
@@ -21,6 +23,8 @@ from sectorflow.sources.tables import store
 from sectorflow.sources.whole_files import read_whole_files
 from sectorflow.sources.workbooks import sheet_rows
 
+log = logging.getLogger(__name__)
+
 # The correlation sheet of a workbook, and its headers for product and end-use (BEC) code.
 SHEET = "HS SITC BEC"
 SHEET_COLUMNS = {"HS17": "hs17", "BEC4": "bec4"}
@@ -59,9 +63,9 @@ def intermediate_products(correlations: DataFrame, categories: DataFrame) -> Dat
 
 
 def read_intermediates(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct ``hs6`` of the intermediates in a use-class file; none if it lacks that key."""
+    """``hs6`` of the intermediates in a use-class file; none if it lacks that key."""
     entries = mapping_entries(require_mapping(read_document(spark, path), path))
-    return entries.where(f"label = '{INTERMEDIATE}'").selectExpr("code AS hs6").distinct()
+    return entries.where(f"label = '{INTERMEDIATE}'").selectExpr("code AS hs6")
 
 
 def _class_documents(names: DataFrame, classes: DataFrame, categories: DataFrame) -> DataFrame:
@@ -100,6 +104,8 @@ def ingest_use_classes(correlations: DataFrame, use_map_path: str, target: str)
     classes = classify_by_use(correlations, categories).select("*", named)
     document = _class_documents(spark.range(1).select(named), classes, categories)
     write_documents(document, folder or ".")
+    if read_intermediates(spark, target).isEmpty():
+        log.warning("%s lists no intermediates, so runs that use it will exempt nothing.", target)
 
     written = read_document(spark, target).selectExpr(
         "explode(from_json(body, 'map<string, array<string>>')) AS (category, codes)"
@@ -122,10 +128,8 @@ def ingest_use_class_workbooks(
     store(cells.where("problem IS NOT NULL").select("file_name", "problem"), quarantine)
     classes = classify_by_use(cells, categories, by=["file_name"])
     readable = cells.where("problem IS NULL").select("file_name").distinct()
-    documents = _class_documents(readable, classes, categories)
-    # The cost here is in opening files, not in bytes, so every core should get a share.
-    spread = documents.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    spread.write.mode("overwrite").partitionBy("file_name").text(target)
+    documents = spread(_class_documents(readable, classes, categories), "file_name")
+    documents.write.mode("overwrite").partitionBy("file_name").text(target)
     unreadable = cells.where("problem IS NOT NULL").selectExpr(
         "file_name", "'' AS category", "'' AS hs6", "false AS readable"
     )

@@ -14,7 +14,8 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     A histogram finds the narrow buckets that hold each group's middle rows, and only those are
     sorted. The sort is by range, so it stays balanced even if one bucket holds a whole group.
     """
-    bucketed = rows.select(key, value, log_bucket(value).alias("bucket"))
+    # The hash of the whole row orders equal values, so that a range may end among them.
+    bucketed = rows.select(key, value, log_bucket(value).alias("bucket"), F.expr("xxhash64(*) tie"))
     group = Window.partitionBy(key)
     middle = materialize(
         bucketed.groupBy(key, "bucket")
@@ -22,13 +23,10 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
         .withColumn("n_rows", F.sum("n_here").over(group))
         .withColumn("n_through", F.sum("n_here").over(group.orderBy("bucket")))
         .where("n_through >= (n_rows + 1) DIV 2 AND n_through - n_here <= n_rows DIV 2")
-        .select(key, "bucket", "n_rows", F.expr("min(n_through - n_here)").over(group).alias("n_below"))
-    )
-    # Equal values are told apart by the row they come from, so that a range may end among them.
-    candidates = (
-        rows.select(key, value, log_bucket(value).alias("bucket"), F.xxhash64("*").alias("tie"))
-        .join(middle, [key, "bucket"])
+        .withColumn("n_below", F.expr("min(n_through - n_here)").over(group))
+        .select(key, "bucket", "n_rows", "n_below")
     )
+    candidates = bucketed.join(middle, [key, "bucket"])
     return (
         number_within(candidates, [key], [value, "tie"])
         .where("n_below + place IN ((n_rows + 1) DIV 2, n_rows DIV 2 + 1)")

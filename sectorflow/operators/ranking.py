@@ -58,15 +58,3 @@ def first_values(rows: DataFrame, by: Sequence[str], value: str, limit: int) ->
     distinct = rows.where(f"{value} IS NOT NULL").select(*by, value).distinct()
     first = top_rows(distinct, by, [value], limit)
     return first.groupBy(*by).agg(F.expr(f"sort_array(collect_list({value})) AS samples"))
-
-
-def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat every row once for each member, for outputs that must spell out a wildcard.
-
-    Members are numbered and each row asks for them by number. The equi-join does work in
-    proportion to its output and needs neither side to fit in memory.
-    """
-    numbered = materialize(number_rows(members, members.columns))
-    n_members = numbered.count()
-    copies = rows.selectExpr("*", f"explode(sequence(1L, {max(n_members, 1)}L)) AS place")
-    return copies.join(numbered, "place").drop("place")

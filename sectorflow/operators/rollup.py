@@ -31,7 +31,8 @@ def carry_weights(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Afterwards a plain weighted mean over these rows equals the staged roll-up for *any* rates.
     The weights are thus worked out once, however many schedules are applied to them.
     """
-    group = Window.partitionBy(*key)
+    # The finest column goes first, because Spark sorts fastest on a selective leading column.
+    group = Window.partitionBy(*reversed(key))
     net_value = F.greatest(F.sum("trade_value").over(group), F.lit(0.0))
     scale = F.try_divide(net_value, F.sum("weight").over(group))
     return rows.withColumn("weight", F.coalesce(F.col("weight") * scale, F.lit(0.0)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import finite, weighted_avg
+from sectorflow.operators.fan_out import salted_join
 from sectorflow.operators.tariffs import flag_exempt
 from sectorflow.plans.documents import nest_results
 from sectorflow.plans.inputs import SectorInputs
@@ -35,17 +36,19 @@ def _legs(accepted: DataFrame) -> DataFrame:
         "scenario_id",
         "exempt_intermediates",
         "size(names) = 1 AS is_alone",
+        f"if(size(names) = 1, names[0], '{PARTNER_GROUP}') AS label",
     )
 
 
 def _leg_products(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Value and weight of every product and sector, for the legs that some request needs."""
-    needed = legs.select(LEG).distinct()
-    world_needed = needed.where(f"partner_name = '{EVERY_PARTNER}'")
-    named = pieces.join(needed, LEG, "left_semi")
-    world = world_weights(pieces.join(world_needed, ["map_file", "year"], "left_semi"), ["map_file"])
+    needed = materialize(legs.select(LEG).distinct())
+    in_use = pieces.join(needed, ["map_file", "year"], "left_semi")
+    both_legs = f"stack(2, partner_name, own_weight, '{EVERY_PARTNER}', weight)"
     return (
-        named.unionByName(world.withColumn("partner_name", F.lit(EVERY_PARTNER)))
+        world_weights(in_use.withColumn("own_weight", F.col("weight")), ["map_file"])
+        .selectExpr("* EXCEPT (partner_name, weight)", f"{both_legs} AS (partner_name, weight)")
+        .join(needed, LEG, "left_semi")
         .groupBy(*LEG, "indicator", "sam", "product_code")
         .agg(
             F.expr("sum(trade_value) AS trade_value"),
@@ -57,23 +60,21 @@ def _leg_products(legs: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _scenario_points(legs: DataFrame, products: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Rate times weight, summed per scenario, leg and sector, with and without the exemption."""
-    rates = scenarios.select(
-        "scenario_id",
-        F.expr("partner_name AS listed_for"),
-        "indicator",
-        "product_code",
-        finite("value").alias("rate"),
-    ).where("rate IS NOT NULL")
+    run = ["scenario_id", *LEG]
+    runs = legs.select(run).distinct()
+    # An accepted scenario lists only the world and one request's partners, each once per product.
+    rates = (
+        scenarios.join(runs, "scenario_id", "left_semi")
+        .where(finite("value").isNotNull())
+        .groupBy("scenario_id", "indicator", "product_code")
+        .agg(F.expr("map_from_entries(collect_list((partner_name, value))) AS rates"))
+    )
     return (
-        legs.select("scenario_id", *LEG)
-        .distinct()
-        .selectExpr("*", f"explode(if(partner_name = '{EVERY_PARTNER}', array('{WORLD}'), "
-                    f"array(partner_name, '{WORLD}'))) AS listed_for")
-        .join(rates, ["scenario_id", "listed_for"])
-        .groupBy("scenario_id", *LEG, "indicator", "product_code")
-        .agg(F.expr("max_by(rate, listed_for = partner_name) AS rate"))
-        .join(products, [*LEG, "indicator", "product_code"])
-        .groupBy("scenario_id", *LEG, "indicator", "sam")
+        salted_join(runs, rates, ["scenario_id"])
+        .selectExpr("* EXCEPT (rates)", f"coalesce(rates[partner_name], rates['{WORLD}']) AS rate")
+        .where("rate != 0")
+        .join(products, ["product_code", "indicator", *LEG])
+        .groupBy(*run, "indicator", "sam")
         .agg(
             F.expr("sum(rate * weight) AS points"),
             F.expr("sum(rate * liable_weight) AS liable_points"),
@@ -82,31 +83,25 @@ def _scenario_points(legs: DataFrame, products: DataFrame, scenarios: DataFrame)
 
 
 def answer_requests(accepted: DataFrame, pieces: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Sector rows per ``request_id``, from ``partner_weights`` under every map with ``is_exempt``."""
+    """Sector rows per ``request_id``, from every map's ``partner_weights`` with ``is_exempt``."""
     legs = _legs(accepted)
     products = materialize(_leg_products(legs, pieces))
     sectors = products.groupBy(*LEG, "indicator", "sam").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("trade_value", "weight", "liable_weight"))
     )
+    rated = _scenario_points(legs, products, scenarios)
     points = f"""CASE WHEN scenario_id IS NULL
                       THEN {UNIFORM_RATE} * if(exempt_intermediates, liable_weight, weight)
                       ELSE if(exempt_intermediates, liable_points, points) END"""
     leg_rows = (
-        legs.join(sectors, LEG)
-        .join(
-            _scenario_points(legs, products, scenarios),
-            ["scenario_id", *LEG, "indicator", "sam"],
-            "left",
-        )
+        salted_join(legs, sectors, LEG)
+        .join(rated, ["scenario_id", "sam", "indicator", *LEG], "left")
         .withColumn("tariff", F.expr(f"coalesce(try_divide({points}, weight), 0D)"))
-        .withColumn(
-            "partner_name",
-            F.expr(f"""CASE WHEN partner_name = '{EVERY_PARTNER}' THEN '{WORLD}'
-                            WHEN is_alone THEN partner_name ELSE '{PARTNER_GROUP}' END"""),
-        )
+        .withColumn("partner_name", F.col("label"))
     )
     # A lone leg is already the answer; merging it would zero the tariff of a negative total.
-    tariff = F.when(F.col("is_alone"), F.max("tariff")).otherwise(weighted_avg("tariff", "trade_value"))
+    merged = weighted_avg("tariff", "trade_value")
+    tariff = F.when(F.col("is_alone"), F.max("tariff")).otherwise(merged)
     return (
         leg_rows.groupBy("request_id", *SECTOR_KEY, "is_alone")
         .agg(F.expr("sum(trade_value) AS trade_value"), tariff.alias("tariff"))

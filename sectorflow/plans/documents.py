@@ -16,6 +16,7 @@ from sectorflow.schemas import EXPORTS, IMPORTS, RESULT_DOCUMENT, SECTOR_COLUMNS
 FILE_NAME = "sam_trade_tariffs_%s_%d.json"
 UNSAFE_IN_NAME = "[^a-z0-9_]+"
 
+BODY = '{"data":%s,"imports":%s,"exports":%s,"intermediate_hs6":%s}'
 FLAT_DOCUMENT = (
     "file_name string, section string, indicator string, entry string, year bigint, "
     "partner_name string, trade_value double, tariff double"
@@ -28,11 +29,11 @@ def document_name(partners: Column | str, year: Column | str) -> Column:
     return F.format_string(FILE_NAME, slug, year)
 
 
-def _by_sector(direction: str) -> str:
-    return f"""map_from_entries(transform(
+def _by_sector(direction: str) -> Column:
+    return F.expr(f"""to_json(map_from_entries(transform(
         filter(data, row -> row.indicator = '{direction}'),
         row -> (row.sam, (row.trade_value, row.tariff))
-    ))"""
+    )))""")
 
 
 def nest_results(
@@ -45,14 +46,18 @@ def nest_results(
     data = rows.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct(*SECTOR_COLUMNS))).alias("data")
     )
-    codes = intermediates.agg(F.expr("sort_array(collect_set(hs6))")).scalar()
-    body = f"""to_json(struct(
-        data, {_by_sector(IMPORTS)} AS imports, {_by_sector(EXPORTS)} AS exports, intermediate_hs6
-    ))"""
+    body = F.format_string(
+        BODY,
+        F.to_json("data"),
+        _by_sector(IMPORTS),
+        _by_sector(EXPORTS),
+        # The longest part is the same in every document, so it is encoded once.
+        intermediates.selectExpr("to_json(sort_array(collect_set(hs6)))").scalar(),
+    )
     return (
         runs.join(data, list(key), "left")
-        .withColumns({"data": F.expr("coalesce(data, array())"), "intermediate_hs6": codes})
-        .selectExpr(*runs.columns, f"{body} AS body")
+        .withColumn("data", F.expr("coalesce(data, array())"))
+        .select(*runs.columns, body.alias("body"))
     )
 
 

@@ -1,46 +1,22 @@
 """Sector runs over a landing folder. Files go to ``output``, or else to a new shared folder."""
 
-import functools
-import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow import defaults
-from sectorflow.errors import RefusedInput
 from sectorflow.ingest.bound_rates import product_level
 from sectorflow.landing import Landing
 from sectorflow.operators.allocation import assign_sectors
-from sectorflow.operators.ranking import repeat_for_each
+from sectorflow.operators.fan_out import repeat_for_each
 from sectorflow.plans import batch, scenarios, schedules
 from sectorflow.plans.documents import FLAT_DOCUMENT, read_result_document
 from sectorflow.plans.panel import SectorModel, class_totals
-from sectorflow.plans.run import partner_names, run_sectors
+from sectorflow.plans.run import empty_if_refused, partner_names, run_sectors
 from sectorflow.schemas import SECTOR_RESULT, TRADE_KEY, WORLD
 from sectorflow.sources.mappings import sector_maps, usable_maps
 from sectorflow.sources.scratch import new_folder
-from sectorflow.sources.tables import no_rows, store
-
-log = logging.getLogger(__name__)
-
-Query = Callable[..., DataFrame]
-
-
-def empty_if_refused(schema: str) -> Callable[[Query], Query]:
-    """Let a query answer a refused request by logging the reason and returning no rows."""
-
-    def decorate(query: Query) -> Query:
-        @functools.wraps(query)
-        def answer(spark: SparkSession, *args, **kwargs) -> DataFrame:
-            try:
-                return query(spark, *args, **kwargs)
-            except RefusedInput as reason:
-                log.error("%s was refused: %s", query.__name__, reason)
-                return no_rows(spark, schema)
-
-        return answer
-
-    return decorate
+from sectorflow.sources.tables import store
 
 
 @empty_if_refused(SECTOR_RESULT)
@@ -134,7 +110,8 @@ def cpc_sector_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = data.map_documents()
     classes = data.concordance().select("cpc").distinct()
     claimed = assign_sectors(classes, sector_maps(documents), by=["map_file"])
-    return repeat_for_each(classes, usable_maps(documents)).join(claimed, ["map_file", "cpc"], "left")
+    every_class = repeat_for_each(classes, usable_maps(documents))
+    return every_class.join(claimed, ["map_file", "cpc"], "left")
 
 
 def product_trade_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The main entry point: one year's sector trade and tariffs for chosen partners."""
 
-from collections.abc import Sequence
+import functools
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.errors import RefusedInput
@@ -17,6 +19,11 @@ from sectorflow.quality.schedules import require_valid_schedule
 from sectorflow.schemas import PARTNER_GROUP, WORLD
 from sectorflow.sources.mappings import write_documents
 from sectorflow.sources.scratch import materialize
+from sectorflow.sources.tables import no_rows
+
+log = logging.getLogger(__name__)
+
+Query = Callable[..., DataFrame]
 
 # How many available partners or years a refusal spells out before it only counts the rest.
 LISTED_IN_MESSAGE = 1000
@@ -125,3 +132,20 @@ def run_sectors(
     elif len(names) > 1:
         rows = merge_partners(rows, PARTNER_GROUP)
     return SectorRun(rows, intermediates.distinct(), names, year)
+
+
+def empty_if_refused(schema: str) -> Callable[[Query], Query]:
+    """Let a query answer a refused request by logging the reason and returning no rows."""
+
+    def decorate(query: Query) -> Query:
+        @functools.wraps(query)
+        def answer(spark: SparkSession, *args, **kwargs) -> DataFrame:
+            try:
+                return query(spark, *args, **kwargs)
+            except RefusedInput as reason:
+                log.error("%s was refused: %s", query.__name__, reason)
+                return no_rows(spark, schema)
+
+        return answer
+
+    return decorate

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorflow.operators.fan_out import spread
 from sectorflow.operators.tariffs import flag_exempt, imports_of, lowest_rates
 from sectorflow.plans.panel import SectorModel
 from sectorflow.plans.weights import partner_weights, world_weights
@@ -50,10 +51,14 @@ def tariff_shocks(scenarios: DataFrame, trade: DataFrame, base: SectorModel) ->
         F.expr("sum(if(base_rate = 0, 0, n_liable)) AS n_paying"),
     )
 
-    rates = _import_rates(scenarios)
+    rates = materialize(_import_rates(scenarios))
     general = rates.where(f"partner_name = '{WORLD}'").drop("partner_name")
     replaced = general.withColumnRenamed("rate", "general_rate")
-    by_product = general.join(products, "product_code").withColumnRenamed("base_rate", "old_rate")
+    by_product = (
+        spread(general, "scenario_id", "product_code")
+        .join(products, "product_code")
+        .withColumnRenamed("base_rate", "old_rate")
+    )
     by_partner = (
         rates.where(f"partner_name != '{WORLD}'")
         .join(replaced, ["scenario_id", "product_code"], "left")
@@ -83,11 +88,12 @@ def ceiling_breaches(scenarios: DataFrame, trade: DataFrame, bound: DataFrame) -
     """Scenario import rates above the product's ceiling, with the imports that they would hit."""
     ceilings = bound.selectExpr("product_code", "value AS bound_rate")
     breaches = _import_rates(scenarios).join(ceilings, "product_code")
+    itself_and_world = F.expr(f"explode(array_distinct(array(partner_name, '{WORLD}')))")
     exposure = (
         imports_of(trade)
         .groupBy("partner_name", "product_code")
         .agg(F.expr("sum(value) AS value"))
-        .withColumn("partner_name", F.expr(f"explode(array_distinct(array(partner_name, '{WORLD}')))"))
+        .withColumn("partner_name", itself_and_world)
         .groupBy("partner_name", "product_code")
         .agg(F.expr("sum(value) AS import_value"))
     )

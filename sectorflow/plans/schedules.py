@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import finite
-from sectorflow.operators.ranking import repeat_for_each
+from sectorflow.operators.fan_out import repeat_for_each
 from sectorflow.operators.tariffs import imports_of
 from sectorflow.quality.schedules import BAD_CODE, BAD_DIRECTION, is_foreign
 from sectorflow.schemas import SCHEDULE_COLUMNS, SCHEDULE_KEY, WORLD
@@ -50,7 +50,9 @@ def trim_schedule(schedule: DataFrame, partners: Sequence[str]) -> tuple[DataFra
     A repeated key keeps its lowest finite rate. The rest has a ``reason`` and ``n_rows``, the
     number of equal rows left out.
     """
-    lowest_first = Window.partitionBy(*SCHEDULE_KEY).orderBy(finite("value").asc_nulls_last(), "value")
+    lowest_first = Window.partitionBy(*SCHEDULE_KEY).orderBy(
+        finite("value").asc_nulls_last(), "value"
+    )
     fault = (
         F.when(F.expr(BAD_DIRECTION), "bad_direction")
         .when(is_foreign(partners), "foreign_partner")

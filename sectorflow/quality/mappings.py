@@ -69,14 +69,14 @@ def products_without_class(
         .withColumn("is_new_code", F.lit(True))
     )
     unmapped = (
-        trade.join(concordance.selectExpr("hs6 AS product_code"), "product_code", "left_anti")
-        .groupBy("product_code")
+        trade.groupBy("product_code")
         .agg(
             F.expr("sum(value) AS trade_value"),
             F.expr("min(year) AS first_year"),
             F.expr("max(year) AS last_year"),
             F.expr("count(DISTINCT partner_name) AS n_partners"),
         )
+        .join(concordance.selectExpr("hs6 AS product_code"), "product_code", "left_anti")
         .join(new_codes, "product_code", "left")
         .fillna({"is_new_code": False})
     )
@@ -95,6 +95,26 @@ def split_products(trade: DataFrame, concordance: DataFrame, sector_map: DataFra
     )
 
 
+def split_bounds(trade: DataFrame, links: DataFrame) -> DataFrame:
+    """Each sector's value under the equal split, and the least and most that any split could give.
+
+    A product whose concordance rows do not all lead to the sector may belong to it wholly or not
+    at all.
+    """
+    return (
+        trade.groupBy("indicator", "year", "product_code")
+        .agg(F.expr("sum(value) AS value"))
+        .join(links, "product_code")
+        .groupBy("indicator", "year", "sam")
+        .agg(
+            F.expr("sum(value * n_links / fan_out) AS trade_value"),
+            F.expr("sum(if(n_links = fan_out, value, least(value, 0D))) AS low_value"),
+            F.expr("sum(if(n_links = fan_out, value, greatest(value, 0D))) AS high_value"),
+            F.expr("count_if(n_links < fan_out) AS n_shared_products"),
+        )
+    )
+
+
 def audit_maps(trade: DataFrame, concordance: DataFrame, map_documents: DataFrame) -> DataFrame:
     """Per map and sector: prefixes listed and lost to later sectors, classes and trade received."""
     key = ["map_file", "sam"]
@@ -114,7 +134,8 @@ def audit_maps(trade: DataFrame, concordance: DataFrame, map_documents: DataFram
         .groupBy(key)
         .agg(F.expr("count(*) AS n_cpcs"), F.expr("sum(value) AS trade_value"))
     )
-    return sector_names(map_documents).join(prefixes, key, "left").join(received, key, "left").fillna(0)
+    sectors = sector_names(map_documents)
+    return sectors.join(prefixes, key, "left").join(received, key, "left").fillna(0)
 
 
 def doubtful_uses(trade: DataFrame, use_classes: DataFrame) -> DataFrame:

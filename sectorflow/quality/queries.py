@@ -27,10 +27,11 @@ def validate_schedules(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Fault counts per user schedule. ``output`` gets the offending rows with their faults."""
+    # Read with the file's own columns, since those are the first thing to check.
     scenarios = spark.read.parquet(Landing(spark, data_dir).path("scenario_tariffs"))
-    summary = schedules.summarize_scenarios(scenarios)
-    store(schedules.offending_rows(scenarios), output or new_folder(spark, "schedule_faults"))
-    return summary
+    audit = schedules.ScenarioAudit(scenarios)
+    store(audit.offending_rows(), output or new_folder(spark, "schedule_faults"))
+    return audit.summary()
 
 
 def partner_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,12 @@ def multi_mapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return mappings.split_products(data.kept_lines(), data.concordance(), data.sector_map())
 
 
+def sector_split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sector's trade could move if shared products were not split equally."""
+    data = Landing(spark, data_dir)
+    return mappings.split_bounds(data.kept_lines(), data.sector_links())
+
+
 def sector_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors that lose prefixes to others or can never receive trade, in every map."""
     data = Landing(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.text import trim_space
 from sectorflow.operators.ranking import first_values, number_within
-from sectorflow.quality.schedules import N_SAMPLES, count_keys, key_faults
+from sectorflow.quality.schedules import N_SAMPLES, faulty_keys, list_faults
 from sectorflow.schemas import WORLD
 from sectorflow.sources.mappings import usable_maps
 from sectorflow.sources.scratch import materialize
@@ -15,7 +15,12 @@ from sectorflow.sources.tables import store
 REFUSALS = (
     ("bad_year", "year IS NULL", "The year is not one whole number", "year_text"),
     ("unknown_partner", "size(names) = 0", "No partner is named", "names"),
-    ("unknown_partner", "NOT is_world AND size(unknown) > 0", "Trade lacks these partners", "unknown"),
+    (
+        "unknown_partner",
+        "NOT is_world AND size(unknown) > 0",
+        "Trade lacks these partners",
+        "unknown",
+    ),
     ("unknown_year", "year_found IS NULL", "Trade lacks this year", "year"),
     (
         "unknown_scenario",
@@ -66,7 +71,7 @@ def _requested_names() -> Column:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Requests with trimmed ``names``, ``is_world``, a numeric ``year`` and the exemption switch."""
+    """Requests with trimmed ``names``, ``is_world``, a numeric ``year`` and defaults."""
     names = F.transform(_requested_names(), trim_space)
     return requests.withColumns({"names": names, "year_text": trim_space("year_text")}).selectExpr(
         "request_id",
@@ -82,8 +87,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def _scenario_findings(scenarios: DataFrame, listed: DataFrame) -> DataFrame:
     """Per scenario: how many partners it lists, the first of them, and samples of each fault."""
-    keys = count_keys(scenarios, "scenario_id")
-    found = key_faults(keys, "no_partner", F.isnull("partner_name"))
+    found = list_faults(faulty_keys(scenarios, F.isnull("partner_name"), "scenario_id"))
     faults = (
         first_values(found, ["scenario_id", "fault"], "offender", N_SAMPLES)
         .groupBy("scenario_id")
@@ -101,7 +105,9 @@ def _scenario_findings(scenarios: DataFrame, listed: DataFrame) -> DataFrame:
 def _name_findings(parsed: DataFrame, traded: DataFrame, listed: DataFrame) -> DataFrame:
     """Per request: its names that trade lacks, and how many of its names its scenario lists."""
     return (
-        parsed.selectExpr("request_id", "scenario_id", "explode(array_distinct(names)) partner_name")
+        parsed.selectExpr(
+            "request_id", "scenario_id", "explode(array_distinct(names)) partner_name"
+        )
         .join(_flagged(traded, "is_traded", "partner_name"), "partner_name", "left")
         .join(listed.selectExpr("*", "true AS is_listed"), ["scenario_id", "partner_name"], "left")
         .groupBy("request_id")
@@ -139,7 +145,9 @@ def judge_requests(
         .join(_flagged(usable_maps(map_documents), "map_found", "map_file"), "map_file", "left")
         .join(_scenario_findings(scenarios, listed), "scenario_id", "left")
         .withColumn("refusal", F.expr(f"CASE {tests} END"))
-        .selectExpr(*parsed.columns, "coalesce(refusal[0], 'ok') AS status", "refusal[1] AS message")
+        .selectExpr(
+            *parsed.columns, "coalesce(refusal[0], 'ok') AS status", "refusal[1] AS message"
+        )
     )
 
 
@@ -170,7 +178,9 @@ def list_domains(trade: DataFrame, intermediates: DataFrame) -> DataFrame:
                     'intermediate', product_code) AS (domain, member)""",
         "true AS is_trade",
     )
-    listed = intermediates.selectExpr("'intermediate' AS domain", "hs6 AS member", "false AS is_trade")
+    listed = intermediates.selectExpr(
+        "'intermediate' AS domain", "hs6 AS member", "false AS is_trade"
+    )
     members = (
         uses.unionByName(listed)
         .groupBy("domain", "member")

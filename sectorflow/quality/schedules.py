@@ -9,6 +9,7 @@ from sectorflow.errors import RefusedInput
 from sectorflow.functions.codes import PRODUCT_DIGITS
 from sectorflow.operators.ranking import first_values
 from sectorflow.schemas import EXPORTS, IMPORTS, SCHEDULE_COLUMNS, SCHEDULE_KEY, WORLD
+from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import as_schedule
 
 BAD_DIRECTION = f"(indicator IN ('{IMPORTS}', '{EXPORTS}')) IS NOT TRUE"
@@ -37,33 +38,33 @@ def require_schedule_columns(schedule: DataFrame, beside: Sequence[str] = ()) ->
         )
 
 
-def count_keys(schedule: DataFrame, *by: str) -> DataFrame:
-    """One row per schedule key, nulls being equal, with its ``n_rows``."""
-    return schedule.groupBy(*by, *SCHEDULE_KEY).agg(F.expr("count(*) AS n_rows"))
-
-
-def key_faults(keys: DataFrame, partner_fault: str, is_partner_fault: Column) -> DataFrame:
-    """One row per counted key and ``fault``, with the ``offender``: the value at fault, as text."""
-    checks = f"""array(
-        ('bad_direction' AS fault, {BAD_DIRECTION} AS failed, indicator AS offender),
-        ('{partner_fault}' AS fault, partner_failed AS failed, partner_name AS offender),
-        ('bad_code' AS fault, {BAD_CODE} AS failed, product_code AS offender),
-        ('repeated_key' AS fault, n_rows > 1 AS failed, {KEY_TEXT} AS offender)
-    )"""
+def faulty_keys(schedule: DataFrame, is_bad_partner: Column, *by: str) -> DataFrame:
+    """The keys with any fault, nulls being equal, with ``n_rows`` and ``has_bad_partner``."""
     return (
-        keys.withColumn("partner_failed", is_partner_fault)
-        .where(f"{BAD_DIRECTION} OR partner_failed OR {BAD_CODE} OR n_rows > 1")
-        .selectExpr(*keys.columns, f"inline({checks})")
-        .where("failed")
-        .selectExpr(*keys.columns, "fault", "coalesce(offender, 'null') AS offender")
+        schedule.groupBy(*by, *SCHEDULE_KEY)
+        .agg(F.expr("count(*) AS n_rows"))
+        .withColumn("has_bad_partner", is_bad_partner)
+        .where(f"{BAD_DIRECTION} OR has_bad_partner OR {BAD_CODE} OR n_rows > 1")
     )
 
 
+def list_faults(faulty: DataFrame, partner_fault: str = "no_partner") -> DataFrame:
+    """One row per faulty key and ``fault``, with the ``offender``: the value at fault, as text."""
+    checks = f"""stack(4,
+        'bad_direction', {BAD_DIRECTION}, indicator,
+        '{partner_fault}', has_bad_partner, partner_name,
+        'bad_code', {BAD_CODE}, product_code,
+        'repeated_key', n_rows > 1, {KEY_TEXT}
+    ) AS (fault, failed, offender)"""
+    failed = faulty.selectExpr("*", checks).where("failed")
+    return failed.drop("failed").fillna({"offender": "null"})
+
+
 def require_valid_schedule(schedule: DataFrame, partners: Sequence[str]) -> DataFrame:
     """Return a schedule that suits a run for ``partners``, or refuse it, naming all its faults."""
     require_schedule_columns(schedule)
     schedule = as_schedule(schedule)
-    faults = key_faults(count_keys(schedule), "foreign_partner", is_foreign(partners))
+    faults = list_faults(faulty_keys(schedule, is_foreign(partners)), "foreign_partner")
     if faults.isEmpty():
         return schedule
     counts = faults.groupBy("fault").agg(F.sum("n_rows"))
@@ -77,36 +78,49 @@ def require_valid_schedule(schedule: DataFrame, partners: Sequence[str]) -> Data
     )
 
 
-def summarize_scenarios(scenarios: DataFrame) -> DataFrame:
-    """Fault counts, some bad codes and a verdict for each schedule stacked by ``scenario_id``."""
-    require_schedule_columns(scenarios, beside=["scenario_id"])
-    counts = (
-        count_keys(scenarios, "scenario_id")
-        .groupBy("scenario_id")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr(f"sum(if({BAD_DIRECTION}, n_rows, 0)) AS n_bad_direction"),
-            F.expr("sum(if(partner_name IS NULL, n_rows, 0)) AS n_no_partner"),
-            F.expr(f"sum(if({BAD_CODE}, n_rows, 0)) AS n_bad_codes"),
-            F.expr("count_if(n_rows > 1) AS n_repeated_keys"),
+class ScenarioAudit:
+    """Findings on schedules stacked by ``scenario_id``. Faulty keys are found once, up front."""
+
+    def __init__(self, scenarios: DataFrame):
+        require_schedule_columns(scenarios, beside=["scenario_id"])
+        self._scenarios = scenarios
+        self._faulty = materialize(faulty_keys(scenarios, F.isnull("partner_name"), "scenario_id"))
+
+    def summary(self) -> DataFrame:
+        """Per scenario, its rows, its fault counts, some of its bad codes and a verdict."""
+        faults = {
+            "n_bad_direction": f"sum(if({BAD_DIRECTION}, n_rows, 0))",
+            "n_no_partner": "sum(if(has_bad_partner, n_rows, 0))",
+            "n_bad_codes": f"sum(if({BAD_CODE}, n_rows, 0))",
+            "n_repeated_keys": "count_if(n_rows > 1)",
+        }
+        counts = self._faulty.groupBy("scenario_id").agg(
+            *(F.expr(f"{count} AS {name}") for name, count in faults.items())
+        )
+        bad_codes = self._faulty.where(BAD_CODE)
+        samples = first_values(bad_codes, ["scenario_id"], "product_code", N_SAMPLES)
+        return (
+            self._scenarios.groupBy("scenario_id")
+            .agg(F.expr("count(*) AS n_rows"))
+            .join(counts, "scenario_id", "left")
+            .join(samples, "scenario_id", "left")
+            .fillna(dict.fromkeys(faults, 0))
+            .selectExpr(
+                "* EXCEPT (samples, n_repeated_keys)",
+                "coalesce(array_join(samples, '|'), '') AS bad_code_samples",
+                "n_repeated_keys",
+                f"{' + '.join(faults)} = 0 AS is_valid",
+            )
         )
-    )
-    samples = first_values(scenarios.where(BAD_CODE), ["scenario_id"], "product_code", N_SAMPLES)
-    return counts.join(samples, "scenario_id", "left").selectExpr(
-        "scenario_id",
-        "n_rows",
-        "n_bad_direction",
-        "n_no_partner",
-        "n_bad_codes",
-        "coalesce(array_join(samples, '|'), '') AS bad_code_samples",
-        "n_repeated_keys",
-        "n_bad_direction + n_no_partner + n_bad_codes + n_repeated_keys = 0 AS is_valid",
-    )
-
 
-def offending_rows(scenarios: DataFrame) -> DataFrame:
-    """Every faulty row of stacked schedules, with the array of its ``faults``."""
-    key = F.struct("scenario_id", *SCHEDULE_KEY).alias("key")
-    faults = key_faults(count_keys(scenarios, "scenario_id"), "no_partner", F.isnull("partner_name"))
-    listed = faults.groupBy(key).agg(F.expr("sort_array(collect_list(fault)) AS faults"))
-    return scenarios.select("*", key).join(listed, "key").drop("key")
+    def offending_rows(self) -> DataFrame:
+        """Every faulty row, with the array of its ``faults``."""
+        key = F.struct("scenario_id", *SCHEDULE_KEY).alias("key")
+        faults = F.expr("sort_array(collect_list(fault)) AS faults")
+        listed = list_faults(self._faulty).groupBy(key).agg(faults)
+        return self._scenarios.select("*", key).join(listed, "key").drop("key")
+
+    def valid_scenarios(self) -> DataFrame:
+        """All rows of the scenarios that have no fault."""
+        refused = self._faulty.select("scenario_id").distinct()
+        return self._scenarios.join(refused, "scenario_id", "left_anti")

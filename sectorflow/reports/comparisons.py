@@ -13,7 +13,7 @@ from sectorflow.operators.rollup import roll_up
 from sectorflow.operators.tariffs import apply_tariffs, filter_trade, flag_exempt, imports_of
 from sectorflow.plans.panel import SectorModel, merge_partners, sector_totals
 from sectorflow.plans.schedules import UNIFORM_RATE
-from sectorflow.schemas import PARTNER_GROUP, SECTOR_COLUMNS, WORLD
+from sectorflow.schemas import INTERMEDIATE, PARTNER_GROUP, SECTOR_COLUMNS, WORLD
 from sectorflow.sources.scratch import materialize
 
 # Relative gap up to which two ways of computing a figure count as agreeing.
@@ -75,9 +75,13 @@ def side_by_side(panel: DataFrame, partners: Mapping[str, str]) -> DataFrame:
 
 def uniform_against_bound(trade: DataFrame, model: SectorModel) -> DataFrame:
     """One year's import tariffs at the uniform rate and the model's, by share of intermediates."""
-    both = _world_rates(imports_of(trade), model, tariff_uniform=UNIFORM_TARIFF, tariff_bound="tariff")
+    both = _world_rates(
+        imports_of(trade), model, tariff_uniform=UNIFORM_TARIFF, tariff_bound="tariff"
+    )
     share = snap_to_zero(UNIFORM_RATE - F.col("tariff_uniform"), SHARE_RESIDUE)
-    sectors = both.select("sam", "tariff_uniform", "tariff_bound", share.alias("intermediate_share"))
+    sectors = both.select(
+        "sam", "tariff_uniform", "tariff_bound", share.alias("intermediate_share")
+    )
     return number_rows(sectors, [F.round("intermediate_share", 6).desc(), "sam"])
 
 
@@ -86,6 +90,18 @@ def exemption_effect(trade: DataFrame, model: SectorModel) -> DataFrame:
     return _world_rates(trade, model, tariff_with="tariff", tariff_without="scheduled_rate")
 
 
+def dual_use_effect(trade: DataFrame, model: SectorModel, use_classes: DataFrame) -> DataFrame:
+    """Import tariffs if any intermediate use exempts a product, and if only sole use does."""
+    other_uses = use_classes.where(f"category != '{INTERMEDIATE}'").select("hs6")
+    imports = imports_of(trade).withColumn("has_other_use", F.col("product_code").isin(other_uses))
+    return _world_rates(
+        imports,
+        model,
+        tariff_any_use="tariff",
+        tariff_sole_use="if(has_other_use, scheduled_rate, tariff)",
+    )
+
+
 def extreme_sectors(
     trade: DataFrame, concordance: DataFrame, sector_maps: DataFrame, intermediates: DataFrame
 ) -> DataFrame:

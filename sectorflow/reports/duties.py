@@ -13,7 +13,7 @@ PEAK_RATE = 15
 
 
 def duty_by_partner(rated: DataFrame) -> DataFrame:
-    """Duty on each partner's yearly imports: as it is, with nothing exempt, and at general rates."""
+    """Duty on each partner's yearly imports: as is, with nothing exempt, and at general rates."""
     return (
         imports_of(rated)
         .where("trade_value > 0")
@@ -53,7 +53,7 @@ def rate_profile(trade: DataFrame, bound: DataFrame, links: DataFrame) -> DataFr
 
 
 def top_duty_products(rated: DataFrame, links: DataFrame, limit: int = 10) -> DataFrame:
-    """The products that bring each import sector the most duty in a year, with their share of it."""
+    """The products that bring each import sector the most duty in a year, with their shares."""
     duties = (
         imports_of(rated)
         .where("trade_value > 0 AND tariff > 0")

@@ -11,7 +11,7 @@ from sectorflow.functions.codes import correlated_code
 from sectorflow.functions.numbers import sum_where
 from sectorflow.operators.allocation import allocate, equal_links
 from sectorflow.operators.components import connected_components
-from sectorflow.operators.tariffs import imports_of
+from sectorflow.operators.tariffs import imports_of, sum_flows
 from sectorflow.schemas import IMPORTS, PARTNER_KEY, WORLD
 
 EDITIONS = ("hs12", "hs17", "hs22")
@@ -22,13 +22,8 @@ def edition_codes(correlations: DataFrame) -> DataFrame:
     return correlations.select([correlated_code(name).alias(name) for name in EDITIONS])
 
 
-def recovered_trade(
-    trade: DataFrame, concordance: DataFrame, links: DataFrame, correlations: DataFrame
-) -> DataFrame:
-    """Sector trade mapped directly, beside what tracing unmapped codes back to 2017 wins back.
-
-    An unmapped product is divided equally among its predecessors that the concordance knows.
-    """
+def predecessor_links(concordance: DataFrame, correlations: DataFrame) -> DataFrame:
+    """Links from each unmapped 2022 code to those of its ``hs17`` predecessors that are mapped."""
     pairs = (
         edition_codes(correlations)
         .join(concordance.selectExpr("hs6 AS hs22"), "hs22", "left_anti")
@@ -36,8 +31,35 @@ def recovered_trade(
         .select("hs22", "hs17")
         .distinct()
     )
+    return equal_links(pairs, "hs22", "hs17")
+
+
+def trade_in_2017_codes(
+    trade: DataFrame, concordance: DataFrame, correlations: DataFrame
+) -> DataFrame:
+    """A trade table in which unmapped products are divided equally among their predecessors.
+
+    Any sector run can take it in place of the original. Traced trade then reaches a sector, and
+    meets the ceiling rate and end use of its older code as well.
+    """
+    traced = sum_flows(trade).join(
+        predecessor_links(concordance, correlations), "product_code", "left"
+    )
+    return sum_flows(
+        traced.selectExpr(
+            *PARTNER_KEY,
+            "coalesce(hs17, product_code) AS product_code",
+            "value / coalesce(fan_out, 1) AS value",
+        )
+    )
+
+
+def recovered_trade(
+    trade: DataFrame, concordance: DataFrame, links: DataFrame, correlations: DataFrame
+) -> DataFrame:
+    """Sector trade mapped directly, beside what tracing unmapped codes back to 2017 wins back."""
     traced = (
-        equal_links(pairs, "hs22", "hs17")
+        predecessor_links(concordance, correlations)
         .selectExpr("product_code", "hs17", "fan_out AS n_predecessors")
         .join(links.withColumnRenamed("product_code", "hs17"), "hs17")
         .selectExpr("product_code", "sam", "n_links", "fan_out * n_predecessors AS fan_out")

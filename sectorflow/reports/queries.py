@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorflow import defaults
 from sectorflow.ingest.customs import kept_lines
 from sectorflow.landing import Landing
-from sectorflow.plans.queries import empty_if_refused
-from sectorflow.plans.run import requested_trade
+from sectorflow.plans.run import empty_if_refused, requested_trade
 from sectorflow.plans.schedules import flat_schedule
 from sectorflow.reports import comparisons, duties, editions, structure
 from sectorflow.sources.mappings import sector_maps
@@ -67,6 +66,16 @@ def intermediate_effect(
     return effect.drop("year", "partner_name")
 
 
+def dual_use_tariff_effect(
+    spark: SparkSession, data_dir: str, *, year: int = defaults.YEAR
+) -> DataFrame:
+    """How import tariffs would rise if goods with a second end use lost their exemption."""
+    data = Landing(spark, data_dir)
+    model = data.model(data.bound_schedule())
+    effect = comparisons.dual_use_effect(data.trade([year]), model, data.use_classes())
+    return effect.drop("indicator", "year", "partner_name")
+
+
 def count_extreme_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many import sectors are wholly, or not at all, intermediate, per map and year."""
     data = Landing(spark, data_dir)
@@ -156,6 +165,14 @@ def recover_revised_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sector_tariffs_recoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year's world sector rows under the ceiling rates, with 2022 codes traced back first."""
+    data = Landing(spark, data_dir)
+    correlations = data.table("hs_correlations")
+    trade = editions.trade_in_2017_codes(data.kept_lines(), data.concordance(), correlations)
+    return data.model(data.bound_schedule()).world(trade)
+
+
 def transpose_bound_rates(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -1,14 +1,10 @@
 -- Sector trade mapped directly, and through an unmapped product's 2017 predecessors.
-WITH mapped AS (SELECT hs6 FROM ${concordance}), predecessors AS (
-    SELECT hs22, hs17, count(*) OVER (PARTITION BY hs22) AS n_predecessors
-    FROM (SELECT DISTINCT hs22, hs17 FROM ${edition_codes})
-    WHERE hs22 NOT IN (FROM mapped) AND hs17 IN (FROM mapped)
-), pieces AS (
+WITH pieces AS (
     SELECT indicator, year, sam, piece AS direct, 0 AS recovered FROM ${sector_pieces}
     UNION ALL
     SELECT indicator, year, sam, 0, value / n_predecessors / n_rows
     FROM ${trade} AS t
-    JOIN predecessors ON hs22 = t.product_code
+    JOIN ${predecessors} ON hs22 = t.product_code
     JOIN ${default_routes} AS routes ON routes.product_code = hs17
 )
 SELECT indicator, year, sam, sum(direct) AS direct_value, sum(recovered) AS recovered_value

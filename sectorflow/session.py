@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task meets far more flows than the small first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # These plans have many short stages, so time spent describing and compiling them shows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorflow.errors import RefusedInput
 from sectorflow.sources import files

@@ -26,7 +26,7 @@ UNREADABLE = (
 
 
 def read_columns(content: bytes, sheet: str, headers: Sequence[str]) -> list[tuple[str, ...]]:
-    """The cells under ``headers`` as text, one tuple per row; the leftmost header of a name wins."""
+    """The cells under ``headers`` as text, one tuple per row; the leftmost of a name counts."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _find_parts(archive, sheet)
         shared = [_text(item) for item in _elements(archive, strings_part, "si")]

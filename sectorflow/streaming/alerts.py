@@ -46,7 +46,8 @@ class UnmappedAlertStream(LineStream):
             # Spark saves a batch's state only once all its rows are read, on a replay too.
             rows.count()
             if not self._losses.has_batch(batch):
-                store_batch(rows.join(self.current(), "product_code", "left_anti"), self.alerts, batch)
+                first_seen = rows.join(self.current(), "product_code", "left_anti")
+                store_batch(first_seen, self.alerts, batch)
                 self._losses.merge(batch, rows, replace_rows("product_code"))
 
     def current(self) -> DataFrame:

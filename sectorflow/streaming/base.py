@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sectorflow.schemas import CUSTOMS_LINES
 
-# State is kept on disk rather than on the heap, and only its changes are checkpointed.
+# State is kept on disk rather than on the heap, only its changes are checkpointed, and it is not
+# read before each write merely to count its rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -68,9 +70,9 @@ class LineStream(ABC):
             .foreachBatch(lambda rows, number: self.write_batch(rows, f"{number:010d}"))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         with _state_on_disk(self.spark):
-            return writer.start()
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, files_per_batch: int = 1000) -> DataFrame:
         """Take in every file that has arrived, stop, and return the result."""

@@ -9,6 +9,7 @@ from sectorflow.ingest.customs import kept_lines, tally_trade
 from sectorflow.operators.allocation import allocate
 from sectorflow.plans.panel import SectorModel
 from sectorflow.schemas import LINE_FIELDS, SECTOR_RESULT, TALLIED_TRADE, TRADE_KEY
+from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store_batch
 from sectorflow.sources.versioned import VersionedTable, add_up, replace_rows
 from sectorflow.streaming.base import LineStream, held
@@ -40,8 +41,8 @@ class SectorTariffStream(LineStream):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         self._trade.merge(batch, tally_trade(rows), add_up(*TRADE_KEY))
-        touched_years = self._trade.read(written_by=batch)
-        self._sectors.merge(batch, self._model.world(touched_years), replace_rows("year"))
+        touched_years = materialize(self._model.world(self._trade.read(written_by=batch)))
+        self._sectors.merge(batch, touched_years, replace_rows("year"))
 
     def current(self) -> DataFrame:
         return self._sectors.read()

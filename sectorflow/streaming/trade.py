@@ -1,5 +1,9 @@
 """The trade table from a stream in which lines may be replayed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.ingest.customs import faulty_lines, tally_trade
@@ -9,6 +13,20 @@ from sectorflow.sources.versioned import VersionedTable, add_up
 from sectorflow.streaming.base import LineStream, held
 
 
+def _thin_copies(lines: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Streaming deduplication has no step before its shuffle, so a line that a faulty sender repeats
+    millions of times would otherwise flood one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
+
+    return lines.mapInArrow(thin, lines.schema)
+
+
 class TradeStream(LineStream):
     """Counts each ``line_id`` once, however far apart its copies arrive.
 
@@ -21,7 +39,7 @@ class TradeStream(LineStream):
         self._trade = VersionedTable(spark, f"{folder}/trade", TALLIED_TRADE, "year")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines.select("line_id", *LINE_FIELDS).dropDuplicates(["line_id"])
+        return _thin_copies(lines.select("line_id", *LINE_FIELDS)).dropDuplicates(["line_id"])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         # The quarantine write also runs on a replay, which makes Spark rebuild the batch's state.

@@ -16,7 +16,9 @@ PRODUCTS = [f"{chapter:02d}01{item}" for chapter in (1, 2, 27, 84) for item in r
 CLASSES = ["1101", "02131", "02199", "21111", "21112", "41211", "42100", "44100", "99999", "421000"]
 PARTNERS = ["VELMORA", "TASKARIA", "ORUNDEL", "CÔTE D'AMBREL", "KORVANE, REPUBLIC OF"]
 ODD_PARTNERS = ["WORLD", "Velmora", " VELMORA\t", "CÔTE D'AMBREL", 'A "B"\nC', "𝔸", "ｚ", " "]
-ODD_AMOUNTS = ["n/a", "NaN", "Infinity", "1e999", "12d", "0x1p3", "(12)", "１２", " ", ",", ".", "1 2"]
+ODD_AMOUNTS = [
+    "n/a", "NaN", "Infinity", "1e999", "12d", "0x1p3", "(12)", "１２", " ", ",", ".", "1 2"
+]
 ODD_NUMBERS = ["0", "-0", "+12", "12.", ".12e2", "1.2E+02", "\t24\n", "1,2,0"]
 RATES = [0.0, 5.0, 5.0, 12.5, 20.0, 40.0, 150.0, -4.0, None, math.nan, math.inf, -math.inf]
 NO_CODES = [None, "", "NULL", "missing", "999999"]
@@ -62,7 +64,8 @@ class _Draw(random.Random):
             ),
             "country_desc_en": self.mostly(PARTNERS, [*ODD_PARTNERS, "", None], 0.2),
             "commodity_code": self.mostly(
-                [code, code.lstrip("0"), code + "11"], ["0", "010121", "99999999", "SEALED", "", None]
+                [code, code.lstrip("0"), code + "11"],
+                ["0", "010121", "99999999", "SEALED", "", None],
             ),
             "value_sr": self.mostly([amount], [*ODD_AMOUNTS, *ODD_NUMBERS, "", None], 0.12),
         }
@@ -73,9 +76,13 @@ class _Draw(random.Random):
 
     def rate_row(self, partners, share_odd):
         return {
-            "indicator": self.mostly(["Imports", "Imports", "Exports"], ["imports", None], share_odd),
+            "indicator": self.mostly(
+                ["Imports", "Imports", "Exports"], ["imports", None], share_odd
+            ),
             "partner_name": self.mostly(partners, ["world", "", None], share_odd),
-            "product_code": self.mostly(PRODUCTS, ["10121", "01012100", "𝔸𝔸𝔸", "", None], share_odd),
+            "product_code": self.mostly(
+                PRODUCTS, ["10121", "01012100", "𝔸𝔸𝔸", "", None], share_odd
+            ),
             "value": self.choice(RATES),
         }
 
@@ -131,7 +138,9 @@ def _requests(draw):
             "request_id": request_id,
             "countries": draw.mostly(usual, ["", "VELMORA,", "NOWHERE", "WORLD,WORLD"]),
             "country_list": draw.choice(lists),
-            "year_text": draw.mostly(["2023", " 2021\n", "002022"], ["2019", "999", "+2023", "", None]),
+            "year_text": draw.mostly(
+                ["2023", " 2021\n", "002022"], ["2019", "999", "+2023", "", None]
+            ),
             "scenario_id": draw.mostly(range(9), [None, None, None, *range(9, 18)], 0.5),
             "map_file": draw.mostly([None, "sectors_medium.json"], [*MAPPING_FILES, ""], 0.2),
             "consider_intermediates": draw.choice([True, False, None]),
@@ -160,7 +169,9 @@ def _classifications(draw):
                 "hs17": code(index + (index % 7 == 2)),
                 "hs22": code(index + (20 < index < 30)),
                 "sitc4": "1",
-                "bec4": draw.choice(["21", "22", "61", "61", "41", "41", "31", "21 ", "NULL", None]),
+                "bec4": draw.choice(
+                    ["21", "22", "61", "61", "41", "41", "31", "21 ", "NULL", None]
+                ),
             }
             for index in [*range(len(PRODUCTS))] * 2
         ],

@@ -68,7 +68,11 @@ def _same(got, wanted):
 def assert_rows(actual, expected):
     """The same rows in any order. Doubles may differ relatively, so a 0 must be exactly 0."""
     if isinstance(expected, pa.Table):
-        assert list(actual.schema.names) == expected.column_names
+        actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+        assert actual.column_names == expected.column_names
+        order = [(name, "ascending") for name in expected.column_names]
+        if actual.sort_by(order).columns == expected.sort_by(order).columns:
+            return
     actual, expected = (sorted(as_tuples(rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):

@@ -19,11 +19,11 @@ def results(request, spark):
     def run(name, folder):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
         futures = {}
-        for case in cases:
-            name, landing = case["name"], case["landing"]
+        for item in selected:
+            name, landing = item.callspec.params["name"], item.callspec.params["landing"]
             shares_catalog = QUERIES[name].__module__ == warehouse.__name__
             pool = in_turn if shares_catalog else together
             futures[name, landing] = pool.submit(run, name, request.getfixturevalue(landing))

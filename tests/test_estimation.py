@@ -55,7 +55,8 @@ def reported_quality(folder):
 
 def test_distinct_counts_are_close_and_unmoved_by_repeats(many_lines):
     def estimate(lines):
-        return frame(sketches.distinct_by_period(sketches.monthly_sketches(lines))).set_index("period")
+        monthly = sketches.monthly_sketches(lines)
+        return frame(sketches.distinct_by_period(monthly)).set_index("period")
 
     once, lines = estimate(many_lines), frame(many_lines)
     months = lines.declared_at.dt.strftime("%Y-%m")
@@ -124,12 +125,16 @@ def test_intermediate_scores_rank_well_and_ignore_held_out_labels(spark, data, t
     assert reported_quality(tmp_path)["auc"] == pytest.approx(auc)
 
     hidden = F.expr("if(right(hs6, 1) IN ('3', '7'), 'Other', category)")
-    blind = classify.score_intermediates(data.kept_lines(), data.use_classes().withColumn("category", hidden))
+    blind = classify.score_intermediates(
+        data.kept_lines(), data.use_classes().withColumn("category", hidden)
+    )
     assert_rows(blind.select("product_code", "score"), scored.select("product_code", "score"))
 
 
 def test_with_nothing_to_train_on_every_product_still_has_a_score(spark):
-    lines = table(spark, "product_code string, commodity_desc string", [("010123", None), ("1", "x")])
+    lines = table(
+        spark, "product_code string, commodity_desc string", [("010123", None), ("1", "x")]
+    )
     classes = table(spark, "category string, hs6 string", [("Intermediate", "010123")])
     assert_rows(
         classify.score_intermediates(lines, classes),
@@ -176,20 +181,24 @@ def test_partner_groups_are_tight_and_their_means_are_stored(spark, sample_dir,
 
 def test_few_distinct_baskets_make_as_many_groups(spark):
     shapes = [[1.0, 0.0]] * 300 + [[0.5, 0.5], [0.5 + 1e-9, 0.5 - 1e-9]]
-    groups = clustering.group_baskets(table(spark, "id int, basket array<double>", enumerate(shapes)))
+    groups = clustering.group_baskets(
+        table(spark, "id int, basket array<double>", enumerate(shapes))
+    )
     assert_rows(groups.select("cluster", "distance").distinct(), [(0, 0.0), (1, 0.0), (2, 0.0)])
 
 
 def test_the_forecast_beats_last_year_and_ignores_the_future(spark, data, tmp_path):
     rows = queries.forecast_sector_imports(spark, data.folder, output=str(tmp_path))
     found = frame(rows).set_index(["sam", "month"])
-    months = defined(data.folder, "monthly_sector_trade").to_pandas().query("indicator == 'Imports'")
+    months = defined(data.folder, "monthly_sector_trade").to_pandas()
+    months = months[months.indicator == "Imports"]
     actual = dict(zip(zip(months.sam, months.month), months.on_time_value + months.late_value))
     assert len(found) == 12 * months.sam[months.month < "2024"].nunique()
     for (sam, month), row in found.iterrows():
         assert row.actual_value == pytest.approx(actual.get((sam, month), 0))
         assert row.naive_value == pytest.approx(actual.get((sam, "2023" + month[4:]), 0))
-    error, naive = ((found[n] - found.actual_value).abs().sum() for n in ("forecast_value", "naive_value"))
+    error = (found.forecast_value - found.actual_value).abs().sum()
+    naive = (found.naive_value - found.actual_value).abs().sum()
     assert error < naive and found.forecast_value.between(0, math.inf, "left").all()
     assert reported_quality(tmp_path) == pytest.approx({"error": error, "naive_error": naive})
 
@@ -218,10 +227,13 @@ def test_general_rates_alone_identify_no_elasticity(spark, odd_dir):
     data = Landing(spark, odd_dir)
     fitted = elasticity.tariff_elasticities(data.trade([2023]), data.bound_schedule())
     assert as_tuples(fitted.select("year", "elasticity")) == [(2023, None)]
-    assert elasticity.tariff_elasticities(data.trade(), table(spark, schemas.SCHEDULE, [])).isEmpty()
+    no_rates = table(spark, schemas.SCHEDULE, [])
+    assert elasticity.tariff_elasticities(data.trade(), no_rates).isEmpty()
 
 
 def test_large_matrices_are_balanced_like_small_ones(spark, odd_dir):
     data = Landing(spark, odd_dir)
     cells = balancing.starting_cells(data.trade(), data.sector_links())
-    assert_rows(balancing.fit_margins(cells, 3, single_task_cells=0), balancing.fit_margins(cells, 3))
+    assert_rows(
+        balancing.fit_margins(cells, 3, single_task_cells=0), balancing.fit_margins(cells, 3)
+    )

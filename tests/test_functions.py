@@ -44,7 +44,9 @@ def test_amounts_follow_the_decimal_grammar_for_every_short_text(spark):
 
     short = ("".join(cell) for n in range(5) for cell in itertools.product("7.,e-+ d", repeat=n))
     cells = [*short, "NaN", "inf", "-Infinity", "1e999", "0x1p3", "１２", "\x001", "1.25E+07", "1\v"]
-    assert evaluate(spark, numbers.parse_amount, cells) == {cell: by_grammar(cell) for cell in cells}
+    assert evaluate(spark, numbers.parse_amount, cells) == {
+        cell: by_grammar(cell) for cell in cells
+    }
 
 
 def test_only_positive_values_weigh_and_a_missing_rate_is_zero(spark):
@@ -65,7 +67,9 @@ def test_only_positive_values_weigh_and_a_missing_rate_is_zero(spark):
 
 
 def test_approximate_equality_is_relative(spark):
-    pairs = table(spark, "a double, b double", [(1e9, 1e9 + 1), (1.0, 1.001), (0.0, 1e-30), (0.0, 0.0)])
+    pairs = table(
+        spark, "a double, b double", [(1e9, 1e9 + 1), (1.0, 1.001), (0.0, 1e-30), (0.0, 0.0)]
+    )
     verdicts = as_tuples(pairs.select(numbers.approx_equal("a", "b")))
     assert verdicts == [(True,), (False,), (False,), (True,)]
 

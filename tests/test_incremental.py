@@ -32,14 +32,18 @@ def test_an_older_revision_undoes_neither_an_update_nor_a_delete(spark, tmp_path
     declared = [(line_id, *text("declared")) for line_id in (1, 2, 3, 3)]
     lines.load("lines", table(spark, f"line_id bigint, {schemas.LINE_TEXT}", declared))
     newer = revisions((10, 1, "upsert", "newer", 9), (11, 2, "delete", None, 9))
-    older = revisions((12, 1, "delete", None, 1), (13, 2, "upsert", "older", 1), (14, 3, "hold", "", 9))
+    older = revisions(
+        (12, 1, "delete", None, 1), (13, 2, "upsert", "older", 1), (14, 3, "hold", "", 9)
+    )
     assert lines.revise("newer", newer) and lines.revise("older/late", older)
     assert not lines.revise("older/late", older)
     assert_rows(
         lines.current().select("line_id", "value_sr", "revision_id"),
         [(1, "newer", 10), (3, "declared", None)],
     )
-    assert_rows(spark.read.parquet(lines.quarantine).select("revision_id", "batch"), [(14, "older/late")])
+    assert_rows(
+        spark.read.parquet(lines.quarantine).select("revision_id", "batch"), [(14, "older/late")]
+    )
 
 
 def test_refreshed_sectors_equal_a_full_rebuild(spark, odd_dir, tmp_path):

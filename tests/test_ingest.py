@@ -24,8 +24,8 @@ def test_trade_replaces_the_old_table_and_accounts_for_faulty_lines(spark, odd_d
     assert_rows(trade, defined(odd_dir, "trade"))
     assert (tmp_path / "trade" / "year=2023").is_dir()
 
-    rejected = defined(odd_dir, "rejected_customs_lines").group_by("reason")
-    faults = [row for row in as_tuples(rejected.aggregate([("n_copies", "sum")])) if "reexport" not in row]
+    rejected = defined(odd_dir, "rejected_customs_lines").to_pandas()
+    faults = rejected.groupby("reason").n_copies.sum().drop("reexport").items()
     assert_rows(spark.read.parquet(f"{tmp_path}/aside").groupBy("reason").sum("n_copies"), faults)
 
 
@@ -47,14 +47,18 @@ def test_concordance(spark, odd_dir, raw, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/aside"), [(None, "1"), ("0101.23", None)])
 
 
-def test_use_classes_are_one_json_object_that_gives_the_intermediates(spark, odd_dir, raw, tmp_path):
+def test_use_classes_are_one_json_object_that_gives_the_intermediates(
+    spark, odd_dir, raw, tmp_path
+):
     target = tmp_path / "new" / "uses.json"
     correlations = use_classes.read_correlations(spark, raw.correlations)
     classes = use_classes.ingest_use_classes(correlations, raw.use_map, str(target))
     assert_rows(classes, defined(odd_dir, "use_classes"))
     written = json.loads(target.read_text())
     assert written["Valuables"] == [] and "Dual use" not in written
-    assert_rows(use_classes.read_intermediates(spark, str(target)), defined(odd_dir, "intermediates"))
+    assert_rows(
+        use_classes.read_intermediates(spark, str(target)), defined(odd_dir, "intermediates")
+    )
 
 
 def test_use_classes_without_the_category_exempt_nothing(spark, tmp_path):
@@ -79,7 +83,9 @@ def test_unreadable_workbooks_are_set_aside(spark, raw, tmp_path):
     classes = use_classes.ingest_use_class_workbooks(
         spark, f"{tmp_path}/in", raw.use_map, f"{tmp_path}/out", f"{tmp_path}/aside"
     )
-    found = [("good.xlsx", "Intermediate", "10121", True), ("good.xlsx", "Household", "020110", True)]
+    found = [
+        ("good.xlsx", "Intermediate", "10121", True), ("good.xlsx", "Household", "020110", True)
+    ]
     assert_rows(classes, found + [(name, "", "", False) for name in unreadable])
     assert set(dict(as_tuples(spark.read.parquet(f"{tmp_path}/aside")))) == set(unreadable)
     objects = {

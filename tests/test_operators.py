@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sectorflow.operators.allocation import allocate, assign_sectors, class_links
 from sectorflow.operators.components import connected_components
+from sectorflow.operators.fan_out import repeat_for_each, salted_join
 from sectorflow.operators.median import exact_medians
-from sectorflow.operators.ranking import number_rows, number_within, repeat_for_each
+from sectorflow.operators.ranking import number_rows, number_within
 from tests.support import as_tuples, assert_rows, table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -58,6 +59,15 @@ def test_repeating_for_members_and_for_none(spark):
     assert repeat_for_each(rows, members.where("name = 'c'")).isEmpty()
 
 
+def test_a_salted_join_is_a_join_whose_popular_key_spans_tasks(spark):
+    asking = spark.range(900).selectExpr("id", "if(id < 800, 0, nullif(id, 850)) AS key")
+    answers = spark.range(2000).selectExpr("id AS answer", "if(id < 20, 0, id) AS key")
+    joined = salted_join(asking, answers, ["key"])
+    assert_rows(joined, asking.join(answers, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert max(n for _, n in as_tuples(per_task)) < joined.count() / 2
+
+
 def test_medians_are_exact_for_every_shape_of_group(spark):
     draw = random.Random(3)
     groups = {
@@ -69,7 +79,9 @@ def test_medians_are_exact_for_every_shape_of_group(spark):
         "single": [3.0],
     }
     values = [(name, value) for name in groups for value in groups[name]]
-    rows = table(spark, "id int, name string, x double", [(n, *row) for n, row in enumerate(values)])
+    rows = table(
+        spark, "id int, name string, x double", [(n, *row) for n, row in enumerate(values)]
+    )
     assert_rows(
         exact_medians(rows, "name", "x"),
         [(name, len(group), statistics.median(group)) for name, group in groups.items()],

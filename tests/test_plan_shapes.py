@@ -30,7 +30,9 @@ def plan_of(rows, capsys, mode="formatted"):
 
 
 @pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
-def test_lines_are_scanned_once_without_descriptions_or_slow_operators(spark, odd_dir, capsys, name):
+def test_lines_are_scanned_once_without_descriptions_or_slow_operators(
+    spark, odd_dir, capsys, name
+):
     plan = plan_of(QUERIES[name](spark, odd_dir), capsys)
     (columns,) = re.findall(r"ReadSchema: (.*value_sr.*)", plan)
     assert "commodity_desc" not in columns
@@ -44,7 +46,9 @@ def test_year_and_partner_reach_the_scan_and_amounts_are_parsed_once(spark, odd_
     assert plan.count("replace(value_sr") == 1
 
 
-def test_small_classifications_are_broadcast_once_spark_has_measured_them(spark, sample_dir, capsys):
+def test_small_classifications_are_broadcast_once_spark_has_measured_them(
+    spark, sample_dir, capsys
+):
     data = Landing(spark, sample_dir)
     rows = data.model(data.applied_schedule()).world(data.trade())
     rows.collect()

@@ -30,4 +30,6 @@ def test_a_stopped_rebuild_resumes_after_its_finished_stages(spark, odd_dir, tmp
     documents = {path.name: json.loads(path.read_text()) for path in built.glob("documents/[!.]*")}
     years = set(trade["year"].to_pylist())
     assert set(documents) == {f"sam_trade_tariffs_world_{year}.json" for year in years}
-    assert_rows(sectors, [row.values() for document in documents.values() for row in document["data"]])
+    assert_rows(
+        sectors, [row.values() for document in documents.values() for row in document["data"]]
+    )

@@ -5,7 +5,7 @@ import json
 from sectorflow import Landing, schemas
 from sectorflow.plans.queries import sector_request_batch
 from sectorflow.quality.requests import judge_requests
-from sectorflow.quality.schedules import offending_rows
+from sectorflow.quality.schedules import ScenarioAudit
 from tests.support import as_tuples, assert_rows, defined, table
 
 SCENARIOS = f"scenario_id bigint, {schemas.SCHEDULE}"
@@ -19,7 +19,8 @@ def test_a_rerun_leaves_each_request_once(spark, sample_dir, tmp_path):
     lines = [json.loads(line) for (line,) in as_tuples(spark.read.text(f"{tmp_path}/documents"))]
     assert sorted(line["request_id"] for line in lines) == accepted
     assert_rows(
-        rows, [(line["request_id"], *row.values()) for line in lines for row in line["document"]["data"]]
+        rows,
+        [(line["request_id"], *row.values()) for line in lines for row in line["document"]["data"]],
     )
     refusals = spark.read.parquet(f"{tmp_path}/refusals").where("message IS NOT NULL")
     assert_rows(refusals.drop("message"), [item for item in status.items() if item[1] != "ok"])
@@ -59,4 +60,5 @@ def test_refusals_name_the_offending_values(spark, odd_dir):
 def test_offending_rows_carry_all_their_faults(spark):
     rows = [(1, "Imports", "WORLD", "010121", None), *[(1, None, None, "1", 2.0)] * 2]
     faults = ["bad_code", "bad_direction", "no_partner", "repeated_key"]
-    assert_rows(offending_rows(table(spark, SCENARIOS, rows)), [(*rows[1], faults)] * 2)
+    audit = ScenarioAudit(table(spark, SCENARIOS, rows))
+    assert_rows(audit.offending_rows(), [(*rows[1], faults)] * 2)

@@ -52,7 +52,9 @@ def inputs(spark, tmp_path_factory):
     table(spark, schemas.CONCORDANCE, CONCORDANCE).write.parquet(f"{folder}/links")
     (folder / "uses.json").write_text('{"Intermediate": ["720810"]}')
     (folder / "map.json").write_text(json.dumps(SECTORS))
-    return StoredInputs(spark, *(f"{folder}/{n}" for n in ("trade", "links", "uses.json", "map.json")))
+    return StoredInputs(
+        spark, *(f"{folder}/{n}" for n in ("trade", "links", "uses.json", "map.json"))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +150,12 @@ def test_a_faulty_schedule_is_refused_with_every_fault(spark, inputs, schedule):
 
 @pytest.mark.parametrize(
     ("name", "message"),
-    [("gone.json", "No such file"), ("map.txt", "must end in .json"), ("cut.json", "not a JSON"), ("", "No such file")],
+    [
+        ("gone.json", "No such file"),
+        ("map.txt", "must end in .json"),
+        ("cut.json", "not a JSON"),
+        ("", "No such file"),
+    ],
 )
 def test_an_unusable_map_is_refused(inputs, tmp_path, name, message):
     (tmp_path / "map.txt").write_text("{}")
@@ -189,7 +196,9 @@ def test_negative_values_lower_a_class_weight_but_not_its_rate(spark, inputs, sc
     values = {"010121": 100.0, "030111": -50.0, "020110": 50.0, "070200": None}
     links = [("010121", "01"), ("030111", "01"), ("020110", "03"), ("070200", "03")]
     trade = table(spark, schemas.TRADE, [("Imports", 2023, "A", *flow) for flow in values.items()])
-    model = SectorModel(schedule, table(spark, schemas.CONCORDANCE, links), load_sector_map(inputs, None))
+    model = SectorModel(
+        schedule, table(spark, schemas.CONCORDANCE, links), load_sector_map(inputs, None)
+    )
     assert_rows(figures(model.panel(trade)), [("AGRI", 100.0, 15.0)])
 
 
@@ -198,4 +207,6 @@ def test_trimming_a_schedule_accounts_for_every_row(spark):
     rows = [(*key, 5.0), (*key, 5.0), (*key, 9.0), (*key, None), ("Imports", "Z", "010121", 1.0)]
     kept, left_out = trim_schedule(table(spark, schemas.SCHEDULE, rows), ["A"])
     assert_rows(kept, [(*key, 5.0)])
-    assert_rows(left_out.groupBy("reason").sum("n_rows"), [("repeated_key", 3), ("foreign_partner", 1)])
+    assert_rows(
+        left_out.groupBy("reason").sum("n_rows"), [("repeated_key", 3), ("foreign_partner", 1)]
+    )

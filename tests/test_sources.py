@@ -1,6 +1,5 @@
 """Readers, writers and the versioned table. All file contents are made up for these tests."""
 
-import json
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +13,9 @@ from sectorflow.sources.scratch import shared_folder
 from sectorflow.sources.versioned import VersionedTable, add_up
 from tests.support import assert_rows, table, workbook
 
-AWKWARD_TEXT = ["010130", ' a, "b" ', "line\nbreak", "a\r\nb", "\r", "back\\", "#1", "é𝔸", " ", None]
+AWKWARD_TEXT = [
+    "010130", ' a, "b" ', "line\nbreak", "a\r\nb", "\r", "back\\", "#1", "é𝔸", " ", None
+]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -41,11 +42,15 @@ def test_csv_files_with_another_column_order_are_not_read_by_position(spark, tmp
 
 
 def test_only_objects_of_string_arrays_are_maps(spark, tmp_path):
-    malformed = ['{"a": [1]}', '{"a": [null]}', '{"a": "1"}', "{'a': []}", '{"a": [],}', "[]", "{}{}", ""]
+    malformed = [
+        '{"a": [1]}', '{"a": [null]}', '{"a": "1"}', "{'a': []}", '{"a": [],}', "[]", "{}{}", ""
+    ]
     for number, body in enumerate(malformed):
         (tmp_path / f"bad {number}.json").write_text(body)
     (tmp_path / "map.txt").write_text("{}")
-    (tmp_path / "map.json").write_text('\r\n{"b\\u00e9\\"": ["1", ""], "a": [], "c": ["1"], "a": ["2"]} ')
+    (tmp_path / "map.json").write_text(
+        '\r\n{"b\\u00e9\\"": ["1", ""], "a": [], "c": ["1"], "a": ["2"]} '
+    )
     documents = mappings.read_documents(spark, str(tmp_path))
     assert_rows(
         mappings.sector_maps(documents).drop("map_file"),

@@ -25,7 +25,9 @@ def test_nothing_remains_of_an_earlier_trade_table(spark, tmp_path):
 def test_the_rates_table_keeps_its_definition_and_takes_new_data(spark, tmp_path):
     def deploy(rate, folder):
         schedule = table(spark, schemas.SCHEDULE, [("Imports", "WORLD", "010121", rate)])
-        assert_rows(deploy_bound_rates(schedule, f"{tmp_path}/{folder}", "kept"), [("010121", rate)])
+        assert_rows(
+            deploy_bound_rates(schedule, f"{tmp_path}/{folder}", "kept"), [("010121", rate)]
+        )
 
     deploy(5.0, "first")
     spark.sql("COMMENT ON TABLE kept.bound_rates IS 'edited by hand'")
@@ -35,7 +37,8 @@ def test_the_rates_table_keeps_its_definition_and_takes_new_data(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("as_text", "record"), [(False, {"code": "01", "n": 1, "gap": None}), (True, {"code": "01", "n": "1", "gap": ""})]
+    ("as_text", "record"),
+    [(False, {"code": "01", "n": 1, "gap": None}), (True, {"code": "01", "n": "1", "gap": ""})],
 )
 def test_json_export_of_a_sql_file(spark, tmp_path, as_text, record):
     (tmp_path / "q.sql").write_text("-- a comment\nSELECT '01' code, 1 n, double(NULL) gap;\n")
@@ -61,7 +64,8 @@ def test_a_failing_statement_is_reported(spark, tmp_path, statement, reason):
 @pytest.mark.usefixtures("spark")
 class TestCommandLine:
     def test_run_prints_the_path_of_its_document(self, odd_dir, tmp_path, capsys):
-        assert main(["run", "VELMORA", "2023", "--landing", odd_dir, "--output", str(tmp_path)]) == 0
+        folders = ["--landing", odd_dir, "--output", str(tmp_path)]
+        assert main(["run", "VELMORA", "2023", *folders]) == 0
         with open(capsys.readouterr().out.strip(), encoding="utf-8") as document:
             rows = [row.values() for row in json.load(document)["data"]]
         assert_rows(defined(odd_dir, "sector_tariffs_one_partner"), rows)
@@ -71,6 +75,7 @@ class TestCommandLine:
         assert "NOWHERE" in capsys.readouterr().err
 
     def test_a_query_is_exported_as_csv_by_default(self, odd_dir, tmp_path):
-        assert main(["query", "uniform_tariffs", "--landing", odd_dir, "--output", str(tmp_path)]) == 0
+        folders = ["--landing", odd_dir, "--output", str(tmp_path)]
+        assert main(["query", "uniform_tariffs", *folders]) == 0
         header = next(tmp_path.glob("part-*.csv")).read_text().splitlines()[0]
         assert header == ",".join(schemas.SCHEDULE_COLUMNS)
