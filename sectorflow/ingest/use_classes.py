@@ -19,7 +19,7 @@ from sectorflow.sources.mappings import (
     write_documents,
 )
 from sectorflow.sources.scratch import materialize
-from sectorflow.sources.tables import store
+from sectorflow.sources.tables import save, store
 from sectorflow.sources.whole_files import read_whole_files
 from sectorflow.sources.workbooks import sheet_rows
 
@@ -74,14 +74,13 @@ def _class_documents(names: DataFrame, classes: DataFrame, categories: DataFrame
     Each object holds one classification's distinct product codes, which bounds its size.
     """
     labels = categories.agg(F.expr("sort_array(collect_set(category))")).scalar()
-    listed = (
+    return (
         classes.groupBy("file_name", "category")
         .agg(F.expr("sort_array(collect_list(hs6)) AS codes"))
+        .selectExpr("file_name", "(category, codes) AS member")
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(F.expr("map_from_entries(collect_list((category, codes))) AS codes"))
-    )
-    return (
-        names.join(listed, "file_name", "left")
+        .agg(F.expr("map_from_entries(collect_list(member)) AS codes"))
         .withColumn("labels", labels)
         .selectExpr(
             "file_name",
@@ -102,7 +101,7 @@ def ingest_use_classes(correlations: DataFrame, use_map_path: str, target: str)
     categories = materialize(use_categories(read_document(spark, use_map_path)))
     named = F.lit(name).alias("file_name")
     classes = classify_by_use(correlations, categories).select("*", named)
-    document = _class_documents(spark.range(1).select(named), classes, categories)
+    document = _class_documents(spark.range(1, numPartitions=1).select(named), classes, categories)
     write_documents(document, folder or ".")
     if read_intermediates(spark, target).isEmpty():
         log.warning("%s lists no intermediates, so runs that use it will exempt nothing.", target)
@@ -129,7 +128,7 @@ def ingest_use_class_workbooks(
     classes = classify_by_use(cells, categories, by=["file_name"])
     readable = cells.where("problem IS NULL").select("file_name").distinct()
     documents = spread(_class_documents(readable, classes, categories), "file_name")
-    documents.write.mode("overwrite").partitionBy("file_name").text(target)
+    save(documents, target, "text", ["file_name"])
     unreadable = cells.where("problem IS NOT NULL").selectExpr(
         "file_name", "'' AS category", "'' AS hs6", "false AS readable"
     )

@@ -19,7 +19,7 @@ from sectorflow.quality.requests import judge_requests, record_refusals
 from sectorflow.schemas import PARTNER_GROUP, SECTOR_KEY, WORLD
 from sectorflow.sources.mappings import sector_maps
 from sectorflow.sources.scratch import materialize
-from sectorflow.sources.tables import store
+from sectorflow.sources.tables import save, store
 
 LEG = ["map_file", "year", "partner_name"]
 
@@ -137,8 +137,7 @@ def serve_requests(
     )
     rows = store(answer_requests(accepted, pieces, scenarios), f"{folder}/rows")
 
-    runs = accepted.select("request_id")
-    documents = nest_results(runs, rows, intermediates, ["request_id"])
+    documents = nest_results(accepted.select("request_id"), rows, intermediates)
     line = F.format_string('{"request_id":%d,"document":%s}', "request_id", "body")
-    documents.select(line).write.mode("overwrite").text(f"{folder}/documents")
+    save(documents.select(line), f"{folder}/documents", "text")
     return rows

@@ -5,6 +5,7 @@ It has ``data`` (all rows), ``imports`` and ``exports`` (sector to value and tar
 the amount of trade.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +24,6 @@ FLAT_DOCUMENT = (
 )
 
 
-def document_name(partners: Column | str, year: Column | str) -> Column:
-    """The file name for an array of partner names, in request order, and a year."""
-    slug = F.regexp_replace(F.lower(F.array_join(partners, "_")), UNSAFE_IN_NAME, "_")
-    return F.format_string(FILE_NAME, slug, year)
-
-
 def _by_sector(direction: str) -> Column:
     return F.expr(f"""to_json(map_from_entries(transform(
         filter(data, row -> row.indicator = '{direction}'),
@@ -36,15 +31,17 @@ def _by_sector(direction: str) -> Column:
     )))""")
 
 
-def nest_results(
-    runs: DataFrame, rows: DataFrame, intermediates: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Add the JSON ``body`` to each of ``runs``, from the sector ``rows`` with the same key.
+def nest_results(runs: DataFrame, rows: DataFrame, intermediates: DataFrame) -> DataFrame:
+    """Add the JSON ``body`` to each of ``runs``, from the sector ``rows`` that share its columns.
 
     A run without rows still gets a document, with empty parts.
     """
-    data = rows.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct(*SECTOR_COLUMNS))).alias("data")
+    key = runs.columns
+    data = (
+        rows.select(*key, F.struct(*SECTOR_COLUMNS).alias("row"))
+        .unionByName(runs, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(row)) AS data"))
     )
     body = F.format_string(
         BODY,
@@ -54,11 +51,16 @@ def nest_results(
         # The longest part is the same in every document, so it is encoded once.
         intermediates.selectExpr("to_json(sort_array(collect_set(hs6)))").scalar(),
     )
-    return (
-        runs.join(data, list(key), "left")
-        .withColumn("data", F.expr("coalesce(data, array())"))
-        .select(*runs.columns, body.alias("body"))
-    )
+    return data.select(*key, body.alias("body"))
+
+
+def yearly_documents(
+    partners: Sequence[str], years: DataFrame, rows: DataFrame, intermediates: DataFrame
+) -> DataFrame:
+    """``file_name, body`` per ``year``, named after the partners in their requested order."""
+    slug = re.sub(UNSAFE_IN_NAME, "_", "_".join(partners).lower())
+    file_name = F.format_string(FILE_NAME, F.lit(slug), "year").alias("file_name")
+    return nest_results(years, rows, intermediates).select(file_name, "body")
 
 
 def read_result_document(spark: SparkSession, path: str) -> DataFrame:

@@ -5,14 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorflow import schemas
 from sectorflow.ingest.bound_rates import ingest_bound_tariffs, product_level
 from sectorflow.ingest.concordance import ingest_concordance
 from sectorflow.ingest.customs import ingest_trade
 from sectorflow.ingest.use_classes import ingest_use_classes, read_correlations
-from sectorflow.plans.documents import document_name, nest_results
+from sectorflow.plans.documents import yearly_documents
 from sectorflow.plans.inputs import StoredInputs
 from sectorflow.plans.panel import build_panel, merge_partners
 from sectorflow.sources import files
@@ -104,6 +103,6 @@ class Rebuild:
 
     def _write_documents(self, to: str) -> None:
         years = self.inputs.trade().select("year").distinct()
-        runs = years.withColumn("file_name", document_name(F.lit([schemas.WORLD]), "year"))
-        documents = nest_results(runs, self._sectors(), self.inputs.intermediates(), ["year"])
+        intermediates = self.inputs.intermediates()
+        documents = yearly_documents([schemas.WORLD], years, self._sectors(), intermediates)
         write_documents(documents, to)

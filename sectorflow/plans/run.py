@@ -6,12 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorflow.errors import RefusedInput
 from sectorflow.functions.text import ASCII_SPACE
 from sectorflow.operators.tariffs import Overlap
-from sectorflow.plans.documents import document_name, nest_results
+from sectorflow.plans.documents import yearly_documents
 from sectorflow.plans.inputs import MapSource, ScheduleSource, SectorInputs, load_sector_map
 from sectorflow.plans.panel import SectorModel, SectorResult, merge_partners
 from sectorflow.plans.schedules import uniform_schedule
@@ -19,7 +18,7 @@ from sectorflow.quality.schedules import require_valid_schedule
 from sectorflow.schemas import PARTNER_GROUP, WORLD
 from sectorflow.sources.mappings import write_documents
 from sectorflow.sources.scratch import materialize
-from sectorflow.sources.tables import no_rows
+from sectorflow.sources.tables import no_rows, parameter_table
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +37,8 @@ class SectorRun(SectorResult):
 
     def document(self) -> DataFrame:
         """The nested result as one row of ``file_name`` and JSON ``body``."""
-        run = self.rows.sparkSession.range(1).select(F.lit(self.year).alias("year"))
-        named = run.withColumn("file_name", document_name(F.lit(list(self.partners)), "year"))
-        return nest_results(named, self.rows, self.intermediates, ["year"]).drop("year")
+        year = parameter_table(self.rows.sparkSession, {"year": [self.year]})
+        return yearly_documents(self.partners, year, self.rows, self.intermediates)
 
     def write(self, folder: str) -> str:
         """Write the document into a folder, replacing an older one, and return its path."""

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sectorflow.errors import RefusedInput
 from sectorflow.functions.text import quoted
+from sectorflow.sources.tables import save
 
 # RFC 4180 quoting, with cells kept exactly as written.
 CSV_OPTIONS = {
@@ -40,6 +41,6 @@ def export(rows: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:
     if file_format not in EXPORT_OPTIONS:
         raise RefusedInput(f"Unknown format {file_format!r}; use one of {list(EXPORT_OPTIONS)}.")
     options = EXPORT_OPTIONS[file_format]
-    rows.write.mode("overwrite").format(file_format).options(**options).save(folder)
+    save(rows, folder, file_format, **options)
     reader = rows.sparkSession.read.format(file_format).options(**options)
     return reader.schema(rows.schema).load(folder)

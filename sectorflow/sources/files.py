@@ -80,3 +80,23 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield draft
     finally:
         file_system.delete(location, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Where to write so that the output takes the place of whatever ``folder`` holds.
+
+    Earlier contents stay readable until the new ones are complete. They are then moved to
+    ``_replaced`` beside the folder and never deleted, so a mistyped path destroys nothing.
+    """
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location) or not len(file_system.listStatus(location)):
+        yield folder
+        return
+    parent, name = location.getParent().toString(), location.getName()
+    with draft_folder(spark, parent) as draft:
+        yield f"{draft}/{name}"
+        aside = f"{parent}/_replaced/{uuid.uuid4().hex}"
+        file_system.mkdirs(_locate(spark, aside)[1])
+        rename(spark, folder, f"{aside}/{name}")
+        rename(spark, f"{draft}/{name}", folder)

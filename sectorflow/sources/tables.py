@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow import schemas
+from sectorflow.sources import files
 
 
 def read_trade(spark: SparkSession, path: str) -> DataFrame:
@@ -31,16 +32,23 @@ def read_concordance(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CONCORDANCE).parquet(path)
 
 
+def save(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write rows in place of any earlier output, which a failed write leaves as it was."""
+    with files.replacing(rows.sparkSession, path) as empty:
+        rows.write.save(empty, file_format, "append", list(partition_by) or None, **options)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of any earlier one, and return its rows as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    save(rows, path, "parquet", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def store_batch(rows: DataFrame, path: str, batch: str) -> None:
     """Add a named batch to a side table. Writing the same batch again does not double it."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={quote(batch, safe='')}")
+    save(rows, f"{path}/batch={quote(batch, safe='')}", "parquet")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

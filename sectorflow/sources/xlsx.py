@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
-# What a damaged archive, malformed XML or a dangling reference raises.
+# What a damaged archive, malformed XML or a missing part raises.
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,

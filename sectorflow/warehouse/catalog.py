@@ -1,5 +1,7 @@
 """External catalog tables for SQL users: ``<database>.trade`` and ``<database>.bound_rates``."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,9 @@ def deploy_bound_rates(schedule: DataFrame, folder: str, database: str = DATABAS
         f"CREATE TABLE IF NOT EXISTS {table} (product_code string, value double) USING parquet "
         f"COMMENT 'Ceiling import rate per product, in percent' {_location(spark, folder)}"
     )
-    schedule.select("product_code", "value").write.insertInto(table, overwrite=True)
+    (details,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()
+    store(schedule.select("product_code", "value"), json.loads(details)["location"])
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Makes any join without a usable condition fail.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

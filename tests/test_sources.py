@@ -10,6 +10,7 @@ from sectorflow.errors import ConcurrentCommit, RefusedInput, SectorflowError
 from sectorflow.sources import mappings, xlsx
 from sectorflow.sources.delimited import export, read_text_csv
 from sectorflow.sources.scratch import shared_folder
+from sectorflow.sources.tables import store
 from sectorflow.sources.versioned import VersionedTable, add_up
 from tests.support import assert_rows, table, workbook
 
@@ -22,8 +23,19 @@ AWKWARD_TEXT = [
 def test_exports_read_back_exactly(spark, tmp_path, file_format):
     rows = [(cell, 0.1 + 0.2 * place if cell else None) for place, cell in enumerate(AWKWARD_TEXT)]
     source = table(spark, "cell string, value double", rows)
-    export(source.limit(1), str(tmp_path), file_format)
-    assert_rows(export(source, str(tmp_path), file_format), rows)
+    export(source.limit(1), f"{tmp_path}/out", file_format)
+    assert_rows(export(source, f"{tmp_path}/out", file_format), rows)
+
+
+def test_replacing_a_table_deletes_nothing_and_survives_a_failed_write(spark, tmp_path):
+    folder = f"{tmp_path}/table"
+    store(spark.range(1), folder)
+    (tmp_path / "table" / "_notes.txt").write_text("someone's notes")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        store(spark.range(2).where("assert_true(id = 0) IS NULL"), folder)
+    assert_rows(store(spark.read.parquet(folder).selectExpr("id + 1 AS id"), folder), [(1,)])
+    (notes,) = tmp_path.glob("_replaced/*/table/_notes.txt")
+    assert notes.read_text() == "someone's notes"
 
 
 def test_csv_columns_are_found_by_header_and_stay_text(spark, tmp_path):
