@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from sectorflow.errors import RefusedInput, SectorflowError
 from sectorflow.landing import Landing
 from sectorflow.plans.inputs import SectorInputs
-from sectorflow.plans.rebuild import RawFiles, Rebuild, built_inputs
+from sectorflow.plans.rebuild import RawFiles, Rebuild, built_inputs, publish_built
 from sectorflow.plans.run import missing_partners, run_sectors
 from sectorflow.queries import QUERIES
 from sectorflow.session import build_session
@@ -55,9 +55,11 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Run a SQL file against the published tables and export its result."""
+    """Export the result of a SQL file, first publishing the tables of a folder if one is given."""
     if args.landing:
         publish_landed(Landing(spark, args.landing), new_folder(spark, "warehouse"))
+    if args.built:
+        publish_built(spark, args.built)
     export_sql_file(spark, args.file, args.output, args.format, as_text=args.as_text)
     return args.output
 
@@ -78,7 +80,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, partners):
         options[command].add_argument("partners", help="names separated by commas")
-        source = options[command].add_mutually_exclusive_group(required=True)
+    for command in (run, partners, sql):
+        source = options[command].add_mutually_exclusive_group(required=command is not sql)
         source.add_argument("--landing", help="a folder of raw Parquet tables")
         source.add_argument("--built", help="the output folder of a rebuild")
     for command in (run, rebuild, sql, query):
@@ -95,7 +98,6 @@ def _parser() -> argparse.ArgumentParser:
     for name in RAW_FILES:
         options[rebuild].add_argument(f"--{name.replace('_', '-')}", required=True)
     options[sql].add_argument("file")
-    options[sql].add_argument("--landing", help="first publish the tables from this folder")
     options[sql].add_argument("--as-text", action="store_true", help="export all cells as text")
     options[query].add_argument("name", choices=sorted(QUERIES), metavar="name")
     options[query].add_argument("--landing", required=True, help="a folder of raw Parquet tables")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.codes import CHAPTER_DIGITS, HEADING_DIGITS, PRODUCT_DIGITS
 from sectorflow.functions.numbers import finite
 from sectorflow.ingest.customs import identified_lines
+from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.sources.scratch import materialize
 
 # One labelled line in this many is kept out of training, to measure the error on.
@@ -53,7 +54,7 @@ def predict_amounts(weighed: DataFrame) -> DataFrame:
     bounded = f"sign({log_amount}) * least(abs({log_amount}), {MAX_LOG_AMOUNT})"
     return (
         weighed.where("role != 'train'")
-        .join(_log_prices(weighed), "product_code")
+        .join(broadcast_if_small(_log_prices(weighed)), "product_code")
         .selectExpr(
             "line_id", "role", "amount", f"exp({bounded}) AS predicted_amount", "log_weight"
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.numbers import log_bucket
 from sectorflow.operators.allocation import sum_allocated
 from sectorflow.operators.fan_out import repeat_for_each
+from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.tariffs import imports_of
 from sectorflow.sources.scratch import materialize
 
@@ -46,7 +47,7 @@ def sample_imports(kept: DataFrame, size: int = 25_000, seed: int = 0) -> DataFr
     )
     weight = f"greatest(value, pow(2, threshold / {STEPS_PER_DOUBLING})) AS weight"
     return (
-        lines.join(years, "year")
+        lines.join(broadcast_if_small(years), "year")
         .where("threshold IS NULL OR priority >= threshold")
         .selectExpr("year", "line_id", "product_code", "value", weight, "n_lines")
     )

@@ -1,12 +1,28 @@
 """A stored trade table that grows delivery by delivery."""
 
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorflow.ingest.customs import tally_trade
 from sectorflow.schemas import TALLIED_TRADE, TRADE_KEY
 from sectorflow.sources.versioned import VersionedTable, add_up
 
 
+def by_receipt(lines: DataFrame, cut_offs: Sequence[datetime]) -> Iterator[tuple[str, DataFrame]]:
+    """Name and lines of each delivery period; the first and the last are open-ended."""
+    for start, end in pairwise([None, *cut_offs, None]):
+        delivery = lines
+        if start:
+            delivery = delivery.where(F.col("received_at") >= start)
+        if end:
+            delivery = delivery.where(F.col("received_at") < end)
+        yield f"received from {start or 'the start'} until {end or 'now'}", delivery
+
+
 def delivered_trade(spark: SparkSession, folder: str) -> VersionedTable:
     """The trade table kept in ``folder``, with the lines and deliveries behind each value."""
     return VersionedTable(spark, folder, f"{TALLIED_TRADE}, n_deliveries bigint", "year")

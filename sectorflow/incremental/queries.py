@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sectorflow import defaults
 from sectorflow.incremental.amendments import AmendedSchedule
-from sectorflow.incremental.deliveries import delivered_trade, merge_delivery
+from sectorflow.incremental.deliveries import by_receipt, delivered_trade, merge_delivery
 from sectorflow.incremental.revisions import (
     LineTable,
     refresh_sectors,
@@ -25,17 +25,6 @@ from sectorflow.sources.scratch import new_folder
 from sectorflow.sources.versioned import replace_rows
 
 
-def _by_receipt(lines: DataFrame, cut_offs: Sequence[datetime]) -> Iterator[tuple[str, DataFrame]]:
-    """Name and lines of each delivery period; the first and the last are open-ended."""
-    for start, end in pairwise([None, *cut_offs, None]):
-        delivery = lines
-        if start:
-            delivery = delivery.where(F.col("received_at") >= start)
-        if end:
-            delivery = delivery.where(F.col("received_at") < end)
-        yield f"received from {start or 'the start'} until {end or 'now'}", delivery
-
-
 def _by_number(rows: DataFrame, number: str, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
     """Name and rows of consecutive batches that together cover every value of a serial number."""
     first, last = rows.agg(F.min(number), F.max(number)).first()
@@ -55,7 +44,7 @@ def merge_trade_deliveries(
 ) -> DataFrame:
     """Build the trade table by merging one delivery of lines after another."""
     trade = delivered_trade(spark, output or new_folder(spark, "delivered_trade"))
-    for delivery, lines in _by_receipt(Landing(spark, data_dir).table("customs_lines"), cut_offs):
+    for delivery, lines in by_receipt(Landing(spark, data_dir).table("customs_lines"), cut_offs):
         merge_delivery(trade, delivery, lines)
     return trade.read()
 

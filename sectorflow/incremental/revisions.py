@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.ingest.customs import kept_lines
 from sectorflow.operators.allocation import sector_links
+from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.ranking import top_rows
 from sectorflow.plans.panel import SectorModel
 from sectorflow.schemas import (
@@ -69,7 +70,8 @@ class LineTable:
     def current(self) -> DataFrame:
         """The lines as they now stand, with the ``revision_id`` that set each, if any."""
         deciding = self._revised.read()
-        unrevised = self._declared.read().join(deciding, "line_id", "left_anti")
+        named = broadcast_if_small(deciding.select("line_id"))
+        unrevised = self._declared.read().join(named, "line_id", "left_anti")
         return unrevised.unionByName(_new_text(deciding), allowMissingColumns=True)
 
 
@@ -85,7 +87,7 @@ def revised_flows(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     pass, since subtracting a corrected huge amount would leave a floating-point residue.
     """
     deciding = materialize(deciding_revisions(revisions))
-    named = deciding.selectExpr("line_id", "'withdrawn' AS fate")
+    named = broadcast_if_small(deciding.selectExpr("line_id", "'withdrawn' AS fate"))
     old = distinct_lines(lines).join(named, "line_id", "left").fillna({"fate": "stands"})
     new = _new_text(deciding).selectExpr("line_id", *LINE_FIELDS, "'added' AS fate")
     return materialize(
@@ -112,8 +114,8 @@ def refresh_sectors(
     Returns those rows with their figures before and after, null on a side where one is absent.
     """
     key = list(SECTOR_KEY)
-    links = sector_links(model.concordance, model.sector_map)
-    reached = flows.where("is_touched").join(links, "product_code")
+    links = materialize(sector_links(model.concordance, model.sector_map))
+    reached = flows.where("is_touched").join(broadcast_if_small(links), "product_code")
     touched = materialize(reached.select(key).distinct())
     affected = trade_as_of(flows, "after").join(touched, list(PARTNER_KEY), "left_semi")
     changes = materialize(touched.join(model.panel(affected), key, "left"))

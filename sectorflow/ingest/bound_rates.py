@@ -13,7 +13,7 @@ from sectorflow.sources.tables import store
 CSV_COLUMNS = {"product_code": "product_code", "value": "value"}
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _with_rate_and_reason(lines: DataFrame) -> DataFrame:
     rate = F.when(is_missing("value"), 0.0).otherwise(parse_decimal("value"))
     reason = F.when(is_missing("product_code"), "no_code").when(rate.isNull(), "bad_rate")
     return lines.withColumns({"rate": rate, "reason": reason})
@@ -26,7 +26,7 @@ def clean_bound_rates(lines: DataFrame) -> DataFrame:
     kilogram, cannot enter a mean in percent and are left out.
     """
     return (
-        _judge(lines)
+        _with_rate_and_reason(lines)
         .where(f"reason IS NULL AND product_code != '{FILLER_CODE}'")
         .groupBy(pad_code("product_code").alias("product_code"))
         .agg(F.expr("avg(rate) AS value"))
@@ -44,5 +44,5 @@ def ingest_bound_tariffs(
 ) -> DataFrame:
     """Clean a CSV of ceiling rates into a stored schedule, setting faulty lines aside."""
     lines = read_text_csv(spark, source, CSV_COLUMNS)
-    store(_judge(lines).where("reason IS NOT NULL").drop("rate"), quarantine)
+    store(_with_rate_and_reason(lines).where("reason IS NOT NULL").drop("rate"), quarantine)
     return store(clean_bound_rates(lines), target)

@@ -111,11 +111,11 @@ def ingest_trade(spark: SparkSession, source: str, target: str, quarantine: str)
     CSV serves both outputs: kept lines are grouped by flow and faulty ones by their own text.
     """
     lines = read_text_csv(spark, source, CSV_COLUMNS)
-    judged = _with_trade_columns(lines).withColumn("reason", _rejection_reason(F.col("value")))
+    checked = _with_trade_columns(lines).withColumn("reason", _rejection_reason(F.col("value")))
     flow = F.expr(f"if(reason IS NULL, struct({', '.join(TRADE_KEY)}), NULL) AS flow")
     fault = F.expr(f"if(reason != 'reexport', struct({', '.join(LINE_FIELDS)}), NULL) AS fault")
     grouped = materialize(
-        judged.groupBy("reason", flow, fault).agg(
+        checked.groupBy("reason", flow, fault).agg(
             F.expr("sum(value) AS value"), F.expr("count(*) AS n_copies")
         )
     )

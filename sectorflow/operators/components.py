@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from sectorflow.sources.scratch import materialize
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
+def _shorten_chains(edges: DataFrame) -> DataFrame:
     """Shorten the chains that lie within one Arrow batch, as a combiner would before a shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parent: dict[str, str] = {}
             for pair in zip(*batch.to_pydict().values()):
@@ -32,7 +32,7 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             node = parent[node]
         return node
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(shorten, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("a", "b").where("a != b")
     edges = pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    edges = materialize(_contract_batches(edges))
+    edges = materialize(_shorten_chains(edges))
     while not _is_settled(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.ranking import number_rows
+from sectorflow.sources.scratch import materialize
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -29,14 +31,15 @@ def salted_join(
     its lanes, and lanes are dealt out over all tasks. A rare key has one lane and no copies.
     """
     key = list(key)
-    lanes = asking.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_lane:d}) AS n_lanes"))
+    n_lanes = F.expr(f"ceil(count(*) / {rows_per_lane:d}) AS n_lanes")
+    lanes = broadcast_if_small(materialize(asking.groupBy(key).agg(n_lanes)))
     lane = F.pmod(F.xxhash64(*asking.columns), "n_lanes").alias("lane")
     salted = asking.join(lanes, key).select(*asking.columns, lane)
     copies = answers.join(lanes, key).selectExpr(
         *answers.columns, "explode(sequence(0L, n_lanes - 1)) AS lane"
     )
     key.append("lane")
-    return spread(salted, *key).join(spread(copies, *key), key).drop("lane")
+    return spread(salted, *key).join(shuffled(spread(copies, *key)), key).drop("lane")
 
 
 def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -45,6 +48,7 @@ def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
     Members are numbered and each row asks for them by number. The equi-join does work in
     proportion to its output and needs neither side to fit in memory.
     """
-    numbered = number_rows(members, members.columns)
+    numbered = materialize(number_rows(members, members.columns))
     places = f"explode(sequence(1L, {max(numbered.count(), 1)}L)) AS place"
-    return spread(rows).selectExpr("*", places).join(numbered, "place").drop("place")
+    copies = spread(rows).selectExpr("*", places)
+    return copies.join(broadcast_if_small(numbered), "place").drop("place")

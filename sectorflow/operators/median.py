@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import log_bucket
+from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.ranking import number_within
 from sectorflow.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
         .withColumn("n_below", F.expr("min(n_through - n_here)").over(group))
         .select(key, "bucket", "n_rows", "n_below")
     )
-    candidates = bucketed.join(middle, [key, "bucket"])
+    candidates = bucketed.join(broadcast_if_small(middle), [key, "bucket"])
     return (
         number_within(candidates, [key], [value, "tie"])
         .where("n_below + place IN ((n_rows + 1) DIV 2, n_rows DIV 2 + 1)")

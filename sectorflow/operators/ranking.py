@@ -15,8 +15,8 @@ Order = Sequence[Column | str]
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``place``, counting from 1 through the whole table in the given order.
 
-    Each range of a distributed sort counts its own rows. Only one count per range is collected,
-    to tell the ranges where they start.
+    Each range of a distributed sort counts its own rows. Only one count per range is collected
+    and broadcast, to tell the ranges where they start.
     """
     ranged = materialize(
         rows.repartitionByRange(*order)
@@ -32,7 +32,8 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
         rows.sparkSession,
         {"range_no": pa.array(shifts, pa.int32()), "shift": pa.array(shifts.values(), pa.int64())},
     )
-    return ranged.join(starts, "range_no").selectExpr(*rows.columns, "seq + shift AS place")
+    shifted = ranged.join(F.broadcast(starts), "range_no")
+    return shifted.selectExpr(*rows.columns, "seq + shift AS place")
 
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:

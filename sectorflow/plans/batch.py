@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import finite, weighted_avg
 from sectorflow.operators.fan_out import salted_join
+from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.tariffs import flag_exempt
 from sectorflow.plans.documents import nest_results
 from sectorflow.plans.inputs import SectorInputs
 from sectorflow.plans.schedules import UNIFORM_RATE
 from sectorflow.plans.weights import partner_weights, world_weights
-from sectorflow.quality.requests import judge_requests, record_refusals
+from sectorflow.quality.requests import check_requests, record_refusals
 from sectorflow.schemas import PARTNER_GROUP, SECTOR_KEY, WORLD
 from sectorflow.sources.mappings import sector_maps
 from sectorflow.sources.scratch import materialize
@@ -42,7 +43,7 @@ def _legs(accepted: DataFrame) -> DataFrame:
 
 def _leg_products(legs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Value and weight of every product and sector, for the legs that some request needs."""
-    needed = materialize(legs.select(LEG).distinct())
+    needed = broadcast_if_small(materialize(legs.select(LEG).distinct()))
     in_use = pieces.join(needed, ["map_file", "year"], "left_semi")
     both_legs = f"stack(2, partner_name, own_weight, '{EVERY_PARTNER}', weight)"
     return (
@@ -61,10 +62,11 @@ def _leg_products(legs: DataFrame, pieces: DataFrame) -> DataFrame:
 def _scenario_points(legs: DataFrame, products: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Rate times weight, summed per scenario, leg and sector, with and without the exemption."""
     run = ["scenario_id", *LEG]
-    runs = legs.select(run).distinct()
+    runs = materialize(legs.select(run).distinct())
+    in_use = broadcast_if_small(runs.select("scenario_id"))
     # An accepted scenario lists only the world and one request's partners, each once per product.
     rates = (
-        scenarios.join(runs, "scenario_id", "left_semi")
+        scenarios.join(in_use, "scenario_id", "left_semi")
         .where(finite("value").isNotNull())
         .groupBy("scenario_id", "indicator", "product_code")
         .agg(F.expr("map_from_entries(collect_list((partner_name, value))) AS rates"))
@@ -73,7 +75,7 @@ def _scenario_points(legs: DataFrame, products: DataFrame, scenarios: DataFrame)
         salted_join(runs, rates, ["scenario_id"])
         .selectExpr("* EXCEPT (rates)", f"coalesce(rates[partner_name], rates['{WORLD}']) AS rate")
         .where("rate != 0")
-        .join(products, ["product_code", "indicator", *LEG])
+        .join(shuffled(products), ["product_code", "indicator", *LEG])
         .groupBy(*run, "indicator", "sam")
         .agg(
             F.expr("sum(rate * weight) AS points"),
@@ -95,7 +97,7 @@ def answer_requests(accepted: DataFrame, pieces: DataFrame, scenarios: DataFrame
                       ELSE if(exempt_intermediates, liable_points, points) END"""
     leg_rows = (
         salted_join(legs, sectors, LEG)
-        .join(rated, ["scenario_id", "sam", "indicator", *LEG], "left")
+        .join(shuffled(rated), ["scenario_id", "sam", "indicator", *LEG], "left")
         .withColumn("tariff", F.expr(f"coalesce(try_divide({points}, weight), 0D)"))
         .withColumn("partner_name", F.col("label"))
     )
@@ -124,9 +126,9 @@ def serve_requests(
     of small files. A rerun replaces all three, so no request is ever answered twice.
     """
     trade = materialize(inputs.trade())
-    judged = materialize(judge_requests(requests, trade, scenarios, map_documents))
-    record_refusals(judged, f"{folder}/refusals")
-    accepted = judged.where("status = 'ok'").fillna({"map_file": default_map})
+    checked = materialize(check_requests(requests, trade, scenarios, map_documents))
+    record_refusals(checked, f"{folder}/refusals")
+    accepted = checked.where("status = 'ok'").fillna({"map_file": default_map})
 
     intermediates = inputs.intermediates()
     pieces = partner_weights(

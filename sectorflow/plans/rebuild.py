@@ -16,7 +16,8 @@ from sectorflow.plans.inputs import StoredInputs
 from sectorflow.plans.panel import build_panel, merge_partners
 from sectorflow.sources import files
 from sectorflow.sources.mappings import write_documents
-from sectorflow.warehouse.catalog import DATABASE, deploy_bound_rates, register_trade
+from sectorflow.sources.tables import read_schedule
+from sectorflow.warehouse.catalog import DATABASE, register_bound_rates, register_trade
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,12 @@ def built_inputs(spark: SparkSession, folder: str, sector_map: str | None = None
     )
 
 
+def publish_built(spark: SparkSession, folder: str, database: str = DATABASE) -> None:
+    """Point the catalog's trade and rates tables at the rebuild in ``folder``."""
+    register_trade(spark, built_inputs(spark, folder).trade_path, database)
+    register_bound_rates(spark, f"{folder}/ceilings/published", database)
+
+
 @dataclass(frozen=True)
 class Rebuild:
     """One rebuild into ``folder``. Run it again to resume; use a new folder for new raw files.
@@ -68,9 +75,9 @@ class Rebuild:
         self._clean("bound_rates", ingest_bound_tariffs, self.raw.bound_rates)
         self._clean("concordance", ingest_concordance, self.raw.concordance)
         self._stage("use_classes", self._classify)
+        self._stage("ceilings", self._derive_ceilings)
         # A restart may bring a session with an empty catalog, so publishing is never skipped.
-        register_trade(self.spark, self.inputs.trade_path, self.database)
-        deploy_bound_rates(self._bound_schedule(), f"{self.folder}/published_rates", self.database)
+        publish_built(self.spark, self.folder, self.database)
         self._stage("sectors", self._roll_up)
         self._stage("documents", self._write_documents)
         return self._sectors()
@@ -91,11 +98,13 @@ class Rebuild:
         correlations = read_correlations(self.spark, self.raw.correlations)
         ingest_use_classes(correlations, self.raw.use_map, f"{to}/use_classes.json")
 
-    def _bound_schedule(self) -> DataFrame:
-        return self.spark.read.schema(schemas.SCHEDULE).parquet(f"{self.folder}/bound_rates/table")
+    def _derive_ceilings(self, to: str) -> None:
+        bound = read_schedule(self.spark, f"{self.folder}/bound_rates/table")
+        bound.select("product_code", "value").write.parquet(f"{to}/published")
+        product_level(bound).write.parquet(f"{to}/schedule")
 
     def _roll_up(self, to: str) -> None:
-        panel = build_panel(self.inputs, product_level(self._bound_schedule()))
+        panel = build_panel(self.inputs, f"{self.folder}/ceilings/schedule")
         merge_partners(panel.rows).write.parquet(to)
 
     def _sectors(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.operators.fan_out import spread
+from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.tariffs import flag_exempt, imports_of, lowest_rates
 from sectorflow.plans.panel import SectorModel
 from sectorflow.plans.weights import partner_weights, world_weights
@@ -42,10 +43,12 @@ def tariff_shocks(scenarios: DataFrame, trade: DataFrame, base: SectorModel) ->
             "if(is_exempt OR weight = 0, 0L, 1L) AS n_liable",
         )
     )
-    products = pieces.groupBy("year", "sam", "product_code", "base_rate").agg(
-        F.expr("sum(liable_weight) AS liable_weight"), F.expr("sum(n_liable) AS n_liable")
+    products = materialize(
+        pieces.groupBy("year", "sam", "product_code", "base_rate").agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in ("weight", "liable_weight", "n_liable"))
+        )
     )
-    sectors = pieces.groupBy("year", "sam").agg(
+    sectors = products.groupBy("year", "sam").agg(
         F.expr("sum(weight) AS weight"),
         F.expr("sum(base_rate * liable_weight) AS points"),
         F.expr("sum(if(base_rate = 0, 0, n_liable)) AS n_paying"),
@@ -56,13 +59,13 @@ def tariff_shocks(scenarios: DataFrame, trade: DataFrame, base: SectorModel) ->
     replaced = general.withColumnRenamed("rate", "general_rate")
     by_product = (
         spread(general, "scenario_id", "product_code")
-        .join(products, "product_code")
+        .join(broadcast_if_small(products), "product_code")
         .withColumnRenamed("base_rate", "old_rate")
     )
     by_partner = (
         rates.where(f"partner_name != '{WORLD}'")
-        .join(replaced, ["scenario_id", "product_code"], "left")
-        .join(pieces, ["partner_name", "product_code"])
+        .join(shuffled(replaced), ["scenario_id", "product_code"], "left")
+        .join(shuffled(pieces), ["product_code", "partner_name"])
         .withColumn("old_rate", F.coalesce("general_rate", "base_rate"))
     )
     changes = (
@@ -99,7 +102,7 @@ def ceiling_breaches(scenarios: DataFrame, trade: DataFrame, bound: DataFrame) -
     )
     return (
         breaches.where(f"rate - bound_rate > {BREACH_TOLERANCE}")
-        .join(exposure, ["partner_name", "product_code"], "left")
+        .join(shuffled(exposure), ["product_code", "partner_name"], "left")
         .select("scenario_id", "partner_name", "product_code", "rate", "bound_rate", "import_value")
         .fillna({"import_value": 0.0})
     )

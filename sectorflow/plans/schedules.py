@@ -58,15 +58,15 @@ def trim_schedule(schedule: DataFrame, partners: Sequence[str]) -> tuple[DataFra
         .when(is_foreign(partners), "foreign_partner")
         .when(F.expr(BAD_CODE), "bad_code")
     )
-    judged = (
+    checked = (
         schedule.groupBy(*SCHEDULE_COLUMNS)
         .agg(F.expr("count(*) AS n_rows"))
         .withColumn("fault", fault)
         .withColumn("is_used", F.isnull("fault") & (F.row_number().over(lowest_first) == 1))
     )
-    left_out = judged.selectExpr(
+    left_out = checked.selectExpr(
         *SCHEDULE_COLUMNS,
         "coalesce(fault, 'repeated_key') AS reason",
         "n_rows - if(is_used, 1, 0) AS n_rows",
     )
-    return judged.where("is_used").select(*SCHEDULE_COLUMNS), left_out.where("n_rows > 0")
+    return checked.where("is_used").select(*SCHEDULE_COLUMNS), left_out.where("n_rows > 0")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.numbers import finite
 from sectorflow.functions.text import plain_name
 from sectorflow.ingest.customs import rejected_lines
+from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.median import exact_medians
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store
@@ -34,7 +35,7 @@ def name_variants(kept: DataFrame) -> DataFrame:
 def implausible_unit_values(kept: DataFrame, factor: float = 20, min_lines: int = 5) -> DataFrame:
     """Lines whose value per kilogram is off their product's median by more than ``factor``.
 
-    Replayed lines count once, and products with fewer than ``min_lines`` lines are not judged.
+    Replayed lines count once, and products with fewer than ``min_lines`` lines are not checked.
     """
     priced = materialize(
         kept.where((F.col("value") > 0) & (finite("net_weight_kg") > 0))
@@ -43,7 +44,7 @@ def implausible_unit_values(kept: DataFrame, factor: float = 20, min_lines: int
     )
     medians = exact_medians(priced, "product_code", "unit_value").where(f"n_rows >= {min_lines}")
     return (
-        priced.join(materialize(medians), "product_code")
+        priced.join(broadcast_if_small(materialize(medians)), "product_code")
         .where(f"unit_value > median * {factor} OR unit_value < median / {factor}")
         .selectExpr("line_id", "product_code", "unit_value", "median AS median_unit_value")
     )

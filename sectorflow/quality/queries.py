@@ -13,13 +13,13 @@ def validate_requests(
 ) -> DataFrame:
     """Each request's status. ``output`` also gets a message that explains each refusal."""
     data = Landing(spark, data_dir)
-    judged = requests.judge_requests(
+    checked = requests.check_requests(
         data.table("run_requests"),
         data.kept_lines(),
         data.table("scenario_tariffs"),
         data.map_documents(),
     )
-    verdicts = judged.select("request_id", "status", "message")
+    verdicts = checked.select("request_id", "status", "message")
     return store(verdicts, output or new_folder(spark, "request_verdicts")).drop("message")
 
 

@@ -123,7 +123,7 @@ def _flagged(rows: DataFrame, flag: str, column: str) -> DataFrame:
     return rows.selectExpr(column, f"true AS {flag}").distinct()
 
 
-def judge_requests(
+def check_requests(
     requests: DataFrame, trade: DataFrame, scenarios: DataFrame, map_documents: DataFrame
 ) -> DataFrame:
     """Parsed requests with a ``status``, ``ok`` or the first reason to refuse, and a ``message``.
@@ -151,9 +151,9 @@ def judge_requests(
     )
 
 
-def record_refusals(judged: DataFrame, path: str) -> None:
+def record_refusals(checked: DataFrame, path: str) -> None:
     """Store ``request_id, status, message`` of the refused requests."""
-    store(judged.where("status != 'ok'").select("request_id", "status", "message"), path)
+    store(checked.where("status != 'ok'").select("request_id", "status", "message"), path)
 
 
 def find_partners(requests: DataFrame, trade: DataFrame) -> DataFrame:

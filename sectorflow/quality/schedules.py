@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.errors import RefusedInput
 from sectorflow.functions.codes import PRODUCT_DIGITS
+from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.ranking import first_values
 from sectorflow.schemas import EXPORTS, IMPORTS, SCHEDULE_COLUMNS, SCHEDULE_KEY, WORLD
 from sectorflow.sources.scratch import materialize
@@ -48,15 +49,21 @@ def faulty_keys(schedule: DataFrame, is_bad_partner: Column, *by: str) -> DataFr
     )
 
 
+def _checks(partner_fault: str) -> list[tuple[str, str, str]]:
+    """Each fault's name, its test on a faulty key, and the value at fault."""
+    return [
+        ("bad_code", BAD_CODE, "product_code"),
+        ("bad_direction", BAD_DIRECTION, "indicator"),
+        (partner_fault, "has_bad_partner", "partner_name"),
+        ("repeated_key", "n_rows > 1", KEY_TEXT),
+    ]
+
+
 def list_faults(faulty: DataFrame, partner_fault: str = "no_partner") -> DataFrame:
     """One row per faulty key and ``fault``, with the ``offender``: the value at fault, as text."""
-    checks = f"""stack(4,
-        'bad_direction', {BAD_DIRECTION}, indicator,
-        '{partner_fault}', has_bad_partner, partner_name,
-        'bad_code', {BAD_CODE}, product_code,
-        'repeated_key', n_rows > 1, {KEY_TEXT}
-    ) AS (fault, failed, offender)"""
-    failed = faulty.selectExpr("*", checks).where("failed")
+    checks = [f"'{fault}', {test}, {value}" for fault, test, value in _checks(partner_fault)]
+    stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (fault, failed, offender)"
+    failed = faulty.selectExpr("*", stacked).where("failed")
     return failed.drop("failed").fillna({"offender": "null"})
 
 
@@ -116,11 +123,16 @@ class ScenarioAudit:
     def offending_rows(self) -> DataFrame:
         """Every faulty row, with the array of its ``faults``."""
         key = F.struct("scenario_id", *SCHEDULE_KEY).alias("key")
-        faults = F.expr("sort_array(collect_list(fault)) AS faults")
-        listed = list_faults(self._faulty).groupBy(key).agg(faults)
-        return self._scenarios.select("*", key).join(listed, "key").drop("key")
+        faulty = broadcast_if_small(self._faulty).select(key, "n_rows", "has_bad_partner")
+        found = ", ".join(
+            f"if({test}, '{fault}', NULL)" for fault, test, _ in _checks("no_partner")
+        )
+        offending = self._scenarios.select("*", key).join(faulty, "key")
+        return offending.selectExpr(
+            *self._scenarios.columns, f"array_compact(array({found})) faults"
+        )
 
     def valid_scenarios(self) -> DataFrame:
         """All rows of the scenarios that have no fault."""
-        refused = self._faulty.select("scenario_id").distinct()
+        refused = broadcast_if_small(self._faulty.select("scenario_id").distinct())
         return self._scenarios.join(refused, "scenario_id", "left_anti")

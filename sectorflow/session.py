@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task meets far more flows than the small first-level hash map holds.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Sketches are kept for a few thousand groups; beyond this many a task would sort its lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # These plans have many short stages, so time spent describing and compiling them shows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -30,8 +30,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
-    The copy outlives any executor and cuts the lineage. It also has a true size, so Spark's own
-    size check decides whether later joins may broadcast it.
+    The copy outlives any executor and cuts the lineage, and later steps read only the columns
+    and row groups that they need.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")

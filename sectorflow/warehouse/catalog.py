@@ -11,32 +11,38 @@ from sectorflow.sources import files
 from sectorflow.sources.tables import store
 
 DATABASE = "trade_stats"
-TRADE_TABLE = "trade"
-RATES_TABLE = "bound_rates"
 
-
-def _prepare(spark: SparkSession, database: str, table: str) -> str:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    return f"{quoted(database)}.{table}"
+TABLE_LAYOUTS = {
+    "trade": f"""({schemas.TRADE}) USING parquet PARTITIONED BY (year)
+                 COMMENT 'Value per direction, year, partner and product'""",
+    "bound_rates": """(product_code string, value double) USING parquet
+                      COMMENT 'Ceiling import rate per product, in percent'""",
+}
 
 
-def _location(spark: SparkSession, folder: str) -> str:
-    path = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{path}'"
+def _define(spark: SparkSession, database: str, name: str, folder: str, *, afresh: bool) -> str:
+    """Create the database and the external table where absent; return the table's full name."""
+    table = f"{quoted(database)}.{name}"
+    location = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    if afresh:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {TABLE_LAYOUTS[name]} LOCATION '{location}'")
+    return table
 
 
 def register_trade(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
     """Define the trade table afresh over Parquet stored by year, whatever it was before."""
-    table = _prepare(spark, database, TRADE_TABLE)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(
-        f"CREATE TABLE {table} ({schemas.TRADE}) USING parquet PARTITIONED BY (year) "
-        f"COMMENT 'Value per direction, year, partner and product' {_location(spark, folder)}"
-    )
+    table = _define(spark, database, "trade", folder, afresh=True)
     spark.catalog.recoverPartitions(table)
     return spark.table(table)
 
 
+def register_bound_rates(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Define the rates table afresh over Parquet with ``product_code`` and ``value``."""
+    return spark.table(_define(spark, database, "bound_rates", folder, afresh=True))
+
+
 def deploy_trade(trade: DataFrame, folder: str, database: str = DATABASE) -> DataFrame:
     """Store trade in ``folder``, publish it, and return the table as SQL users see it."""
     store(trade, folder, ["year"])
@@ -50,11 +56,7 @@ def deploy_bound_rates(schedule: DataFrame, folder: str, database: str = DATABAS
     it its folder, comments and grants.
     """
     spark = schedule.sparkSession
-    table = _prepare(spark, database, RATES_TABLE)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (product_code string, value double) USING parquet "
-        f"COMMENT 'Ceiling import rate per product, in percent' {_location(spark, folder)}"
-    )
+    table = _define(spark, database, "bound_rates", folder, afresh=False)
     (details,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()
     store(schedule.select("product_code", "value"), json.loads(details)["location"])
     spark.catalog.refreshTable(table)

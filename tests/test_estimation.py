@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from sectorflow import Landing, schemas
@@ -187,6 +188,14 @@ def test_few_distinct_baskets_make_as_many_groups(spark):
     assert_rows(groups.select("cluster", "distance").distinct(), [(0, 0.0), (1, 0.0), (2, 0.0)])
 
 
+def test_groups_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "KMeans", lambda **options: KMeans(**options | {"k": 2}))
+    shapes = [[share, 1 - share] for share in (0.0, 0.0, 0.1, 0.2, 0.9, 1.0)]
+    baskets = table(spark, "id int, basket array<double>", enumerate(shapes))
+    groups = dict(as_tuples(clustering.group_baskets(baskets, n_groups=4).select("id", "cluster")))
+    assert set(groups.values()) == {0, 1, 2, 3} and groups[0] == groups[1]
+
+
 def test_the_forecast_beats_last_year_and_ignores_the_future(spark, data, tmp_path):
     rows = queries.forecast_sector_imports(spark, data.folder, output=str(tmp_path))
     found = frame(rows).set_index(["sam", "month"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sectorflow.operators.allocation import allocate, assign_sectors, class_links
 from sectorflow.operators.components import connected_components
 from sectorflow.operators.fan_out import repeat_for_each, salted_join
+from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.median import exact_medians
 from sectorflow.operators.ranking import number_rows, number_within
 from tests.support import as_tuples, assert_rows, table
@@ -59,6 +60,13 @@ def test_repeating_for_members_and_for_none(spark):
     assert repeat_for_each(rows, members.where("name = 'c'")).isEmpty()
 
 
+@pytest.mark.parametrize(("width", "join"), [(1, "BroadcastHashJoin"), (500, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, capsys, width, join):
+    lookup = spark.range(10).selectExpr("id", f"repeat('x', {width}) AS text")
+    spark.range(5).join(broadcast_if_small(lookup, max_bytes=1000), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_a_salted_join_is_a_join_whose_popular_key_spans_tasks(spark):
     asking = spark.range(900).selectExpr("id", "if(id < 800, 0, nullif(id, 850)) AS key")
     answers = spark.range(2000).selectExpr("id AS answer", "if(id < 20, 0, id) AS key")

@@ -4,7 +4,7 @@ import json
 
 from sectorflow import Landing, schemas
 from sectorflow.plans.queries import sector_request_batch
-from sectorflow.quality.requests import judge_requests
+from sectorflow.quality.requests import check_requests
 from sectorflow.quality.schedules import ScenarioAudit
 from tests.support import as_tuples, assert_rows, defined, table
 
@@ -47,13 +47,13 @@ def test_refusals_name_the_offending_values(spark, odd_dir):
         ("WORLD", "2023", None, "gone.json", "bad_map", "gone.json"),
     ]
     requests = [(n, names, None, *rest[:3], None) for n, (names, *rest) in enumerate(cases)]
-    judged = judge_requests(
+    checked = check_requests(
         table(spark, schemas.REQUESTS, requests),
         data.trade(),
         table(spark, SCENARIOS, scenarios),
         data.map_documents(),
     )
-    quoted = judged.selectExpr("status", "substring_index(message, ': ', -1)")
+    quoted = checked.selectExpr("status", "substring_index(message, ': ', -1)")
     assert_rows(quoted, [case[-2:] for case in cases])
 
 
