@@ -3,16 +3,22 @@
 from datetime import UTC, datetime
 from types import MappingProxyType
 
+# The year and the partners of single runs and of partner comparisons.
 YEAR = 2023
 PARTNER = "VELMORA"
 PARTNER_GROUP = " VELMORA, TASKARIA,ORUNDEL,VELMORA"
 DOCUMENT_PARTNERS = ("VELMORA", "CÔTE D'AMBREL")
 FLAT_RATES = MappingProxyType({"VELMORA": 10.0, "TASKARIA": 20.0})
+
+# The years and product codes that the stored SQL statements look up.
 LOOKUP_YEARS = (2020, 2021)
 LOOKUP_PRODUCTS = ("010121", "010129", "010130")
+
+# Where one delivery of customs lines ends and the next begins, and the year to forecast.
 DELIVERY_CUT_OFFS = (datetime(2023, 7, 1, tzinfo=UTC), datetime(2024, 7, 1, tzinfo=UTC))
 FORECAST_YEAR = 2024
 
+# Names of landed mapping files.
 SECTOR_MAP = "sectors_default.json"
 FINER_SECTOR_MAP = "sectors_medium.json"
 USE_MAP = "end_use.json"

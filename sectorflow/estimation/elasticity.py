@@ -25,10 +25,11 @@ MIN_VARIATION = 1e-6
 TOLERANCE = 1e-14
 
 VARIABLES = ("x", "y")
+PRODUCT = ("product_code", "year")
 
 
 def _within_product(rows: DataFrame) -> DataFrame:
-    product = Window.partitionBy("year", "product_code")
+    product = Window.partitionBy(*PRODUCT)
     return rows.withColumns({name: F.col(name) - F.avg(name).over(product) for name in VARIABLES})
 
 
@@ -119,8 +120,10 @@ def tariff_elasticities(trade: DataFrame, schedule: DataFrame) -> DataFrame:
             "year", "partner_name", "product_code", "log1p(scheduled_rate / 100) x", "ln(value) y"
         )
     )
-    first_partner = F.min("partner_name").over(Window.partitionBy("year", "product_code"))
-    centred = _within_product(observations).withColumn("first_partner", first_partner).persist()
+    first_partner = F.min("partner_name").over(Window.partitionBy(*PRODUCT))
+    # Cached by product, so that no pass shuffles the observations again.
+    by_product = observations.repartition(len(observations.inputFiles()), *PRODUCT)
+    centred = _within_product(by_product).withColumn("first_partner", first_partner).persist()
     try:
         return _fit(centred)
     finally:

@@ -41,14 +41,17 @@ def select_lines(
 
 
 def _with_trade_columns(lines: DataFrame) -> DataFrame:
+    """Add the trade table's columns, in such a way that each is worked out once per line.
+
+    Spark copies a projected expression into every filter on it, including the null checks that it
+    derives from joins. So the code is made non-null, and the amount comes from a generator.
+    """
     return lines.select(
         "*",
         F.expr("trd_desc_en AS indicator"),
         F.expr("try_cast(trd_yr AS bigint) AS year"),
         F.expr("country_desc_en AS partner_name"),
-        tariff_line_to_hs6("commodity_code").alias("product_code"),
-        # Spark copies a projected expression into every filter that uses it, but not a
-        # generator's. This way the costliest step of the scan runs once per line.
+        tariff_line_to_hs6("coalesce(commodity_code, '')").alias("product_code"),
         F.explode(F.array(parse_amount("value_sr"))).alias("value"),
     )
 

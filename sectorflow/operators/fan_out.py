@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.ranking import number_rows
+from sectorflow.session import task_count
 from sectorflow.sources.scratch import materialize
 
 
@@ -16,9 +17,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution sizes tasks by the bytes they read, so it would give a small table to one
     task however many rows or files that table is about to turn into.
     """
-    spark = rows.sparkSession
-    n_shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_shuffle, spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 def salted_join(

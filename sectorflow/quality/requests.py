@@ -1,5 +1,7 @@
 """Checks on a queue of run requests."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,54 +13,33 @@ from sectorflow.sources.mappings import usable_maps
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store
 
-# Reasons to refuse a request, in the order they are tried: status, test, message, offending value.
+
+class Refusal(NamedTuple):
+    """A reason to refuse a request. ``when`` and ``quoting`` are SQL over its findings."""
+
+    status: str
+    when: str
+    message: str
+    quoting: str
+
+
+def _scenario_fault(status: str, fault: str, message: str) -> Refusal:
+    return Refusal(status, f"faults.{fault} IS NOT NULL", message, f"faults.{fault}")
+
+
+# In the order in which they are tried.
 REFUSALS = (
-    ("bad_year", "year IS NULL", "The year is not one whole number", "year_text"),
-    ("unknown_partner", "size(names) = 0", "No partner is named", "names"),
-    (
-        "unknown_partner",
-        "NOT is_world AND size(unknown) > 0",
-        "Trade lacks these partners",
-        "unknown",
-    ),
-    ("unknown_year", "year_found IS NULL", "Trade lacks this year", "year"),
-    (
-        "unknown_scenario",
-        "scenario_id IS NOT NULL AND n_listed IS NULL",
-        "There is no such scenario",
-        "scenario_id",
-    ),
-    (
-        "bad_direction",
-        "faults.bad_direction IS NOT NULL",
-        "The scenario has unknown directions, such as",
-        "faults.bad_direction",
-    ),
-    (
-        "foreign_partner",
-        "n_listed > n_requested",
-        "The scenario has rates for partners that were not requested, such as",
-        "array_except(listed, names)",
-    ),
-    (
-        "foreign_partner",
-        "faults.no_partner IS NOT NULL",
-        "The scenario has rates without a partner",
-        "faults.no_partner",
-    ),
-    (
-        "bad_code",
-        "faults.bad_code IS NOT NULL",
-        "The scenario has codes of the wrong length, such as",
-        "faults.bad_code",
-    ),
-    (
-        "repeated_key",
-        "faults.repeated_key IS NOT NULL",
-        "The scenario repeats keys, such as",
-        "faults.repeated_key",
-    ),
-    ("bad_map", "map_file IS NOT NULL AND map_found IS NULL", "This is no usable map", "map_file"),
+    Refusal("bad_year", "year IS NULL", "The year is not one whole number", "year_text"),
+    Refusal("unknown_partner", "size(names) = 0", "No partner is named", "names"),
+    Refusal("unknown_partner", "NOT is_world AND size(unknown) > 0", "Not in trade", "unknown"),
+    Refusal("unknown_year", "year_found IS NULL", "Trade lacks this year", "year"),
+    Refusal("unknown_scenario", "has_scenario AND n_listed IS NULL", "No scenario", "scenario_id"),
+    _scenario_fault("bad_direction", "bad_direction", "Rates for unknown directions, such as"),
+    Refusal("foreign_partner", "n_listed > n_requested", "Rates for others, such as", "others"),
+    _scenario_fault("foreign_partner", "no_partner", "Rates without a partner"),
+    _scenario_fault("bad_code", "bad_code", "Rates on codes of the wrong length, such as"),
+    _scenario_fault("repeated_key", "repeated_key", "Several rates on one key, such as"),
+    Refusal("bad_map", "map_file IS NOT NULL AND map_found IS NULL", "No usable map", "map_file"),
 )
 
 # How many of a scenario's partners are kept for quoting in messages. Verdicts use exact counts.
@@ -104,10 +85,9 @@ def _scenario_findings(scenarios: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _name_findings(parsed: DataFrame, traded: DataFrame, listed: DataFrame) -> DataFrame:
     """Per request: its names that trade lacks, and how many of its names its scenario lists."""
+    name = F.explode(F.array_distinct("names")).alias("partner_name")
     return (
-        parsed.selectExpr(
-            "request_id", "scenario_id", "explode(array_distinct(names)) partner_name"
-        )
+        parsed.select("request_id", "scenario_id", name)
         .join(_flagged(traded, "is_traded", "partner_name"), "partner_name", "left")
         .join(listed.selectExpr("*", "true AS is_listed"), ["scenario_id", "partner_name"], "left")
         .groupBy("request_id")
@@ -136,14 +116,16 @@ def check_requests(
         "scenario_id", f"nullif(partner_name, '{WORLD}') AS partner_name"
     ).distinct()
     tests = " ".join(
-        f"WHEN {test} THEN array('{status}', '{text}: ' || coalesce(string({value}), 'null'))"
-        for status, test, text, value in REFUSALS
+        f"WHEN {when} THEN array('{status}', '{message}: ' || coalesce(string({quoting}), 'null'))"
+        for status, when, message, quoting in REFUSALS
     )
     return (
         parsed.join(_name_findings(parsed, traded, listed), "request_id", "left")
         .join(_flagged(traded, "year_found", "year"), "year", "left")
         .join(_flagged(usable_maps(map_documents), "map_found", "map_file"), "map_file", "left")
         .join(_scenario_findings(scenarios, listed), "scenario_id", "left")
+        .selectExpr("*", "scenario_id IS NOT NULL AS has_scenario")
+        .withColumn("others", F.array_except("listed", "names"))
         .withColumn("refusal", F.expr(f"CASE {tests} END"))
         .selectExpr(
             *parsed.columns, "coalesce(refusal[0], 'ok') AS status", "refusal[1] AS message"

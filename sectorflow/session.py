@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,3 +33,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a step that adaptive execution cannot size: at least one for each core.
+
+    The session's shuffle setting applies, except Spark's stock 200 on a single machine.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_SETTING)), context.defaultParallelism)

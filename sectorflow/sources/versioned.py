@@ -2,13 +2,15 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.errors import ConcurrentCommit
+from sectorflow.errors import ConcurrentCommit, RefusedInput
 from sectorflow.sources import files
 from sectorflow.sources.tables import no_rows
 
@@ -20,9 +22,11 @@ WHOLE_TABLE = "part=all"
 
 @dataclass(frozen=True)
 class Version:
-    """The batches merged so far, and the write that holds each partition's current files."""
+    """A batch, the folder it wrote, and the folder that then held each partition's files."""
 
-    batches: dict[str, str] = field(default_factory=dict)
+    number: int = 0
+    batch: str | None = None
+    write: str | None = None
     partitions: dict[str, str] = field(default_factory=dict)
 
 
@@ -40,36 +44,36 @@ class VersionedTable:
     schema: str
     partition_by: str | None = None
 
-    def version(self, number: int | None = None) -> Version:
-        """The table after so many batches, by default after all."""
-        if number is None:
-            names = files.list_names(self.spark, f"{self.folder}/versions")
-            number = int(names[-1].removesuffix(".json")) if names else 0
-        if number == 0:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        version = self._latest()
+        return self._scan(version, version.partitions)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been merged."""
-        return batch in self.version().batches
-
-    def read(self, written_by: str | None = None) -> DataFrame:
-        """The current rows, or only the partitions that the given batch was the last to write."""
-        version = self.version()
-        wanted = version.partitions
-        if written_by is not None:
-            wanted = [name for name in wanted if wanted[name] == version.batches[written_by]]
-        return self._scan(version, wanted)
+        return self._find(batch) is not None
 
     def read_before(self, batch: str) -> DataFrame:
-        """The rows as they stood just before a batch that has been merged."""
-        version = self.version(list(self.version().batches).index(batch))
+        """All rows as they stood just before a merged batch."""
+        version = self._load(self._require(batch).number - 1)
         return self._scan(version, version.partitions)
 
+    def read_touched(self, batch: str) -> DataFrame:
+        """The partitions that a merged batch rewrote, as it left them."""
+        version = self._require(batch)
+        own = [name for name, write in version.partitions.items() if write == version.write]
+        return self._scan(version, own)
+
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the current rows do not use, for a retention job between merges."""
+        in_use = set(self._latest().partitions.values())
+        writes = files.list_names(self.spark, f"{self.folder}/data")
+        return [f"{self.folder}/data/{write}" for write in writes if write not in in_use]
+
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> bool:
         """Combine a batch with the partitions it touches. False if it was merged before."""
-        before = self.version()
-        if batch in before.batches:
+        before = self._latest()
+        if self.has_batch(batch):
             return False
         write = uuid.uuid4().hex
         with files.draft_folder(self.spark, f"{self.folder}/versions") as draft:
@@ -81,13 +85,10 @@ class VersionedTable:
             stored = self._scan(before, before.partitions.keys() & touched)
             written = self._write(combine(stored, changes), f"{self.folder}/data/{write}")
             kept = {name: old for name, old in before.partitions.items() if name not in touched}
-            after = Version(before.batches | {batch: write}, kept | dict.fromkeys(written, write))
-            self._publish(after, draft)
+            partitions = kept | dict.fromkeys(written, write)
+            self._publish(Version(before.number + 1, batch, write, partitions), draft)
         return True
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.folder}/versions/{number:010d}.json"
-
     def _scan(self, version: Version, partitions: Iterable[str]) -> DataFrame:
         folders = [f"{self.folder}/data/{version.partitions[name]}/{name}" for name in partitions]
         if not folders:
@@ -99,12 +100,47 @@ class VersionedTable:
         rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
         return files.list_names(self.spark, folder)
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010d}.json"
+
+    def _claims_folder(self, batch: str) -> str:
+        return f"{self.folder}/claims/batch-{quote(batch, safe='')}"
+
+    def _is_free(self, number: int) -> bool:
+        return not files.exists(self.spark, self._version_file(number))
+
+    def _load(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
+    def _latest(self) -> Version:
+        """Found by bisection, because a stream adds too many versions to list them each time."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return self._load(bisect_left(range(1, beyond), True, key=self._is_free))
+
+    def _find(self, batch: str) -> Version | None:
+        """A batch notes each version number that it tries for, and is merged if it got one."""
+        claimed = map(int, files.list_names(self.spark, self._claims_folder(batch)))
+        versions = (self._load(number) for number in claimed if not self._is_free(number))
+        return next((version for version in versions if version.batch == batch), None)
+
+    def _require(self, batch: str) -> Version:
+        version = self._find(batch)
+        if version is None:
+            raise RefusedInput(f"{self.folder} has no batch {batch!r}.")
+        return version
+
     def _publish(self, version: Version, draft: str) -> None:
-        target = self._version_file(len(version.batches))
-        if files.exists(self.spark, target):
-            raise ConcurrentCommit(f"{self.folder} changed during this merge; offer it again.")
+        claim = f"{self._claims_folder(version.batch)}/{version.number}"
+        if not files.exists(self.spark, claim):
+            files.write_text(self.spark, claim, "")
         files.write_text(self.spark, f"{draft}/version.json", json.dumps(asdict(version)))
-        files.rename(self.spark, f"{draft}/version.json", target)
+        if not self._is_free(version.number):
+            raise ConcurrentCommit(f"{self.folder} changed during this merge; offer it again.")
+        files.rename(self.spark, f"{draft}/version.json", self._version_file(version.number))
 
 
 def add_up(*key: str) -> Combine:

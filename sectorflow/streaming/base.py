@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sectorflow.schemas import CUSTOMS_LINES
+from sectorflow.session import SHUFFLE_SETTING, task_count
 
 # State is kept on disk rather than on the heap, only its changes are checkpointed, and it is not
 # read before each write merely to count its rows.
@@ -21,11 +22,12 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves open; a starting query copies them."""
-    open_keys = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for a starting query to copy, the state settings that the session leaves open."""
+    settings = STATE_SETTINGS | {SHUFFLE_SETTING: str(task_count(spark))}
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -71,7 +73,7 @@ class LineStream(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, files_per_batch: int = 1000) -> DataFrame:

@@ -41,7 +41,7 @@ class SectorTariffStream(LineStream):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         self._trade.merge(batch, tally_trade(rows), add_up(*TRADE_KEY))
-        touched_years = materialize(self._model.world(self._trade.read(written_by=batch)))
+        touched_years = materialize(self._model.world(self._trade.read_touched(batch)))
         self._sectors.merge(batch, touched_years, replace_rows("year"))
 
     def current(self) -> DataFrame:

@@ -123,7 +123,8 @@ class TestVersionedTable:
         assert not self.offer(totals, "second", [(2023, 5.0)])
         assert self.offer(totals, "empty", [])
         assert_rows(totals.read(), [(2022, 1.0), (2023, 7.0)])
-        assert_rows(totals.read(written_by="second"), [(2023, 7.0)])
+        assert_rows(totals.read_touched("second"), [(2023, 7.0)])
+        assert_rows(totals.read_before("second"), [(2022, 1.0), (2023, 2.0)])
         assert files_of_2022 and files_of_2022 < set(totals.read().inputFiles())
 
     def test_a_stopped_merge_changes_nothing_and_can_be_redone(self, totals):
@@ -147,3 +148,6 @@ class TestVersionedTable:
         with pytest.raises(ConcurrentCommit):
             self.offer(totals, "slower", [(2023, 5.0)], overtaken)
         assert_rows(totals.read(), [(2022, 1.0), (2023, 12.0)])
+        (abandoned,) = totals.superseded_folders()
+        assert not any(abandoned in path for path in totals.read().inputFiles())
+        assert self.offer(totals, "slower", [(2023, 5.0)]) and totals.has_batch("slower")
