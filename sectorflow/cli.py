@@ -9,6 +9,9 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from sectorflow.errors import RefusedInput, SectorflowError
+from sectorflow.ingest.bound_rates import ingest_bound_tariffs
+from sectorflow.ingest.concordance import ingest_concordance
+from sectorflow.ingest.customs import ingest_trade
 from sectorflow.landing import Landing
 from sectorflow.plans.inputs import SectorInputs
 from sectorflow.plans.rebuild import RawFiles, Rebuild, built_inputs, publish_built
@@ -17,10 +20,26 @@ from sectorflow.queries import QUERIES
 from sectorflow.session import build_session
 from sectorflow.sources.delimited import EXPORT_OPTIONS, export
 from sectorflow.sources.scratch import new_folder
+from sectorflow.streaming.alerts import UnmappedAlertStream
+from sectorflow.streaming.sectors import MonthlySectorStream, SectorTariffStream
+from sectorflow.streaming.trade import TradeStream
 from sectorflow.warehouse.queries import publish_landed
 from sectorflow.warehouse.sql_files import export_sql_file
 
+LANDING_HELP = "a folder of raw Parquet tables"
 RAW_FILES = [field.name for field in fields(RawFiles)]
+CLEANERS = {
+    "trade": ingest_trade,
+    "bound-rates": ingest_bound_tariffs,
+    "concordance": ingest_concordance,
+}
+# Each stream, and the static tables that it takes from a landing folder.
+STREAMS = {
+    "trade": (TradeStream, lambda data: []),
+    "sectors": (SectorTariffStream, lambda data: [data.model(data.applied_schedule())]),
+    "months": (MonthlySectorStream, lambda data: [data.sector_links()]),
+    "alerts": (UnmappedAlertStream, lambda data: [data.concordance()]),
+}
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> SectorInputs:
@@ -54,6 +73,21 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> str:
     return args.output
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Clean one kind of raw CSV into a stored table, with the faulty rows set aside."""
+    table = f"{args.output}/table"
+    CLEANERS[args.kind](spark, args.source, table, f"{args.output}/quarantine")
+    return table
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Keep a table current from arriving customs lines, resuming where it last stopped."""
+    job, static_tables = STREAMS[args.kind]
+    watching = job(spark, args.arrivals, args.output, *static_tables(Landing(spark, args.landing)))
+    watching.start(every=args.every).awaitTermination()
+    return args.output
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> str:
     """Export the result of a SQL file, first publishing the tables of a folder if one is given."""
     if args.landing:
@@ -74,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sectorflow")
     subparsers = parser.add_subparsers(required=True)
     options = {}
-    for command in (run, partners, rebuild, sql, query):
+    for command in (run, partners, rebuild, ingest, stream, sql, query):
         options[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         options[command].set_defaults(command=command)
 
@@ -82,10 +116,12 @@ def _parser() -> argparse.ArgumentParser:
         options[command].add_argument("partners", help="names separated by commas")
     for command in (run, partners, sql):
         source = options[command].add_mutually_exclusive_group(required=command is not sql)
-        source.add_argument("--landing", help="a folder of raw Parquet tables")
+        source.add_argument("--landing", help=LANDING_HELP)
         source.add_argument("--built", help="the output folder of a rebuild")
-    for command in (run, rebuild, sql, query):
+    for command in (run, rebuild, ingest, stream, sql, query):
         options[command].add_argument("--output", required=True, help="the folder to write to")
+    for command in (stream, query):
+        options[command].add_argument("--landing", required=True, help=LANDING_HELP)
     for command in (sql, query):
         options[command].add_argument("--format", choices=EXPORT_OPTIONS, default="csv")
 
@@ -97,10 +133,18 @@ def _parser() -> argparse.ArgumentParser:
     )
     for name in RAW_FILES:
         options[rebuild].add_argument(f"--{name.replace('_', '-')}", required=True)
+    options[ingest].add_argument("kind", choices=CLEANERS)
+    options[ingest].add_argument("source", help="a CSV file or a folder of them")
+    options[stream].add_argument("kind", choices=STREAMS)
+    options[stream].add_argument("arrivals", help="the folder in which Parquet files arrive")
+    options[stream].add_argument("--every", help="such as '5 minutes'; else stop when caught up")
     options[sql].add_argument("file")
     options[sql].add_argument("--as-text", action="store_true", help="export all cells as text")
     options[query].add_argument("name", choices=sorted(QUERIES), metavar="name")
-    options[query].add_argument("--landing", required=True, help="a folder of raw Parquet tables")
+    options[query].formatter_class = argparse.RawDescriptionHelpFormatter
+    options[query].epilog = "\n".join(
+        f"{name}\n    {QUERIES[name].__doc__.splitlines()[0]}" for name in sorted(QUERIES)
+    )
     return parser
 
 

@@ -43,6 +43,11 @@ def weighted_avg(rate: str, weight: str) -> Column:
     return F.expr(f"coalesce(sum(({rate}) * {positive}) / sum({positive}), 0D)")
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column, under its own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
 def sum_where(value: str, condition: Column | str) -> Column:
     """Aggregate: the sum over the rows that meet a condition, or 0 if none does."""
     if isinstance(condition, str):

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorflow.functions.numbers import sums
 from sectorflow.operators.prefixes import longest_prefix_join
 
 
@@ -62,13 +63,12 @@ def sum_allocated(
     links: DataFrame,
     by: Sequence[str],
     to: Sequence[str] = ("sam",),
-    **sums: Column,
+    **totals: Column,
 ) -> DataFrame:
-    """Total ``sums`` per product, allocate the totals, and add them up by ``by`` and ``to``.
+    """Aggregate ``totals`` per product, allocate them, and add them up by ``by`` and ``to``.
 
     Summing first means that the join sees one row per product and group, however many lines a
     popular product has.
     """
-    totals = rows.groupBy(*by, "product_code").agg(*(sums[name].alias(name) for name in sums))
-    pieces = allocate(totals, links, *sums)
-    return pieces.groupBy(*by, *to).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+    products = rows.groupBy(*by, "product_code").agg(*(totals[name].alias(name) for name in totals))
+    return allocate(products, links, *totals).groupBy(*by, *to).agg(*sums(*totals))

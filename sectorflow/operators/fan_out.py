@@ -37,8 +37,8 @@ def salted_join(
     copies = answers.join(lanes, key).selectExpr(
         *answers.columns, "explode(sequence(0L, n_lanes - 1)) AS lane"
     )
-    key.append("lane")
-    return spread(salted, *key).join(shuffled(spread(copies, *key)), key).drop("lane")
+    by_lane = [*key, "lane"]
+    return spread(salted, *by_lane).join(shuffled(spread(copies, *by_lane)), by_lane).drop("lane")
 
 
 def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Serving a whole queue of sector requests in one plan, with no loop over requests.
+"""Serving a whole queue of sector requests at once, with no loop over requests.
 
 A request is cut into *legs*: one per named partner, or a single one for the whole world. Trade
 is reduced once to weights per leg, product and sector. A request then costs only its own sector
@@ -8,7 +8,7 @@ rows and its scenario's rates, and requests that share a leg and a scenario shar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.numbers import finite, weighted_avg
+from sectorflow.functions.numbers import finite, sums, weighted_avg
 from sectorflow.operators.fan_out import salted_join
 from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.tariffs import flag_exempt
@@ -52,8 +52,7 @@ def _leg_products(legs: DataFrame, pieces: DataFrame) -> DataFrame:
         .join(needed, LEG, "left_semi")
         .groupBy(*LEG, "indicator", "sam", "product_code")
         .agg(
-            F.expr("sum(trade_value) AS trade_value"),
-            F.expr("sum(weight) AS weight"),
+            *sums("trade_value", "weight"),
             F.expr("sum(if(is_exempt, 0D, weight)) AS liable_weight"),
         )
     )
@@ -89,7 +88,7 @@ def answer_requests(accepted: DataFrame, pieces: DataFrame, scenarios: DataFrame
     legs = _legs(accepted)
     products = materialize(_leg_products(legs, pieces))
     sectors = products.groupBy(*LEG, "indicator", "sam").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("trade_value", "weight", "liable_weight"))
+        *sums("trade_value", "weight", "liable_weight")
     )
     rated = _scenario_points(legs, products, scenarios)
     points = f"""CASE WHEN scenario_id IS NULL

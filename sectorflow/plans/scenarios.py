@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorflow.functions.numbers import sums
 from sectorflow.operators.fan_out import spread
 from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.tariffs import flag_exempt, imports_of, lowest_rates
@@ -21,54 +22,41 @@ def _import_rates(scenarios: DataFrame) -> DataFrame:
     return usable.select("scenario_id", "partner_name", "product_code", "rate")
 
 
-def tariff_shocks(scenarios: DataFrame, trade: DataFrame, base: SectorModel) -> DataFrame:
-    """Each scenario's world import tariff beside the base one, in the sectors that it touches.
-
-    ``base.schedule`` has one general rate per product, as the bound schedule does. A scenario's
-    figure is the base figure plus its changes: its general rates replace the base ones, and its
-    partner rates replace whichever of the two applied. ``shock`` is the ratio of the two price
-    wedges, ``(100 + new) / (100 + base)``.
-    """
+def _weighted_imports(trade: DataFrame, base: SectorModel) -> DataFrame:
+    """Pieces of import flows with their base rate and their weight in the world's sector row."""
     bound = base.schedule.selectExpr("product_code", "value AS base_rate")
     imports = flag_exempt(imports_of(trade), base.intermediates).join(bound, "product_code", "left")
-    pieces = materialize(
-        world_weights(partner_weights(imports, base.concordance, base.sector_map)).selectExpr(
-            "year",
-            "sam",
-            "partner_name",
-            "product_code",
-            "coalesce(base_rate, 0D) AS base_rate",
-            "weight",
-            "if(is_exempt, 0D, weight) AS liable_weight",
-            "if(is_exempt OR weight = 0, 0L, 1L) AS n_liable",
-        )
-    )
-    products = materialize(
-        pieces.groupBy("year", "sam", "product_code", "base_rate").agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("weight", "liable_weight", "n_liable"))
-        )
-    )
-    sectors = products.groupBy("year", "sam").agg(
-        F.expr("sum(weight) AS weight"),
-        F.expr("sum(base_rate * liable_weight) AS points"),
-        F.expr("sum(if(base_rate = 0, 0, n_liable)) AS n_paying"),
+    return world_weights(partner_weights(imports, base.concordance, base.sector_map)).selectExpr(
+        "year",
+        "sam",
+        "partner_name",
+        "product_code",
+        "coalesce(base_rate, 0D) AS base_rate",
+        "weight",
+        "if(is_exempt, 0D, weight) AS liable_weight",
+        "if(is_exempt OR weight = 0, 0L, 1L) AS n_liable",
     )
 
-    rates = materialize(_import_rates(scenarios))
+
+def _changes(rates: DataFrame, pieces: DataFrame, products: DataFrame) -> DataFrame:
+    """What each scenario adds to the points and the paying pieces of each sector that it touches.
+
+    Its general rates replace the base ones, and its partner rates whichever of the two applied.
+    """
     general = rates.where(f"partner_name = '{WORLD}'").drop("partner_name")
-    replaced = general.withColumnRenamed("rate", "general_rate")
     by_product = (
         spread(general, "scenario_id", "product_code")
         .join(broadcast_if_small(products), "product_code")
         .withColumnRenamed("base_rate", "old_rate")
     )
+    replaced = general.withColumnRenamed("rate", "general_rate")
     by_partner = (
         rates.where(f"partner_name != '{WORLD}'")
         .join(shuffled(replaced), ["scenario_id", "product_code"], "left")
         .join(shuffled(pieces), ["product_code", "partner_name"])
         .withColumn("old_rate", F.coalesce("general_rate", "base_rate"))
     )
-    changes = (
+    return (
         by_product.unionByName(by_partner.select(by_product.columns))
         .groupBy("scenario_id", "year", "sam")
         .agg(
@@ -76,7 +64,28 @@ def tariff_shocks(scenarios: DataFrame, trade: DataFrame, base: SectorModel) ->
             F.expr("sum((int(rate != 0) - int(old_rate != 0)) * n_liable) AS more_paying"),
         )
     )
-    # Counting the flows that still pay makes a fully freed sector exactly 0, not a residue.
+
+
+def tariff_shocks(scenarios: DataFrame, trade: DataFrame, base: SectorModel) -> DataFrame:
+    """Each scenario's world import tariff beside the base one, in the sectors that it touches.
+
+    ``base.schedule`` has one general rate per product, as the bound schedule does. A scenario's
+    figure is the base figure plus its changes, so it never meets the trade that it leaves alone.
+    ``shock`` is the ratio of the two price wedges, ``(100 + new) / (100 + base)``.
+    """
+    pieces = materialize(_weighted_imports(trade, base))
+    products = materialize(
+        pieces.groupBy("year", "sam", "product_code", "base_rate").agg(
+            *sums("weight", "liable_weight", "n_liable")
+        )
+    )
+    sectors = products.groupBy("year", "sam").agg(
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(base_rate * liable_weight) AS points"),
+        F.expr("sum(if(base_rate = 0, 0, n_liable)) AS n_paying"),
+    )
+    changes = _changes(materialize(_import_rates(scenarios)), pieces, products)
+    # Counting the pieces that still pay makes a fully freed sector exactly 0, not a residue.
     tariffs = changes.join(sectors, ["year", "sam"]).selectExpr(
         "scenario_id",
         "year",

@@ -10,6 +10,7 @@ from sectorflow.operators.fan_out import repeat_for_each
 from sectorflow.operators.tariffs import imports_of
 from sectorflow.quality.schedules import BAD_CODE, BAD_DIRECTION, is_foreign
 from sectorflow.schemas import SCHEDULE_COLUMNS, SCHEDULE_KEY, WORLD
+from sectorflow.sources.scratch import materialize
 
 # At 100 percent everywhere, a sector's drop from 100 is the share of its trade that is exempt.
 UNIFORM_RATE = 100.0
@@ -58,7 +59,7 @@ def trim_schedule(schedule: DataFrame, partners: Sequence[str]) -> tuple[DataFra
         .when(is_foreign(partners), "foreign_partner")
         .when(F.expr(BAD_CODE), "bad_code")
     )
-    checked = (
+    checked = materialize(
         schedule.groupBy(*SCHEDULE_COLUMNS)
         .agg(F.expr("count(*) AS n_rows"))
         .withColumn("fault", fault)

@@ -2,6 +2,9 @@
 
 A sector's tariff is linear in its products' rates. With the weights at hand, a schedule costs a
 join of its own rows instead of a pass over trade, which makes thousands of schedules affordable.
+
+Their users call rate times weight *points*, so that a tariff is summed points over summed weight,
+and call the weight of flows that are not exempt *liable*.
 """
 
 from collections.abc import Sequence

@@ -124,13 +124,10 @@ class ScenarioAudit:
         """Every faulty row, with the array of its ``faults``."""
         key = F.struct("scenario_id", *SCHEDULE_KEY).alias("key")
         faulty = broadcast_if_small(self._faulty).select(key, "n_rows", "has_bad_partner")
-        found = ", ".join(
-            f"if({test}, '{fault}', NULL)" for fault, test, _ in _checks("no_partner")
-        )
+        found = [F.when(F.expr(test), fault) for fault, test, _ in _checks("no_partner")]
+        faults = F.array_compact(F.array(found)).alias("faults")
         offending = self._scenarios.select("*", key).join(faulty, "key")
-        return offending.selectExpr(
-            *self._scenarios.columns, f"array_compact(array({found})) faults"
-        )
+        return offending.select(*self._scenarios.columns, faults)
 
     def valid_scenarios(self) -> DataFrame:
         """All rows of the scenarios that have no fault."""

@@ -39,21 +39,19 @@ def reconcile(trade: DataFrame, model: SectorModel, partners: list[str]) -> Data
     """Check that import results run partner by partner, then merged, equal one joint run."""
     imports = filter_trade(imports_of(trade), partners=partners)
     joint = merge_partners(model.panel(imports), PARTNER_GROUP)
-    alone = (
-        replace(model, schedule=filter_trade(model.schedule, partners=[partner, WORLD])).panel(
-            filter_trade(imports, partners=[partner])
-        )
-        for partner in partners
-    )
-    manual = roll_up(reduce(DataFrame.unionByName, alone), ["sam"])
-    is_match = approx_equal(
-        "trade_value_joint", "trade_value_manual", MATCH_TOLERANCE
-    ) & approx_equal("tariff_joint", "tariff_manual", MATCH_TOLERANCE)
+
+    def run_alone(partner: str) -> DataFrame:
+        own_rates = model.schedule.where(F.col("partner_name").isin(partner, WORLD))
+        return replace(model, schedule=own_rates).panel(filter_trade(imports, partners=[partner]))
+
+    manual = roll_up(reduce(DataFrame.unionByName, map(run_alone, partners)), ["sam"])
+    same_value = approx_equal("trade_value_joint", "trade_value_manual", MATCH_TOLERANCE)
+    same_tariff = approx_equal("tariff_joint", "tariff_manual", MATCH_TOLERANCE)
     # A full join, so that a sector lost on either side shows up as a mismatch.
     compared = materialize(
         joint.selectExpr("sam", "trade_value AS trade_value_joint", "tariff AS tariff_joint")
         .join(manual.toDF("sam", "trade_value_manual", "tariff_manual"), "sam", "full")
-        .withColumn("is_match", F.coalesce(is_match, F.lit(False)))
+        .withColumn("is_match", F.coalesce(same_value & same_tariff, F.lit(False)))
     )
     return compared.withColumn("all_match", compared.agg(F.bool_and("is_match")).scalar())
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.errors import ConcurrentCommit, RefusedInput
+from sectorflow.functions.numbers import sums
 from sectorflow.sources import files
 from sectorflow.sources.tables import no_rows
 
@@ -147,8 +148,8 @@ def add_up(*key: str) -> Combine:
     """Combine by summing every column outside the key."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
-        return stored.unionByName(changes).groupBy(*key).agg(*sums)
+        figures = [name for name in stored.columns if name not in key]
+        return stored.unionByName(changes).groupBy(*key).agg(*sums(*figures))
 
     return combine
 

@@ -12,7 +12,7 @@ from sectorflow.schemas import LINE_FIELDS, SECTOR_RESULT, TALLIED_TRADE, TRADE_
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store_batch
 from sectorflow.sources.versioned import VersionedTable, add_up, replace_rows
-from sectorflow.streaming.base import LineStream, held
+from sectorflow.streaming.base import LineStream
 
 # Whole days after a month's end during which its lines still count as on time.
 GRACE_DAYS = 15
@@ -62,21 +62,15 @@ class MonthlySectorStream(LineStream):
         self._months = VersionedTable(spark, f"{folder}/months", MONTHLY_TRADE)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        days_past = F.datediff(utc_date("received_at"), F.last_day(utc_date("declared_at")))
-        timing = F.when(days_past > GRACE_DAYS, "late").when(days_past.isNull(), "undated")
-        return kept_lines(lines).select(
-            "line_id",
-            *TRADE_KEY,
-            "value",
-            "declared_at",
-            "received_at",
-            timing.otherwise("on_time").alias("timing"),
-        )
+        return lines.select("line_id", *LINE_FIELDS, "declared_at", "received_at")
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with held(rows):
-            store_batch(rows.where("timing != 'on_time'"), self.stragglers, batch)
-            self._months.merge(batch, self._pieces(rows), add_up("month", "indicator", "sam"))
+        days_past = F.datediff(utc_date("received_at"), F.last_day(utc_date("declared_at")))
+        timing = F.when(F.isnull("declared_at"), "undated").when(days_past > GRACE_DAYS, "late")
+        # Reading the files twice is cheaper than caching: the first pass parses only stragglers.
+        kept = kept_lines(rows.withColumn("timing", timing.otherwise("on_time")))
+        store_batch(kept.where("timing != 'on_time'"), self.stragglers, batch)
+        self._months.merge(batch, self._pieces(kept), add_up("month", "indicator", "sam"))
 
     def current(self) -> DataFrame:
         return self._months.read()

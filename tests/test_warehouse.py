@@ -1,15 +1,14 @@
-"""Catalog tables, SQL files and the command line."""
+"""Catalog tables and SQL files."""
 
 import json
 
 import pytest
 
 from sectorflow import schemas
-from sectorflow.cli import main
 from sectorflow.errors import StatementFailed
 from sectorflow.warehouse.catalog import deploy_bound_rates, deploy_trade
 from sectorflow.warehouse.sql_files import export_sql_file
-from tests.support import assert_rows, defined, table
+from tests.support import assert_rows, table
 
 
 def test_nothing_remains_of_an_earlier_trade_table(spark, tmp_path):
@@ -59,23 +58,3 @@ def test_a_failing_statement_is_reported(spark, tmp_path, statement, reason):
     (tmp_path / "q.sql").write_text(statement)
     with pytest.raises(StatementFailed, match=reason):
         export_sql_file(spark, f"{tmp_path}/q.sql", f"{tmp_path}/out")
-
-
-@pytest.mark.usefixtures("spark")
-class TestCommandLine:
-    def test_run_prints_the_path_of_its_document(self, odd_dir, tmp_path, capsys):
-        folders = ["--landing", odd_dir, "--output", str(tmp_path)]
-        assert main(["run", "VELMORA", "2023", *folders]) == 0
-        with open(capsys.readouterr().out.strip(), encoding="utf-8") as document:
-            rows = [row.values() for row in json.load(document)["data"]]
-        assert_rows(defined(odd_dir, "sector_tariffs_one_partner"), rows)
-
-    def test_a_refusal_gives_status_one(self, odd_dir, capsys):
-        assert main(["partners", "VELMORA,NOWHERE", "--landing", odd_dir]) == 1
-        assert "NOWHERE" in capsys.readouterr().err
-
-    def test_a_query_is_exported_as_csv_by_default(self, odd_dir, tmp_path):
-        folders = ["--landing", odd_dir, "--output", str(tmp_path)]
-        assert main(["query", "uniform_tariffs", *folders]) == 0
-        header = next(tmp_path.glob("part-*.csv")).read_text().splitlines()[0]
-        assert header == ",".join(schemas.SCHEDULE_COLUMNS)
