@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from sectorflow.llm import mixing, quality, sharding
 from sectorflow.llm.batches import over_all_cores
+from sectorflow.llm.corpus import KEY, doc_id, in_fold, same_key
 from sectorflow.llm.decontamination import find_contamination
+from sectorflow.llm.language_model import EncodedCorpus, score_corpus, train_language_model
 from sectorflow.llm.simhash import near_duplicate_groups
 from sectorflow.llm.subwords import tokenizer_path
 from sectorflow.llm.token_files import TokenFiles, write_token_files
+from sectorflow.llm.toxicity import train_toxicity
+from sectorflow.llm.unigrams import UnigramModel
+from sectorflow.operators.join_sides import shuffled
 from sectorflow.sources.scratch import new_folder
 
 OUTPUT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+MODEL_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
+LANGUAGE_MODEL_FOLD = 1
+TOXICITY_FOLD = 0
 SOURCE_WEIGHTS = (5, 2, 1)
 N_SHARDS = 24
 
@@ -69,6 +77,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each text's log10 probability under word unigrams and under the attention model.
+
+    Both learn from every document that is not ``held_out``; a fifth of them are.
+    """
+    docs, held_out = _documents(spark, data_dir), in_fold(LANGUAGE_MODEL_FOLD)
+    unigrams = UnigramModel.fit(docs.where(~held_out))
+    base = unigrams.score(docs)
+    corpus = EncodedCorpus.of(docs, tokenizer_path(MODEL_TOKENIZER, tokenizer_dir))
+    model = train_language_model(corpus.where(~held_out))
+    scores = score_corpus(corpus, model).dropDuplicates(list(KEY))
+    both = base.join(shuffled(scores), same_key(base, scores)).drop(scores.doc_id)
+    return both.select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens"),
+        *("base_score", "score", "n_subwords"),
+    )
+
+
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, and the one covered best."""
     return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -79,6 +108,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).report()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic. The labels of the ``held_out`` fifth are never read."""
+    docs, held_out = _documents(spark, data_dir), in_fold(TOXICITY_FOLD)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select(doc_id(), held_out.alias("held_out"), model.score(spark).alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among two full regions, and its shard once a third opens.
 
