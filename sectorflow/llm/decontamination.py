@@ -10,7 +10,6 @@ consecutive words; every tile is made of seeds that both texts have.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

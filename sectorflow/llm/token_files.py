@@ -19,8 +19,8 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +40,10 @@ DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 ENCODED_BYTES = 8 * 2**20
 
 
-def _locate(folder: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(folder: str) -> tuple[FileSystem, str]:
     if "://" in folder and not folder.startswith("file:"):
-        return pa.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return pa.fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
+        return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    return LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
 
 
 class Shard:

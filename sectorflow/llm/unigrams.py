@@ -105,7 +105,10 @@ class UnigramModel:
         found = of_text(look_up, "n_words bigint, gain double, rare array<string>")
         rows = materialize(
             docs.select(*document_key(), found.alias("found")).selectExpr(
-                *KEY, "found.*", "size(found.rare) AS n_rare", "monotonically_increasing_id() AS row"
+                *KEY,
+                "found.*",
+                "size(found.rare) AS n_rare",
+                "monotonically_increasing_id() AS row",
             )
         )
         frequent.destroy()
