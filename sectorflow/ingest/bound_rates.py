@@ -7,7 +7,7 @@ from sectorflow.functions.codes import FILLER_CODE, PRODUCT_DIGITS, pad_code
 from sectorflow.functions.numbers import parse_decimal
 from sectorflow.functions.text import is_missing
 from sectorflow.schemas import IMPORTS, WORLD
-from sectorflow.sources.delimited import read_text_csv
+from sectorflow.sources.delimited import read_text_csv, unless_broken
 from sectorflow.sources.tables import store
 
 CSV_COLUMNS = {"product_code": "product_code", "value": "value"}
@@ -40,9 +40,10 @@ def product_level(schedule: DataFrame) -> DataFrame:
 
 
 def ingest_bound_tariffs(
-    spark: SparkSession, source: str, target: str, quarantine: str
+    spark: SparkSession, source: str, target: str, quarantine: str, *, line_breaks: bool = True
 ) -> DataFrame:
     """Clean a CSV of ceiling rates into a stored schedule, setting faulty lines aside."""
-    lines = read_text_csv(spark, source, CSV_COLUMNS)
-    store(_with_rate_and_reason(lines).where("reason IS NOT NULL").drop("rate"), quarantine)
+    lines = read_text_csv(spark, source, CSV_COLUMNS, line_breaks=line_breaks)
+    checked = _with_rate_and_reason(lines).withColumn("reason", unless_broken(F.col("reason")))
+    store(checked.where("reason IS NOT NULL").drop("rate"), quarantine)
     return store(clean_bound_rates(lines), target)

@@ -1,9 +1,10 @@
 """The raw correspondence table to the bridge from products to product classes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorflow.functions.codes import CLASS_DIGITS, pad_code, undot_code
-from sectorflow.sources.delimited import read_text_csv
+from sectorflow.sources.delimited import read_text_csv, unless_broken
 from sectorflow.sources.tables import store
 
 # Headers of the correspondence CSV and their column names here.
@@ -19,8 +20,11 @@ def clean_concordance(links: DataFrame) -> DataFrame:
     )
 
 
-def ingest_concordance(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
-    """Clean a correspondence CSV into a stored concordance, setting incomplete rows aside."""
-    links = read_text_csv(spark, source, CSV_COLUMNS)
-    store(links.where(f"({HAS_BOTH_CODES}) IS NOT TRUE"), quarantine)
+def ingest_concordance(
+    spark: SparkSession, source: str, target: str, quarantine: str, *, line_breaks: bool = True
+) -> DataFrame:
+    """Clean a correspondence CSV into a stored concordance, setting faulty rows aside."""
+    links = read_text_csv(spark, source, CSV_COLUMNS, line_breaks=line_breaks)
+    faulty = links.where(f"({HAS_BOTH_CODES}) IS NOT TRUE")
+    store(faulty.withColumn("reason", unless_broken(F.lit("no_code"))), quarantine)
     return store(clean_concordance(links), target)

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.functions.codes import tariff_line_to_hs6
-from sectorflow.functions.numbers import parse_amount
+from sectorflow.functions.numbers import finite, parse_amount
 from sectorflow.functions.text import is_missing
-from sectorflow.schemas import LINE_FIELDS, REEXPORTS, TRADE_KEY
-from sectorflow.sources.delimited import read_text_csv
+from sectorflow.schemas import REEXPORTS, TRADE_KEY
+from sectorflow.sources.delimited import read_text_csv, unless_broken
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store
 
@@ -83,6 +83,13 @@ def clean_trade(lines: DataFrame) -> DataFrame:
     return tally_trade(lines).drop("n_lines")
 
 
+def unit_values(kept: DataFrame) -> DataFrame:
+    """``line_id, product_code, unit_value`` per kilogram, once per line that has both positive."""
+    weighed = kept.where((F.col("value") > 0) & (finite("net_weight_kg") > 0))
+    priced = weighed.selectExpr("line_id", "product_code", "value / net_weight_kg AS unit_value")
+    return priced.distinct()
+
+
 def _rejection_reason(amount: Column) -> Column:
     """The first reason for which a line is left out of trade; null for kept lines."""
     return (
@@ -107,16 +114,20 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return rejected_lines(lines).where("reason != 'reexport'")
 
 
-def ingest_trade(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
+def ingest_trade(
+    spark: SparkSession, source: str, target: str, quarantine: str, *, line_breaks: bool = True
+) -> DataFrame:
     """Clean customs CSV files into a trade table stored by year, and return it as stored.
 
-    Faulty lines go to ``quarantine`` with their reason and number of copies. One pass over the
-    CSV serves both outputs: kept lines are grouped by flow and faulty ones by their own text.
+    Faulty lines go to ``quarantine`` with their file, reason and number of copies. One pass over
+    the CSV serves both outputs: kept lines are grouped by flow and faulty ones by their own text.
+    Without ``line_breaks`` in cells, a large file is read by many tasks.
     """
-    lines = read_text_csv(spark, source, CSV_COLUMNS)
-    checked = _with_trade_columns(lines).withColumn("reason", _rejection_reason(F.col("value")))
+    lines = read_text_csv(spark, source, CSV_COLUMNS, line_breaks=line_breaks)
+    reason = unless_broken(_rejection_reason(F.col("value")))
+    checked = _with_trade_columns(lines).withColumn("reason", reason)
     flow = F.expr(f"if(reason IS NULL, struct({', '.join(TRADE_KEY)}), NULL) AS flow")
-    fault = F.expr(f"if(reason != 'reexport', struct({', '.join(LINE_FIELDS)}), NULL) AS fault")
+    fault = F.expr(f"if(reason != 'reexport', struct({', '.join(lines.columns)}), NULL) AS fault")
     grouped = materialize(
         checked.groupBy("reason", flow, fault).agg(
             F.expr("sum(value) AS value"), F.expr("count(*) AS n_copies")

@@ -32,9 +32,12 @@ SHEET_COLUMNS = {"HS17": "hs17", "BEC4": "bec4"}
 
 def read_correlations(spark: SparkSession, path: str) -> DataFrame:
     """``hs17, bec4`` from the correlation sheet of an ``.xlsx`` workbook, or from a CSV of it."""
-    if not path.endswith(".xlsx"):
-        return read_text_csv(spark, path, SHEET_COLUMNS)
-    cells = materialize(sheet_rows(read_whole_files(spark, path), SHEET, SHEET_COLUMNS))
+    if path.endswith(".xlsx"):
+        cells = sheet_rows(read_whole_files(spark, path), SHEET, SHEET_COLUMNS)
+    else:
+        problem = F.expr("'wrong number of cells in ' || broken_record")
+        cells = read_text_csv(spark, path, SHEET_COLUMNS).withColumn("problem", problem)
+    cells = materialize(cells)
     unreadable = cells.where("problem IS NOT NULL").first()
     if unreadable:
         raise RefusedInput(f"Cannot read {path}: {unreadable.problem}")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.numbers import finite
 from sectorflow.functions.text import plain_name
-from sectorflow.ingest.customs import rejected_lines
+from sectorflow.ingest.customs import rejected_lines, unit_values
 from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.median import exact_medians
 from sectorflow.sources.scratch import materialize
@@ -37,11 +36,7 @@ def implausible_unit_values(kept: DataFrame, factor: float = 20, min_lines: int
 
     Replayed lines count once, and products with fewer than ``min_lines`` lines are not checked.
     """
-    priced = materialize(
-        kept.where((F.col("value") > 0) & (finite("net_weight_kg") > 0))
-        .selectExpr("line_id", "product_code", "value / net_weight_kg AS unit_value")
-        .distinct()
-    )
+    priced = materialize(unit_values(kept))
     medians = exact_medians(priced, "product_code", "unit_value").where(f"n_rows >= {min_lines}")
     return (
         priced.join(broadcast_if_small(materialize(medians)), "product_code")

@@ -1,12 +1,21 @@
 """Headed CSV in and out, and JSON records out."""
 
-from collections.abc import Mapping
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import count
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sectorflow.errors import RefusedInput
-from sectorflow.functions.text import quoted
+from sectorflow.sources import files
 from sectorflow.sources.tables import save
 
 # RFC 4180 quoting, with cells kept exactly as written.
@@ -17,30 +26,146 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-EXPORT_OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
+# Spark's own formats stop at milliseconds.
+TIME_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+EXPORT_OPTIONS = {
+    "csv": CSV_OPTIONS | TIME_OPTIONS,
+    "json": {"ignoreNullFields": "false"} | TIME_OPTIONS,
+}
+HEADER_READERS = 16
+NESTED = T.StructType | T.ArrayType | T.MapType | T.VariantType
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read the given headers of CSV files as text, renamed; other columns are ignored.
+class _Layout(NamedTuple):
+    """The number of cells in a file's records, and the places of the wanted ones."""
 
-    Nothing is inferred, because reading ``0101.30`` as a number would lose both zeros. Cells may
-    hold line breaks, so each file is one task: deliver large inputs as many files. A file whose
-    header differs from the first one's fails the job instead of being read by position.
-    """
-    headers = spark.read.options(**CSV_OPTIONS).option("multiLine", "false").csv(path).columns
-    absent = [header for header in columns if header not in headers]
-    if absent:
+    n_cells: int
+    places: tuple[int, ...]
+
+
+def _layout(spark: SparkSession, wanted: Sequence[str], path: str) -> _Layout | None:
+    """Read only a file's header. A file of no records has none."""
+    with files.opened_lines(spark, path) as lines:
+        headers = next(filter(None, csv.reader(lines)), None)
+    if headers is None:
+        return None
+    if absent := [header for header in wanted if header not in headers]:
         raise RefusedInput(f"{path} lacks the columns {absent}; it has {headers}.")
-    all_text = StructType([StructField(header, StringType()) for header in headers])
-    rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(all_text).csv(path)
-    return rows.selectExpr(*(f"{quoted(header)} AS {name}" for header, name in columns.items()))
+    if repeated := [header for header in wanted if headers.count(header) > 1]:
+        raise RefusedInput(f"{path} has the columns {repeated} more than once.")
+    return _Layout(len(headers), tuple(map(headers.index, wanted)))
+
+
+def _files_by_layout(
+    spark: SparkSession, path: str, wanted: Sequence[str]
+) -> dict[_Layout, list[str]]:
+    paths = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, layout in zip(paths, pool.map(partial(_layout, spark, wanted), paths)):
+            if layout:
+                groups[layout].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    if not groups:
+        raise RefusedInput(f"{path} has no file with a header.")
+    return groups if len(groups) > 1 else dict.fromkeys(groups, [path])
+
+
+def read_text_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], *, line_breaks: bool = True
+) -> DataFrame:
+    """The given headers of CSV files as renamed text columns, ``file_path`` and ``broken_record``.
+
+    Nothing is inferred, because reading ``0101.30`` as a number would lose both zeros. Each file
+    may order its columns, and add others, as it likes. In a record with more or fewer cells than
+    its header none can be trusted: its columns are null and ``broken_record`` holds its text.
+
+    A file whose cells may hold ``line_breaks`` can only be read from its start, by one task.
+    Otherwise it is split among many, and a line is a record.
+    """
+    options = CSV_OPTIONS | {
+        "multiLine": line_breaks,
+        "columnNameOfCorruptRecord": "broken_record",
+        # A parser that skips unwanted cells cannot count them.
+        "columnPruning": False,
+    }
+
+    def read(layout: _Layout, paths: list[str]) -> DataFrame:
+        cells = [f"cell_{place} string" for place in range(layout.n_cells)]
+        schema = ", ".join([*cells, "broken_record string"])
+        wanted = (
+            f"if(broken_record IS NULL, cell_{place}, NULL) AS {name}"
+            for place, name in zip(layout.places, columns.values())
+        )
+        records = spark.read.options(**options).schema(schema).csv(paths)
+        return records.selectExpr(*wanted, "_metadata.file_path", "broken_record")
+
+    groups = _files_by_layout(spark, path, list(columns))
+    return reduce(DataFrame.union, (read(*group) for group in groups.items()))
+
+
+def unless_broken(reason: Column) -> Column:
+    """Why a row of ``read_text_csv`` is set aside: ``broken_record``, or else the given reason."""
+    return F.when(F.col("broken_record").isNotNull(), "broken_record").otherwise(reason)
+
+
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    """``value, value`` becomes ``value, value_2``. Case does not tell names apart."""
+    given, chosen = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in chosen:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(new for new in numbered if new.lower() not in given | chosen.keys())
+        chosen[name.lower()] = name
+    return list(chosen.values())
+
+
+def _writable(kind: T.DataType) -> T.DataType:
+    """The nearest type that JSON can hold: distinct field names, text keys, no void or interval."""
+    match kind:
+        case T.StructType():
+            named = zip(_distinct_names(kind.names), kind.fields)
+            return T.StructType([T.StructField(name, _writable(f.dataType)) for name, f in named])
+        case T.ArrayType():
+            return T.ArrayType(_writable(kind.elementType))
+        case T.MapType():
+            return T.MapType(T.StringType(), _writable(kind.valueType))
+        case T.NullType() | T.CalendarIntervalType():
+            return T.StringType()
+    return kind
+
+
+def _writable_columns(rows: DataFrame, flat: bool) -> DataFrame:
+    def converted(place: int, field: T.StructField) -> Column:
+        cell = F.col(f"cell_{place}").cast(field.dataType)
+        if flat and isinstance(field.dataType, NESTED):
+            return F.to_json(cell, EXPORT_OPTIONS["json"])
+        return F.hex(cell) if flat and isinstance(field.dataType, T.BinaryType) else cell
+
+    fields = list(enumerate(_writable(rows.schema)))
+    by_place = rows.toDF(*(f"cell_{place}" for place, _ in fields))
+    return by_place.select(*(converted(place, field).alias(field.name) for place, field in fields))
+
+
+def flat_columns(rows: DataFrame) -> DataFrame:
+    """Any table with distinct column names, nested cells as JSON and binary ones in hexadecimal."""
+    return _writable_columns(rows, flat=True)
 
 
 def export(rows: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:
-    """Write rows as headed CSV or as JSON records with nulls kept; return them as exported."""
+    """Write rows of any shape as headed CSV or as JSON records; return them as read back.
+
+    A repeated column name gets a number, as in ``value_2``. JSON keeps nulls and nesting. In CSV
+    a null is an empty cell and a nested cell is JSON text.
+    """
     if file_format not in EXPORT_OPTIONS:
         raise RefusedInput(f"Unknown format {file_format!r}; use one of {list(EXPORT_OPTIONS)}.")
     options = EXPORT_OPTIONS[file_format]
-    save(rows, folder, file_format, **options)
+    rows = _writable_columns(rows, flat=file_format == "csv")
+    # A lone null would be a blank line, which is no record.
+    lone_cell = {"quoteAll": "true"} if file_format == "csv" and len(rows.columns) == 1 else {}
+    save(rows, folder, file_format, **options, **lone_cell)
     reader = rows.sparkSession.read.format(file_format).options(**options)
     return reader.schema(rows.schema).load(folder)

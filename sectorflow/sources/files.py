@@ -39,6 +39,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def opened_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a text file, compressed or not, for reading the first few of them."""
+    file_system, location = _locate(spark, path)
+    java_io, compress = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress
+    codec = compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
+        yield (line.removeprefix("\ufeff") + "\n" for line in iter(reader.readLine, None))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small control file, such as a SQL statement."""
     file_system, location = _locate(spark, path)
@@ -70,6 +91,12 @@ def rename(spark: SparkSession, source: str, target: str, replace: bool = False)
     context.rename(origin, destination, options)
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that the caller itself has named and written in this run."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder for unfinished output. What is not renamed out of it is discarded."""

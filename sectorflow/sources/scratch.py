@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.errors import SectorflowError
+from sectorflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -31,9 +37,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
     The copy outlives any executor and cuts the lineage, and later steps read only the columns
-    and row groups that they need.
+    and row groups that they need. It stays until the enclosing ``expiring_steps`` ends, if any.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    scope = _step_folder.get()
+    folder = f"{scope}/step-{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def step_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder under the shared one, which is removed on leaving."""
+    return files.draft_folder(spark, f"{shared_folder(spark)}/sectorflow")
+
+
+@contextmanager
+def expiring_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the copies that ``materialize`` has made inside on this thread.
+
+    Results must be stored or collected inside, since a DataFrame may still read those copies.
+    """
+    with step_folder(spark) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several steps read. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

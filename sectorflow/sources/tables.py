@@ -6,8 +6,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, NumericType, StringType
 
 from sectorflow import schemas
+from sectorflow.errors import RefusedInput
+from sectorflow.functions.text import quoted
 from sectorflow.sources import files
 
 
@@ -16,13 +19,32 @@ def read_trade(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TRADE).parquet(path).select(*schemas.TRADE_KEY, "value")
 
 
+def _rate_type(schedule: DataFrame) -> str:
+    """The type of a schedule's rates. Refuses it unless its keys are text and its rates numbers.
+
+    A product code stored as a number has lost its leading zero and would match no trade.
+    """
+    types = {field.name: field.dataType for field in schedule.schema}
+    wanted = dict.fromkeys(schemas.SCHEDULE_KEY, StringType) | {"value": NumericType}
+    wrong = [
+        f"{name} is {types[name].simpleString() if name in types else 'missing'}"
+        for name, kind in wanted.items()
+        if not isinstance(types.get(name), kind | NullType)
+    ]
+    if wrong:
+        raise RefusedInput(f"A schedule needs text keys and numeric rates, but {', '.join(wrong)}.")
+    return "double" if isinstance(types["value"], NullType) else types["value"].simpleString()
+
+
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:
-    """A tariff schedule. Users write these, so whole-number rates are converted, not refused."""
-    return as_schedule(spark.read.parquet(path))
+    """A tariff schedule. Its keys are declared as text; its rates may be numbers of any type."""
+    declared = schemas.SCHEDULE.replace("double", _rate_type(spark.read.parquet(path)))
+    return as_schedule(spark.read.schema(declared).parquet(path))
 
 
 def as_schedule(rows: DataFrame) -> DataFrame:
     """The four schedule columns, in their declared order and types."""
+    _rate_type(rows)
     fields = (field.split() for field in schemas.SCHEDULE.split(","))
     return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in fields))
 
@@ -43,7 +65,8 @@ def save(
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of any earlier one, and return its rows as stored."""
     save(rows, path, "parquet", partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def store_batch(rows: DataFrame, path: str, batch: str) -> None:

@@ -20,11 +20,30 @@ from sectorflow.ingest import concordance, customs, use_classes
 from sectorflow.landing import TABLES
 
 
+def _arrow(schema, rows):
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def table(spark, schema, rows):
     """A DataFrame from a DDL schema and a list of tuples."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(_arrow(schema, rows))
+
+
+def write_table(path, schema, rows):
+    """The same as one Parquet file."""
+    pq.write_table(_arrow(schema, rows), path)
+
+
+def contents(folder):
+    """The bytes of every file under a folder, by path."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows_added(folder, earlier):
+    """How many rows the Parquet files under a folder hold, other than the ``earlier`` ones."""
+    added = set(Path(folder).rglob("part-*.parquet")) - set(earlier)
+    return sum(pq.read_metadata(path).num_rows for path in added)
 
 
 def duck(folder, sql):

@@ -8,7 +8,7 @@ from sectorflow.errors import RefusedInput
 from sectorflow.ingest import use_classes
 from sectorflow.ingest.bound_rates import ingest_bound_tariffs
 from sectorflow.ingest.concordance import ingest_concordance
-from sectorflow.ingest.customs import ingest_trade
+from sectorflow.ingest.customs import CSV_COLUMNS, ingest_trade
 from sectorflow.ingest.sector_maps import load_sector_maps
 from tests.support import as_tuples, assert_rows, defined, raw_files, workbook
 
@@ -29,8 +29,26 @@ def test_trade_replaces_the_old_table_and_accounts_for_faulty_lines(spark, odd_d
     assert_rows(spark.read.parquet(f"{tmp_path}/aside").groupBy("reason").sum("n_copies"), faults)
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_records_with_too_many_or_too_few_cells_are_no_trade(spark, tmp_path, line_breaks):
+    broken = [
+        "Imports,2023,KORVANE, REPUBLIC OF,87032310,500",
+        "Imports,2023,A,87032310,1,234",
+        "Imports,2023,87032310,500",
+    ]
+    header, good = ",".join(CSV_COLUMNS), 'Imports,2023,A,87032310,"1,000"'
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([header, *broken, good]))
+    (tmp_path / "in" / "b.csv").write_text(f"{header},NOTE\n{good},extra\n")
+    paths = (f"{tmp_path}/{name}" for name in ("in", "trade", "aside"))
+    trade = ingest_trade(spark, *paths, line_breaks=line_breaks)
+    assert_rows(trade, [("Imports", 2023, "A", "870323", 2000.0)])
+    aside = spark.read.parquet(f"{tmp_path}/aside").select("file_path", "broken_record", "reason")
+    assert_rows(aside, [(f"file:{tmp_path}/in/a.csv", text, "broken_record") for text in broken])
+
+
 def test_bound_rates(spark, tmp_path):
-    lines = ["10121,10", "010121,", "999999,50", "01012100, 7 ", ",5", '20110,"6,5"']
+    lines = ["10121,10", "010121,", "999999,50", "01012100, 7 ", ",5", '20110,"6,5"', "20110,6,5"]
     (tmp_path / "rates.csv").write_text("\n".join(["product_code,value", *lines]))
     paths = (f"{tmp_path}/{name}" for name in ("rates.csv", "schedule", "aside"))
     assert_rows(
@@ -38,13 +56,21 @@ def test_bound_rates(spark, tmp_path):
         [("Imports", "WORLD", "010121", 5.0), ("Imports", "WORLD", "01012100", 7.0)],
     )
     aside = spark.read.parquet(f"{tmp_path}/aside")
-    assert_rows(aside, [(None, "5", "no_code"), ("20110", "6,5", "bad_rate")])
+    assert_rows(
+        aside.drop("file_path"),
+        [
+            (None, "5", None, "no_code"),
+            ("20110", "6,5", None, "bad_rate"),
+            (None, None, "20110,6,5", "broken_record"),
+        ],
+    )
 
 
 def test_concordance(spark, odd_dir, raw, tmp_path):
     links = ingest_concordance(spark, raw.concordance, f"{tmp_path}/links", f"{tmp_path}/aside")
     assert_rows(links, defined(odd_dir, "concordance"))
-    assert_rows(spark.read.parquet(f"{tmp_path}/aside"), [(None, "1"), ("0101.23", None)])
+    aside = spark.read.parquet(f"{tmp_path}/aside").drop("file_path", "broken_record")
+    assert_rows(aside, [(None, "1", "no_code"), ("0101.23", None, "no_code")])
 
 
 def test_use_classes_are_one_json_object_that_gives_the_intermediates(
