@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorflow.operators.allocation import sum_allocated
+from sectorflow.operators.fan_out import spread
 from sectorflow.operators.tariffs import imports_of
-from sectorflow.sources.scratch import materialize
-
-# Matrices up to this size are cheaper to fit in one task each than to shuffle twice per sweep.
-SINGLE_TASK_CELLS = 100_000
-# Sweeps chained in one plan before the lineage is cut.
-SWEEPS_PER_PLAN = 10
+from sectorflow.sources.scratch import held, materialize
 
 MARGINS = {"partner_name": "partner_target", "sam": "sector_target"}
+PARTNER = ["target_year", "partner_name"]
+SECTOR = ["target_year", "sam"]
 
 
 def starting_cells(trade: DataFrame, links: DataFrame) -> DataFrame:
@@ -26,26 +24,37 @@ def starting_cells(trade: DataFrame, links: DataFrame) -> DataFrame:
     return cells
 
 
-def fit_margins(
-    cells: DataFrame, n_sweeps: int = 30, single_task_cells: int = SINGLE_TASK_CELLS
-) -> DataFrame:
+def _fit_partners(cells: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add ``fitted``: each cell times its sector's factor, scaled to its partner's target.
+
+    Factors are kept as logarithms, since they grow without end where the targets cannot be met.
+    """
+    partner = Window.partitionBy(PARTNER)
+    scaled = F.col("base_value") * F.exp(F.col("log_factor") - F.max("log_factor").over(partner))
+    share = F.try_divide("fitted", F.sum("fitted").over(partner))
+    return (
+        cells.join(F.broadcast(factors), SECTOR)
+        .withColumn("fitted", scaled)
+        .withColumn("fitted", share * F.col("partner_target"))
+    )
+
+
+def fit_margins(cells: DataFrame, n_sweeps: int = 30) -> DataFrame:
     """Add ``balanced_value``: cells scaled to partners' and then sectors' targets, sweep by sweep.
 
-    Each scaling is a window over one partner's or one sector's cells. Where the largest matrix is
-    known to be small, partitioning by year serves both windows and the sweeps need no shuffle.
+    Cells are dealt out by partner once and never move. A sweep sums them by sector, and only the
+    factors travel: one for each year and sector of the map, however many partners there are.
     """
-    cells = materialize(cells.withColumn("balanced_value", F.col("base_value")))
-    sizes = cells.groupBy("target_year").count()
-    all_small = sizes.where(F.col("count") > single_task_cells).isEmpty()
-    value = F.col("balanced_value")
-    scalings = []
-    for margin, target in MARGINS.items():
-        total = F.sum(value).over(Window.partitionBy(margin, "target_year"))
-        scalings.append(F.try_divide(value, total) * F.col(target))
-    for done in range(0, n_sweeps, SWEEPS_PER_PLAN):
-        if all_small:
-            cells = cells.repartition("target_year")
-        for scaled in scalings * min(SWEEPS_PER_PLAN, n_sweeps - done):
-            cells = cells.withColumn("balanced_value", scaled)
-        cells = materialize(cells)
-    return cells.select("target_year", *MARGINS, "base_value", "balanced_value")
+    spark = cells.sparkSession
+    with held(spread(materialize(cells), *PARTNER).sortWithinPartitions(PARTNER)) as fixed:
+        factors = fixed.selectExpr(*SECTOR, "0D AS log_factor", "1D AS correction").distinct()
+        for _ in range(n_sweeps):
+            corrected = factors.selectExpr(*SECTOR, "log_factor + ln(correction) AS log_factor")
+            sectors = _fit_partners(fixed, corrected).groupBy(*SECTOR, "log_factor")
+            correction = F.expr("try_divide(max(sector_target), sum(fitted)) AS correction")
+            factors = spark.createDataFrame(sectors.agg(correction).toArrow())
+        return materialize(
+            _fit_partners(fixed, factors).selectExpr(
+                "target_year", *MARGINS, "base_value", "fitted * correction AS balanced_value"
+            )
+        )

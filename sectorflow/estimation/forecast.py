@@ -8,7 +8,8 @@ from sectorflow.operators.allocation import sum_allocated
 from sectorflow.operators.tariffs import imports_of
 from sectorflow.sources.scratch import materialize
 
-HISTORY_YEARS = 5
+# What a year of history weighs beside the year after it.
+YEARLY_DISCOUNT = 0.9
 # The part of the fitted yearly change that is carried into the forecast year.
 TREND_DAMPING = 0.5
 # How far a seasonal pattern is believed when a single year cannot tell it from noise.
@@ -30,22 +31,31 @@ def _fit(history: DataFrame, year: int) -> DataFrame:
     typical month, so the forecast is scaled to the median, which has the least absolute error.
     """
     sector = "OVER (PARTITION BY sam)"
+
+    def mean(figure: str, over: str = sector) -> str:
+        return f"sum(weight * ({figure})) {over} / sum(weight) {over}"
+
     noise_share = "try_divide(noise, spread * (n_years - 1))"
     trust = f"greatest(coalesce(1 - {noise_share}, {UNTESTED_SEASON_TRUST}), 0)"
+    covariance = mean("(year - mean_year) * (level - mean_level)")
     next_level = f"mean_level + coalesce(slope, 0) * ({year - 1 + TREND_DAMPING} - mean_year)"
     return (
         history.withColumn("value", F.expr("greatest(value, 0D)"))
         .selectExpr("*", "avg(value) OVER (PARTITION BY sam, year) AS level")
         .where("level > 0")
-        .selectExpr("*", "avg(value / level) OVER (PARTITION BY sam, season) AS factor")
+        .selectExpr("*", f"pow({YEARLY_DISCOUNT}, max(year) {sector} - year) AS weight")
+        .selectExpr(
+            "*",
+            f"{mean('value / level', 'OVER (PARTITION BY sam, season)')} AS factor",
+            f"greatest(sum(weight) {sector} / ({mean('weight')}) / 12, 1) AS n_years",
+            f"{mean('year')} AS mean_year",
+            f"{mean('level')} AS mean_level",
+        )
         .selectExpr(
             "*",
-            f"count(*) {sector} / 12 AS n_years",
-            f"avg(year) {sector} AS mean_year",
-            f"avg(level) {sector} AS mean_level",
-            f"regr_slope(level, year) {sector} AS slope",
-            f"avg(pow(factor - 1, 2)) {sector} AS spread",
-            f"avg(pow(value / level - factor, 2)) {sector} AS noise",
+            f"try_divide({covariance}, {mean('pow(year - mean_year, 2)')}) AS slope",
+            f"{mean('pow(factor - 1, 2)')} AS spread",
+            f"{mean('pow(value / level - factor, 2)')} AS noise",
         )
         .withColumn("factor", F.expr(f"1 + {trust} * (factor - 1)"))
         .selectExpr("*", f"median(try_divide(value, level * factor)) {sector} AS typical")
@@ -57,18 +67,18 @@ def _fit(history: DataFrame, year: int) -> DataFrame:
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """Each month's forecast beside its actual value and the naive one, that of a year before.
 
-    Only earlier years are learned from, and a month without lines is 0.
+    Every earlier year in which a sector has imports is learned from, older ones weighing less.
+    A month without lines is 0.
     """
     monthly = materialize(monthly)
-    span = f"make_date({year - HISTORY_YEARS}, 1, 1), make_date({year}, 12, 1), INTERVAL 1 MONTH"
     series = (
         monthly.where(f"year(month) < {year}")
-        .select("sam")
+        .selectExpr("sam", f"explode(array(year(month), {year - 1}, {year})) AS year")
         .distinct()
-        .selectExpr("sam", f"explode(sequence({span})) AS month")
+        .selectExpr("*", "explode(sequence(1, 12)) AS season")
+        .withColumn("month", F.expr("make_date(year, season, 1)"))
         .join(monthly, ["sam", "month"], "left")
         .fillna({"value": 0.0})
-        .selectExpr("*", "year(month) AS year", "month(month) AS season")
     )
     a_year_before = F.lag("value", 12).over(Window.partitionBy("sam").orderBy("month"))
     return (

@@ -5,13 +5,29 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import log_bucket
 from sectorflow.operators.allocation import sum_allocated
-from sectorflow.operators.fan_out import repeat_for_each
+from sectorflow.operators.fan_out import repeat_for_each, spread
 from sectorflow.operators.join_sides import broadcast_if_small
 from sectorflow.operators.tariffs import imports_of
 from sectorflow.sources.scratch import materialize
 
 # Thresholds are chosen on a grid this fine, so a sample falls about 1% short of its size at most.
 STEPS_PER_DOUBLING = 64
+COPIES_PER_BLOCK = 10_000
+
+
+def _numbered_copies(lines: DataFrame) -> DataFrame:
+    """The same rows with ``copy_no``, which tells equal ones apart whatever their order.
+
+    Copies are counted and then spelled out again, those of a much repeated line by many tasks.
+    """
+    blocks = materialize(
+        lines.groupBy(lines.columns)
+        .agg(F.expr("count(*) AS n_copies"))
+        .selectExpr("*", f"explode(sequence(1L, n_copies, {COPIES_PER_BLOCK}L)) AS first")
+    )
+    dealt = blocks.where("first = 1").union(spread(blocks.where("first > 1"), "line_id", "first"))
+    last = f"least(first + {COPIES_PER_BLOCK - 1}, n_copies)"
+    return dealt.selectExpr(*lines.columns, f"explode(sequence(first, {last})) AS copy_no")
 
 
 def sample_imports(kept: DataFrame, size: int = 25_000, seed: int = 0) -> DataFrame:
@@ -21,28 +37,24 @@ def sample_imports(kept: DataFrame, size: int = 25_000, seed: int = 0) -> DataFr
     over a uniform draw, and the lines above a threshold are kept. Large lines are certain, every
     line has a chance, and summed weights estimate any subtotal without bias. The threshold comes
     from a histogram instead of a sort, and draws from a hash of ``line_id``, so neither row order
-    nor retried tasks change the sample. A line's copies are drawn together, as one amount.
+    nor retried tasks change the sample. Each copy of a line is drawn by itself.
 
     Each row also carries its year's exact ``n_lines``.
     """
-    draw = f"(shiftrightunsigned(xxhash64(line_id, {seed:d}), 11) + 1) / pow(2, 53)"
-    lines = materialize(
-        imports_of(kept)
-        .where("value > 0")
-        .groupBy("year", "line_id", "product_code", "value")
-        .agg(F.expr("count(*) AS n_copies"))
-        .withColumn("value", F.expr("value * n_copies"))
-        .withColumn("priority", log_bucket(F.expr(f"value / ({draw})"), STEPS_PER_DOUBLING))
-    )
+    draw = f"(shiftrightunsigned(xxhash64(line_id, copy_no, {seed:d}), 11) + 1) / pow(2, 53)"
+    population = imports_of(kept).where("value > 0")
+    lines = _numbered_copies(population.select("year", "line_id", "product_code", "value"))
+    priority = log_bucket(F.expr(f"value / ({draw})"), STEPS_PER_DOUBLING)
+    lines = lines.withColumn("priority", priority)
     downwards = Window.partitionBy("year").orderBy(F.desc("priority"))
     years = materialize(
         lines.groupBy("year", "priority")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(n_copies) AS n_copies"))
+        .agg(F.expr("count(*) AS n"))
         .withColumn("n_from_top", F.sum("n").over(downwards))
         .groupBy("year")
         .agg(
             F.expr(f"max(if(n_from_top > {size:d}, priority + 1, NULL)) AS threshold"),
-            F.expr("sum(n_copies) AS n_lines"),
+            F.expr("sum(n) AS n_lines"),
         )
     )
     weight = f"greatest(value, pow(2, threshold / {STEPS_PER_DOUBLING})) AS weight"

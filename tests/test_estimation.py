@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -107,6 +108,24 @@ def test_a_sample_is_bounded_repeatable_and_unbiased(spark, many_lines):
     assert preview.share["X"] == 0 and (preview.share - exact).abs().max() < 0.02
 
 
+@pytest.mark.parametrize("size", [100, 30_000])
+def test_copies_of_a_line_count_against_the_size_of_a_sample(spark, size):
+    line = ["'Imports' indicator", "2023L year", "id % 2 line_id", "'01' product_code", "9D value"]
+    sample = frame(sampling.sample_imports(spark.range(25_000).selectExpr(line), size))
+    assert set(sample.value) == {9.0} and set(sample.n_lines) == {25_000}
+    assert len(sample) == 25_000 if size > 25_000 else 90 <= len(sample) <= size
+
+
+def test_held_out_sectors_do_not_influence_suggestions(data):
+    links = data.sector_links()
+    hidden = F.expr("if(right(product_code, 1) IN ('3', '7'), 'not ' || sam, sam)")
+    seeing, blind = (
+        classify.suggest_sectors(data.kept_lines(), data.concordance(), known).drop("known_sam")
+        for known in (links, links.withColumn("sam", hidden))
+    )
+    assert_rows(blind, seeing)
+
+
 def test_sector_suggestions_on_held_out_products(spark, sample_dir, tmp_path):
     found = frame(queries.predict_unmapped_sectors(spark, sample_dir, output=str(tmp_path)))
     test = found[found.role == "test"]
@@ -216,6 +235,15 @@ def test_the_forecast_beats_last_year_and_ignores_the_future(spark, data, tmp_pa
     assert_rows(blind.drop("actual_value"), rows.drop("actual_value"))
 
 
+def test_all_of_a_long_history_moves_the_forecast(spark):
+    months = [date(year, month, 1) for year in range(2010, 2024) for month in range(1, 13)]
+    steady = [(month, "steady", 100.0) for month in months]
+    once_larger = [(m, "once larger", 900.0 if m.year == 2010 else 100.0) for m in months]
+    monthly = table(spark, "month date, sam string, value double", steady + once_larger)
+    found = frame(forecast.forecast_year(monthly, 2024)).groupby("sam").forecast_value.mean()
+    assert found["steady"] == pytest.approx(100) and 0 < found["once larger"] < 95
+
+
 @pytest.mark.parametrize("landing", ["odd_dir", "sample_dir"])
 def test_elasticities_equal_a_dense_least_squares_fit(request, spark, landing):
     folder = request.getfixturevalue(landing)
@@ -240,9 +268,22 @@ def test_general_rates_alone_identify_no_elasticity(spark, odd_dir):
     assert elasticity.tariff_elasticities(data.trade(), no_rates).isEmpty()
 
 
-def test_large_matrices_are_balanced_like_small_ones(spark, odd_dir):
-    data = Landing(spark, odd_dir)
-    cells = balancing.starting_cells(data.trade(), data.sector_links())
-    assert_rows(
-        balancing.fit_margins(cells, 3, single_task_cells=0), balancing.fit_margins(cells, 3)
+def test_balancing_equals_a_plain_fit_even_where_targets_cannot_be_met(spark):
+    draw = np.random.default_rng(3)
+    base = draw.lognormal(0, 2, (40, 5)) * (draw.random((40, 5)) < 0.7)
+    base[:, 0] += 1
+    partner_targets, sector_targets = draw.lognormal(0, 1, (40, 1)), draw.lognormal(40, 1, 5)
+    fitted = base.copy()
+    for _ in range(30):
+        fitted *= partner_targets / fitted.sum(axis=1, keepdims=True)
+        fitted *= sector_targets / fitted.sum(axis=0)
+    rows, columns = np.nonzero(base)
+    cells = pd.DataFrame({"target_year": 2023, "partner_name": rows, "sam": columns}).assign(
+        base_value=base[rows, columns],
+        partner_target=partner_targets[rows, 0],
+        sector_target=sector_targets[columns],
     )
+    balanced = balancing.fit_margins(spark.createDataFrame(cells))
+    expected = zip(rows.tolist(), columns.tolist(), fitted[rows, columns].tolist())
+    assert_rows(balanced.select("partner_name", "sam", "balanced_value"), expected)
+    assert len(balanced.inputFiles()) > 1
