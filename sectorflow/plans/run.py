@@ -16,16 +16,17 @@ from sectorflow.plans.panel import SectorModel, SectorResult, merge_partners
 from sectorflow.plans.schedules import uniform_schedule
 from sectorflow.quality.schedules import require_valid_schedule
 from sectorflow.schemas import PARTNER_GROUP, WORLD
+from sectorflow.sources.delimited import export
 from sectorflow.sources.mappings import write_documents
-from sectorflow.sources.scratch import materialize
+from sectorflow.sources.scratch import materialize, new_folder
 from sectorflow.sources.tables import no_rows, parameter_table
 
 log = logging.getLogger(__name__)
 
 Query = Callable[..., DataFrame]
 
-# How many available partners or years a refusal spells out before it only counts the rest.
-LISTED_IN_MESSAGE = 1000
+# A message quotes this many of the available partners or years, and says where all are listed.
+QUOTED_IN_MESSAGE = 250
 
 
 @dataclass(frozen=True)
@@ -52,22 +53,58 @@ def partner_names(partners: str | Sequence[str]) -> tuple[str, ...]:
     return tuple(name.strip(ASCII_SPACE) for name in names)
 
 
+@dataclass(frozen=True)
+class Available:
+    """The partners or years of trade: how many, the first, and the CSV folder that lists all."""
+
+    count: int
+    first: list
+    path: str
+
+    @classmethod
+    def store(cls, inputs: SectorInputs, column: str) -> "Available":
+        """Write a column's distinct values, sorted, to the shared folder."""
+        values = materialize(inputs.trade().select(column).distinct()).orderBy(column)
+        path = new_folder(inputs.spark, f"available_{column}")
+        export(values, path)
+        return cls(values.count(), [value for (value,) in values.take(QUOTED_IN_MESSAGE)], path)
+
+    def __str__(self) -> str:
+        more = " and more" if self.count > len(self.first) else ""
+        return f"It has {self.first}{more}; all {self.count} are listed in {self.path}"
+
+
+@dataclass(frozen=True)
+class PartnerCheck:
+    """True if no name is ``missing``. Otherwise it also tells which partners are ``available``."""
+
+    missing: list[str]
+    available: Available | None = None
+
+    def __bool__(self) -> bool:
+        return not self.missing
+
+    def __str__(self) -> str:
+        if self:
+            return "Trade has all these partners."
+        return f"Trade has no partners {self.missing}. {self.available}"
+
+
 def missing_partners(inputs: SectorInputs, partners: str | Sequence[str]) -> list[str]:
     """The given names that occur in no year's trade. Names in a list are taken untrimmed."""
-    names = partner_names(partners) if isinstance(partners, str) else tuple(partners)
+    names = partner_names(partners) if isinstance(partners, str) else [n or "" for n in partners]
     return _absent(names, inputs.trade(partners=names))
 
 
-def _absent(names: Sequence[str], their_trade: DataFrame) -> list[str]:
-    present = {name for (name,) in their_trade.select("partner_name").distinct().collect()}
-    return [name for name in dict.fromkeys(names) if name not in present]
+def check_partners(inputs: SectorInputs, partners: str | Sequence[str]) -> PartnerCheck:
+    """Whether trade has all the partners of a comma-separated string or a list; never refuses."""
+    missing = missing_partners(inputs, partners)
+    return PartnerCheck(missing, Available.store(inputs, "partner_name") if missing else None)
 
 
-def _available(inputs: SectorInputs, column: str) -> str:
-    values = materialize(inputs.trade().select(column).distinct())
-    listed = [value for (value,) in values.orderBy(column).take(LISTED_IN_MESSAGE)]
-    n_more = values.count() - len(listed)
-    return f"{listed} and {n_more} more" if n_more else str(listed)
+def _absent(names: Sequence[str], their_trade: DataFrame) -> list[str]:
+    present = {name for (name,) in their_trade.select("partner_name").distinct().collect()}
+    return [name for name in names if name not in present]
 
 
 def requested_trade(inputs: SectorInputs, names: Sequence[str], year: int) -> DataFrame:
@@ -81,12 +118,10 @@ def requested_trade(inputs: SectorInputs, names: Sequence[str], year: int) -> Da
     is_world = list(names) == [WORLD]
     trade = materialize(inputs.trade([year], None if is_world else names))
     idle = [] if is_world else _absent(names, trade)
-    unknown = missing_partners(inputs, idle) if idle else []
-    if unknown:
-        available = _available(inputs, "partner_name")
-        raise RefusedInput(f"Trade has no partners {unknown}. It has {available}.")
+    if idle and not (check := check_partners(inputs, idle)):
+        raise RefusedInput(str(check))
     if (is_world or idle) and trade.isEmpty() and inputs.trade([year]).isEmpty():
-        raise RefusedInput(f"Trade has no year {year}. It has {_available(inputs, 'year')}.")
+        raise RefusedInput(f"Trade has no year {year}. {Available.store(inputs, 'year')}")
     return trade
 
 

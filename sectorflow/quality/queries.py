@@ -40,6 +40,12 @@ def partner_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.find_partners(data.table("run_requests"), data.kept_lines())
 
 
+def failed_partner_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested names that trade lacks, beside the whole list of partners that it has."""
+    data = Landing(spark, data_dir)
+    return requests.report_missing_partners(data.table("run_requests"), data.kept_lines())
+
+
 def trade_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted partners, years and intermediate codes."""
     data = Landing(spark, data_dir)

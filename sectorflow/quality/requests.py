@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorflow.functions.text import trim_space
-from sectorflow.operators.ranking import first_values, number_within
+from sectorflow.operators.join_sides import broadcast_if_small
+from sectorflow.operators.ranking import first_values, number_rows, number_within
 from sectorflow.quality.schedules import N_SAMPLES, faulty_keys, list_faults
 from sectorflow.schemas import WORLD
 from sectorflow.sources.mappings import usable_maps
@@ -33,24 +34,25 @@ REFUSALS = (
     Refusal("unknown_partner", "size(names) = 0", "No partner is named", "names"),
     Refusal("unknown_partner", "NOT is_world AND size(unknown) > 0", "Not in trade", "unknown"),
     Refusal("unknown_year", "year_found IS NULL", "Trade lacks this year", "year"),
-    Refusal("unknown_scenario", "has_scenario AND n_listed IS NULL", "No scenario", "scenario_id"),
+    Refusal("unknown_scenario", "has_scenario AND listed IS NULL", "No scenario", "scenario_id"),
     _scenario_fault("bad_direction", "bad_direction", "Rates for unknown directions, such as"),
-    Refusal("foreign_partner", "n_listed > n_requested", "Rates for others, such as", "others"),
+    Refusal("foreign_partner", "size(others) > 0", "Rates for other partners", "others"),
     _scenario_fault("foreign_partner", "no_partner", "Rates without a partner"),
     _scenario_fault("bad_code", "bad_code", "Rates on codes of the wrong length, such as"),
     _scenario_fault("repeated_key", "repeated_key", "Several rates on one key, such as"),
     Refusal("bad_map", "map_file IS NOT NULL AND map_found IS NULL", "No usable map", "map_file"),
 )
 
-# How many of a scenario's partners are kept for quoting in messages. Verdicts use exact counts.
-QUOTABLE_PARTNERS = 250
-
 
 def _requested_names() -> Column:
     from_text = F.transform(F.split("countries", ","), trim_space)
     return F.coalesce(from_text, "country_list", F.array())
 
 
+def _names_as_given() -> Column:
+    return F.transform(_requested_names(), lambda name: F.coalesce(name, F.lit("")))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Requests with trimmed ``names``, ``is_world``, a numeric ``year`` and defaults."""
     names = F.transform(_requested_names(), trim_space)
@@ -67,35 +69,28 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def _scenario_findings(scenarios: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per scenario: how many partners it lists, the first of them, and samples of each fault."""
+    """Per scenario: the distinct partners that it lists, and samples of each fault."""
     found = list_faults(faulty_keys(scenarios, F.isnull("partner_name"), "scenario_id"))
     faults = (
         first_values(found, ["scenario_id", "fault"], "offender", N_SAMPLES)
         .groupBy("scenario_id")
         .agg(F.expr("map_from_entries(collect_list((fault, samples))) AS faults"))
     )
-    first_listed = first_values(listed, ["scenario_id"], "partner_name", QUOTABLE_PARTNERS)
     return (
         listed.groupBy("scenario_id")
-        .agg(F.expr("count(partner_name) AS n_listed"))
-        .join(first_listed.withColumnRenamed("samples", "listed"), "scenario_id", "left")
+        .agg(F.expr("sort_array(collect_list(partner_name)) AS listed"))
         .join(faults, "scenario_id", "left")
     )
 
 
-def _name_findings(parsed: DataFrame, traded: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per request: its names that trade lacks, and how many of its names its scenario lists."""
+def _unknown_names(parsed: DataFrame, traded: DataFrame) -> DataFrame:
+    """``request_id, unknown`` for the requests with names that trade lacks."""
     name = F.explode(F.array_distinct("names")).alias("partner_name")
     return (
-        parsed.select("request_id", "scenario_id", name)
-        .join(_flagged(traded, "is_traded", "partner_name"), "partner_name", "left")
-        .join(listed.selectExpr("*", "true AS is_listed"), ["scenario_id", "partner_name"], "left")
+        parsed.select("request_id", name)
+        .join(traded, "partner_name", "left_anti")
         .groupBy("request_id")
-        .agg(
-            F.expr("count(is_listed) AS n_requested"),
-            F.expr("""sort_array(collect_list(coalesce(partner_name, 'null'))
-                      FILTER (WHERE is_traded IS NULL)) AS unknown"""),
-        )
+        .agg(F.expr("sort_array(collect_list(coalesce(partner_name, 'null'))) AS unknown"))
     )
 
 
@@ -108,7 +103,8 @@ def check_requests(
 ) -> DataFrame:
     """Parsed requests with a ``status``, ``ok`` or the first reason to refuse, and a ``message``.
 
-    Scenarios are summarised once, so a request costs the same whatever its scenario's size.
+    Scenarios are summarised once, so a request never meets its scenario's rates. A refusal names
+    every unknown or unrequested partner.
     """
     parsed = parse_requests(requests)
     traded = materialize(trade.select("year", "partner_name").distinct())
@@ -120,7 +116,7 @@ def check_requests(
         for status, when, message, quoting in REFUSALS
     )
     return (
-        parsed.join(_name_findings(parsed, traded, listed), "request_id", "left")
+        parsed.join(_unknown_names(parsed, traded), "request_id", "left")
         .join(_flagged(traded, "year_found", "year"), "year", "left")
         .join(_flagged(usable_maps(map_documents), "map_found", "map_file"), "map_file", "left")
         .join(_scenario_findings(scenarios, listed), "scenario_id", "left")
@@ -143,7 +139,7 @@ def find_partners(requests: DataFrame, trade: DataFrame) -> DataFrame:
 
     Names given as a list are not trimmed, and ``WORLD`` is a name like any other.
     """
-    names = F.array_distinct(F.transform(_requested_names(), lambda n: F.coalesce(n, F.lit(""))))
+    names = F.array_distinct(_names_as_given())
     return (
         requests.select("request_id", F.explode(names).alias("partner_name"))
         .join(_flagged(trade, "found", "partner_name"), "partner_name", "left")
@@ -152,6 +148,27 @@ def find_partners(requests: DataFrame, trade: DataFrame) -> DataFrame:
     )
 
 
+def report_missing_partners(requests: DataFrame, trade: DataFrame) -> DataFrame:
+    """Each request's ``missing`` names in its order, and once all ``available`` partners, sorted.
+
+    Names are read as by ``find_partners``, but repeats stay. The available partners stand under
+    ``request_id`` 0. If no name is missing there are no rows at all.
+    """
+    partners = materialize(trade.select("partner_name").distinct())
+    names = F.posexplode(_names_as_given()).alias("position", "partner_name")
+    in_request = Window.partitionBy("request_id").orderBy("position")
+    missing = materialize(
+        requests.select("request_id", names)
+        .join(broadcast_if_small(partners), "partner_name", "left_anti")
+        .withColumn("place", F.row_number().over(in_request).cast("bigint"))
+    )
+    report = missing.selectExpr("'missing' AS section", "request_id", "place", "partner_name")
+    if not missing.isEmpty():
+        available = number_rows(partners, ["partner_name"])
+        report = report.union(available.selectExpr("'available'", "0L", "place", "partner_name"))
+    return report.withColumn("n_available", F.lit(partners.count()).cast("bigint"))
+
+
 def list_domains(trade: DataFrame, intermediates: DataFrame) -> DataFrame:
     """The partners and years that a request may name and the intermediate codes, each numbered."""
     uses = trade.selectExpr(

@@ -9,6 +9,7 @@ from sectorflow.quality.schedules import ScenarioAudit
 from tests.support import as_tuples, assert_rows, defined, table
 
 SCENARIOS = f"scenario_id bigint, {schemas.SCHEDULE}"
+MANY_PARTNERS = [f"P{number}" for number in range(300)]
 
 
 def test_a_rerun_leaves_each_request_once(spark, sample_dir, tmp_path):
@@ -34,6 +35,7 @@ def test_refusals_name_the_offending_values(spark, odd_dir):
         (2, "Imports", "ORUNDEL", "010121", 1.0),
         (3, "Imports", "WORLD", "10121", 1.0),
         *[(4, "Imports", "WORLD", "010121", 1.0)] * 2,
+        *[(5, "Imports", name, "010121", 1.0) for name in [*MANY_PARTNERS, "ZEDLAND"]],
     ]
     cases = [
         ("WORLD", "2022,2023", None, None, "bad_year", "2022,2023"),
@@ -42,14 +44,16 @@ def test_refusals_name_the_offending_values(spark, odd_dir):
         ("WORLD", "2023", 77, None, "unknown_scenario", "77"),
         ("WORLD", "2023", 1, None, "bad_direction", "[Transit]"),
         ("VELMORA", "2023", 2, None, "foreign_partner", "[ORUNDEL]"),
+        (",".join(MANY_PARTNERS), "2023", 5, None, "foreign_partner", "[ZEDLAND]"),
         ("WORLD", "2023", 3, None, "bad_code", "[10121]"),
         ("WORLD", "2023", 4, None, "repeated_key", "[Imports/WORLD/010121]"),
         ("WORLD", "2023", None, "gone.json", "bad_map", "gone.json"),
     ]
     requests = [(n, names, None, *rest[:3], None) for n, (names, *rest) in enumerate(cases)]
+    more_trade = [("Imports", 2023, name, "010121", 1.0) for name in MANY_PARTNERS]
     checked = check_requests(
         table(spark, schemas.REQUESTS, requests),
-        data.trade(),
+        data.trade().union(table(spark, schemas.TRADE, more_trade)),
         table(spark, SCENARIOS, scenarios),
         data.map_documents(),
     )

@@ -2,6 +2,8 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +12,7 @@ from sectorflow import (
     SectorModel,
     StoredInputs,
     build_panel,
+    check_partners,
     missing_partners,
     run_sectors,
     schemas,
@@ -175,6 +178,30 @@ def test_missing_partners_trims_only_the_comma_form(inputs):
     assert missing_partners(inputs, [" A", "B, THE"]) == [" A"]
 
 
+def test_a_failed_check_tells_where_all_partners_are_listed(spark, inputs, tmp_path):
+    names = sorted(f"P{number}" for number in range(1500))
+    trade = [("Imports", 2023, name, "010121", 1.0) for name in names]
+    table(spark, schemas.TRADE, trade).write.parquet(f"{tmp_path}/trade")
+    many = replace(inputs, trade_path=f"{tmp_path}/trade")
+    check = check_partners(many, ["X", "P7", None, "X"])
+    assert check_partners(many, "P7, P8") and check_partners(many, []) and not check
+    assert (check.missing, check.available.count) == (["X", "", "X"], 1500)
+    with pytest.raises(RefusedInput, match="all 1500 are listed in") as refusal:
+        run_sectors(many, "X", 2023)
+    parts = sorted(Path(urlparse(str(refusal.value).split()[-1]).path).glob("part-*"))
+    assert [name for part in parts for name in part.read_text().split()[1:]] == names
+
+
+def test_a_schedule_whose_codes_are_numbers_is_refused(inputs, schedule, tmp_path):
+    numbered = schedule.withColumn("product_code", schedule.product_code.cast("int"))
+    numbered.write.parquet(f"{tmp_path}/rates")
+    for source in (numbered, f"{tmp_path}/rates"):
+        with pytest.raises(RefusedInput, match="product_code is int"):
+            build_panel(inputs, source)
+        with pytest.raises(RefusedInput, match="product_code is int"):
+            run_sectors(inputs, "A", 2023, schedule=source)
+
+
 def test_panel_filters(inputs, schedule):
     assert build_panel(inputs, schedule, partners=[]).rows.isEmpty()
     assert_rows(
