@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import finite
+from sectorflow.incremental.progress import digest_of, was_taken
 from sectorflow.quality.schedules import ScenarioAudit
 from sectorflow.schemas import SCHEDULE, SCHEDULE_KEY
 from sectorflow.sources.tables import store_batch
@@ -27,17 +28,28 @@ class AmendedSchedule:
         self._rates = VersionedTable(spark, f"{folder}/rates", f"{SCHEDULE}, scenario_id bigint")
 
     def start_from(self, schedule: DataFrame) -> bool:
-        """Store the rates that hold until amended. False if that was done before."""
-        return self._rates.merge("original rates", schedule, _latest_rates)
+        """Store the rates that hold until amended, in place of earlier such rates.
+
+        False if exactly these are stored already.
+        """
+        digest = digest_of(schedule)
+        if self._rates.latest().taken.get("original") == digest:
+            return False
+
+        def replace_original(stored: DataFrame, original: DataFrame) -> DataFrame:
+            return _latest_rates(stored.where("scenario_id IS NOT NULL"), original)
+
+        return self._rates.merge(None, schedule, replace_original, {"original": digest})
 
     def amend(self, batch: str, amendments: DataFrame) -> bool:
         """Merge stacked amendments; a faulty one is refused whole and listed in ``refusals``."""
-        if self._rates.has_batch(batch):
+        digest = digest_of(amendments)
+        if was_taken(self._rates, batch, digest):
             return False
         audit = ScenarioAudit(amendments)
         store_batch(audit.summary().where("NOT is_valid"), self.refusals, batch)
         rated = audit.valid_scenarios().where(finite("value").isNotNull())
-        return self._rates.merge(batch, rated, _latest_rates)
+        return self._rates.merge(batch, rated, _latest_rates, {"batch": digest})
 
     def current(self) -> DataFrame:
         """One row per schedule key."""

@@ -1,34 +1,105 @@
-"""A stored trade table that grows delivery by delivery."""
+"""A stored trade table that grows delivery by delivery.
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+Each version records the digest of every delivery in it, and each delivery's own sums are kept
+beside the table. So a delivery can be replaced later without reading the others' lines again.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import UTC, datetime
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorflow.errors import RefusedInput
+from sectorflow.incremental.progress import digest, digest_of, row_count
 from sectorflow.ingest.customs import tally_trade
 from sectorflow.schemas import TALLIED_TRADE, TRADE_KEY
-from sectorflow.sources.versioned import VersionedTable, add_up
+from sectorflow.sources.tables import store
+from sectorflow.sources.versioned import VersionedTable, add_up, summed
+
+DELIVERED_TRADE = f"{TALLIED_TRADE}, n_deliveries bigint"
+PERIOD = "received from "
+
+
+def _periods(cut_offs: Sequence[datetime]) -> dict[str, Column]:
+    periods = {}
+    for start, end in pairwise([None, *sorted({at.astimezone(UTC) for at in cut_offs}), None]):
+        within = F.col("received_at") >= start if start else F.lit(True)
+        within &= F.col("received_at") < end if end else F.lit(True)
+        periods[f"{PERIOD}{start or 'the start'} until {end or 'now'}"] = within
+    return periods
 
 
 def by_receipt(lines: DataFrame, cut_offs: Sequence[datetime]) -> Iterator[tuple[str, DataFrame]]:
     """Name and lines of each delivery period; the first and the last are open-ended."""
-    for start, end in pairwise([None, *cut_offs, None]):
-        delivery = lines
-        if start:
-            delivery = delivery.where(F.col("received_at") >= start)
-        if end:
-            delivery = delivery.where(F.col("received_at") < end)
-        yield f"received from {start or 'the start'} until {end or 'now'}", delivery
+    return ((name, lines.where(within)) for name, within in _periods(cut_offs).items())
 
 
 def delivered_trade(spark: SparkSession, folder: str) -> VersionedTable:
     """The trade table kept in ``folder``, with the lines and deliveries behind each value."""
-    return VersionedTable(spark, folder, f"{TALLIED_TRADE}, n_deliveries bigint", "year")
+    return VersionedTable(spark, folder, DELIVERED_TRADE, "year")
+
+
+def merged_deliveries(trade: VersionedTable) -> dict[str, str]:
+    """The digest of each delivery that the table holds, by name."""
+    return trade.latest().taken.get("deliveries", {})
+
+
+def _keep_sums(trade: VersionedTable, its_digest: str, lines: DataFrame) -> DataFrame:
+    sums = tally_trade(lines).selectExpr("*", "1L AS n_deliveries")
+    return store(sums, f"{trade.folder}/deliveries/{its_digest}")
+
+
+def _kept_sums(trade: VersionedTable, deliveries: Mapping[str, str]) -> DataFrame:
+    folders = (f"{trade.folder}/deliveries/{its_digest}" for its_digest in deliveries.values())
+    return reduce(DataFrame.union, map(trade.spark.read.schema(DELIVERED_TRADE).parquet, folders))
+
+
+def _add(trade: VersionedTable, delivery: str, its_digest: str, lines: DataFrame) -> bool:
+    taken = {"deliveries": merged_deliveries(trade) | {delivery: its_digest}}
+    return trade.merge(None, _keep_sums(trade, its_digest, lines), add_up(*TRADE_KEY), taken)
 
 
 def merge_delivery(trade: VersionedTable, delivery: str, lines: DataFrame) -> bool:
-    """Add a delivery of raw lines to the years it has lines for. False if it was merged before."""
-    increments = tally_trade(lines).selectExpr("*", "1L AS n_deliveries")
-    return trade.merge(delivery, increments, add_up(*TRADE_KEY))
+    """Add a delivery of raw lines to the years it has lines for.
+
+    False if these very lines were merged before, under any name. A known name with other lines
+    is refused.
+    """
+    its_digest, merged = digest_of(lines.select("line_id")), merged_deliveries(trade)
+    if merged.get(delivery, its_digest) != its_digest:
+        raise RefusedInput(f"{trade.folder} already has a delivery {delivery!r}, with other lines.")
+    return its_digest not in merged.values() and _add(trade, delivery, its_digest, lines)
+
+
+def merge_by_receipt(trade: VersionedTable, lines: DataFrame, cut_offs: Sequence[datetime]) -> None:
+    """Make the table hold all ``lines``, as one delivery for each period between the cut-offs.
+
+    Unchanged periods are skipped. Those that have gained lines, or that new cut-offs divide, are
+    replaced in one step, and only their years are summed again. Refuses to go on if that would
+    lose lines, or if the table holds other deliveries, which the periods might overlap.
+    """
+    periods, merged = _periods(cut_offs), merged_deliveries(trade)
+    digests = lines.agg(*(digest(["line_id"], within) for within in periods.values())).first()
+    offered = dict(zip(periods, digests))
+    fresh = {name: its for name, its in offered.items() if merged.get(name) != its}
+    stale = {name: its for name, its in merged.items() if offered.get(name) != its}
+    if others := [name for name in stale if not name.startswith(PERIOD)]:
+        raise RefusedInput(f"{trade.folder} holds deliveries that are no periods: {others}.")
+    if sum(map(row_count, fresh.values())) < sum(map(row_count, stale.values())):
+        raise RefusedInput(f"Lines of the merged deliveries {list(stale)} are no longer offered.")
+    if not stale:
+        for name, its_digest in fresh.items():
+            _add(trade, name, its_digest, lines.where(periods[name]))
+        return
+
+    def sum_again(stored: DataFrame, years: DataFrame) -> DataFrame:
+        return summed(_kept_sums(trade, offered).join(years, "year", "left_semi"), *TRADE_KEY)
+
+    for name, its_digest in fresh.items():
+        if its_digest not in merged.values():
+            _keep_sums(trade, its_digest, lines.where(periods[name]))
+    touched_years = _kept_sums(trade, stale).union(_kept_sums(trade, fresh)).select("year")
+    trade.merge(None, touched_years.distinct(), sum_again, {"deliveries": offered})

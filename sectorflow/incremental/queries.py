@@ -1,38 +1,21 @@
 """Incremental jobs over a landing folder. Tables go to ``output``, or else to a new shared folder.
 
-Given the same ``output`` again, a query resumes: batches that were merged are skipped.
+Given the same ``output`` again, a query takes in what has landed since and equals a fresh run.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorflow import defaults
 from sectorflow.incremental.amendments import AmendedSchedule
-from sectorflow.incremental.deliveries import by_receipt, delivered_trade, merge_delivery
-from sectorflow.incremental.revisions import (
-    LineTable,
-    refresh_sectors,
-    revised_flows,
-    sector_results,
-    trade_as_of,
-)
+from sectorflow.incremental.deliveries import delivered_trade, merge_by_receipt
+from sectorflow.incremental.progress import numbered_batches
+from sectorflow.incremental.revisions import LineTable
+from sectorflow.incremental.sectors import RevisedSectors
 from sectorflow.landing import Landing
 from sectorflow.sources.scratch import new_folder
-from sectorflow.sources.versioned import replace_rows
-
-
-def _by_number(rows: DataFrame, number: str, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of consecutive batches that together cover every value of a serial number."""
-    first, last = rows.agg(F.min(number), F.max(number)).first()
-    if first is None:
-        return
-    bounds = [first + (last + 1 - first) * index // n_batches for index in range(n_batches + 1)]
-    for start, end in pairwise(sorted(set(bounds))):
-        yield f"{number}-{start}-to-{end - 1}", rows.where(F.col(number).between(start, end - 1))
 
 
 def merge_trade_deliveries(
@@ -44,8 +27,7 @@ def merge_trade_deliveries(
 ) -> DataFrame:
     """Build the trade table by merging one delivery of lines after another."""
     trade = delivered_trade(spark, output or new_folder(spark, "delivered_trade"))
-    for delivery, lines in by_receipt(Landing(spark, data_dir).table("customs_lines"), cut_offs):
-        merge_delivery(trade, delivery, lines)
+    merge_by_receipt(trade, Landing(spark, data_dir).table("customs_lines"), cut_offs)
     return trade.read()
 
 
@@ -55,9 +37,7 @@ def apply_customs_revisions(
     """The customs lines after all corrections, which are merged in their order of arrival."""
     data = Landing(spark, data_dir)
     lines = LineTable(spark, output or new_folder(spark, "revised_lines"))
-    lines.load("landed lines", data.table("customs_lines"))
-    for batch, revisions in _by_number(data.table("customs_revisions"), "revision_id", n_batches):
-        lines.revise(batch, revisions)
+    lines.catch_up(data.table("customs_lines"), data.table("customs_revisions"), n_batches)
     return lines.current()
 
 
@@ -66,11 +46,10 @@ def refresh_revised_sectors(
 ) -> DataFrame:
     """Store the sector panel of the unrevised lines, correct it, and report the rows touched."""
     data = Landing(spark, data_dir)
-    model = data.model(data.applied_schedule())
-    flows = revised_flows(data.table("customs_lines"), data.table("customs_revisions"))
-    results = sector_results(spark, output or new_folder(spark, "revised_sectors"))
-    results.merge("landed lines", model.panel(trade_as_of(flows, "before")), replace_rows("year"))
-    return refresh_sectors(results, "landed revisions", flows, model)
+    folder = output or new_folder(spark, "revised_sectors")
+    sectors = RevisedSectors(spark, folder, data.model(data.applied_schedule()))
+    sectors.refresh(data.table("customs_lines"), data.table("customs_revisions"))
+    return sectors.touched_rows()
 
 
 def upsert_tariff_schedule(
@@ -80,6 +59,7 @@ def upsert_tariff_schedule(
     data = Landing(spark, data_dir)
     schedule = AmendedSchedule(spark, output or new_folder(spark, "amended_schedule"))
     schedule.start_from(data.bound_schedule())
-    for batch, amendments in _by_number(data.table("scenario_tariffs"), "scenario_id", n_batches):
+    scenarios = data.table("scenario_tariffs")
+    for batch, amendments in numbered_batches(scenarios, "scenario_id", n_batches):
         schedule.amend(batch, amendments)
     return schedule.current()

@@ -1,24 +1,12 @@
 """Corrections to customs lines, which arrive repeated and out of order."""
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.ingest.customs import kept_lines
-from sectorflow.operators.allocation import sector_links
-from sectorflow.operators.join_sides import broadcast_if_small
+from sectorflow.incremental.progress import arrivals, digest_of, numbered_batches, was_taken
+from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.ranking import top_rows
-from sectorflow.plans.panel import SectorModel
-from sectorflow.schemas import (
-    LINE_FIELDS,
-    LINE_TEXT,
-    PARTNER_KEY,
-    REVISIONS,
-    SECTOR_KEY,
-    SECTOR_RESULT,
-    TRADE_KEY,
-)
+from sectorflow.schemas import LINE_FIELDS, LINE_TEXT, REVISIONS
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store_batch
 from sectorflow.sources.versioned import VersionedTable
@@ -32,20 +20,20 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     return top_rows(revisions.where(COUNTS), ["line_id"], latest_first, 1).drop("place")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """The id and text of each line, once."""
-    return lines.select("line_id", *LINE_FIELDS).distinct()
+def upserted_text(revisions: DataFrame) -> DataFrame:
+    """The lines as the upserts among these revisions set them, with their ``revision_id``."""
+    return revisions.where("change_type = 'upsert'").select("line_id", *LINE_FIELDS, "revision_id")
 
 
-def _new_text(deciding: DataFrame) -> DataFrame:
-    return deciding.where("change_type = 'upsert'").select("line_id", *LINE_FIELDS, "revision_id")
+def _deciding_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return deciding_revisions(stored.unionByName(new))
 
 
 class LineTable:
-    """Stored customs lines in two layers: as declared, and each revised line's deciding revision.
+    """Stored customs lines in two parts: as declared, and the revisions that decide over them.
 
-    A batch of revisions rewrites only the small second layer, however many lines there are.
-    Deletes stay in it, so an older update that arrives afterwards cannot revive a line.
+    A batch only adds its own rows to either part. Deletes stay in the second, so an older update
+    that arrives afterwards cannot revive a line. A known batch name with other rows is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,76 +43,43 @@ class LineTable:
 
     def load(self, batch: str, lines: DataFrame) -> bool:
         """Add lines as declared. False if this batch was loaded before."""
-        text = lines.select("line_id", *LINE_FIELDS)
-        return self._declared.merge(batch, text, lambda stored, new: stored.union(new).distinct())
+        digest = digest_of(lines.select("line_id"))
+        if was_taken(self._declared, batch, digest):
+            return False
+        return self._add_lines(batch, lines, {"batch": digest})
 
     def revise(self, batch: str, revisions: DataFrame) -> bool:
         """Merge revisions, quarantining those that do not count. False if merged before."""
-        if self._revised.has_batch(batch):
+        digest = digest_of(revisions.select("revision_id"))
+        if was_taken(self._revised, batch, digest):
             return False
-        store_batch(revisions.where(f"({COUNTS}) IS NOT TRUE"), self.quarantine, batch)
-        return self._revised.merge(
-            batch, revisions, lambda stored, new: deciding_revisions(stored.unionByName(new))
-        )
+        return self._add_revisions(batch, revisions, {"batch": digest})
+
+    def catch_up(self, lines: DataFrame, revisions: DataFrame, n_batches: int = 2) -> None:
+        """Take in what two growing tables have gained, the revisions in their order of arrival."""
+        new = arrivals(lines, "line_id", self._declared.latest().taken.get("mark"))
+        if new.rows is not None:
+            self._add_lines(None, new.rows, {"mark": new.mark})
+        new = arrivals(revisions, "revision_id", self._revised.latest().taken.get("mark"))
+        batches = [] if new.rows is None else numbered_batches(new.rows, "revision_id", n_batches)
+        for place, (batch, rows) in enumerate(batches, 1):
+            self._add_revisions(batch, rows, {"mark": new.mark} if place == len(batches) else {})
 
     def current(self) -> DataFrame:
         """The lines as they now stand, with the ``revision_id`` that set each, if any."""
-        deciding = self._revised.read()
+        deciding = materialize(deciding_revisions(self._revised.read()))
         named = broadcast_if_small(deciding.select("line_id"))
         unrevised = self._declared.read().join(named, "line_id", "left_anti")
-        return unrevised.unionByName(_new_text(deciding), allowMissingColumns=True)
-
-
-def sector_results(spark: SparkSession, folder: str) -> VersionedTable:
-    """The sector rows kept in ``folder``."""
-    return VersionedTable(spark, folder, SECTOR_RESULT, "year")
+        return unrevised.unionByName(upserted_text(deciding), allowMissingColumns=True)
 
+    def _add_lines(self, batch: str | None, lines: DataFrame, taken: dict) -> bool:
+        """Files hold ranges of ids, so only those in the batch's range are searched for copies."""
+        first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        known = self._declared.read().where(F.col("line_id").between(first, last))
+        text = lines.select("line_id", *LINE_FIELDS).distinct()
+        new = text.join(shuffled(known.select("line_id")), "line_id", "left_anti")
+        return self._declared.append(batch, new.orderBy("line_id"), DataFrame.union, taken)
 
-def revised_flows(lines: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Each flow's value ``before`` and ``after`` the revisions, and whether one touched it.
-
-    A value is null on a side where the flow has no lines. Both sides are summed from lines, in one
-    pass, since subtracting a corrected huge amount would leave a floating-point residue.
-    """
-    deciding = materialize(deciding_revisions(revisions))
-    named = broadcast_if_small(deciding.selectExpr("line_id", "'withdrawn' AS fate"))
-    old = distinct_lines(lines).join(named, "line_id", "left").fillna({"fate": "stands"})
-    new = _new_text(deciding).selectExpr("line_id", *LINE_FIELDS, "'added' AS fate")
-    return materialize(
-        kept_lines(old.unionByName(new))
-        .groupBy(*TRADE_KEY)
-        .agg(
-            F.expr("sum(if(fate = 'added', NULL, value)) AS before"),
-            F.expr("sum(if(fate = 'withdrawn', NULL, value)) AS after"),
-            F.expr("any(fate != 'stands') AS is_touched"),
-        )
-    )
-
-
-def trade_as_of(flows: DataFrame, side: Literal["before", "after"]) -> DataFrame:
-    """The trade table on one side of ``revised_flows``."""
-    return flows.selectExpr(*TRADE_KEY, f"{side} AS value").where("value IS NOT NULL")
-
-
-def refresh_sectors(
-    results: VersionedTable, batch: str, flows: DataFrame, model: SectorModel
-) -> DataFrame:
-    """Update, insert and delete the stored sector rows that the touched ``flows`` reach.
-
-    Returns those rows with their figures before and after, null on a side where one is absent.
-    """
-    key = list(SECTOR_KEY)
-    links = materialize(sector_links(model.concordance, model.sector_map))
-    reached = flows.where("is_touched").join(broadcast_if_small(links), "product_code")
-    touched = materialize(reached.select(key).distinct())
-    affected = trade_as_of(flows, "after").join(touched, list(PARTNER_KEY), "left_semi")
-    changes = materialize(touched.join(model.panel(affected), key, "left"))
-
-    def replace_touched(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        remaining = changed.where("trade_value IS NOT NULL")
-        return stored.join(changed, key, "left_anti").unionByName(remaining)
-
-    results.merge(batch, changes, replace_touched)
-    before = results.read_before(batch).toDF(*key, "value_before", "tariff_before")
-    after = changes.toDF(*key, "value_after", "tariff_after")
-    return before.join(after, key, "right")
+    def _add_revisions(self, batch: str, revisions: DataFrame, taken: dict) -> bool:
+        store_batch(revisions.where(f"({COUNTS}) IS NOT TRUE"), self.quarantine, batch)
+        return self._revised.append(batch, deciding_revisions(revisions), _deciding_of_both, taken)

@@ -3,8 +3,9 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,92 +16,165 @@ from sectorflow.functions.numbers import sums
 from sectorflow.sources import files
 from sectorflow.sources.tables import no_rows
 
-# Takes the stored rows of the touched partitions and a batch; returns those partitions' new rows.
+# Takes stored rows and a batch; returns the rows that stand for both.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# The writes that hold a table's rows, oldest first, each with its partitions that are in use.
+Layers = dict[str, list[str]]
 
 WHOLE_TABLE = "part=all"
+MAX_LAYERS = 8
 
 
 @dataclass(frozen=True)
 class Version:
-    """A batch, the folder it wrote, and the folder that then held each partition's files."""
+    """A batch, the layers that then held the rows, and notes on what has been ``taken`` in."""
 
     number: int = 0
     batch: str | None = None
-    write: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
+    layers: Layers = field(default_factory=dict)
+    taken: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Plain Parquet folders plus a small JSON file per version that lists the current ones.
 
-    A merge writes only the partitions that its batch touches, to a new folder, and then adds the
-    next version file. Until that file appears readers see the earlier table, so a merge that
-    stops midway can simply be repeated. Older folders are never changed or removed.
+    A change goes to a new folder, and then the next version file is added. Until it appears
+    readers see the earlier table, so a change that stops midway can simply be repeated. A named
+    batch is taken only once.
+
+    An instance removes the folders that it wrote itself once none of the last ``kept_versions``
+    uses them. Those of earlier runs are only listed, by ``superseded_folders``.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     partition_by: str | None = None
+    kept_versions: int = 12
+    _last_use: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        version = self._latest()
-        return self._scan(version, version.partitions)
+    def latest(self) -> Version:
+        """The current version, found by bisection since a stream adds too many to list them."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return self._load(bisect_left(range(1, beyond), True, key=self._is_free))
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, optionally only those with the given values of ``partition_by``."""
+        names = None if partitions is None else {f"part={value}" for value in partitions}
+        return self._scan(self.latest().layers, names)
+
+    def find(self, batch: str) -> Version | None:
+        """The version that a batch made, if any. A batch notes each number that it tries for."""
+        claimed = map(int, files.list_names(self.spark, self._claims_folder(batch)))
+        versions = (self._load(number) for number in claimed if not self._is_free(number))
+        return next((version for version in versions if version.batch == batch), None)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been merged."""
-        return self._find(batch) is not None
+        return self.find(batch) is not None
 
     def read_before(self, batch: str) -> DataFrame:
-        """All rows as they stood just before a merged batch."""
-        version = self._load(self._require(batch).number - 1)
-        return self._scan(version, version.partitions)
+        """All rows as they stood just before a recent batch."""
+        return self._scan(self._load(self._require(batch).number - 1).layers)
 
     def read_touched(self, batch: str) -> DataFrame:
-        """The partitions that a merged batch rewrote, as it left them."""
+        """The rows that a recent batch wrote."""
         version = self._require(batch)
-        own = [name for name, write in version.partitions.items() if write == version.write]
-        return self._scan(version, own)
+        older = self._load(version.number - 1).layers
+        return self._scan({write: version.layers[write] for write in version.layers.keys() - older})
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current rows do not use, for a retention job between merges."""
-        in_use = set(self._latest().partitions.values())
+        in_use = self.latest().layers
         writes = files.list_names(self.spark, f"{self.folder}/data")
-        return [f"{self.folder}/data/{write}" for write in writes if write not in in_use]
-
-    def merge(self, batch: str, changes: DataFrame, combine: Combine) -> bool:
-        """Combine a batch with the partitions it touches. False if it was merged before."""
-        before = self._latest()
-        if self.has_batch(batch):
+        return [self._data_folder(write) for write in writes if write not in in_use]
+
+    def merge(
+        self, batch: str | None, changes: DataFrame, combine: Combine, taken: Mapping | None = None
+    ) -> bool:
+        """Rewrite the partitions that a batch touches. False if it was merged before."""
+        before = self.latest()
+        if batch is not None and self.has_batch(batch):
             return False
-        write = uuid.uuid4().hex
         with files.draft_folder(self.spark, f"{self.folder}/versions") as draft:
             touched = [WHOLE_TABLE]
-            if self.partition_by and before.partitions:
+            if self.partition_by and before.layers:
                 touched = self._write(changes, f"{draft}/changes")
                 reader = self.spark.read.schema(changes.schema)
                 changes = reader.parquet(f"{draft}/changes").drop("part")
-            stored = self._scan(before, before.partitions.keys() & touched)
-            written = self._write(combine(stored, changes), f"{self.folder}/data/{write}")
-            kept = {name: old for name, old in before.partitions.items() if name not in touched}
-            partitions = kept | dict.fromkeys(written, write)
-            self._publish(Version(before.number + 1, batch, write, partitions), draft)
+            rows = combine(self._scan(before.layers, touched), changes)
+            rest = {write: sorted({*names} - {*touched}) for write, names in before.layers.items()}
+            self._commit(before, batch, rest, rows, taken)
+        return True
+
+    def append(
+        self, batch: str | None, changes: DataFrame, combine: Combine, taken: Mapping | None = None
+    ) -> bool:
+        """Store a batch as a layer, for readers to combine. False if it was stored before.
+
+        When layers grow too many, the newest are combined with the batch. An older one joins them
+        only if it is not much larger, so a row is rewritten a logarithmic number of times.
+        """
+        before = self.latest()
+        if batch is not None and self.has_batch(batch):
+            return False
+        rest, recent, n_bytes = dict(before.layers), {}, 0
+        if len(rest) >= MAX_LAYERS:
+            for write in reversed(before.layers):
+                size = files.size_of(self.spark, self._data_folder(write))
+                if recent and size > 2 * n_bytes:
+                    break
+                recent[write], n_bytes = rest.pop(write), n_bytes + size
+            changes = combine(self._scan(recent), changes)
+        self._commit(before, batch, rest, changes, taken)
         return True
 
-    def _scan(self, version: Version, partitions: Iterable[str]) -> DataFrame:
-        folders = [f"{self.folder}/data/{version.partitions[name]}/{name}" for name in partitions]
+    def _commit(
+        self,
+        before: Version,
+        batch: str | None,
+        rest: Layers,
+        rows: DataFrame,
+        taken: Mapping | None,
+    ) -> None:
+        write = uuid.uuid4().hex
+        layers = rest | {write: self._write(rows, self._data_folder(write))}
+        in_use = {name: partitions for name, partitions in layers.items() if partitions}
+        version = Version(before.number + 1, batch, in_use, {**before.taken, **(taken or {})})
+        self._publish(version)
+        self._last_use[write] = version.number
+        for own, last_use in list(self._last_use.items()):
+            if own in in_use:
+                self._last_use[own] = version.number
+            elif last_use <= version.number - self.kept_versions:
+                files.discard(self.spark, self._data_folder(own))
+                del self._last_use[own]
+
+    def _scan(self, layers: Layers, partitions: Collection[str] | None = None) -> DataFrame:
+        folders = [
+            f"{self._data_folder(write)}/{name}"
+            for write, names in layers.items()
+            for name in names
+            if partitions is None or name in partitions
+        ]
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        part = F.col(self.partition_by) if self.partition_by else F.lit("all")
-        rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+        if self.partition_by:
+            parted = rows.withColumn("part", F.col(self.partition_by))
+            parted.write.partitionBy("part").parquet(folder)
+        else:
+            rows.write.parquet(f"{folder}/{WHOLE_TABLE}")
         return files.list_names(self.spark, folder)
 
+    def _data_folder(self, write: str) -> str:
+        return f"{self.folder}/data/{write}"
+
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number:010d}.json"
 
@@ -115,43 +189,44 @@ class VersionedTable:
             return Version()
         return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
-    def _latest(self) -> Version:
-        """Found by bisection, because a stream adds too many versions to list them each time."""
-        beyond = 1
-        while not self._is_free(beyond):
-            beyond *= 2
-        return self._load(bisect_left(range(1, beyond), True, key=self._is_free))
-
-    def _find(self, batch: str) -> Version | None:
-        """A batch notes each version number that it tries for, and is merged if it got one."""
-        claimed = map(int, files.list_names(self.spark, self._claims_folder(batch)))
-        versions = (self._load(number) for number in claimed if not self._is_free(number))
-        return next((version for version in versions if version.batch == batch), None)
-
     def _require(self, batch: str) -> Version:
-        version = self._find(batch)
+        version = self.find(batch)
         if version is None:
             raise RefusedInput(f"{self.folder} has no batch {batch!r}.")
         return version
 
-    def _publish(self, version: Version, draft: str) -> None:
-        claim = f"{self._claims_folder(version.batch)}/{version.number}"
-        if not files.exists(self.spark, claim):
-            files.write_text(self.spark, claim, "")
-        files.write_text(self.spark, f"{draft}/version.json", json.dumps(asdict(version)))
-        if not self._is_free(version.number):
-            raise ConcurrentCommit(f"{self.folder} changed during this merge; offer it again.")
-        files.rename(self.spark, f"{draft}/version.json", self._version_file(version.number))
+    def _publish(self, version: Version) -> None:
+        if version.batch is not None:
+            claim = f"{self._claims_folder(version.batch)}/{version.number}"
+            if not files.exists(self.spark, claim):
+                files.write_text(self.spark, claim, "")
+        with files.draft_folder(self.spark, f"{self.folder}/versions") as draft:
+            files.write_text(self.spark, f"{draft}/version.json", json.dumps(asdict(version)))
+            if not self._is_free(version.number):
+                raise ConcurrentCommit(f"{self.folder} changed during this merge; offer it again.")
+            files.rename(self.spark, f"{draft}/version.json", self._version_file(version.number))
+
+
+def summed(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key, with every other column summed."""
+    return rows.groupBy(*key).agg(*sums(*(name for name in rows.columns if name not in key)))
+
+
+def newest(rows: DataFrame, *key: str) -> DataFrame:
+    """For each key, the row with the greatest ``step``."""
+    others = [name for name in rows.columns if name not in key]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), "step").alias("latest"))
+    return latest.select(*key, "latest.*")
 
 
 def add_up(*key: str) -> Combine:
     """Combine by summing every column outside the key."""
+    return lambda stored, changes: summed(stored.unionByName(changes), *key)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        figures = [name for name in stored.columns if name not in key]
-        return stored.unionByName(changes).groupBy(*key).agg(*sums(*figures))
 
-    return combine
+def keep_newest(*key: str) -> Combine:
+    """Combine by keeping each key's row of the greatest ``step``."""
+    return lambda stored, changes: newest(stored.unionByName(changes), *key)
 
 
 def replace_rows(*key: str) -> Combine:

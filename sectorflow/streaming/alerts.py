@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.ingest.customs import kept_lines
+from sectorflow.sources.scratch import held
 from sectorflow.sources.tables import store_batch
 from sectorflow.sources.versioned import VersionedTable, replace_rows
-from sectorflow.streaming.base import LineStream, held
+from sectorflow.streaming.base import LineStream
 
 UNMAPPED_TRADE = (
     "product_code string, first_line_id bigint, first_received_at timestamp, "

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sectorflow.schemas import CUSTOMS_LINES
 from sectorflow.session import SHUFFLE_SETTING, task_count
+from sectorflow.sources.scratch import expiring_steps
 
 # State is kept on disk rather than on the heap, only its changes are checkpointed, and it is not
 # read before each write merely to count its rows.
@@ -62,6 +63,10 @@ class LineStream(ABC):
     def current(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        with expiring_steps(self.spark):
+            self.write_batch(rows, f"{number:010d}")
+
     def start(self, *, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or just until none is left."""
         reader = self.spark.readStream.schema(CUSTOMS_LINES)
@@ -69,7 +74,7 @@ class LineStream(ABC):
         writer = (
             self.prepare(reader.parquet(self.arrivals))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.write_batch(rows, f"{number:010d}"))
+            .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -80,13 +85,3 @@ class LineStream(ABC):
         """Take in every file that has arrived, stop, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.current()
-
-
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch that feeds several outputs, so that it is read and deduplicated once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

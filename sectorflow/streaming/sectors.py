@@ -7,11 +7,20 @@ from sectorflow.functions.dates import month_label, utc_date, utc_month
 from sectorflow.functions.numbers import sum_where
 from sectorflow.ingest.customs import kept_lines, tally_trade
 from sectorflow.operators.allocation import allocate
-from sectorflow.plans.panel import SectorModel
-from sectorflow.schemas import LINE_FIELDS, SECTOR_RESULT, TALLIED_TRADE, TRADE_KEY
+from sectorflow.operators.join_sides import broadcast_if_small
+from sectorflow.operators.tariffs import sum_flows
+from sectorflow.plans.panel import SectorModel, merge_partners
+from sectorflow.schemas import (
+    LINE_FIELDS,
+    PARTNER_KEY,
+    SECTOR_KEY,
+    SECTOR_RESULT,
+    TALLIED_TRADE,
+    TRADE_KEY,
+)
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store_batch
-from sectorflow.sources.versioned import VersionedTable, add_up, replace_rows
+from sectorflow.sources.versioned import VersionedTable, add_up, keep_newest, newest
 from sectorflow.streaming.base import LineStream
 
 # Whole days after a month's end during which its lines still count as on time.
@@ -27,22 +36,29 @@ class SectorTariffStream(LineStream):
     """Publishes world sector trade and weighted tariffs after each batch.
 
     Tariffs cannot be added up batch by batch, because only flows with a positive *total* weigh.
-    So flow totals are kept, and the years that a batch touches are rolled up from them again.
+    So each batch's sums per flow are kept, and the directions, years and partners that it touches
+    are rolled up from them again. The world rows come from the partners' far fewer sector rows.
     """
 
     def __init__(self, spark: SparkSession, arrivals: str, folder: str, model: SectorModel):
         super().__init__(spark, arrivals, folder)
         self._model = model
         self._trade = VersionedTable(spark, f"{folder}/trade", TALLIED_TRADE, "year")
+        self._panel = VersionedTable(spark, f"{folder}/panel", f"{SECTOR_RESULT}, step string")
         self._sectors = VersionedTable(spark, f"{folder}/sectors", SECTOR_RESULT)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.select(*LINE_FIELDS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        self._trade.merge(batch, tally_trade(rows), add_up(*TRADE_KEY))
-        touched_years = materialize(self._model.world(self._trade.read_touched(batch)))
-        self._sectors.merge(batch, touched_years, replace_rows("year"))
+        self._trade.append(batch, tally_trade(rows), add_up(*TRADE_KEY))
+        touched = materialize(kept_lines(rows).select(*PARTNER_KEY).distinct())
+        years = [year for (year,) in touched.select("year").distinct().collect()]
+        flows = self._trade.read(years).join(broadcast_if_small(touched), list(PARTNER_KEY), "semi")
+        panel = self._model.panel(sum_flows(flows)).withColumn("step", F.lit(batch))
+        self._panel.append(batch, panel, keep_newest(*SECTOR_KEY))
+        world = merge_partners(newest(self._panel.read(), *SECTOR_KEY))
+        self._sectors.merge(batch, world, lambda stored, current: current)
 
     def current(self) -> DataFrame:
         return self._sectors.read()

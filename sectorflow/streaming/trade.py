@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.ingest.customs import faulty_lines, tally_trade
 from sectorflow.schemas import LINE_FIELDS, TALLIED_TRADE, TRADE_KEY
+from sectorflow.sources.scratch import held
 from sectorflow.sources.tables import store_batch
-from sectorflow.sources.versioned import VersionedTable, add_up
-from sectorflow.streaming.base import LineStream, held
+from sectorflow.sources.versioned import VersionedTable, add_up, summed
+from sectorflow.streaming.base import LineStream
 
 
 def _thin_copies(lines: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def _thin_copies(lines: DataFrame) -> DataFrame:
 class TradeStream(LineStream):
     """Counts each ``line_id`` once, however far apart its copies arrive.
 
-    The state is one key per line ever seen. Faulty lines go to ``quarantine``, once each.
+    The state is one key per line ever seen. Faulty lines go to ``quarantine``, once each. A batch
+    stores only its own sums, so its cost does not depend on the trade before it.
     """
 
     def __init__(self, spark: SparkSession, arrivals: str, folder: str):
@@ -45,7 +47,7 @@ class TradeStream(LineStream):
         # The quarantine write also runs on a replay, which makes Spark rebuild the batch's state.
         with held(rows):
             store_batch(faulty_lines(rows), self.quarantine, batch)
-            self._trade.merge(batch, tally_trade(rows), add_up(*TRADE_KEY))
+            self._trade.append(batch, tally_trade(rows), add_up(*TRADE_KEY))
 
     def current(self) -> DataFrame:
-        return self._trade.read()
+        return summed(self._trade.read(), *TRADE_KEY)

@@ -2,13 +2,45 @@
 
 from datetime import UTC, datetime
 
-from sectorflow import Landing, schemas
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+
+from sectorflow import Landing, RefusedInput, defaults, schemas
 from sectorflow.definitions import definition
+from sectorflow.incremental import queries
 from sectorflow.incremental.amendments import AmendedSchedule
-from sectorflow.incremental.deliveries import delivered_trade, merge_delivery
-from sectorflow.incremental.queries import refresh_revised_sectors
-from sectorflow.incremental.revisions import LineTable, sector_results
-from tests.support import assert_rows, defined, duck, table
+from sectorflow.incremental.deliveries import delivered_trade, merge_by_receipt, merge_delivery
+from sectorflow.incremental.revisions import LineTable
+from sectorflow.incremental.sectors import sector_results
+from sectorflow.landing import TABLES
+from tests.support import assert_rows, contents, defined, duck, rows_added, table
+
+LATER = datetime(2024, 11, 1, tzinfo=UTC)
+# What had landed at an earlier run, if the rest came in order of numbers and if it did not.
+EARLIER = {
+    "in order": {
+        "customs_lines": pc.field("line_id") < 2400,
+        "customs_revisions": pc.field("revision_id") < 300,
+    },
+    "out of order": {
+        "customs_lines": pc.field("received_at") < LATER,
+        "customs_revisions": pc.field("line_id") > 50,
+        "applied_tariffs": pc.field("value") > 10,
+    },
+}
+
+
+@pytest.fixture
+def landed_so_far(odd_dir, tmp_path_factory):
+    def write(conditions):
+        folder = tmp_path_factory.mktemp("earlier")
+        for name in TABLES:
+            rows = pq.read_table(f"{odd_dir}/{name}.parquet", filters=conditions.get(name))
+            pq.write_table(rows, folder / f"{name}.parquet")
+        return str(folder)
+
+    return write
 
 
 def test_a_delivery_offered_twice_counts_once(spark, odd_dir, tmp_path):
@@ -18,6 +50,64 @@ def test_a_delivery_offered_twice_counts_once(spark, odd_dir, tmp_path):
     merged = [merge_delivery(trade, name, deliveries[name]) for name in ("late", "early", "late")]
     assert merged == [True, True, False]
     assert_rows(trade.read().drop("n_lines", "n_deliveries"), defined(odd_dir, "trade"))
+    assert not merge_delivery(trade, "late, renamed", deliveries["late"])
+    with pytest.raises(RefusedInput, match="with other lines"):
+        merge_delivery(trade, "late", lines)
+    with pytest.raises(RefusedInput, match="no periods"):
+        merge_by_receipt(trade, lines, [LATER])
+
+
+@pytest.mark.parametrize("added_cut_offs", [[], [LATER]])
+def test_a_rerun_takes_the_lines_that_landed_since(
+    spark, odd_dir, landed_so_far, tmp_path, added_cut_offs
+):
+    earlier = landed_so_far(EARLIER["out of order"])
+    cut_offs, output = [*defaults.DELIVERY_CUT_OFFS, *added_cut_offs], str(tmp_path)
+    queries.merge_trade_deliveries(spark, earlier, output=output)
+    assert_rows(
+        queries.merge_trade_deliveries(spark, odd_dir, cut_offs=cut_offs, output=output),
+        queries.merge_trade_deliveries(spark, odd_dir, cut_offs=cut_offs),
+    )
+    before = contents(tmp_path)
+    queries.merge_trade_deliveries(spark, odd_dir, cut_offs=cut_offs, output=output)
+    with pytest.raises(RefusedInput, match="no longer offered"):
+        queries.merge_trade_deliveries(spark, earlier, output=output)
+    assert contents(tmp_path) == before
+
+
+@pytest.mark.parametrize("arrival", EARLIER)
+def test_a_rerun_applies_the_lines_and_revisions_that_landed_since(
+    spark, odd_dir, landed_so_far, tmp_path, arrival
+):
+    for folder in (landed_so_far(EARLIER[arrival]), odd_dir):
+        lines = queries.apply_customs_revisions(spark, folder, output=str(tmp_path))
+    assert_rows(lines, defined(odd_dir, "apply_customs_revisions"))
+
+
+def test_a_rerun_takes_changed_ceilings_and_completed_amendments(
+    spark, odd_dir, landed_so_far, tmp_path
+):
+    unfinished = (pc.field("scenario_id") != 3) | (pc.field("indicator") == "Exports")
+    earlier = {"scenario_tariffs": unfinished, "bound_rate_lines": pc.field("value") == "5"}
+    for folder in (landed_so_far(earlier), odd_dir):
+        rates = queries.upsert_tariff_schedule(spark, folder, output=str(tmp_path))
+    assert_rows(rates, defined(odd_dir, "upsert_tariff_schedule"))
+
+
+@pytest.mark.parametrize("name", ["apply_customs_revisions", "refresh_revised_sectors"])
+def test_a_few_new_lines_and_revisions_write_only_a_few_rows(
+    spark, odd_dir, landed_so_far, tmp_path, name
+):
+    all_but_the_last = {
+        "customs_lines": pc.field("line_id") < 2499,
+        "customs_revisions": pc.field("revision_id") < 398,
+    }
+    query = getattr(queries, name)
+    query(spark, landed_so_far(all_but_the_last), output=str(tmp_path))
+    earlier = contents(tmp_path)
+    assert_rows(query(spark, odd_dir, output=str(tmp_path)), defined(odd_dir, name))
+    tables = [tmp_path / part for part in ("declared", "revised", "flows")]
+    assert 0 < sum(rows_added(folder, earlier) for folder in tables) < 15
 
 
 def test_an_older_revision_undoes_neither_an_update_nor_a_delete(spark, tmp_path):
@@ -37,6 +127,8 @@ def test_an_older_revision_undoes_neither_an_update_nor_a_delete(spark, tmp_path
     )
     assert lines.revise("newer", newer) and lines.revise("older/late", older)
     assert not lines.revise("older/late", older)
+    with pytest.raises(RefusedInput, match="with other rows"):
+        lines.revise("newer", older)
     assert_rows(
         lines.current().select("line_id", "value_sr", "revision_id"),
         [(1, "newer", 10), (3, "declared", None)],
@@ -46,9 +138,10 @@ def test_an_older_revision_undoes_neither_an_update_nor_a_delete(spark, tmp_path
     )
 
 
-def test_refreshed_sectors_equal_a_full_rebuild(spark, odd_dir, tmp_path):
-    for _ in range(2):
-        report = refresh_revised_sectors(spark, odd_dir, output=str(tmp_path))
+@pytest.mark.parametrize("arrival", EARLIER)
+def test_refreshed_sectors_equal_a_full_rebuild(spark, odd_dir, landed_so_far, tmp_path, arrival):
+    for folder in (landed_so_far(EARLIER[arrival]), odd_dir, odd_dir):
+        report = queries.refresh_revised_sectors(spark, folder, output=str(tmp_path))
     assert_rows(report, defined(odd_dir, "refresh_revised_sectors"))
     rebuilt = f"""
         WITH revised AS ({definition("apply_customs_revisions")})

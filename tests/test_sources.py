@@ -1,6 +1,9 @@
 """Readers, writers and the versioned table. All file contents are made up for these tests."""
 
+import gzip
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,9 +12,9 @@ from pyspark.errors import PySparkException
 from sectorflow.errors import ConcurrentCommit, RefusedInput, SectorflowError
 from sectorflow.sources import mappings, xlsx
 from sectorflow.sources.delimited import export, read_text_csv
-from sectorflow.sources.scratch import shared_folder
+from sectorflow.sources.scratch import expiring_steps, materialize, shared_folder
 from sectorflow.sources.tables import store
-from sectorflow.sources.versioned import VersionedTable, add_up
+from sectorflow.sources.versioned import MAX_LAYERS, VersionedTable, add_up, summed
 from tests.support import assert_rows, table, workbook
 
 AWKWARD_TEXT = [
@@ -41,16 +44,40 @@ def test_replacing_a_table_deletes_nothing_and_survives_a_failed_write(spark, tm
 def test_csv_columns_are_found_by_header_and_stay_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("note,CPC Ver. 2.1,HS\r\nx,02131,0101.30\r\n")
     rows = read_text_csv(spark, str(tmp_path), {"HS": "hs", "CPC Ver. 2.1": "cpc"})
-    assert_rows(rows, [("0101.30", "02131")])
+    assert_rows(rows, [("0101.30", "02131", f"file:{tmp_path}/a.csv", None)])
     with pytest.raises(RefusedInput, match="lacks the columns.*BEC"):
         read_text_csv(spark, str(tmp_path), {"BEC": "bec"})
 
 
-def test_csv_files_with_another_column_order_are_not_read_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("code,value\n1,2\n")
-    (tmp_path / "b.csv").write_text("value,code\n2,1\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        read_text_csv(spark, str(tmp_path), {"code": "code", "value": "value"}).collect()
+def test_csv_files_with_other_columns_are_each_read_by_their_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeffcode,value\n1,2\n", encoding="utf-8")
+    (tmp_path / "b [2] 100%.csv").write_text("\nvalue,code\n4,3\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b'code,value,"two\nlines",,\n5,6,x,y,z\n'))
+    (tmp_path / "d.csv").write_text("")
+    rows = read_text_csv(spark, str(tmp_path), {"code": "code", "value": "value"})
+    assert_rows(rows.drop("file_path"), [("1", "2", None), ("3", "4", None), ("5", "6", None)])
+
+
+def test_a_file_without_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,note\n" + "".join(f'{n},"a, b"\n' for n in range(9000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    rows = read_text_csv(session, str(tmp_path), {"code": "code"}, line_breaks=False)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_rows(rows.select("code"), [(str(n),) for n in range(9000)])
+
+
+def test_step_copies_expire_with_their_scope_and_no_others(spark):
+    def exists(rows):
+        return [Path(urlparse(path).path).exists() for path in rows.inputFiles()]
+
+    lasting = materialize(spark.range(1, numPartitions=1))
+    with expiring_steps(spark):
+        outer = materialize(lasting)
+        with expiring_steps(spark):
+            inner = materialize(outer)
+        assert exists(outer) + exists(inner) == [True, False]
+    assert exists(lasting) + exists(outer) == [True, False]
 
 
 def test_only_objects_of_string_arrays_are_maps(spark, tmp_path):
@@ -151,3 +178,21 @@ class TestVersionedTable:
         (abandoned,) = totals.superseded_folders()
         assert not any(abandoned in path for path in totals.read().inputFiles())
         assert self.offer(totals, "slower", [(2023, 5.0)]) and totals.has_batch("slower")
+
+    def test_small_layers_are_combined_and_expire_while_a_large_one_rests(self, spark, tmp_path):
+        totals = VersionedTable(spark, str(tmp_path), self.SCHEMA, kept_versions=2)
+        large = spark.range(50_000, numPartitions=1).selectExpr("id AS year", "0D AS value")
+        totals.append("large", large, add_up("year"))
+        large_files = set(totals.read().inputFiles())
+        for batch in [*range(MAX_LAYERS + 2), 0]:
+            totals.append(str(batch), table(spark, self.SCHEMA, [(2023, 1.0)]), add_up("year"))
+        assert_rows(summed(totals.read(), "year").where("value > 0"), [(2023, MAX_LAYERS + 2.0)])
+        assert large_files < set(totals.read().inputFiles()) and len(totals.latest().layers) == 4
+        assert totals.superseded_folders() == []
+
+    def test_folders_of_an_earlier_run_are_listed_but_not_removed(self, totals):
+        later = VersionedTable(totals.spark, totals.folder, self.SCHEMA, "year", kept_versions=1)
+        for batch in ("second", "third"):
+            self.offer(later, batch, [(2022, 1.0), (2023, 1.0)])
+        assert len(later.superseded_folders()) == 1
+        assert_rows(later.read_before("second"), [(2022, 1.0), (2023, 2.0)])

@@ -1,16 +1,18 @@
 """Streams give the batch answer, although lines come in random order and a batch is replayed."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sectorflow import Landing
+from sectorflow import Landing, schemas
 from sectorflow.definitions import definition
 from sectorflow.streaming.alerts import UnmappedAlertStream
 from sectorflow.streaming.base import STATE_SETTINGS
 from sectorflow.streaming.sectors import MonthlySectorStream, SectorTariffStream
 from sectorflow.streaming.trade import TradeStream
-from tests.support import assert_rows, defined, duck
+from tests.support import assert_rows, contents, defined, duck, rows_added, write_table
 
 
 @pytest.fixture
@@ -60,6 +62,21 @@ def test_sector_tariffs_weigh_totals_not_batches(data, odd_dir, run_with_a_crash
     assert_rows(stream.current(), defined(odd_dir, "applied_world_sectors"))
 
 
+@pytest.mark.parametrize("job", [TradeStream, SectorTariffStream])
+def test_a_batch_of_one_line_stores_one_flow(spark, data, tmp_path, job):
+    static = [] if job is TradeStream else [data.model(data.applied_schedule())]
+    stream = job(spark, f"{tmp_path}/in", f"{tmp_path}/out", *static)
+    (tmp_path / "in").mkdir()
+    shutil.copy(data.path("customs_lines"), tmp_path / "in")
+    stream.catch_up()
+    earlier = contents(tmp_path)
+    line = (7777, "Imports", "2023", "NEWLAND", "01012100", "12")
+    write_table(tmp_path / "in" / "one.parquet", schemas.CUSTOMS_LINES, [line])
+    stream.catch_up()
+    assert rows_added(tmp_path / "out" / "trade", earlier) == 1
+    assert rows_added(tmp_path / "out" / "panel", earlier) <= 3
+
+
 def test_monthly_trade_and_its_stragglers(spark, data, odd_dir, run_with_a_crash):
     stream = run_with_a_crash(MonthlySectorStream, data.sector_links())
     assert_rows(stream.current(), defined(odd_dir, "monthly_sector_trade"))
