@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
@@ -15,15 +16,16 @@ from sectorflow.ingest.customs import ingest_trade
 from sectorflow.landing import Landing
 from sectorflow.plans.inputs import SectorInputs
 from sectorflow.plans.rebuild import RawFiles, Rebuild, built_inputs, publish_built
-from sectorflow.plans.run import missing_partners, run_sectors
+from sectorflow.plans.run import check_partners, run_sectors
 from sectorflow.queries import QUERIES
 from sectorflow.session import build_session
 from sectorflow.sources.delimited import EXPORT_OPTIONS, export
-from sectorflow.sources.scratch import new_folder
+from sectorflow.sources.scratch import expiring_steps
 from sectorflow.streaming.alerts import UnmappedAlertStream
 from sectorflow.streaming.sectors import MonthlySectorStream, SectorTariffStream
 from sectorflow.streaming.trade import TradeStream
-from sectorflow.warehouse.queries import publish_landed
+from sectorflow.warehouse.catalog import DATABASE, private_database
+from sectorflow.warehouse.queries import landed_database
 from sectorflow.warehouse.sql_files import export_sql_file
 
 LANDING_HELP = "a folder of raw Parquet tables"
@@ -60,23 +62,24 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def partners(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Check that partners occur in trade."""
-    missing = missing_partners(_inputs(spark, args), args.partners)
-    if missing:
-        raise RefusedInput(f"Trade has no partners {missing}.")
-    return "Trade has all these partners."
+    """Check that partners occur in trade; if not, list those that do."""
+    check = check_partners(_inputs(spark, args), args.partners)
+    if not check:
+        raise RefusedInput(str(check))
+    return str(check)
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> str:
     """Build everything from raw files, resuming if the output folder holds finished stages."""
-    Rebuild(spark, RawFiles(*(getattr(args, name) for name in RAW_FILES)), args.output).run()
+    raw = RawFiles(*(getattr(args, name) for name in RAW_FILES))
+    Rebuild(spark, raw, args.output, line_breaks=args.line_breaks).run()
     return args.output
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> str:
     """Clean one kind of raw CSV into a stored table, with the faulty rows set aside."""
-    table = f"{args.output}/table"
-    CLEANERS[args.kind](spark, args.source, table, f"{args.output}/quarantine")
+    table, quarantine = f"{args.output}/table", f"{args.output}/quarantine"
+    CLEANERS[args.kind](spark, args.source, table, quarantine, line_breaks=args.line_breaks)
     return table
 
 
@@ -89,12 +92,16 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Export the result of a SQL file, first publishing the tables of a folder if one is given."""
-    if args.landing:
-        publish_landed(Landing(spark, args.landing), new_folder(spark, "warehouse"))
-    if args.built:
-        publish_built(spark, args.built)
-    export_sql_file(spark, args.file, args.output, args.format, as_text=args.as_text)
+    """Export the result of a SQL file over a folder's tables, or else over the live ones."""
+    with ExitStack() as cleanup:
+        database = DATABASE
+        if args.landing:
+            database = cleanup.enter_context(landed_database(Landing(spark, args.landing)))
+        if args.built:
+            database = cleanup.enter_context(private_database(spark))
+            publish_built(spark, args.built, database)
+        options = {"as_text": args.as_text, "database": database}
+        export_sql_file(spark, args.file, args.output, args.format, **options)
     return args.output
 
 
@@ -124,6 +131,13 @@ def _parser() -> argparse.ArgumentParser:
         options[command].add_argument("--landing", required=True, help=LANDING_HELP)
     for command in (sql, query):
         options[command].add_argument("--format", choices=EXPORT_OPTIONS, default="csv")
+    for command in (rebuild, ingest):
+        options[command].add_argument(
+            "--no-line-breaks",
+            dest="line_breaks",
+            action="store_false",
+            help="no CSV cell holds a line break, so large files can be split among tasks",
+        )
 
     options[run].add_argument("year", type=int)
     options[run].add_argument("--schedule", help="Parquet path; without it every rate is 100")
@@ -153,8 +167,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("sectorflow").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        print(args.command(SparkSession.getActiveSession() or build_session(), args))
+        with expiring_steps(spark):
+            print(args.command(spark, args))
     except SectorflowError as error:
         print(error, file=sys.stderr)
         return 1

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,15 @@ from sectorflow.plans.documents import yearly_documents
 from sectorflow.plans.inputs import StoredInputs
 from sectorflow.plans.panel import build_panel, merge_partners
 from sectorflow.sources import files
-from sectorflow.sources.mappings import write_documents
-from sectorflow.sources.tables import read_schedule
-from sectorflow.warehouse.catalog import DATABASE, register_bound_rates, register_trade
+from sectorflow.sources.mappings import read_document, require_mapping, write_documents
+from sectorflow.sources.scratch import expiring_steps
+from sectorflow.sources.tables import read_schedule, store
+from sectorflow.warehouse.catalog import (
+    DATABASE,
+    database_folder,
+    register_bound_rates,
+    register_trade,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,21 +41,32 @@ class RawFiles:
     sector_map: str
 
 
-def built_inputs(spark: SparkSession, folder: str, sector_map: str | None = None) -> StoredInputs:
-    """The cleaned inputs that a rebuild left in ``folder``, optionally with a default map."""
+def built_inputs(spark: SparkSession, folder: str) -> StoredInputs:
+    """The cleaned inputs that a rebuild left in ``folder``; its sector map is their default."""
+    stored_map = files.list_names(spark, f"{folder}/sector_map")
     return StoredInputs(
         spark,
         trade_path=f"{folder}/trade/table",
         concordance_path=f"{folder}/concordance/table",
         use_classes_path=f"{folder}/use_classes/use_classes.json",
-        sector_map_path=sector_map,
+        sector_map_path=f"{folder}/sector_map/{stored_map[0]}" if stored_map else None,
     )
 
 
+def built_ceilings(folder: str) -> str:
+    """The path of a rebuild's ceiling rates, as a schedule that a run accepts."""
+    return f"{folder}/ceilings/schedule"
+
+
 def publish_built(spark: SparkSession, folder: str, database: str = DATABASE) -> None:
-    """Point the catalog's trade and rates tables at the rebuild in ``folder``."""
+    """Publish the trade and the ceiling rates of the rebuild in ``folder``, which is only read.
+
+    A later deployment of rates writes into the table's folder, so the table gets a copy.
+    """
     register_trade(spark, built_inputs(spark, folder).trade_path, database)
-    register_bound_rates(spark, f"{folder}/ceilings/published", database)
+    copy = f"{database_folder(spark, database)}/bound_rates_data"
+    store(read_schedule(spark, f"{folder}/bound_rates/table").select("product_code", "value"), copy)
+    register_bound_rates(spark, copy, database)
 
 
 @dataclass(frozen=True)
@@ -56,18 +74,20 @@ class Rebuild:
     """One rebuild into ``folder``. Run it again to resume; use a new folder for new raw files.
 
     A stage writes into a hidden draft that is renamed once complete, so the existence of a
-    stage's folder is all the state there is.
+    stage's folder is all the state there is. Turn ``line_breaks`` off if no cell of the three
+    CSV inputs holds one; a large file is then read by many tasks.
     """
 
     spark: SparkSession
     raw: RawFiles
     folder: str
     database: str = DATABASE
+    line_breaks: bool = True
 
     @property
     def inputs(self) -> StoredInputs:
         """The cleaned inputs, ready for further sector runs."""
-        return built_inputs(self.spark, self.folder, self.raw.sector_map)
+        return built_inputs(self.spark, self.folder)
 
     def run(self) -> DataFrame:
         """Finish the open stages, stopping at the first failure; return every year's world rows."""
@@ -75,6 +95,7 @@ class Rebuild:
         self._clean("bound_rates", ingest_bound_tariffs, self.raw.bound_rates)
         self._clean("concordance", ingest_concordance, self.raw.concordance)
         self._stage("use_classes", self._classify)
+        self._stage("sector_map", self._keep_sector_map)
         self._stage("ceilings", self._derive_ceilings)
         # A restart may bring a session with an empty catalog, so publishing is never skipped.
         publish_built(self.spark, self.folder, self.database)
@@ -87,24 +108,28 @@ class Rebuild:
         if files.exists(self.spark, finished):
             log.info("Keeping finished stage %s.", name)
             return
-        with files.draft_folder(self.spark, self.folder) as draft:
+        with files.draft_folder(self.spark, self.folder) as draft, expiring_steps(self.spark):
             build(f"{draft}/{name}")
             files.rename(self.spark, f"{draft}/{name}", finished)
 
     def _clean(self, name: str, ingest: Callable[..., DataFrame], source: str) -> None:
-        self._stage(name, lambda to: ingest(self.spark, source, f"{to}/table", f"{to}/quarantine"))
+        clean = partial(ingest, self.spark, source, line_breaks=self.line_breaks)
+        self._stage(name, lambda to: clean(f"{to}/table", f"{to}/quarantine"))
 
     def _classify(self, to: str) -> None:
         correlations = read_correlations(self.spark, self.raw.correlations)
         ingest_use_classes(correlations, self.raw.use_map, f"{to}/use_classes.json")
 
+    def _keep_sector_map(self, to: str) -> None:
+        path = self.raw.sector_map
+        write_documents(require_mapping(read_document(self.spark, path), path), to)
+
     def _derive_ceilings(self, to: str) -> None:
         bound = read_schedule(self.spark, f"{self.folder}/bound_rates/table")
-        bound.select("product_code", "value").write.parquet(f"{to}/published")
         product_level(bound).write.parquet(f"{to}/schedule")
 
     def _roll_up(self, to: str) -> None:
-        panel = build_panel(self.inputs, f"{self.folder}/ceilings/schedule")
+        panel = build_panel(self.inputs, built_ceilings(self.folder))
         merge_partners(panel.rows).write.parquet(to)
 
     def _sectors(self) -> DataFrame:

@@ -1,6 +1,9 @@
 """External catalog tables for SQL users: ``<database>.trade`` and ``<database>.bound_rates``."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,23 @@ def _define(spark: SparkSession, database: str, name: str, folder: str, *, afres
     return table
 
 
+@contextmanager
+def private_database(spark: SparkSession) -> Iterator[str]:
+    """A new database for one job's external tables, so that it repoints or replaces no others."""
+    database = f"sectorflow_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def database_folder(spark: SparkSession, database: str = DATABASE) -> str:
+    """Where the catalog keeps a database's data. The database is created if absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    return spark.catalog.getDatabase(quoted(database)).locationUri
+
+
 def register_trade(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
     """Define the trade table afresh over Parquet stored by year, whatever it was before."""
     table = _define(spark, database, "trade", folder, afresh=True)

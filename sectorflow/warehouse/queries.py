@@ -1,32 +1,44 @@
 """Publishing and SQL over a landing folder. Files go to ``output``, or else to a new shared folder.
 
-These queries publish the landed data before they read it. To query tables that are already
-published, call ``export_sql_file``.
+The two ``publish`` jobs change the live tables. The SQL queries publish the landed data in a
+database of their own, which they drop again. To query the live tables, call ``export_sql_file``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow import defaults
 from sectorflow.landing import Landing
-from sectorflow.sources.scratch import materialize, new_folder
-from sectorflow.warehouse.catalog import deploy_bound_rates, deploy_trade, trade_summary
+from sectorflow.sources.scratch import materialize, new_folder, step_folder
+from sectorflow.warehouse.catalog import (
+    TABLE_LAYOUTS,
+    deploy_bound_rates,
+    deploy_trade,
+    private_database,
+    trade_summary,
+)
 from sectorflow.warehouse.sql_files import export_sql_file, stored_statement
 
 
-def _publish_trade(data: Landing, output: str) -> DataFrame:
-    return deploy_trade(data.trade(), f"{output}/trade")
+@contextmanager
+def landed_database(data: Landing, tables: Sequence[str] = tuple(TABLE_LAYOUTS)) -> Iterator[str]:
+    """A private database in which the given tables are published from a landing folder."""
+    with private_database(data.spark) as database, step_folder(data.spark) as folder:
+        if "trade" in tables:
+            deploy_trade(data.trade(), f"{folder}/trade", database)
+        if "bound_rates" in tables:
+            deploy_bound_rates(data.bound_schedule(), f"{folder}/bound_rates", database)
+        yield database
 
 
-def _publish_rates(data: Landing, output: str) -> DataFrame:
-    return deploy_bound_rates(data.bound_schedule(), f"{output}/bound_rates")
-
-
-def publish_landed(data: Landing, output: str) -> None:
-    """Publish both the trade table and the ceiling rates."""
-    _publish_trade(data, output)
-    _publish_rates(data, output)
+def _export(
+    data: Landing, tables: Sequence[str], statement: str, output: str | None, **options
+) -> DataFrame:
+    folder = f"{output or new_folder(data.spark, 'warehouse')}/export"
+    with landed_database(data, tables) as database:
+        return export_sql_file(data.spark, statement, folder, database=database, **options)
 
 
 def publish_trade_table(
@@ -34,7 +46,8 @@ def publish_trade_table(
 ) -> DataFrame:
     """Publish trade for SQL users, and summarise what they now see."""
     output = output or new_folder(spark, "warehouse")
-    return materialize(trade_summary(_publish_trade(Landing(spark, data_dir), output)))
+    published = deploy_trade(Landing(spark, data_dir).trade(), f"{output}/trade")
+    return materialize(trade_summary(published))
 
 
 def publish_bound_tariffs(
@@ -42,7 +55,8 @@ def publish_bound_tariffs(
 ) -> DataFrame:
     """Publish the ceiling rates for SQL users; the rows returned outlast the next deployment."""
     output = output or new_folder(spark, "warehouse")
-    return materialize(_publish_rates(Landing(spark, data_dir), output))
+    schedule = Landing(spark, data_dir).bound_schedule()
+    return materialize(deploy_bound_rates(schedule, f"{output}/bound_rates"))
 
 
 def sql_trade_filter(
@@ -54,11 +68,9 @@ def sql_trade_filter(
     output: str | None = None,
 ) -> DataFrame:
     """Export one partner's trade in chosen years as CSV."""
-    output = output or new_folder(spark, "warehouse")
-    _publish_trade(Landing(spark, data_dir), output)
-    statement = stored_statement("partner_trade")
+    data, statement = Landing(spark, data_dir), stored_statement("partner_trade")
     parameters = {"partner": partner, "years": list(years)}
-    return export_sql_file(spark, statement, f"{output}/export", parameters=parameters)
+    return _export(data, ["trade"], statement, output, parameters=parameters)
 
 
 def sql_tariff_lookup(
@@ -69,11 +81,9 @@ def sql_tariff_lookup(
     output: str | None = None,
 ) -> DataFrame:
     """Export the ceiling rates of chosen products as CSV."""
-    output = output or new_folder(spark, "warehouse")
-    _publish_rates(Landing(spark, data_dir), output)
-    statement = stored_statement("ceiling_rates")
+    data, statement = Landing(spark, data_dir), stored_statement("ceiling_rates")
     parameters = {"products": list(products)}
-    return export_sql_file(spark, statement, f"{output}/export", parameters=parameters)
+    return _export(data, ["bound_rates"], statement, output, parameters=parameters)
 
 
 def sql_trade_with_tariffs(
@@ -84,10 +94,9 @@ def sql_trade_with_tariffs(
     output: str | None = None,
 ) -> DataFrame:
     """Export a year's trade beside the ceiling rates as JSON records."""
-    output = output or new_folder(spark, "warehouse")
-    publish_landed(Landing(spark, data_dir), output)
-    statement = stored_statement("trade_beside_ceilings")
-    return export_sql_file(spark, statement, f"{output}/export", "json", parameters={"year": year})
+    data, statement = Landing(spark, data_dir), stored_statement("trade_beside_ceilings")
+    options = {"file_format": "json", "parameters": {"year": year}}
+    return _export(data, list(TABLE_LAYOUTS), statement, output, **options)
 
 
 def run_sql_file(
@@ -98,8 +107,32 @@ def run_sql_file(
     file_format: str = "csv",
     output: str | None = None,
 ) -> DataFrame:
-    """Export the result of any SQL file; without one, the ceiling duty per year and chapter."""
-    output = output or new_folder(spark, "warehouse")
-    publish_landed(Landing(spark, data_dir), output)
+    """Export the result of any SQL file; without one, the ceiling duty per year and chapter.
+
+    The file names the landed tables as plain ``trade`` and ``bound_rates``.
+    """
+    data = Landing(spark, data_dir)
     statement = sql_file or stored_statement("ceiling_duty_by_chapter")
-    return export_sql_file(spark, statement, f"{output}/export", file_format)
+    return _export(data, list(TABLE_LAYOUTS), statement, output, file_format=file_format)
+
+
+def export_any_sql_result(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Export each product's total, ceiling rate and list of partners as both CSV and JSON.
+
+    Returns the CSV as read back, with one row for each partner in a list.
+    """
+    output = output or new_folder(spark, "warehouse")
+    statement = stored_statement("product_partners")
+    with landed_database(Landing(spark, data_dir)) as database:
+        export_sql_file(spark, statement, f"{output}/json", "json", database=database)
+        records = export_sql_file(spark, statement, f"{output}/csv", "csv", database=database)
+    partners = "from_json(partners, 'array<struct<partner_name string, value double>>')"
+    return records.selectExpr("*", f"posexplode({partners}) AS (position, partner)").selectExpr(
+        *("indicator", "year", "product_code", "partner.partner_name"),
+        "position + 1L AS place",
+        "partner.value AS partner_value",
+        "value AS total_value",
+        "value_2 AS bound_rate",
+    )

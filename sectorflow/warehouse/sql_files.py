@@ -1,6 +1,7 @@
 """Running a statement kept in a SQL file and exporting its result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorflow.errors import StatementFailed
 from sectorflow.functions.text import stringify_columns
 from sectorflow.sources import files
-from sectorflow.sources.delimited import export
+from sectorflow.sources.delimited import export, flat_columns
+from sectorflow.warehouse.catalog import DATABASE
 
 
 def stored_statement(name: str) -> str:
@@ -18,6 +20,17 @@ def stored_statement(name: str) -> str:
     return f"file:{Path(__file__).resolve().with_name('statements') / name}.sql"
 
 
+@contextmanager
+def _using(spark: SparkSession, database: str) -> Iterator[None]:
+    before = spark.catalog.currentDatabase()
+    if spark.catalog.databaseExists(database):
+        spark.catalog.setCurrentDatabase(database)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def export_sql_file(
     spark: SparkSession,
     path: str,
@@ -26,16 +39,21 @@ def export_sql_file(
     *,
     parameters: Mapping[str, object] | None = None,
     as_text: bool = False,
+    database: str = DATABASE,
 ) -> DataFrame:
     """Run the one statement in a file, export its result to ``folder`` and return it as exported.
 
-    ``parameters`` fill ``:name`` markers. Types and nulls are kept unless ``as_text`` is set.
+    Bare table names, such as ``trade`` and ``bound_rates``, are looked up in ``database``.
+    ``parameters`` fill ``:name`` markers. The result may have any shape, as for ``export``; types
+    and nulls are kept unless ``as_text`` is set.
     Raises ``StatementFailed`` with Spark's reason if the statement cannot be planned or run.
     """
     if not files.is_file(spark, path):
         raise StatementFailed(f"There is no SQL file {path}.")
     try:
-        result = spark.sql(files.read_text(spark, path), args=dict(parameters or {}))
-        return export(stringify_columns(result) if as_text else result, folder, file_format)
+        with _using(spark, database):
+            result = spark.sql(files.read_text(spark, path), args=dict(parameters or {}))
+        rows = stringify_columns(flat_columns(result)) if as_text else result
+        return export(rows, folder, file_format)
     except (PySparkException, Py4JJavaError) as error:
         raise StatementFailed(f"{path} failed: {error}") from error

@@ -4,7 +4,7 @@ SELECT
     left(product_code, 2) AS chapter,
     sum(trade.value) AS import_value,
     sum(trade.value * coalesce(rates.value, 0)) / 100 AS ceiling_duty
-FROM trade_stats.trade
-LEFT JOIN trade_stats.bound_rates AS rates USING (product_code)
+FROM trade
+LEFT JOIN bound_rates AS rates USING (product_code)
 WHERE indicator = 'Imports' AND trade.value > 0
 GROUP BY ALL;

@@ -1,4 +1,4 @@
 -- The ceiling rates of chosen products.
 SELECT product_code, value
-FROM trade_stats.bound_rates
+FROM bound_rates
 WHERE array_contains(:products, product_code);

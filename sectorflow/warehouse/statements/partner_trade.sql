@@ -1,4 +1,4 @@
 -- One partner's trade in chosen years.
 SELECT indicator, year, partner_name, product_code, value
-FROM trade_stats.trade
+FROM trade
 WHERE array_contains(:years, year) AND partner_name = :partner;

@@ -22,7 +22,8 @@ def test_run_prints_the_path_of_its_document(odd_dir, tmp_path, capsys):
 
 def test_a_refusal_gives_status_one(odd_dir, capsys):
     assert main(["partners", "VELMORA,NOWHERE", "--landing", odd_dir]) == 1
-    assert "NOWHERE" in capsys.readouterr().err
+    message = capsys.readouterr().err
+    assert "NOWHERE" in message and "TASKARIA" in message
 
 
 def test_a_query_is_exported_as_csv_by_default(odd_dir, tmp_path):

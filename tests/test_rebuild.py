@@ -1,12 +1,64 @@
-"""A full rebuild that is stopped and resumed."""
+"""A full rebuild: stopped and resumed, served from, and left alone by other jobs."""
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from sectorflow import Rebuild, RefusedInput
-from tests.support import assert_rows, defined, raw_files
+from sectorflow.cli import main
+from sectorflow.plans.rebuild import built_ceilings
+from sectorflow.plans.serving import Request, serve_runs
+from sectorflow.warehouse import queries as warehouse
+from tests.support import assert_rows, contents, defined, raw_files
+
+
+@pytest.fixture(scope="module")
+def finished(spark, odd_dir, tmp_path_factory):
+    """A published rebuild whose raw files have since been spoiled."""
+    folder = tmp_path_factory.mktemp("finished")
+    raw = raw_files(odd_dir, folder / "raw")
+    Rebuild(spark, raw, f"{folder}/built").run()
+    for path in vars(raw).values():
+        Path(path).write_text("{}")
+    return f"{folder}/built"
+
+
+def test_runs_are_served_from_a_rebuild_alone(spark, odd_dir, finished, tmp_path):
+    before, other_map = contents(finished), f"{Path(finished).parent}/raw/sectors_medium.json"
+    requests = [
+        Request("WORLD", 2022, built_ceilings(finished), other_map),
+        Request("NOWHERE", 2023),
+        Request("VELMORA", 2023),
+    ]
+    served = serve_runs(spark, finished, requests, str(tmp_path))
+    all_maps = spark.createDataFrame(defined(odd_dir, "sector_results_all_maps"))
+    world = all_maps.where("map_file = 'sectors_medium.json' AND year = 2022")
+    assert_rows(served.where("run_no = 1").select(world.columns), world)
+    by_default = served.where("run_no > 1 AND map_file = 'sectors_default.json'")
+    expected = defined(odd_dir, "sector_tariffs_one_partner")
+    assert_rows(by_default.drop("run_no", "map_file"), expected)
+    assert sorted(path.parent.name for path in tmp_path.glob("*/*.json")) == ["run-1", "run-3"]
+    assert main(["run", "VELMORA", "2023", "--built", finished, "--output", str(tmp_path)]) == 0
+    assert contents(finished) == before
+
+
+def test_queries_and_deployments_leave_a_rebuild_alone(spark, odd_dir, sample_dir, finished):
+    before, databases = contents(finished), spark.catalog.listDatabases()
+    warehouse.sql_trade_filter(spark, sample_dir)
+    warehouse.sql_tariff_lookup(spark, sample_dir)
+    warehouse.sql_trade_with_tariffs(spark, sample_dir)
+    warehouse.run_sql_file(spark, sample_dir)
+    warehouse.export_any_sql_result(spark, sample_dir)
+    trade = defined(odd_dir, "trade")
+    assert_rows(spark.table("trade_stats.trade").select(trade.column_names), trade)
+    assert_rows(spark.table("trade_stats.bound_rates"), defined(odd_dir, "publish_bound_tariffs"))
+    assert spark.catalog.listDatabases() == databases
+
+    warehouse.publish_bound_tariffs(spark, sample_dir)
+    warehouse.publish_trade_table(spark, sample_dir)
+    assert contents(finished) == before
 
 
 def test_a_stopped_rebuild_resumes_after_its_finished_stages(spark, odd_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Catalog tables and SQL files."""
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -46,6 +47,29 @@ def test_json_export_of_a_sql_file(spark, tmp_path, as_text, record):
     assert json.loads(part.read_text()) == record
 
 
+def test_a_result_of_any_shape_is_exported_whole(spark, tmp_path):
+    (tmp_path / "q.sql").write_text(
+        """SELECT 1 value, NULL AS VALUE, '01' value_2, array(struct(' é,"' a, NULL a)) AS `x.y`,
+                  map(1, X'FF') pairs, X'0A' bytes,
+                  TIMESTAMP_NTZ '2023-01-02 03:04:05.678901' at""",
+        encoding="utf-8",
+    )
+    at = datetime(2023, 1, 2, 3, 4, 5, 678901)
+    expected = {
+        "csv": (1, None, "01", '[{"a":" é,\\"","a_2":null}]', '{"1":"/w=="}', "0A", at),
+        "json": (1, None, "01", [{"a": ' é,"', "a_2": None}], [("1", b"\xff")], b"\n", at),
+    }
+    for file_format, row in expected.items():
+        rows = export_sql_file(spark, f"{tmp_path}/q.sql", f"{tmp_path}/{file_format}", file_format)
+        assert rows.columns == ["value", "VALUE_3", "value_2", "x.y", "pairs", "bytes", "at"]
+        assert_rows(rows, [row])
+
+
+def test_a_lone_null_is_a_record(spark, tmp_path):
+    (tmp_path / "q.sql").write_text("VALUES (1), (NULL)")
+    assert_rows(export_sql_file(spark, f"{tmp_path}/q.sql", f"{tmp_path}/out"), [(1,), (None,)])
+
+
 @pytest.mark.parametrize(
     ("statement", "reason"),
     [
