@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import finite, sums, weighted_avg
+from sectorflow.operators.allocation import assign_sectors
 from sectorflow.operators.fan_out import salted_join
 from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.tariffs import flag_exempt
 from sectorflow.plans.documents import nest_results
 from sectorflow.plans.inputs import SectorInputs
 from sectorflow.plans.schedules import UNIFORM_RATE
-from sectorflow.plans.weights import partner_weights, world_weights
+from sectorflow.plans.weights import class_weights
 from sectorflow.quality.requests import check_requests, record_refusals
 from sectorflow.schemas import PARTNER_GROUP, SECTOR_KEY, WORLD
 from sectorflow.sources.mappings import sector_maps
@@ -41,15 +42,33 @@ def _legs(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _leg_products(legs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Value and weight of every product and sector, for the legs that some request needs."""
+def _with_world_weights(pieces: DataFrame) -> DataFrame:
+    """Rescale weights so that each partner's sector row weighs its net value, as in a merge.
+
+    Only rows with a negative piece are scaled at all, so the factors are a small hash aggregate.
+    """
+    key = ["map_file", *SECTOR_KEY]
+    scale = "coalesce(try_divide(greatest(sum(trade_value), 0D), sum(weight)), 0D) AS scale"
+    scales = pieces.groupBy(key).agg(F.expr(scale), F.expr("min(trade_value) < 0 AS is_scaled"))
+    scaled = broadcast_if_small(materialize(scales.where("is_scaled").drop("is_scaled")))
+    return pieces.join(scaled, key, "left").withColumn("weight", F.expr("weight * nvl(scale, 1)"))
+
+
+def _leg_products(
+    legs: DataFrame, trade: DataFrame, concordance: DataFrame, maps: DataFrame
+) -> DataFrame:
+    """Value and weight of every product and sector, for the legs that some request needs.
+
+    A flow meets only the maps under which it is asked for, and is summed in the same stage.
+    """
     needed = broadcast_if_small(materialize(legs.select(LEG).distinct()))
-    in_use = pieces.join(needed, ["map_file", "year"], "left_semi")
-    both_legs = f"stack(2, partner_name, own_weight, '{EVERY_PARTNER}', weight)"
+    pieces = materialize(class_weights(trade.join(needed, "year", "left_semi"), concordance))
+    sectors = assign_sectors(concordance, maps, ["map_file"])
+    for_world = needed.where(F.col("partner_name") == EVERY_PARTNER).drop("partner_name")
+    own = pieces.join(needed, ["year", "partner_name"]).join(sectors, ["map_file", "cpc"])
+    world = _with_world_weights(pieces.join(for_world, "year").join(sectors, ["map_file", "cpc"]))
     return (
-        world_weights(in_use.withColumn("own_weight", F.col("weight")), ["map_file"])
-        .selectExpr("* EXCEPT (partner_name, weight)", f"{both_legs} AS (partner_name, weight)")
-        .join(needed, LEG, "left_semi")
+        own.unionByName(world.withColumn("partner_name", F.lit(EVERY_PARTNER)).drop("scale"))
         .groupBy(*LEG, "indicator", "sam", "product_code")
         .agg(
             *sums("trade_value", "weight"),
@@ -83,10 +102,16 @@ def _scenario_points(legs: DataFrame, products: DataFrame, scenarios: DataFrame)
     )
 
 
-def answer_requests(accepted: DataFrame, pieces: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Sector rows per ``request_id``, from every map's ``partner_weights`` with ``is_exempt``."""
+def answer_requests(
+    accepted: DataFrame,
+    trade: DataFrame,
+    concordance: DataFrame,
+    maps: DataFrame,
+    scenarios: DataFrame,
+) -> DataFrame:
+    """Sector rows per ``request_id``, from the trade table with ``is_exempt``."""
     legs = _legs(accepted)
-    products = materialize(_leg_products(legs, pieces))
+    products = materialize(_leg_products(legs, trade, concordance, maps))
     sectors = products.groupBy(*LEG, "indicator", "sam").agg(
         *sums("trade_value", "weight", "liable_weight")
     )
@@ -130,13 +155,9 @@ def serve_requests(
     accepted = checked.where("status = 'ok'").fillna({"map_file": default_map})
 
     intermediates = inputs.intermediates()
-    pieces = partner_weights(
-        flag_exempt(trade, intermediates),
-        inputs.concordance(),
-        sector_maps(map_documents),
-        by=["map_file"],
-    )
-    rows = store(answer_requests(accepted, pieces, scenarios), f"{folder}/rows")
+    flagged, maps = flag_exempt(trade, intermediates), sector_maps(map_documents)
+    answers = answer_requests(accepted, flagged, inputs.concordance(), maps, scenarios)
+    rows = store(answers, f"{folder}/rows")
 
     documents = nest_results(accepted.select("request_id"), rows, intermediates)
     line = F.format_string('{"request_id":%d,"document":%s}', "request_id", "body")

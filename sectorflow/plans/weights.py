@@ -17,15 +17,20 @@ from sectorflow.operators.rollup import carry_weights
 from sectorflow.schemas import PARTNER_KEY, SECTOR_KEY
 
 
-def partner_weights(
-    trade: DataFrame, concordance: DataFrame, sector_map: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Flows split over classes, with ``sam`` and their ``weight`` in their partner's sector row."""
+def class_weights(trade: DataFrame, concordance: DataFrame) -> DataFrame:
+    """Flows split over classes, with their ``weight`` in any sector row of their partner."""
     flows = trade.withColumnRenamed("value", "trade_value")
     pieces = allocate(flows, class_links(concordance), "trade_value")
     weighted = pieces.withColumn("weight", F.expr("greatest(trade_value, 0D)"))
+    return carry_weights(weighted, [*PARTNER_KEY, "cpc"])
+
+
+def partner_weights(
+    trade: DataFrame, concordance: DataFrame, sector_map: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``class_weights`` with their ``sam``."""
     sectors = assign_sectors(concordance, sector_map, by)
-    return carry_weights(weighted, [*PARTNER_KEY, "cpc"]).join(sectors, "cpc")
+    return class_weights(trade, concordance).join(sectors, "cpc")
 
 
 def world_weights(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
