@@ -16,7 +16,11 @@ def definition_names() -> set[str]:
     return set(_FILES)
 
 
+def expand(text: str) -> str:
+    """SQL with the definitions that it names written out."""
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{definition(used[1])})", text)
+
+
 def definition(name: str) -> str:
     """The complete SQL text of a definition."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{definition(used[1])})", text)
+    return expand(_FILES[name].read_text(encoding="utf-8"))

@@ -27,6 +27,8 @@ TABLES = {
     "hs_cpc_links": "hs_2017 string, cpc_ver_21 string",
     "hs_correlations": "hs12 string, hs17 string, hs22 string, sitc4 string, bec4 string",
     "mapping_files": "file_name string, kind string, body string",
+    "dated_tariffs": f"{schemas.SCHEDULE}, valid_from bigint, valid_to bigint",
+    "bound_duty_lines": schemas.DUTY_LINES,
 }
 
 

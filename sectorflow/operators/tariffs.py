@@ -1,6 +1,6 @@
 """Selecting trade and giving each flow its tariff."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -40,21 +40,21 @@ def lowest_rates(schedule: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def attach_rates(trade: DataFrame, schedule: DataFrame) -> DataFrame:
+def attach_rates(trade: DataFrame, schedule: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``partner_rate``, ``world_rate`` and ``n_matches``, the schedule rows that apply.
 
     General rates are looked up by product rather than copied for every partner, and both lookups
-    have unique keys, so trade is never multiplied.
+    have unique keys, so trade is never multiplied. ``by`` tells stacked schedules apart.
     """
-    rates = lowest_rates(schedule)
+    rates = lowest_rates(schedule, *by)
     own = rates.withColumnsRenamed({"rate": "partner_rate", "n_rows": "n_own"})
     general = rates.where(f"partner_name = '{WORLD}'").selectExpr(
-        "indicator", "product_code", "rate AS world_rate", "n_rows AS n_general"
+        *by, "indicator", "product_code", "rate AS world_rate", "n_rows AS n_general"
     )
     n_matches = f"coalesce(n_own, 0) + if(partner_name = '{WORLD}', 0, coalesce(n_general, 0))"
     return (
-        trade.join(own, list(SCHEDULE_KEY), "left")
-        .join(general, ["indicator", "product_code"], "left")
+        trade.join(own, [*by, *SCHEDULE_KEY], "left")
+        .join(general, [*by, "indicator", "product_code"], "left")
         .withColumn("n_matches", F.expr(n_matches))
         .drop("n_own", "n_general")
     )
@@ -73,6 +73,7 @@ def apply_tariffs(
     schedule: DataFrame,
     intermediates: DataFrame | None = None,
     on_overlap: Overlap = "override",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``trade_value``, ``scheduled_rate``, ``rate_source``, ``is_exempt`` and ``tariff``.
 
@@ -88,7 +89,7 @@ def apply_tariffs(
         first, second, copies = "world", "partner", "greatest(n_matches, 1)"
     else:
         raise RefusedInput(f"on_overlap must be 'override' or 'duplicate', not {on_overlap!r}.")
-    return flag_exempt(attach_rates(trade, schedule), intermediates).selectExpr(
+    return flag_exempt(attach_rates(trade, schedule, by), intermediates).selectExpr(
         "*",
         f"value * {copies} AS trade_value",
         f"coalesce({first}_rate, {second}_rate) AS scheduled_rate",

@@ -43,10 +43,11 @@ def class_totals(
     concordance: DataFrame,
     rates: Sequence[str] = ("tariff",),
     totals: Sequence[str] = (),
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Restate rated flows by product class. Products that the concordance lacks drop out."""
     pieces = allocate(rated, class_links(concordance), "trade_value", *totals)
-    return roll_up(pieces, [*PARTNER_KEY, "cpc"], rates, totals)
+    return roll_up(pieces, [*apart, *PARTNER_KEY, "cpc"], rates, totals)
 
 
 def sector_totals(
@@ -57,11 +58,15 @@ def sector_totals(
     by: Sequence[str] = (),
     rates: Sequence[str] = ("tariff",),
     totals: Sequence[str] = (),
+    apart: Sequence[str] = (),
 ) -> DataFrame:
-    """Restate rated flows by sector. With ``by=["map_file"]`` many maps are served at once."""
-    classes = class_totals(rated, concordance, rates, totals)
+    """Restate rated flows by sector.
+
+    With ``by=["map_file"]`` many maps are served at once. ``apart`` keys stacked trade tables.
+    """
+    classes = class_totals(rated, concordance, rates, totals, apart)
     claimed = classes.join(assign_sectors(concordance, sector_map, by), "cpc")
-    return roll_up(claimed, [*by, *SECTOR_KEY], rates, totals)
+    return roll_up(claimed, [*apart, *by, *SECTOR_KEY], rates, totals)
 
 
 def merge_partners(

@@ -9,7 +9,7 @@ from sectorflow.ingest.bound_rates import product_level
 from sectorflow.landing import Landing
 from sectorflow.operators.allocation import assign_sectors
 from sectorflow.operators.fan_out import repeat_for_each
-from sectorflow.plans import batch, scenarios, schedules
+from sectorflow.plans import batch, dated, scenarios, schedules, specific_duties
 from sectorflow.plans.documents import FLAT_DOCUMENT, read_result_document
 from sectorflow.plans.panel import SectorModel, class_totals
 from sectorflow.plans.run import empty_if_refused, partner_names, run_sectors
@@ -152,6 +152,31 @@ def expand_world_rates(
     return schedules.expand_general_rates(data.applied_schedule(), data.kept_lines([year]))
 
 
+def yearly_tariff_schedules(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """The rates in force in each trade year, from their dated history.
+
+    ``output`` gets each year's schedule as ``schedules/year=<year>``, and a ``quarantine``.
+    """
+    data = Landing(spark, data_dir)
+    years = dated.trade_years(data.kept_lines())
+    folder = output or new_folder(spark, "yearly_schedules")
+    return dated.store_yearly_schedules(data.table("dated_tariffs"), years, folder)
+
+
+def specific_duty_equivalents(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Ceiling rates with duties by weight turned into percent at import prices.
+
+    ``output`` gets them as a ``schedule``, and a ``quarantine`` of the lines that are left out.
+    """
+    data = Landing(spark, data_dir)
+    folder = output or new_folder(spark, "duty_equivalents")
+    return specific_duties.convert_duties(data.table("bound_duty_lines"), data.kept_lines(), folder)
+
+
 def scenario_tariff_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario as sector-level shocks against the ceiling rates."""
     data = Landing(spark, data_dir)

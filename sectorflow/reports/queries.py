@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorflow import defaults
 from sectorflow.ingest.customs import kept_lines
 from sectorflow.landing import Landing
+from sectorflow.plans.dated import rates_in_force, trade_years
 from sectorflow.plans.run import empty_if_refused, requested_trade
 from sectorflow.plans.schedules import flat_schedule
-from sectorflow.reports import comparisons, duties, editions, structure
+from sectorflow.reports import comparisons, duties, editions, history, structure
 from sectorflow.sources.mappings import sector_maps
 from sectorflow.sources.scratch import materialize, new_folder
 from sectorflow.sources.tables import store
@@ -145,6 +146,21 @@ def sector_growth_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.growth_margins(data.trade(), data.sector_links())
 
 
+def sector_tariff_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's yearly change in tariff, split among products, partners and rates."""
+    data = Landing(spark, data_dir)
+    trade = materialize(data.trade())
+    schedules = rates_in_force(data.table("dated_tariffs"), trade_years(trade))
+    return history.change_sources(trade, schedules, data.sector_links(), data.intermediates())
+
+
+def sector_result_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World sector trade and ceiling tariffs as they were known at the end of each year."""
+    data = Landing(spark, data_dir)
+    lines, revisions = data.table("customs_lines"), data.table("customs_revisions")
+    return history.sector_vintages(lines, revisions, data.model(data.bound_schedule()))
+
+
 def hs_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals at every level of the product hierarchy."""
     return structure.hierarchy_totals(Landing(spark, data_dir).trade())

@@ -37,6 +37,10 @@ REQUESTS = (
     "request_id bigint, countries string, country_list array<string>, year_text string, "
     "scenario_id bigint, map_file string, consider_intermediates boolean"
 )
+DUTY_LINES = (
+    "product_code string, line_suffix string, ad_valorem double, specific_amount double, "
+    "specific_unit string, duty_rule string"
+)
 
 TRADE = "indicator string, year bigint, partner_name string, product_code string, value double"
 TALLIED_TRADE = f"{TRADE}, n_lines bigint"

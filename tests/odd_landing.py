@@ -182,6 +182,31 @@ def _classifications(draw):
     }
 
 
+def _rates_with_terms(draw):
+    def dated():
+        start = draw.randrange(2017, 2025)
+        return {
+            **draw.rate_row(["WORLD", "WORLD", *PARTNERS[:2]], 0.05),
+            "valid_from": draw.mostly([start], [None, -(2**63)]),
+            "valid_to": draw.choice([None, None, start, start + 1, start - 1, 9999]),
+        }
+
+    def duty(product):
+        return {
+            "product_code": draw.mostly([product, product.lstrip("0")], ["01012100", *NO_CODES]),
+            "line_suffix": "00",
+            "ad_valorem": draw.choice(RATES),
+            "specific_amount": draw.choice([None, None, None, *RATES]),
+            "specific_unit": draw.mostly(["kg", "100 kg", "t"], ["litre", "KG", "", None], 0.2),
+            "duty_rule": draw.choice(["plus", "higher", "lower", "HIGHER", None]),
+        }
+
+    return {
+        "dated_tariffs": [dated() for _ in range(900)],
+        "bound_duty_lines": [duty(product) for product in [*PRODUCTS, "010199", "550000"] * 4],
+    }
+
+
 def write_odd_landing(folder, seed=1):
     """Write every landing table into ``folder`` and return its path."""
     draw = _Draw(seed)
@@ -201,6 +226,7 @@ def write_odd_landing(folder, seed=1):
             for name, body in MAPPING_FILES.items()
         ],
         **_classifications(draw),
+        **_rates_with_terms(_Draw(-seed)),
     }
     for name, rows in tables.items():
         shuffled = pa.Table.from_pylist(rows).take(draw.sample(range(len(rows)), len(rows)))
