@@ -15,6 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE_LENGTH = 2**16
+PIECES = "offset bigint, group bigint, n_shards bigint, change binary"
+FAN_IN = 256
+
+
+def _piece(offset: int, group: int, n_shards: int, change: np.ndarray) -> pa.RecordBatch:
+    """The change to the state from ``offset`` on, summed over a group of shards."""
+    row = dict(offset=offset, group=group, n_shards=n_shards, change=change.tobytes())
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for (offset, group), pieces in groupby(rows, itemgetter("offset", "wider_group")):
+        total, n_shards = np.float64(0), 0
+        for piece in pieces:
+            total = total + np.frombuffer(piece["change"], np.float32)
+            n_shards += piece["n_shards"]
+        yield _piece(offset, group, n_shards, total.astype(np.float32))
+
+
+def _summed(pieces: DataFrame, n_groups: int) -> DataFrame:
+    """One row per offset, summed in a fixed order up a tree so that no task reads every shard."""
+    sums = (
+        pieces.withColumn("wider_group", F.expr(f"group DIV {FAN_IN}"))
+        .repartition("offset", "wider_group")
+        .sortWithinPartitions("offset", "group")
+        .mapInArrow(_add_pieces, PIECES)
+    )
+    return sums if n_groups <= FAN_IN else _summed(sums, -(-n_groups // FAN_IN))
 
 
 def averaged_round(
@@ -40,29 +69,12 @@ def averaged_round(
         learned -= start.value
         shard = TaskContext.get().partitionId()
         for offset in range(0, len(learned), PIECE_LENGTH):
-            change = learned[offset : offset + PIECE_LENGTH].tobytes()
-            yield pa.record_batch({"offset": [offset], "shard": [shard], "change": [change]})
-
-    def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for offset, pieces in groupby(rows, itemgetter("offset")):
-            total, count = np.float64(0), 0
-            for piece in pieces:
-                total, count = total + np.frombuffer(piece["change"], np.float32), count + 1
-            change = (total / count).astype(np.float32).tobytes()
-            yield pa.record_batch({"offset": [offset], "change": [change]})
+            yield _piece(offset, shard, 1, learned[offset : offset + PIECE_LENGTH])
 
     dealt = examples.repartitionById(n_shards, F.pmod(draw, n_shards).cast("int"))
-    pieces = (
-        dealt.sortWithinPartitions(draw)
-        .mapInArrow(changes, "offset bigint, shard bigint, change binary")
-        .repartition("offset")
-        .sortWithinPartitions("offset", "shard")
-        .mapInArrow(means, "offset bigint, change binary")
-        .collect()
-    )
-    start.destroy()
+    pieces = dealt.sortWithinPartitions(draw).mapInArrow(changes, PIECES)
     averaged = state.copy()
-    for offset, change in pieces:
-        averaged[offset : offset + PIECE_LENGTH] += np.frombuffer(change, np.float32)
+    for offset, _, n_learned, change in _summed(pieces, n_shards).collect():
+        averaged[offset : offset + PIECE_LENGTH] += np.frombuffer(change, np.float32) / n_learned
+    start.destroy()
     return averaged

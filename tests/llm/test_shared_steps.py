@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sectorflow.llm import subwords
+from sectorflow.llm import averaging, subwords
 from sectorflow.llm.averaging import averaged_round
 from sectorflow.llm.batches import text_slices
 from sectorflow.llm.corpus import whole_text
@@ -92,9 +92,11 @@ def test_a_hot_key_is_joined_by_several_tasks(spark):
     assert len({task for key, task in tasks if key == -1}) > 2
 
 
-def test_a_round_averages_the_changes_of_all_shards(spark):
+@pytest.mark.parametrize("fan_in", [3, 256])
+def test_a_round_averages_the_changes_of_all_shards(spark, monkeypatch, fan_in):
     def learn(state, batches):
         state += sum(map(len, batches))
 
+    monkeypatch.setattr(averaging, "FAN_IN", fan_in)
     state = np.arange(70_000, dtype=np.float32)
     assert (averaged_round(spark.range(60), 4, F.xxhash64("id"), state, learn) == state + 15).all()
