@@ -117,7 +117,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among two full regions, and its shard once a third opens.
+    """Each document's shard and slot, and its shard once one more has opened.
 
     ``law`` is ``key``: only the id and the number of shards decide, and the added shard takes
     documents only into itself.

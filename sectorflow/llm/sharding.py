@@ -1,19 +1,24 @@
 """Placing documents in shards by a hierarchical weighted hash tree.
 
 After Weil et al., "CRUSH: Controlled, Scalable, Decentralized Placement of Replicated Data" (2006).
-A document descends from region to rack to shard. At each level every child draws
-``log(u) / weight`` from a hash ``u`` of the id and its own name, and the highest draw wins, which
+A document descends from region to rack to shard. At each level every child draws a waiting time
+``-log(u) / weight`` from a hash ``u`` of the id and its own name, and the shortest wins, which
 happens in proportion to weight. A child's draw depends on no other child, so a change of weights
 moves documents only into or out of the subtrees whose weights changed.
+
+A shard may also be *closed*: it keeps its weight in the tree but turns documents away, and its
+region then draws again and waits that much longer. Opening or closing a shard therefore moves
+documents only into or out of that one shard, and the open ones still fill by weight.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +28,11 @@ from sectorflow.llm.prefix_sums import with_prefix_sums
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import store
 
-LEVELS = {"region": "string", "rack": "string", "shard": "int"}
+LEVELS = ("region", "rack", "shard")
+LOCATION = pa.struct({"region": pa.string(), "rack": pa.string(), "shard": pa.int32()})
 ID_BYTES = 8
+# The shifts and multipliers of the SplitMix64 finaliser.
+MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 @dataclass(frozen=True)
@@ -35,61 +43,84 @@ class Shard:
     rack: str
     shard: int
     weight: float = 1.0
+    is_open: bool = True
 
 
 def even_tree(n_shards: int, shards_per_rack: int = 4, racks_per_region: int = 3) -> list[Shard]:
-    """Shards of equal weight, numbered from 0, that fill one rack and region after another.
+    """Open shards of equal weight, numbered from 0, that fill one rack and region after another.
 
-    A shard that opens a region takes documents only into itself. One that joins a region also
-    raises that region's weight, so its neighbours there exchange some documents too.
+    The rest of the last region is there but closed. So whatever the number of shards, one more
+    takes documents only into itself.
     """
-    racks = ((shard, shard // shards_per_rack) for shard in range(n_shards))
-    return [Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", n) for n, rack in racks]
-
-
-def _nodes(shards: Sequence[Shard], levels: Sequence[str]) -> list[dict]:
-    if not levels:
-        return []
-    name_of = attrgetter(levels[0])
-    groups = [(name, list(group)) for name, group in groupby(sorted(shards, key=name_of), name_of)]
+    per_region = shards_per_rack * racks_per_region
     return [
-        {
-            "name": name,
-            "weight": math.fsum(shard.weight for shard in group),
-            "children": _nodes(group, levels[1:]),
-        }
-        for name, group in groups
+        Shard(f"region-{n // per_region}", f"rack-{n // shards_per_rack}", n, is_open=n < n_shards)
+        for n in range(math.ceil(n_shards / per_region) * per_region)
     ]
 
 
-def _descend(nodes: Column, key: Column, path: Sequence[Column]) -> Column:
-    def draw(node: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(key, *path, node["name"]), 12)
-        return F.log((bits + 0.5) / 2**52) / node["weight"]
-
-    def onward(node: Column) -> Column:
-        names = [*path, node["name"]]
-        if len(names) < len(LEVELS):
-            return _descend(node["children"], key, names)
-        return F.struct(*(name.alias(level) for name, level in zip(names, LEVELS)))
-
-    draws = F.transform(nodes, lambda node, place: F.struct(draw(node), place.alias("place")))
-    winner = F.slice(nodes, F.array_max(draws)["place"] + 1, 1)
-    return F.transform(winner, onward)[0]
+class _Node:
+    """The subtree over some ``places`` of a list of shards, reached by the names in ``path``."""
+
+    def __init__(self, tree: Sequence[Shard], places: Sequence[int], path: tuple = ()):
+        self.path, self.places = path, places
+        self.weight = math.fsum(tree[place].weight for place in places)
+        below: dict[str | int, list[int]] = {}
+        if len(path) < len(LEVELS):
+            for place in places:
+                below.setdefault(getattr(tree[place], LEVELS[len(path)]), []).append(place)
+        self.children = [_Node(tree, below[name], (*path, name)) for name in sorted(below)]
+
+    def wait(self, keys: np.ndarray, attempt: int) -> np.ndarray:
+        """This node's draw for each key."""
+        bits = keys ^ xxhash.xxh64_intdigest("\0".join(map(str, self.path)).encode(), attempt)
+        for shift, multiplier in MIXING_STEPS:
+            bits = (bits ^ bits >> shift) * multiplier
+        return -np.log(((bits >> 12) + 0.5) / 2**52) / self.weight
+
+    def descend(self, keys: np.ndarray, attempt: int) -> np.ndarray:
+        """The place of the shard that each key reaches from here."""
+        reached = np.full(len(keys), self.places[0])
+        if self.children and len(keys):
+            winners = np.argmin([child.wait(keys, attempt) for child in self.children], axis=0)
+            for number, child in enumerate(self.children):
+                reached[winners == number] = child.descend(keys[winners == number], attempt)
+        return reached
+
+
+def _place(tree: Sequence[Shard], keys: np.ndarray) -> np.ndarray:
+    """For each key, the place of the open shard that any region reaches soonest."""
+    is_open = np.array([shard.is_open for shard in tree])
+    root = _Node(tree, [place for place, shard in enumerate(tree) if shard.weight > 0])
+    chosen, soonest = np.zeros(len(keys), np.intp), np.full(len(keys), np.inf)
+    for region in (node for node in root.children if is_open[node.places].any()):
+        racing, waited = np.arange(len(keys)), np.zeros(len(keys))
+        for attempt in count():
+            waited[racing] += region.wait(keys[racing], attempt)
+            racing = racing[waited[racing] < soonest[racing]]
+            if not len(racing):
+                break
+            reached = region.descend(keys[racing], attempt)
+            arrived = racing[is_open[reached]]
+            chosen[arrived], soonest[arrived] = reached[is_open[reached]], waited[arrived]
+    return chosen
 
 
 def location(tree: Sequence[Shard]) -> Column:
     """``struct(region, rack, shard)`` for ``doc_id``. Shards of weight 0 get nothing."""
     if len({shard.shard for shard in tree}) < len(tree):
         raise RefusedInput("Each shard needs a number of its own.")
-    open_shards = [shard for shard in tree if shard.weight != 0]
-    if not open_shards or not all(0 < shard.weight < math.inf for shard in open_shards):
-        raise RefusedInput("Weights must be finite and not negative, and one must be positive.")
-    kind = "array<string>"
-    for name_type in reversed(LEVELS.values()):
-        kind = f"array<struct<name {name_type}, weight double, children {kind}>>"
-    regions = F.from_json(F.lit(json.dumps(_nodes(open_shards, list(LEVELS)))), kind)
-    return _descend(regions, F.col("doc_id").cast("bigint"), [])
+    if not all(0 <= shard.weight < math.inf for shard in tree):
+        raise RefusedInput("Weights must be finite and not negative.")
+    if not any(shard.is_open and shard.weight > 0 for shard in tree):
+        raise RefusedInput("The tree has no open shard of positive weight.")
+
+    @F.arrow_udf("region string, rack string, shard int")
+    def locate(keys: pa.Array) -> pa.Array:
+        locations = pa.array([(shard.region, shard.rack, shard.shard) for shard in tree], LOCATION)
+        return locations.take(_place(tree, keys.to_numpy().view(np.uint64)))
+
+    return locate(F.xxhash64(F.col("doc_id").cast("bigint")))
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:

@@ -23,16 +23,18 @@ def ids(spark):
 
 def test_shards_fill_in_proportion_to_their_weights(ids):
     tree = [replace(shard, weight=shard.shard % 4) for shard in even_tree(15, 2, 3)]
+    tree[2] = replace(tree[2], is_open=False)
     counts = Counter(dict(as_tuples(ids.groupBy(location(tree)["shard"]).count())))
     for shard in tree:
-        expected = N_IDS * shard.weight / sum(other.weight for other in tree)
+        expected = N_IDS * shard.weight * shard.is_open / sum(s.weight * s.is_open for s in tree)
         assert abs(counts[shard.shard] - expected) <= 4 * expected**0.5
 
 
-def test_a_shard_in_a_new_region_takes_documents_only_into_itself(ids):
-    moved = moves(ids, TREE, even_tree(25)).groupBy("after.shard").count()
+@pytest.mark.parametrize("n_shards", [1, 4, 23, 24, 25])
+def test_one_more_shard_takes_its_share_and_nothing_else_moves(ids, n_shards):
+    moved = moves(ids, even_tree(n_shards), even_tree(n_shards + 1)).groupBy("after.shard").count()
     ((shard, count),) = as_tuples(moved)
-    assert shard == 24 and count == pytest.approx(N_IDS / 25, rel=0.1)
+    assert shard == n_shards and count == pytest.approx(N_IDS / (n_shards + 1), rel=0.1)
 
 
 def test_a_heavier_shard_draws_documents_only_into_the_subtrees_above_it(ids):
