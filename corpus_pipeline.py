@@ -5,13 +5,16 @@ All but the last return whole rows of ``docs``, with whatever columns it has. A
 empty one, a null id or source is a value like any other, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.llm.decontamination import drop_contaminated
 from sectorflow.llm.quality import drop_low_quality
 from sectorflow.llm.queries import read_table, standard_mix, standard_token_files
 from sectorflow.llm.simhash import drop_near_duplicates
-from sectorflow.sources.scratch import new_folder
+from sectorflow.session import build_session
+from sectorflow.sources.scratch import expiring_steps, new_folder
 from sectorflow.sources.tables import store
 
 
@@ -35,9 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).documents(docs, in_order=False)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row, repeats too, to token files by ascending id, and return their index."""
-    return standard_token_files(docs).documents()
+    return standard_token_files(docs, output).documents()
 
 
 STAGES = [
@@ -50,9 +55,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    ``output`` gets a folder for each stage, and the token files as ``tokens``.
+    """
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
+        options = {"output": f"{output}/tokens"} if stage is write_tokens else {}
+        with expiring_steps(spark):
+            docs = store(stage(spark, docs, sf_dir, **options), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the stages from a shell or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result and the token files")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
