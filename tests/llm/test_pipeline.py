@@ -37,7 +37,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, tmp_pa
     assert good - distinct == Counter([COPY[0], NEAR_COPY[0], 4])
     assert distinct - clean == Counter([LEAK[0]])
     assert set(mixed) < set(clean) and max(mixed.values()) >= 3
-    assert written == mixed
+    assert written == mixed and list(tmp_path.glob("tokens/*.bin"))
     spans = sorted(as_tuples(index.selectExpr("start", "start + n_tokens")))
     assert [start for start, _ in spans] == [0, *(end for _, end in spans[:-1])]
 
