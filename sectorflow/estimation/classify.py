@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.codes import CHAPTER_DIGITS, HEADING_DIGITS, PRODUCT_DIGITS
+from sectorflow.operators.fan_out import salted_join
 from sectorflow.operators.ranking import number_rows
 from sectorflow.schemas import INTERMEDIATE
 from sectorflow.sources.scratch import materialize
@@ -15,6 +16,8 @@ from sectorflow.sources.scratch import materialize
 WORD = r"[\p{L}\p{M}\p{N}]+"
 CODE_PREFIXES = (CHAPTER_DIGITS, HEADING_DIGITS, PRODUCT_DIGITS - 1)
 SMOOTHING = 0.25
+# A term that many products have meets its labels in lanes of this many products.
+PRODUCTS_PER_LANE = 500
 
 # Labelled products that are kept out of training, to measure quality on.
 IS_HELD_OUT = "right(product_code, 1) IN ('3', '7')"
@@ -61,7 +64,7 @@ def label_scores(terms: DataFrame, training: DataFrame, targets: DataFrame) -> D
     known = terms.join(targets, "product_code", "left_semi").join(counts, "term", "left_semi")
     sizes = known.groupBy("product_code").agg(F.expr("sum(weight) AS size"))
     lifts = (
-        known.join(counts, "term")
+        salted_join(known, counts, ["term"], PRODUCTS_PER_LANE)
         .groupBy("product_code", "label")
         .agg(F.expr(f"sum(weight * log1p(n / {SMOOTHING})) AS lift"))
     )

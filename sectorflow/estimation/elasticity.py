@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorflow.errors import SectorflowError
+from sectorflow.errors import RefusedInput, SectorflowError
 from sectorflow.operators.tariffs import apply_tariffs, imports_of
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import parameter_table
@@ -23,6 +23,8 @@ from sectorflow.sources.tables import parameter_table
 MIN_VARIATION = 1e-6
 # The solver stops at this squared residual, relative to the variable's sum of squares.
 TOLERANCE = 1e-14
+# Far beyond any real list of partners over the years; more would not fit the solver's memory.
+MAX_CONSTANTS = 1_000_000
 
 VARIABLES = ("x", "y")
 PRODUCT = ("product_code", "year")
@@ -76,8 +78,11 @@ def _fit(centred: DataFrame) -> DataFrame:
             *(F.expr(f"sum({name}) AS {name}") for name in VARIABLES),
             *(F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in ("xx", "xy", "yy")),
         )
+        .limit(MAX_CONSTANTS + 1)
         .toArrow()
     )
+    if len(partners) > MAX_CONSTANTS:
+        raise RefusedInput(f"Over {MAX_CONSTANTS} years and partners; merge their spellings first.")
     slots = {name: partners[name] for name in ("year", "partner_name")}
     slots["slot"] = np.arange(len(partners))
     years, system = np.unique(partners["year"].to_numpy(), return_inverse=True)
