@@ -1,5 +1,6 @@
 """Sector runs on a made-up case small enough to work by hand."""
 
+import csv
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -189,7 +190,8 @@ def test_a_failed_check_tells_where_all_partners_are_listed(spark, inputs, tmp_p
     with pytest.raises(RefusedInput, match="all 1500 are listed in") as refusal:
         run_sectors(many, "X", 2023)
     parts = sorted(Path(urlparse(str(refusal.value).split()[-1]).path).glob("part-*"))
-    assert [name for part in parts for name in part.read_text().split()[1:]] == names
+    records = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert [record["partner_name"] for record in records] == names
 
 
 def test_a_schedule_whose_codes_are_numbers_is_refused(inputs, schedule, tmp_path):
