@@ -32,6 +32,16 @@ def _periods(cut_offs: Sequence[datetime]) -> dict[str, Column]:
     return periods
 
 
+def _overlap(one: str, other: str) -> bool:
+    """Whether two deliveries are named for periods that share an instant."""
+    if not (one.startswith(PERIOD) and other.startswith(PERIOD)):
+        return False
+    # Instants in UTC sort as their text does, and before the word for an open end.
+    spans = (name.removeprefix(PERIOD).removeprefix("the start") for name in (one, other))
+    starts, ends = zip(*(span.split(" until ") for span in spans))
+    return max(starts) < min(ends)
+
+
 def by_receipt(lines: DataFrame, cut_offs: Sequence[datetime]) -> Iterator[tuple[str, DataFrame]]:
     """Name and lines of each delivery period; the first and the last are open-ended."""
     return ((name, lines.where(within)) for name, within in _periods(cut_offs).items())
@@ -65,13 +75,17 @@ def _add(trade: VersionedTable, delivery: str, its_digest: str, lines: DataFrame
 def merge_delivery(trade: VersionedTable, delivery: str, lines: DataFrame) -> bool:
     """Add a delivery of raw lines to the years it has lines for.
 
-    False if these very lines were merged before, under any name. A known name with other lines
-    is refused.
+    False if lines of exactly these ids were merged before, under any name. A known name with other
+    lines is refused, and so is a period of ``by_receipt`` that overlaps a merged one.
     """
     its_digest, merged = digest_of(lines.select("line_id")), merged_deliveries(trade)
     if merged.get(delivery, its_digest) != its_digest:
         raise RefusedInput(f"{trade.folder} already has a delivery {delivery!r}, with other lines.")
-    return its_digest not in merged.values() and _add(trade, delivery, its_digest, lines)
+    if its_digest in merged.values():
+        return False
+    if overlapping := [name for name in merged if _overlap(name, delivery)]:
+        raise RefusedInput(f"The delivery {delivery!r} overlaps the merged {overlapping}.")
+    return _add(trade, delivery, its_digest, lines)
 
 
 def merge_by_receipt(trade: VersionedTable, lines: DataFrame, cut_offs: Sequence[datetime]) -> None:

@@ -93,13 +93,14 @@ class RevisedSectors:
         self._update_flows(lines, revisions)
         model, step = self._model_digest(), self._flows.latest().number
         if self.results.latest().taken.get("model") != model:
-            self._store_unrevised({"model": model, "step": 0})
-        done = self.results.latest().taken["step"]
-        if done < step:
-            flows = self._flows.read()
-            rows = self._reached(flows.where(F.col("step") > done if done else "is_touched"))
-            changes = rows.join(self._panel(rows, "after"), list(SECTOR_KEY), "left")
-            self.results.merge(None, changes, _replace_touched, {"step": step})
+            self._store_unrevised({"model": model, "step": step, "is_revised": False})
+        done = self.results.latest().taken
+        if done["is_revised"] and done["step"] == step:
+            return
+        is_due = (F.col("step") > done["step"]) | (F.col("is_touched") & (not done["is_revised"]))
+        rows = self._reached(self._flows.read().where(is_due))
+        changes = rows.join(self._panel(rows, "after"), list(SECTOR_KEY), "left")
+        self.results.merge(None, changes, _replace_touched, {"step": step, "is_revised": True})
 
     def touched_rows(self) -> DataFrame:
         """The rows that a revised line reaches, without and with all revisions; null if absent."""

@@ -55,9 +55,9 @@ class Windows:
 
     def __getitem__(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, targets, and whether each target lies within its document."""
-        rows = self._views[self._starts[chosen]].astype(np.intp)
+        rows = self._views[self._starts[chosen]]
         is_real = np.arange(self._stride) < self._n_left[chosen, None]
-        return rows[:, :-1], rows[:, -self._stride :], is_real
+        return rows[:, :-1].astype(np.intp), rows[:, -self._stride :].astype(np.intp), is_real
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
@@ -69,13 +69,18 @@ def _exponentiate(logits: np.ndarray) -> np.ndarray:
     np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
     logits *= 0.5**0.5 / 256
     logits += 0.5**0.5
-    logits *= logits
+    np.square(logits, out=logits)
     logits += 0.5
     for _ in range(8):
-        logits *= logits
+        np.square(logits, out=logits)
     return logits
 
 
+def _cells_of(classes: np.ndarray) -> np.ndarray:
+    """Where each target's class lies in a flattened table of classes by targets."""
+    return classes.ravel() * classes.size + np.arange(classes.size)
+
+
 class _Pass(NamedTuple):
     context: np.ndarray
     own: np.ndarray
@@ -133,8 +138,7 @@ class Network:
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """For a batch of windows, the natural logarithm of each target class's probability."""
         odds = self._forward(inputs).odds
-        chosen = odds[classes.ravel(), np.arange(classes.size)]
-        return np.log(chosen / odds.sum(axis=0)).reshape(classes.shape)
+        return np.log(odds.take(_cells_of(classes)) / odds.sum(axis=0)).reshape(classes.shape)
 
     def gradients(
         self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray
@@ -143,7 +147,7 @@ class Network:
         seen = self._forward(inputs)
         counts = is_real.ravel().astype(seen.odds.dtype)
         d_logits = np.multiply(seen.odds, counts / seen.odds.sum(axis=0), out=seen.odds)
-        d_logits[classes.ravel(), np.arange(classes.size)] -= counts
+        np.subtract.at(d_logits.reshape(-1), _cells_of(classes), counts)
         d_hidden = d_logits.T @ self.output
         d_attended = (d_hidden @ self.value.T).reshape(seen.queries.shape)
         d_scores = d_attended @ seen.context.mT

@@ -24,6 +24,8 @@ from sectorflow.llm.subwords import SharedEncoder, id_type
 from sectorflow.sources.scratch import materialize
 
 WINDOWS_PER_BATCH = 128
+# Scores do not depend on the batch, so scoring takes as many windows as stay in the cache.
+WINDOWS_SCORED_AT_ONCE = 512
 SMOOTHING = 0.5
 
 
@@ -114,11 +116,11 @@ class LanguageModel:
         network = Network(self.shape, self.parameters)
         windows = Windows(ids, offsets, len(self.classes) - 1, self.shape)
         by_window = np.empty(len(windows))
-        for start in range(0, len(windows), WINDOWS_PER_BATCH):
-            batch = slice(start, start + WINDOWS_PER_BATCH)
+        for start in range(0, len(windows), WINDOWS_SCORED_AT_ONCE):
+            batch = slice(start, start + WINDOWS_SCORED_AT_ONCE)
             inputs, targets, is_real = windows[batch]
             of_class = network.log_probabilities(inputs, self.classes[targets])
-            by_window[batch] = ((of_class + self.log_shares[targets]) * is_real).sum(axis=1)
+            by_window[batch] = np.einsum("nt,nt->n", of_class + self.log_shares[targets], is_real)
         return np.bincount(windows.owners, by_window) / math.log(10)
 
 

@@ -19,6 +19,7 @@ from sectorflow.llm.toxicity import train_toxicity
 from sectorflow.llm.unigrams import UnigramModel
 from sectorflow.operators.join_sides import shuffled
 from sectorflow.sources.scratch import new_folder
+from sectorflow.sources.tables import store
 
 OUTPUT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -67,10 +68,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each document's measurements and failure bits, judged by the base and the current policy."""
-    path = output or new_folder(spark, "ledger")
-    verdicts = quality.Ledger.record(_documents(spark, data_dir), path).verdicts()
-    return verdicts.select(
+    """Each document's measurements and failure bits, judged by the base and the current policy.
+
+    ``output`` gets the ``ledger``, and the current policy's ``ablations``.
+    """
+    folder = output or new_folder(spark, "quality")
+    ledger = quality.Ledger.record(_documents(spark, data_dir), f"{folder}/ledger")
+    store(ledger.ablations(), f"{folder}/ablations")
+    return ledger.verdicts().select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality.BASE_POLICY.keeps()).alias("base_failed"),
         *("kept", "failure_bits", "policy_version"),

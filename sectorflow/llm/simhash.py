@@ -186,7 +186,8 @@ def drop_near_duplicates(
     Ties go to the text of the lesser hash, and among rows equal in id and text to any one.
     """
     _, placed = _grouped(docs, shingle_words, max_distance)
-    keepers = placed.groupBy("component").agg(F.min("least").dropFields("has_no_id").alias("key"))
-    rows = keyed(docs).select(F.struct(*KEY).alias("key"), "document")
-    kept = rows.dropDuplicates(["key"]).join(shuffled(keepers), "key", "left_semi")
-    return kept.select("document.*")
+    keepers = placed.groupBy("component").agg(F.min("least").alias("least")).select("least.*")
+    # With one plain key for both steps, the texts are shuffled only once.
+    key = F.concat_ws("/", *KEY).alias("key")
+    rows = keyed(docs).select(key, "document").dropDuplicates(["key"])
+    return rows.join(shuffled(keepers.select(key)), "key", "left_semi").select("document.*")

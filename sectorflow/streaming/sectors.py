@@ -51,8 +51,9 @@ class SectorTariffStream(LineStream):
         return lines.select(*LINE_FIELDS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        self._trade.append(batch, tally_trade(rows), add_up(*TRADE_KEY))
-        touched = materialize(kept_lines(rows).select(*PARTNER_KEY).distinct())
+        arrived = materialize(tally_trade(rows))
+        self._trade.append(batch, arrived, add_up(*TRADE_KEY))
+        touched = arrived.select(*PARTNER_KEY).distinct()
         years = [year for (year,) in touched.select("year").distinct().collect()]
         flows = self._trade.read(years).join(broadcast_if_small(touched), list(PARTNER_KEY), "semi")
         panel = self._model.panel(sum_flows(flows)).withColumn("step", F.lit(batch))

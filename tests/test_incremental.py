@@ -1,6 +1,7 @@
 """Stored tables end up the same whatever the order or repetition of their batches."""
 
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,9 +11,14 @@ from sectorflow import Landing, RefusedInput, defaults, schemas
 from sectorflow.definitions import definition
 from sectorflow.incremental import queries
 from sectorflow.incremental.amendments import AmendedSchedule
-from sectorflow.incremental.deliveries import delivered_trade, merge_by_receipt, merge_delivery
+from sectorflow.incremental.deliveries import (
+    by_receipt,
+    delivered_trade,
+    merge_by_receipt,
+    merge_delivery,
+)
 from sectorflow.incremental.revisions import LineTable
-from sectorflow.incremental.sectors import sector_results
+from sectorflow.incremental.sectors import RevisedSectors, sector_results
 from sectorflow.landing import TABLES
 from tests.support import assert_rows, contents, defined, duck, rows_added, table
 
@@ -57,6 +63,15 @@ def test_a_delivery_offered_twice_counts_once(spark, odd_dir, tmp_path):
         merge_by_receipt(trade, lines, [LATER])
 
 
+def test_a_period_that_overlaps_a_merged_one_is_refused(spark, odd_dir, tmp_path):
+    lines = Landing(spark, odd_dir).table("customs_lines")
+    trade = delivered_trade(spark, str(tmp_path))
+    assert all(merge_delivery(trade, *period) for period in by_receipt(lines, [LATER]))
+    for period in by_receipt(lines, defaults.DELIVERY_CUT_OFFS):
+        with pytest.raises(RefusedInput, match="overlaps"):
+            merge_delivery(trade, *period)
+
+
 @pytest.mark.parametrize("added_cut_offs", [[], [LATER]])
 def test_a_rerun_takes_the_lines_that_landed_since(
     spark, odd_dir, landed_so_far, tmp_path, added_cut_offs
@@ -138,10 +153,22 @@ def test_an_older_revision_undoes_neither_an_update_nor_a_delete(spark, tmp_path
     )
 
 
-@pytest.mark.parametrize("arrival", EARLIER)
-def test_refreshed_sectors_equal_a_full_rebuild(spark, odd_dir, landed_so_far, tmp_path, arrival):
-    for folder in (landed_so_far(EARLIER[arrival]), odd_dir, odd_dir):
-        report = queries.refresh_revised_sectors(spark, folder, output=str(tmp_path))
+@pytest.mark.parametrize(
+    ("arrival", "is_stopped"), [("in order", False), ("in order", True), ("out of order", False)]
+)
+def test_refreshed_sectors_equal_a_full_rebuild(
+    spark, odd_dir, landed_so_far, tmp_path, arrival, is_stopped
+):
+    def refresh(folder):
+        return queries.refresh_revised_sectors(spark, folder, output=str(tmp_path))
+
+    if is_stopped:
+        with patch.object(RevisedSectors, "_panel", side_effect=OSError), pytest.raises(OSError):
+            refresh(landed_so_far(EARLIER[arrival]))
+    else:
+        refresh(landed_so_far(EARLIER[arrival]))
+        refresh(odd_dir)
+    report = refresh(odd_dir)
     assert_rows(report, defined(odd_dir, "refresh_revised_sectors"))
     rebuilt = f"""
         WITH revised AS ({definition("apply_customs_revisions")})
