@@ -160,5 +160,8 @@ class SharedEncoder:
         """This process's encoder."""
         held = self._shared.value
         if "encoder" not in held:
+            # A reused worker's allocators still hold what the encoder of an earlier job freed.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
             held["encoder"] = Encoder(held["content"])
         return held["encoder"]
