@@ -15,32 +15,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE_LENGTH = 2**16
-PIECES = "offset bigint, group bigint, n_shards bigint, change binary"
+PIECES = "piece_no bigint, group bigint, n_shards bigint, change binary"
 FAN_IN = 256
 
 
-def _piece(offset: int, group: int, n_shards: int, change: np.ndarray) -> pa.RecordBatch:
-    """The change to the state from ``offset`` on, summed over a group of shards."""
-    row = dict(offset=offset, group=group, n_shards=n_shards, change=change.tobytes())
+def _piece(piece_no: int, group: int, n_shards: int, change: np.ndarray) -> pa.RecordBatch:
+    """The change to one piece of the state, summed over a group of shards."""
+    row = dict(piece_no=piece_no, group=group, n_shards=n_shards, change=change.tobytes())
     return pa.RecordBatch.from_pylist([row])
 
 
 def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for (offset, group), pieces in groupby(rows, itemgetter("offset", "wider_group")):
+    for (piece_no, group), pieces in groupby(rows, itemgetter("piece_no", "wider_group")):
         total, n_shards = np.float64(0), 0
         for piece in pieces:
             total = total + np.frombuffer(piece["change"], np.float32)
             n_shards += piece["n_shards"]
-        yield _piece(offset, group, n_shards, total.astype(np.float32))
+        yield _piece(piece_no, group, n_shards, total.astype(np.float32))
 
 
 def _summed(pieces: DataFrame, n_groups: int) -> DataFrame:
-    """One row per offset, summed in a fixed order up a tree so that no task reads every shard."""
+    """One row per piece, summed in a fixed order up a tree so that no task reads every shard."""
     sums = (
         pieces.withColumn("wider_group", F.expr(f"group DIV {FAN_IN}"))
-        .repartition("offset", "wider_group")
-        .sortWithinPartitions("offset", "group")
+        .repartition("piece_no", "wider_group")
+        .sortWithinPartitions("piece_no", "group")
         .mapInArrow(_add_pieces, PIECES)
     )
     return sums if n_groups <= FAN_IN else _summed(sums, -(-n_groups // FAN_IN))
@@ -60,6 +60,8 @@ def averaged_round(
     by piece. Only one state, whose size is fixed by the model, is broadcast and collected.
     """
     start = examples.sparkSession.sparkContext.broadcast(state)
+    # Pieces interleave, so that they weigh the same even if one part of the state changes most.
+    n_pieces = -(-len(state) // PIECE_LENGTH)
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -68,13 +70,13 @@ def averaged_round(
         learn(learned, chain([first], batches))
         learned -= start.value
         shard = TaskContext.get().partitionId()
-        for offset in range(0, len(learned), PIECE_LENGTH):
-            yield _piece(offset, shard, 1, learned[offset : offset + PIECE_LENGTH])
+        for piece_no in range(n_pieces):
+            yield _piece(piece_no, shard, 1, learned[piece_no::n_pieces])
 
     dealt = examples.repartitionById(n_shards, F.pmod(draw, n_shards).cast("int"))
     pieces = dealt.sortWithinPartitions(draw).mapInArrow(changes, PIECES)
     averaged = state.copy()
-    for offset, _, n_learned, change in _summed(pieces, n_shards).collect():
-        averaged[offset : offset + PIECE_LENGTH] += np.frombuffer(change, np.float32) / n_learned
+    for piece_no, _, n_learned, change in _summed(pieces, n_shards).collect():
+        averaged[piece_no::n_pieces] += np.frombuffer(change, np.float32) / n_learned
     start.destroy()
     return averaged
