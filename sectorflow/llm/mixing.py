@@ -51,7 +51,7 @@ class Inventory:
 
 def weights_in_turn(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the weights of ``cycle`` over and over, by code point, null last."""
-    named = materialize(sources.select("source"))
+    named = sources.select("source")
     ranked = with_prefix_sums(named, [F.asc_nulls_last("source")], {"rank": F.lit(1)})
     weight = F.lit([float(weight) for weight in cycle])[(F.col("rank") % len(cycle)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
@@ -96,7 +96,7 @@ def _finish_times(units: DataFrame, targets: DataFrame, max_passes: int, seed: i
         "explode(sequence(1, n_passes)) AS pass_no",
     )
     order = ["queue", "pass_no", F.xxhash64("unit", "pass_no", F.lit(seed)), "unit"]
-    queued = with_prefix_sums(materialize(passes), order, {"start": "words"})
+    queued = with_prefix_sums(passes, order, {"start": "words"})
     return queued.selectExpr(
         "unit", "pass_no", "words", "(start + words - queue_start) / target AS finish"
     )
@@ -153,7 +153,7 @@ def plan_mix(
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = _targets(sources, weights, budget, max_passes)
-    timed = materialize(_finish_times(inventory.units, targets, max_passes, seed))
+    timed = _finish_times(inventory.units, targets, max_passes, seed)
     merged = with_prefix_sums(timed, ["finish", "unit"], {"position": "words"})
     schedule = merged.where(F.col("position") + F.col("words") <= budget)
     return Mix(inventory, targets, schedule.select("unit", "pass_no", "position"))
