@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import as_tuples, table
+from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns, words_of
+from tests.support import as_tuples, assert_rows, table
 
 CLEAN = [(100 + number, prose(number, 1500), "ab"[number % 2]) for number in range(20)]
 JUNK = (201, "buy $$$ " * 50, "a")
@@ -42,6 +42,29 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, tmp_pa
     assert [start for start, _ in spans] == [0, *(end for _, end in spans[:-1])]
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_places"),
+    [
+        (corpus_pipeline.filter_quality, (3, 5, 6, 7, 8, 10)),
+        (corpus_pipeline.deduplicate, (0, 3, 5, 7, 8, 9, 10, 11)),
+        (corpus_pipeline.decontaminate, range(len(ODD_ROWS))),
+    ],
+)
+def test_a_filter_by_itself_keeps_odd_rows_whole(spark, folder, odd_docs, stage, kept_places):
+    kept = stage(spark, odd_docs, folder)
+    assert kept.columns == odd_docs.columns
+    assert_rows(kept.select("doc_id", "text", "source"), [ODD_ROWS[place] for place in kept_places])
+
+
+def test_odd_rows_are_mixed_if_they_have_words_and_are_all_written(spark, folder, odd_docs):
+    mixed = corpus_pipeline.mix_sources(spark, odd_docs, folder)
+    taken = Counter(as_tuples(mixed.select("doc_id", "text", "source")))
+    assert taken and taken <= Counter(row for row in 3 * ODD_ROWS if words_of(row[1]))
+    written = corpus_pipeline.write_tokens(spark, odd_docs, folder)
+    expected = [(doc_id, not words_of(text)) for doc_id, text, _ in ODD_ROWS]
+    assert_rows(written.selectExpr("doc_id", "n_tokens = 1"), expected)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, folder, no_docs, stage):
     assert stage(spark, no_docs, folder).isEmpty()

@@ -95,8 +95,9 @@ def test_a_hot_key_is_joined_by_several_tasks(spark):
 @pytest.mark.parametrize("fan_in", [3, 256])
 def test_a_round_averages_the_changes_of_all_shards(spark, monkeypatch, fan_in):
     def learn(state, batches):
-        state += sum(map(len, batches))
+        state += sum(map(len, batches)) + np.arange(len(state))
 
     monkeypatch.setattr(averaging, "FAN_IN", fan_in)
     state = np.arange(70_000, dtype=np.float32)
-    assert (averaged_round(spark.range(60), 4, F.xxhash64("id"), state, learn) == state + 15).all()
+    averaged = averaged_round(spark.range(60), 4, F.xxhash64("id"), state, learn)
+    assert (averaged == 2 * state + 15).all()

@@ -66,5 +66,15 @@ def test_a_truncated_shard_is_noticed(spark, word_tokenizer, tmp_path):
         written.documents().collect()
 
 
+def test_files_left_by_a_lost_executor_are_never_read(spark, word_tokenizer, tmp_path, encode):
+    # A made-up, cut-off attempt at the first shard.
+    for ending in ("bin", "idx", "docs"):
+        (tmp_path / f"shard-000000-lost.{ending}").write_bytes(b"cut")
+    docs = documents(spark, [(1, "some text")])
+    written = write_token_files(docs, str(tmp_path), word_tokenizer, 1)
+    ids = np.array([*encode("some text"), 1], "<u4")
+    assert_rows(written.documents(), [(1, 0, len(ids), zlib.crc32(ids))])
+
+
 def test_no_documents_give_no_shards(no_docs, word_tokenizer, tmp_path):
     assert write_token_files(no_docs, str(tmp_path), word_tokenizer, 1).documents().isEmpty()
