@@ -6,7 +6,7 @@ corpus means more shards and never a larger task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,15 +50,15 @@ class EncodedCorpus:
     n_ids: int
 
     @classmethod
-    def of(cls, docs: DataFrame, tokenizer: str) -> "EncodedCorpus":
-        """Encode once and store, for all the passes that follow."""
+    def of(cls, docs: DataFrame, tokenizer: str, beside: Sequence[Column] = ()) -> "EncodedCorpus":
+        """Encode once and store, for all the passes that follow; ``beside`` shares the scan."""
         encoder = SharedEncoder(docs.sparkSession, tokenizer)
 
         def pack(texts: pa.Array) -> pa.Array:
             ids, offsets = encoder.get().encode(pc.ascii_lower(texts))
             return cut_buffer(ids, offsets * ids.itemsize, pa.binary())
 
-        rows = docs.select(*document_key(), of_text(pack, "binary").alias("ids"))
+        rows = docs.select(*document_key(), of_text(pack, "binary").alias("ids"), *beside)
         return cls(materialize(rows), encoder.n_ids)
 
     def where(self, condition: Column) -> "EncodedCorpus":
@@ -128,7 +128,8 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     """``doc_id, text_hash, n_subwords, score``: the log10 probability of each whole text.
 
     The end counts as a subword, so an empty text scores the probability of ending at once. The
-    broadcast model's size is fixed by its shape and the tokenizer.
+    broadcast model's size is fixed by its shape and the tokenizer. Columns stored beside the ids
+    are passed through.
     """
     arrays = model.parameters, model.classes, model.log_shares
     shared = corpus.rows.sparkSession.sparkContext.broadcast(arrays)
@@ -141,7 +142,7 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
         return pa.array(np.concatenate(runs))
 
     n_subwords = F.expr(f"length(ids) DIV {np.dtype(id_type(n_ids)).itemsize} + 1")
-    return corpus.rows.select(*KEY, n_subwords.alias("n_subwords"), score("ids").alias("score"))
+    return corpus.rows.withColumns({"n_subwords": n_subwords, "score": score("ids")}).drop("ids")
 
 
 def _learn(
@@ -188,7 +189,7 @@ def train_language_model(corpus: EncodedCorpus, training: Training = Training())
     round_of = F.pmod(F.xxhash64(*KEY, F.lit(training.seed)), training.rounds)
     for round_no in range(training.rounds):
         parameters = averaged_round(
-            corpus.rows.where(round_of == round_no),
+            corpus.rows.select(*KEY, "ids").where(round_of == round_no),
             max(n_shards, training.min_shards),
             F.xxhash64(*KEY, F.lit(training.seed), F.lit(round_no)),
             parameters,

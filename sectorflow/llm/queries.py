@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.llm import mixing, quality, sharding
 from sectorflow.llm.batches import over_all_cores
-from sectorflow.llm.corpus import KEY, doc_id, in_fold, same_key
+from sectorflow.llm.corpus import doc_id, in_fold
 from sectorflow.llm.decontamination import find_contamination
 from sectorflow.llm.language_model import EncodedCorpus, score_corpus, train_language_model
 from sectorflow.llm.simhash import near_duplicate_groups
@@ -17,7 +17,6 @@ from sectorflow.llm.subwords import tokenizer_path
 from sectorflow.llm.token_files import TokenFiles, write_token_files
 from sectorflow.llm.toxicity import train_toxicity
 from sectorflow.llm.unigrams import UnigramModel
-from sectorflow.operators.join_sides import shuffled
 from sectorflow.sources.scratch import new_folder
 from sectorflow.sources.tables import store
 
@@ -91,12 +90,10 @@ def language_model_scores(
     """
     docs, held_out = _documents(spark, data_dir), in_fold(LANGUAGE_MODEL_FOLD)
     unigrams = UnigramModel.fit(docs.where(~held_out))
-    base = unigrams.score(docs)
-    corpus = EncodedCorpus.of(docs, tokenizer_path(MODEL_TOKENIZER, tokenizer_dir))
+    tokenizer = tokenizer_path(MODEL_TOKENIZER, tokenizer_dir)
+    corpus = EncodedCorpus.of(docs, tokenizer, beside=unigrams.frequent_part())
     model = train_language_model(corpus.where(~held_out))
-    scores = score_corpus(corpus, model).dropDuplicates(list(KEY))
-    both = base.join(shuffled(scores), same_key(base, scores)).drop(scores.doc_id)
-    return both.select(
+    return unigrams.with_rare_part(score_corpus(corpus, model)).select(
         *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
         F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens"),
         *("base_score", "score", "n_subwords"),

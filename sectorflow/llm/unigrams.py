@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.llm.batches import as_lists, of_text, text_slices
-from sectorflow.llm.corpus import KEY, document_key, whole_text
+from sectorflow.llm.corpus import document_key, whole_text
 from sectorflow.llm.words import Words, split_words
 from sectorflow.operators.join_sides import shuffled
 from sectorflow.sources.scratch import materialize
@@ -84,7 +84,16 @@ class UnigramModel:
 
     def score(self, docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
         """``doc_id, text_hash, n_tokens, n_known, base_score``, the last a log10 probability."""
-        frequent = docs.sparkSession.sparkContext.broadcast(self._frequent(max_broadcast_words))
+        begun = docs.select(*document_key(), *self.frequent_part(max_broadcast_words))
+        return self.with_rare_part(materialize(begun))
+
+    def frequent_part(self, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> list[Column]:
+        """Columns that score the frequent words of ``text`` and list the others.
+
+        A job that scans the texts anyway can store them with its own, for :meth:`with_rare_part`.
+        """
+        context = self.counts.sparkSession.sparkContext
+        frequent = context.broadcast(self._frequent(max_broadcast_words))
 
         def look_up(texts: pa.Array) -> pa.Array:
             words = Words(pc.ascii_lower(texts))
@@ -93,25 +102,22 @@ class UnigramModel:
             counts[codes.drop_null().to_numpy()] = frequent.value["n"].filter(codes.is_valid())
             gains = np.log10(1 + counts / SMOOTHING)[words.codes]
             others = np.flatnonzero((counts == 0)[words.codes])
-            rare = words.vocabulary.take(words.codes[others])
+            rare_offsets = np.searchsorted(others, words.offsets)
             columns = {
                 "n_words": words.counts,
                 "gain": np.bincount(words.owners, gains, len(texts)).astype(float),
-                "rare": as_lists(rare, np.searchsorted(others, words.offsets)),
+                "n_rare": np.diff(rare_offsets),
+                "rare": as_lists(words.vocabulary.take(words.codes[others]), rare_offsets),
             }
             return pa.record_batch(columns).to_struct_array()
 
         # A token's gain is its log10 probability less that of an unknown token.
-        found = of_text(look_up, "n_words bigint, gain double, rare array<string>")
-        rows = materialize(
-            docs.select(*document_key(), found.alias("found")).selectExpr(
-                *KEY,
-                "found.*",
-                "size(found.rare) AS n_rare",
-                "monotonically_increasing_id() AS row",
-            )
-        )
-        frequent.destroy()
+        found = of_text(look_up, "n_words bigint, gain double, n_rare bigint, rare array<string>")
+        return [found.alias("found"), F.monotonically_increasing_id().alias("row")]
+
+    def with_rare_part(self, begun: DataFrame) -> DataFrame:
+        """Turn a stored :meth:`frequent_part` into ``n_tokens, n_known, base_score``."""
+        carried, rows = begun.drop("found", "row").columns, begun.select("*", "found.*")
         of_rare = (
             rows.select("row", F.explode("rare").alias("word"))
             .join(shuffled(self.counts), "word")
@@ -126,6 +132,5 @@ class UnigramModel:
         n_tokens = F.col("n_words") + 1
         n_known = F.expr("n_words - n_rare + coalesce(n_rare_known, 0)") + int(self.n_ends > 0)
         score = n_tokens * unknown + F.expr("gain + coalesce(rare_gain, 0)") + end_gain
-        return rows.drop("rare").join(shuffled(of_rare), "row", "left").select(
-            *KEY, n_tokens.alias("n_tokens"), n_known.alias("n_known"), score.alias("base_score")
-        )
+        results = n_tokens.alias("n_tokens"), n_known.alias("n_known"), score.alias("base_score")
+        return rows.join(shuffled(of_rare), "row", "left").select(*carried, *results)
