@@ -29,6 +29,19 @@ def text_slices(
             yield batch[run]
 
 
+def gathered(arrays: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
+    """Consecutive arrays joined; each result exceeds ``limit`` bytes by no more than its last."""
+    parts, n_bytes = [], 0
+    for array in arrays:
+        parts.append(array)
+        n_bytes += array.nbytes
+        if n_bytes > limit:
+            yield pa.concat_arrays(parts)
+            parts, n_bytes = [], 0
+    if parts:
+        yield pa.concat_arrays(parts)
+
+
 def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from whole texts, a bounded slice of them at a time."""
 

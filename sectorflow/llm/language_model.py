@@ -2,7 +2,8 @@
 
 Training makes one pass over every id of every training document. The documents are dealt to a few
 rounds, and within a round to shards of a bounded size whose results are averaged, so a larger
-corpus means more shards and never a larger task.
+corpus means more shards and never a larger task. Only rows equal in both id and text must share a
+shard. One that they overfill is learned from a part at a time, so its memory stays bounded too.
 """
 
 import math
@@ -18,7 +19,14 @@ from pyspark.sql import functions as F
 
 from sectorflow.llm.attention import Network, Shape, Windows
 from sectorflow.llm.averaging import averaged_round
-from sectorflow.llm.batches import SLICE_BYTES, bounded_runs, cut_buffer, of_text, utf8_buffer
+from sectorflow.llm.batches import (
+    SLICE_BYTES,
+    bounded_runs,
+    cut_buffer,
+    gathered,
+    of_text,
+    utf8_buffer,
+)
 from sectorflow.llm.corpus import KEY, document_key
 from sectorflow.llm.subwords import SharedEncoder, id_type
 from sectorflow.sources.scratch import materialize
@@ -151,11 +159,11 @@ def _learn(
     shares: np.ndarray,
     round_no: int,
     parameters: np.ndarray,
-    batches: Iterator[pa.RecordBatch],
+    packed: pa.Array,
 ) -> None:
-    """One shuffled pass over a shard: Adam for the matrices, plain steps for the embeddings."""
+    """One shuffled pass over documents: Adam for the matrices, plain steps for the embeddings."""
     shape, n_ids = training.shape, len(classes) - 1
-    data, offsets = utf8_buffer(pa.concat_arrays([batch["ids"] for batch in batches]))
+    data, offsets = utf8_buffer(packed)
     ids = data.view(id_type(n_ids))
     windows = Windows(ids, offsets // ids.itemsize, n_ids, shape)
     order = np.random.default_rng([training.seed, round_no]).permutation(len(windows))
@@ -184,6 +192,11 @@ def train_language_model(corpus: EncodedCorpus, training: Training = Training())
     class_shares = np.bincount(classes, shares)
     class_logits = np.log(class_shares * shape.n_classes)
     parameters = Network.initial(shape, len(counts), class_logits, training.seed)
+    part_bytes = 2 * training.shard_ids * np.dtype(id_type(corpus.n_ids)).itemsize
+
+    def learn_shard(round_no: int, state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        for packed in gathered((batch["ids"] for batch in batches), part_bytes):
+            _learn(training, classes, shares, round_no, state, packed)
 
     n_shards = math.ceil(counts.sum() / training.rounds / training.shard_ids)
     round_of = F.pmod(F.xxhash64(*KEY, F.lit(training.seed)), training.rounds)
@@ -193,6 +206,6 @@ def train_language_model(corpus: EncodedCorpus, training: Training = Training())
             max(n_shards, training.min_shards),
             F.xxhash64(*KEY, F.lit(training.seed), F.lit(round_no)),
             parameters,
-            partial(_learn, training, classes, shares, round_no),
+            partial(learn_shard, round_no),
         )
     return LanguageModel(shape, parameters, classes, np.log(shares / class_shares[classes]))

@@ -4,9 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sectorflow.llm.attention import Network, Shape, Windows
+from sectorflow.llm.batches import gathered
 from sectorflow.llm.language_model import (
     EncodedCorpus,
     LanguageModel,
@@ -91,6 +94,25 @@ def test_training_beats_id_frequencies_on_unseen_text_whatever_the_layout(spark,
     assert (train_language_model(dealt_anew, training).parameters == trained.parameters).all()
 
 
+def test_parts_of_a_shard_are_bounded_and_lose_nothing():
+    arrays = [pa.array(range(start, start + 10)) for start in range(0, 70, 10)]
+    parts = list(gathered(arrays, limit=20 * 8))
+    assert [len(part) for part in parts] == [30, 30, 10]
+    assert pa.concat_arrays(parts).to_pylist() == list(range(70))
+    assert not list(gathered([], limit=1))
+
+
+def test_a_shard_overfilled_by_one_repeated_row_is_learned_in_parts(spark, byte_tokenizer):
+    text = prose("repeated", 12)
+    copies = spark.range(25_000).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    corpus = EncodedCorpus.of(copies, byte_tokenizer)
+    trained = train_language_model(corpus, Training(rounds=1, shard_ids=50_000))
+    backwards = " ".join(reversed(text.split()))
+    probes = EncodedCorpus.of(documents(spark, enumerate([text, backwards])), byte_tokenizer)
+    scores = dict(as_tuples(score_corpus(probes, trained).select("doc_id", "score")))
+    assert scores[0] > scores[1] + 5
+
+
 @pytest.mark.parametrize("max_broadcast_words", [0, 500, 10**6])
 def test_unigram_scores_do_not_depend_on_what_is_broadcast(odd_docs, max_broadcast_words):
     tokens = [[*words_of(lower_ascii(text)), None] for _, text, _ in ODD_ROWS]
