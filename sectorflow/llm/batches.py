@@ -42,10 +42,17 @@ def gathered(arrays: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts)
 
 
+def release_freed_memory() -> None:
+    """Hand back what Arrow and numpy have freed; neither allocator can reuse the other's."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from whole texts, a bounded slice of them at a time."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
+        release_freed_memory()
         runs = bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         return pa.concat_arrays([compute(texts[run]) for run in runs])
 

@@ -20,7 +20,14 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from sectorflow.errors import RefusedInput
-from sectorflow.llm.batches import bounded_runs, cut_buffer, offsets_of, run_positions, utf8_buffer
+from sectorflow.llm.batches import (
+    bounded_runs,
+    cut_buffer,
+    offsets_of,
+    release_freed_memory,
+    run_positions,
+    utf8_buffer,
+)
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The pre-token pattern of byte-level BPE, which rank files do not carry themselves.
@@ -161,7 +168,6 @@ class SharedEncoder:
         held = self._shared.value
         if "encoder" not in held:
             # A reused worker's allocators still hold what the encoder of an earlier job freed.
-            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-                pool.release_unused()
+            release_freed_memory()
             held["encoder"] = Encoder(held["content"])
         return held["encoder"]
