@@ -7,6 +7,7 @@ class, and the id's share of its class comes from corpus counts.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from sectorflow.llm.batches import offsets_of, run_positions
 
-MAX_LOGIT = 30
+# A logit further below the greatest counts as this far, so that no probability is 0.
+MAX_GAP = 30
 
 
 @dataclass(frozen=True)
@@ -60,16 +62,17 @@ class Windows:
         return rows[:, :-1].astype(np.intp), rows[:, -self._stride :].astype(np.intp), is_real
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """``exp`` in place, as a second-order series at ``x / 256`` squared eight times.
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """In place, ``exp`` of each logit less the greatest of its column.
 
-    Numpy's own is several times slower on processors for which it is not vectorised. The result
-    is positive and is always normalised, so probabilities sum to 1 whatever its small error.
+    It is a second-order series at ``x / 256`` squared eight times, as numpy's own is several times
+    slower on processors for which it is not vectorised. The result is positive and is always
+    normalised, so probabilities sum to 1 whatever its small error.
     """
-    np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
-    logits *= 0.5**0.5 / 256
-    logits += 0.5**0.5
+    logits -= logits.max(axis=0) - 256
+    np.clip(logits, 256 - MAX_GAP, 256, out=logits)
     np.square(logits, out=logits)
+    logits *= 0.5 / 256**2
     logits += 0.5
     for _ in range(8):
         np.square(logits, out=logits)
@@ -81,7 +84,21 @@ def _cells_of(classes: np.ndarray) -> np.ndarray:
     return classes.ravel() * classes.size + np.arange(classes.size)
 
 
+def _by_window(table: np.ndarray, n_windows: int) -> np.ndarray:
+    """A view of a table with a column for each target, as one matrix for each window."""
+    return table.reshape(len(table), n_windows, -1).swapaxes(0, 1)
+
+
+def _window_products(matrices: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each window's matrix times that window's columns of the table."""
+    product = np.empty((matrices.shape[1], table.shape[1]), table.dtype)
+    np.matmul(matrices, _by_window(table, len(matrices)), out=_by_window(product, len(matrices)))
+    return product
+
+
 class _Pass(NamedTuple):
+    """All but ``context`` have a column for each target, so that numpy works along long rows."""
+
     context: np.ndarray
     own: np.ndarray
     queries: np.ndarray
@@ -102,7 +119,7 @@ class Network:
         self.query, self.value = query.reshape(-1, width), value.reshape(-1, width)
         self.output, self.class_bias = output.reshape(-1, width), bias
         self.position_bias, self.embeddings = position, embeddings.reshape(-1, width)
-        distances = shape.overlap + np.arange(shape.stride)[:, None] - np.arange(window)
+        distances = shape.overlap + np.arange(shape.stride) - np.arange(window)[:, None]
         self._is_visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
     @staticmethod
@@ -120,20 +137,22 @@ class Network:
         return np.concatenate(parts).astype(np.float32)
 
     def _forward(self, inputs: np.ndarray) -> _Pass:
-        width = self.shape.width
         context = self.embeddings.take(inputs, axis=0)
-        own = context[:, self.shape.overlap :].reshape(-1, width)
-        queries = (own @ self.query).reshape(len(inputs), -1, width)
-        attention = _exponentiate(queries @ context.mT)
-        attention *= np.exp(self.position_bias)[self._distances] * self._is_visible
-        by_query = attention.reshape(len(own), -1)
-        by_query *= (1 / (by_query @ np.ones_like(self.position_bias)))[:, None]
-        attended = (attention @ context).reshape(-1, width)
-        hidden = attended @ self.value
+        own = context[:, self.shape.overlap :].reshape(-1, self.shape.width).T.copy()
+        queries = self.query.T @ own
+        of_window = np.where(self._is_visible, self.position_bias[self._distances], -np.inf)
+        biases = np.tile(of_window, len(inputs))
+        scores = _window_products(context, queries)
+        scores += biases
+        attention = _odds(scores)
+        attention *= np.isfinite(biases)
+        attention *= 1 / attention.sum(axis=0)
+        attended = _window_products(context.mT, attention)
+        hidden = self.value.T @ attended
         hidden += own
-        logits = self.output @ hidden.T
+        logits = self.output @ hidden
         logits += self.class_bias[:, None]
-        return _Pass(context, own, queries, attention, attended, hidden, _exponentiate(logits))
+        return _Pass(context, own, queries, attention, attended, hidden, _odds(logits))
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """For a batch of windows, the natural logarithm of each target class's probability."""
@@ -148,23 +167,25 @@ class Network:
         counts = is_real.ravel().astype(seen.odds.dtype)
         d_logits = np.multiply(seen.odds, counts / seen.odds.sum(axis=0), out=seen.odds)
         np.subtract.at(d_logits.reshape(-1), _cells_of(classes), counts)
-        d_hidden = d_logits.T @ self.output
-        d_attended = (d_hidden @ self.value.T).reshape(seen.queries.shape)
-        d_scores = d_attended @ seen.context.mT
-        expected = np.einsum("nw,nw->n", d_attended.reshape(d_hidden.shape), seen.attended)
-        d_scores -= expected.reshape(len(inputs), -1, 1)
+        d_hidden = self.output.T @ d_logits
+        d_attended = self.value @ d_hidden
+        d_scores = _window_products(seen.context, d_attended)
+        d_scores -= np.einsum("wt,wt->t", d_attended, seen.attended)
         d_scores *= seen.attention
-        d_queries = (d_scores @ seen.context).reshape(d_hidden.shape)
-        d_context = seen.attention.mT @ d_attended
-        d_context += d_scores.mT @ seen.queries
-        d_own = d_queries @ self.query.T
+        d_queries = _window_products(seen.context.mT, d_scores)
+        d_own = self.query @ d_queries
         d_own += d_hidden
-        d_context[:, self.shape.overlap :] += d_own.reshape(seen.queries.shape)
+
+        windows = partial(_by_window, n_windows=len(inputs))
+        d_context = windows(seen.attention) @ windows(d_attended).mT
+        d_context += windows(d_scores) @ windows(seen.queries).mT
+        d_context[:, self.shape.overlap :] += windows(d_own).mT
+        d_biases = np.ones(len(inputs), d_scores.dtype) @ windows(d_scores).swapaxes(0, 1)
         d_dense = [
-            seen.own.T @ d_queries,
-            seen.attended.T @ d_hidden,
-            d_logits @ seen.hidden,
-            d_logits.sum(axis=1),
-            np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel()),
+            seen.own @ d_queries.T,
+            seen.attended @ d_hidden.T,
+            d_logits @ seen.hidden.T,
+            d_logits @ np.ones_like(counts),
+            np.bincount(self._distances.ravel(), d_biases.ravel()),
         ]
         return np.concatenate([part.ravel() for part in d_dense]), d_context

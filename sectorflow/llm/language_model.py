@@ -161,13 +161,13 @@ def _learn(
     parameters: np.ndarray,
     packed: pa.Array,
 ) -> None:
-    """One shuffled pass over documents: Adam for the matrices, plain steps for the embeddings."""
+    """One shuffled pass over documents: Adam for the matrices, clipped steps for embeddings."""
     shape, n_ids = training.shape, len(classes) - 1
     data, offsets = utf8_buffer(packed)
     ids = data.view(id_type(n_ids))
     windows = Windows(ids, offsets // ids.itemsize, n_ids, shape)
     order = np.random.default_rng([training.seed, round_no]).permutation(len(windows))
-    network, columns = Network(shape, parameters), np.arange(shape.width)
+    network = Network(shape, parameters)
     # An id that fills much of every batch takes smaller steps, as it would under Adagrad.
     per_batch = shares * WINDOWS_PER_BATCH * shape.stride
     id_rates = (training.embedding_rate / np.sqrt(1 + per_batch)).astype(np.float32)
@@ -179,9 +179,11 @@ def _learn(
         mean, square = 0.9 * mean + 0.1 * d_dense, 0.99 * square + 0.01 * d_dense**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         network.dense -= left * training.dense_rate * direction
-        d_context *= (-left * id_rates[inputs])[..., None]
-        cells = (inputs * shape.width)[..., None] + columns
-        np.add.at(network.embeddings.reshape(-1), cells.ravel(), d_context.ravel())
+        # Copies of a text make the network very sure of itself, and its errors then very steep.
+        steepness = max(1, math.sqrt(np.vdot(d_context, d_context) / inputs.size))
+        rates = -left / steepness * id_rates.take(inputs.ravel())
+        for column, d_column in zip(network.embeddings.T, d_context.reshape(-1, shape.width).T):
+            np.add.at(column, inputs.ravel(), rates * d_column)
 
 
 def train_language_model(corpus: EncodedCorpus, training: Training = Training()) -> LanguageModel:

@@ -113,6 +113,25 @@ def test_a_shard_overfilled_by_one_repeated_row_is_learned_in_parts(spark, byte_
     assert scores[0] > scores[1] + 5
 
 
+def test_a_large_group_of_copies_does_not_make_training_diverge(spark, byte_tokenizer):
+    copied = prose("copied", 200)
+    rows = [(number, prose(number, 50) if number % 3 else copied) for number in range(9000)]
+    corpus = EncodedCorpus.of(documents(spark, rows), byte_tokenizer)
+    trained = train_language_model(corpus, Training(rounds=2, min_shards=1))
+    counts = corpus.id_counts()
+    by_frequency = counts @ np.log10((counts + 0.5) / (counts + 0.5).sum())
+    (total,) = score_corpus(corpus, trained).agg(F.sum("score")).first()
+    assert by_frequency < total < 0
+
+
+def test_very_large_logits_keep_their_order_and_hide_the_future(model):
+    network = Network(SHAPE, model.parameters * 20)
+    inputs = np.array([[0, 1, 2, 3, 4, 0], [0, 1, 2, 3, 1, 2]])
+    by_class = np.array([network.log_probabilities(inputs, np.full((2, 4), n)) for n in range(3)])
+    assert np.exp(by_class).max(axis=0) == pytest.approx(1, abs=1e-3)
+    assert by_class[:, 0, :2] == pytest.approx(by_class[:, 1, :2])
+
+
 @pytest.mark.parametrize("max_broadcast_words", [0, 500, 10**6])
 def test_unigram_scores_do_not_depend_on_what_is_broadcast(odd_docs, max_broadcast_words):
     tokens = [[*words_of(lower_ascii(text)), None] for _, text, _ in ODD_ROWS]
