@@ -150,16 +150,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     """Fit on the documents that ``labels`` (``doc_id, toxic``) marks 0 or 1; only texts are inputs.
 
     Other marks and null ids are ignored. An id marked both ways is toxic, and one with several
-    texts gives its greatest. Without examples every text scores 0.5.
+    texts gives its greatest. Copies of a text are one example, toxic if half of them are, or their
+    neutral words would pass for evidence. Without examples every text scores 0.5.
     """
     marks = labels.select(doc_id(), F.col("toxic").cast("double").alias("label"))
     usable = marks.where("doc_id IS NOT NULL AND label IN (0, 1)")
     by_id = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
     sample = by_id.orderBy(F.xxhash64("doc_id")).limit(ftrl.max_examples)
     labelled = docs.select(doc_id(), "text").join(F.broadcast(sample), "doc_id")
-    examples = materialize(
-        labelled.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
-    )
+    texts = labelled.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
+    majority = F.round(F.avg("label")).alias("label")
+    examples = materialize(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), majority))
     n_shards = max(math.ceil(examples.count() / ftrl.shard_examples), 1)
     state = np.zeros(2 * N_FEATURES, np.float32)
     counts = n_shards * averaged_round(examples, n_shards, F.xxhash64("doc_id"), state, _count)

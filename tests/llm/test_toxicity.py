@@ -55,6 +55,14 @@ def test_the_sample_is_the_same_whatever_the_layout(examples):
     assert first.weights.tolist() == second.weights.tolist()
 
 
+def test_copies_of_a_text_are_one_example_with_their_commoner_label(spark, examples):
+    _, text, toxic = example(0)
+    rows = [(number, text, toxic if number % 10 else 1 - toxic) for number in range(2000, 2700)]
+    with_copies = examples.union(table(spark, "doc_id bigint, text string, toxic int", rows))
+    plain, copied = (train_toxicity(docs, docs, Ftrl(rounds=1)) for docs in (examples, with_copies))
+    assert copied.weights.tolist() == plain.weights.tolist()
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     labels = [(1, 0), (2, None), (3, 7), (None, 1), (4, 1), (4, 0), (5, 0), (2**63 - 1, 0), (99, 1)]
     model = train_toxicity(odd_docs, table(spark, LABELS, labels), Ftrl(l1=0.1))
