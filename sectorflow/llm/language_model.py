@@ -167,7 +167,8 @@ def _learn(
     ids = data.view(id_type(n_ids))
     windows = Windows(ids, offsets // ids.itemsize, n_ids, shape)
     order = np.random.default_rng([training.seed, round_no]).permutation(len(windows))
-    network = Network(shape, parameters)
+    # ``add.at`` leaves its fast path unless types are identical, and an unpickled one is a copy.
+    network = Network(shape, parameters.view(np.float32))
     # An id that fills much of every batch takes smaller steps, as it would under Adagrad.
     per_batch = shares * WINDOWS_PER_BATCH * shape.stride
     id_rates = (training.embedding_rate / np.sqrt(1 + per_batch)).astype(np.float32)
