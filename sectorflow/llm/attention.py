@@ -1,9 +1,10 @@
-"""A one-layer causal self-attention network in numpy, with its gradients.
+"""A one-block causal self-attention network in numpy, with its gradients.
 
+Attention is followed by a layer-normalised feed-forward layer, and each has a residual path.
 One head needs no separate key and output projections, since they fold into the query and value
-matrices. Positions enter as a learned bias for each distance. The output is factored as in
-Goodman, "Classes for Fast Maximum Entropy Training" (2001): the network predicts the next id's
-class, and the id's share of its class comes from corpus counts.
+matrices, as the normalisation's gain and bias fold into the layer after it. Positions enter as a
+learned bias for each distance. The output is a hierarchical softmax over the whole vocabulary:
+from the context, the network predicts the next id's class and every turn from there to the id.
 """
 
 from dataclasses import dataclass
@@ -14,22 +15,25 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from sectorflow.llm.batches import offsets_of, run_positions
+from sectorflow.llm.id_trees import NO_TURNS, Turns
 
 # A logit further below the greatest counts as this far, so that no probability is 0.
 MAX_GAP = 30
+MIN_VARIANCE = 1e-2
 
 
 @dataclass(frozen=True)
 class Shape:
     """A window predicts ``stride`` ids, and also sees the ``overlap`` ids before them.
 
-    The defaults are small enough to train on a whole corpus at about a microsecond for each id.
+    The defaults are small enough to train on a whole corpus at a few microseconds for each id.
     """
 
     width: int = 8
     stride: int = 12
     overlap: int = 4
     n_classes: int = 24
+    inner_width: int = 16
 
 
 class Windows:
@@ -96,6 +100,12 @@ def _window_products(matrices: np.ndarray, table: np.ndarray) -> np.ndarray:
     return product
 
 
+def add_rows(table: np.ndarray, numbers: np.ndarray, columns: np.ndarray) -> None:
+    """Add each of ``columns`` to the table's row of that number, which may be named repeatedly."""
+    for column, added in zip(table.T, columns):
+        np.add.at(column, numbers, added)
+
+
 class _Pass(NamedTuple):
     """All but ``context`` have a column for each target, so that numpy works along long rows."""
 
@@ -104,35 +114,45 @@ class _Pass(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
+    scale: np.ndarray
+    normed: np.ndarray
+    inner: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
 
 
 class Network:
-    """Named views of one flat vector of parameters, the embeddings last."""
+    """Named views of one flat vector of parameters: ``dense``, then a row per id and per fork."""
 
     def __init__(self, shape: Shape, parameters: np.ndarray):
-        width, window = shape.width, shape.overlap + shape.stride
-        sizes = [width * width, width * width, shape.n_classes * width, shape.n_classes, window]
-        query, value, output, bias, position, embeddings = np.split(parameters, np.cumsum(sizes))
+        width, window, inner = shape.width, shape.overlap + shape.stride, shape.inner_width
+        sizes = [width * n_rows for n_rows in (width, width, inner, inner, shape.n_classes)]
+        sizes += [inner, shape.n_classes, window]
+        *dense, rows = np.split(parameters, np.cumsum(sizes))
+        *matrices, self.inner_bias, self.class_bias, self.position_bias = dense
         self.shape, self.dense = shape, parameters[: sum(sizes)]
-        self.query, self.value = query.reshape(-1, width), value.reshape(-1, width)
-        self.output, self.class_bias = output.reshape(-1, width), bias
-        self.position_bias, self.embeddings = position, embeddings.reshape(-1, width)
+        self.query, self.value, self.widen, self.narrow, self.output, rows = (
+            part.reshape(-1, width) for part in (*matrices, rows)
+        )
+        self.embeddings, self.forks = np.split(rows, [(len(rows) + shape.n_classes) // 2])
         distances = shape.overlap + np.arange(shape.stride) - np.arange(window)[:, None]
         self._is_visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
     @staticmethod
     def initial(shape: Shape, n_ids: int, class_logits: np.ndarray, seed: int) -> np.ndarray:
-        """Parameters that predict the given class frequencies, whatever the context."""
+        """Parameters that predict these class frequencies and the priors, whatever the context."""
         random, width = np.random.default_rng(seed), shape.width
         parts = [
             random.normal(0, 0.1 / width**0.5, width * width),
             random.normal(0, 1 / width**0.5, width * width),
+            random.normal(0, 1 / width**0.5, shape.inner_width * width),
+            np.zeros(shape.inner_width * width),
             np.zeros(shape.n_classes * width),
+            np.zeros(shape.inner_width),
             class_logits,
             -np.log1p(np.arange(shape.overlap + shape.stride)),
             random.normal(0, 0.1, n_ids * width),
+            np.zeros((n_ids - shape.n_classes) * width),
         ]
         return np.concatenate(parts).astype(np.float32)
 
@@ -150,31 +170,66 @@ class Network:
         attended = _window_products(context.mT, attention)
         hidden = self.value.T @ attended
         hidden += own
+        normed = hidden - hidden.sum(axis=0) / len(hidden)
+        scale = 1 / np.sqrt(np.einsum("wt,wt->t", normed, normed) / len(normed) + MIN_VARIANCE)
+        normed *= scale
+        inner = self.widen @ normed
+        inner += self.inner_bias[:, None]
+        inner.clip(0, np.inf, out=inner)
+        hidden += self.narrow.T @ inner
         logits = self.output @ hidden
         logits += self.class_bias[:, None]
-        return _Pass(context, own, queries, attention, attended, hidden, _odds(logits))
-
-    def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """For a batch of windows, the natural logarithm of each target class's probability."""
-        odds = self._forward(inputs).odds
-        return np.log(odds.take(_cells_of(classes)) / odds.sum(axis=0)).reshape(classes.shape)
+        odds = _odds(logits)
+        return _Pass(context, own, queries, attention, attended, scale, normed, inner, hidden, odds)
+
+    def _margins(self, hidden: np.ndarray, turns: Turns) -> tuple[np.ndarray, ...]:
+        """For each turn, the log odds of the side taken, and the two rows that give them."""
+        states = hidden.T.take(turns.places, axis=0)
+        vectors = self.forks.take(turns.forks, axis=0)
+        margins = (states * vectors) @ np.ones(len(hidden), hidden.dtype)
+        margins += turns.priors
+        margins *= turns.sides
+        return margins.clip(-MAX_GAP, MAX_GAP, out=margins), states, vectors
+
+    def log_probabilities(
+        self, inputs: np.ndarray, classes: np.ndarray, turns: Turns = NO_TURNS
+    ) -> np.ndarray:
+        """For a batch of windows, the natural log probability of each target's class and turns."""
+        seen = self._forward(inputs)
+        of_class = np.log(seen.odds.take(_cells_of(classes)) / seen.odds.sum(axis=0))
+        margins, _, _ = self._margins(seen.hidden, turns)
+        of_turns = -np.bincount(turns.places, np.log(1 + np.exp(-margins)), classes.size)
+        return (of_class + of_turns).reshape(classes.shape)
 
     def gradients(
-        self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Of the summed loss: by ``dense``, and by the embedding at each place of ``inputs``."""
+        self, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray, turns: Turns
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the summed loss: by ``dense``, each input's embedding, and each turn's fork."""
         seen = self._forward(inputs)
         counts = is_real.ravel().astype(seen.odds.dtype)
         d_logits = np.multiply(seen.odds, counts / seen.odds.sum(axis=0), out=seen.odds)
         np.subtract.at(d_logits.reshape(-1), _cells_of(classes), counts)
         d_hidden = self.output.T @ d_logits
-        d_attended = self.value @ d_hidden
+        margins, states, vectors = self._margins(seen.hidden, turns)
+        d_turns = turns.sides * counts.take(turns.places) / (-1 - np.exp(margins))
+        add_rows(d_hidden.T, turns.places, np.multiply(vectors.T, d_turns, order="C"))
+        d_forks = np.multiply(states.T, d_turns, order="C").T
+
+        d_inner = self.narrow @ d_hidden
+        d_inner *= seen.inner > 0
+        d_mixed = self.widen.T @ d_inner
+        d_mixed -= d_mixed.sum(axis=0) / len(d_mixed)
+        d_mixed -= seen.normed * (np.einsum("wt,wt->t", d_mixed, seen.normed) / len(d_mixed))
+        d_mixed *= seen.scale
+        d_mixed += d_hidden
+
+        d_attended = self.value @ d_mixed
         d_scores = _window_products(seen.context, d_attended)
         d_scores -= np.einsum("wt,wt->t", d_attended, seen.attended)
         d_scores *= seen.attention
         d_queries = _window_products(seen.context.mT, d_scores)
         d_own = self.query @ d_queries
-        d_own += d_hidden
+        d_own += d_mixed
 
         windows = partial(_by_window, n_windows=len(inputs))
         d_context = windows(seen.attention) @ windows(d_attended).mT
@@ -183,9 +238,12 @@ class Network:
         d_biases = np.ones(len(inputs), d_scores.dtype) @ windows(d_scores).swapaxes(0, 1)
         d_dense = [
             seen.own @ d_queries.T,
-            seen.attended @ d_hidden.T,
+            seen.attended @ d_mixed.T,
+            d_inner @ seen.normed.T,
+            seen.inner @ d_hidden.T,
             d_logits @ seen.hidden.T,
+            d_inner @ np.ones_like(counts),
             d_logits @ np.ones_like(counts),
             np.bincount(self._distances.ravel(), d_biases.ravel()),
         ]
-        return np.concatenate([part.ravel() for part in d_dense]), d_context
+        return np.concatenate([part.ravel() for part in d_dense]), d_context, d_forks

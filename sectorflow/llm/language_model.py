@@ -8,8 +8,8 @@ shard. One that they overfill is learned from a part at a time, so its memory st
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.llm.attention import Network, Shape, Windows
+from sectorflow.llm.attention import Network, Shape, Windows, add_rows
 from sectorflow.llm.averaging import averaged_round
 from sectorflow.llm.batches import (
     SLICE_BYTES,
@@ -28,6 +28,7 @@ from sectorflow.llm.batches import (
     utf8_buffer,
 )
 from sectorflow.llm.corpus import KEY, document_key
+from sectorflow.llm.id_trees import IdTrees
 from sectorflow.llm.subwords import SharedEncoder, id_type
 from sectorflow.sources.scratch import materialize
 
@@ -48,6 +49,7 @@ class Training:
     dense_rate: float = 0.02
     embedding_rate: float = 0.2
     seed: int = 0
+    fork_rate: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -112,13 +114,21 @@ def _frequency_classes(shares: np.ndarray, n_classes: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network, and for each id (the end last) its class and its log share of that class."""
+    """A network, and for each id (the end last) its class and its log share of that class.
+
+    The shares only shape the trees and give the odds from which the network starts.
+    """
 
     shape: Shape
     parameters: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
 
+    @cached_property
+    def trees(self) -> IdTrees:
+        """The ways from classes to ids, built once in each process that holds the model."""
+        return IdTrees.of(self.classes, self.log_shares)
+
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each document's ids and its end."""
         network = Network(self.shape, self.parameters)
@@ -127,8 +137,9 @@ class LanguageModel:
         for start in range(0, len(windows), WINDOWS_SCORED_AT_ONCE):
             batch = slice(start, start + WINDOWS_SCORED_AT_ONCE)
             inputs, targets, is_real = windows[batch]
-            of_class = network.log_probabilities(inputs, self.classes[targets])
-            by_window[batch] = np.einsum("nt,nt->n", of_class + self.log_shares[targets], is_real)
+            turns = self.trees.turns(targets)
+            of_ids = network.log_probabilities(inputs, self.classes[targets], turns)
+            by_window[batch] = np.einsum("nt,nt->n", of_ids, is_real)
         return np.bincount(windows.owners, by_window) / math.log(10)
 
 
@@ -139,29 +150,38 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     broadcast model's size is fixed by its shape and the tokenizer. Columns stored beside the ids
     are passed through.
     """
-    arrays = model.parameters, model.classes, model.log_shares
-    shared = corpus.rows.sparkSession.sparkContext.broadcast(arrays)
-    shape, n_ids = model.shape, corpus.n_ids
+    shared, n_ids = corpus.rows.sparkSession.sparkContext.broadcast(model), corpus.n_ids
 
     @F.arrow_udf("double")
     def score(packed: pa.Array) -> pa.Array:
-        local = LanguageModel(shape, *shared.value)
-        runs = [local.log10_probabilities(*run) for run in _unpacked(packed, n_ids)]
+        runs = [shared.value.log10_probabilities(*run) for run in _unpacked(packed, n_ids)]
         return pa.array(np.concatenate(runs))
 
     n_subwords = F.expr(f"length(ids) DIV {np.dtype(id_type(n_ids)).itemsize} + 1")
     return corpus.rows.withColumns({"n_subwords": n_subwords, "score": score("ids")}).drop("ids")
 
 
+def _descend(
+    table: np.ndarray, numbers: np.ndarray, slopes: np.ndarray, rates: np.ndarray, left: float
+) -> None:
+    """Move the numbered rows of a table against their slopes, each by its own rate."""
+    columns = np.ascontiguousarray(slopes.reshape(-1, table.shape[1]).T)
+    # Copies of a text make the network very sure of itself, and its errors then very steep.
+    steepness = max(1, math.sqrt(np.vdot(columns, columns) / max(len(numbers), 1)))
+    columns *= -left / steepness * rates.take(numbers)
+    add_rows(table, numbers, columns)
+
+
 def _learn(
     training: Training,
     classes: np.ndarray,
+    trees: IdTrees,
     shares: np.ndarray,
     round_no: int,
     parameters: np.ndarray,
     packed: pa.Array,
 ) -> None:
-    """One shuffled pass over documents: Adam for the matrices, clipped steps for embeddings."""
+    """One shuffled pass over documents: Adam for the matrices, clipped steps for ids and forks."""
     shape, n_ids = training.shape, len(classes) - 1
     data, offsets = utf8_buffer(packed)
     ids = data.view(id_type(n_ids))
@@ -169,22 +189,21 @@ def _learn(
     order = np.random.default_rng([training.seed, round_no]).permutation(len(windows))
     # ``add.at`` leaves its fast path unless types are identical, and an unpickled one is a copy.
     network = Network(shape, parameters.view(np.float32))
-    # An id that fills much of every batch takes smaller steps, as it would under Adagrad.
+    # An id or fork that fills much of every batch takes smaller steps, as it would under Adagrad.
     per_batch = shares * WINDOWS_PER_BATCH * shape.stride
     id_rates = (training.embedding_rate / np.sqrt(1 + per_batch)).astype(np.float32)
+    fork_rates = (training.fork_rate / np.sqrt(1 + trees.fork_shares(per_batch))).astype(np.float32)
     mean = square = np.zeros(len(network.dense))
     for step, start in enumerate(range(0, len(order), WINDOWS_PER_BATCH), 1):
         inputs, targets, is_real = windows[order[start : start + WINDOWS_PER_BATCH]]
-        d_dense, d_context = network.gradients(inputs, classes[targets], is_real)
+        turns = trees.turns(targets)
+        d_dense, d_context, d_forks = network.gradients(inputs, classes[targets], is_real, turns)
         left = 1 - (round_no + start / len(order)) / training.rounds
         mean, square = 0.9 * mean + 0.1 * d_dense, 0.99 * square + 0.01 * d_dense**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         network.dense -= left * training.dense_rate * direction
-        # Copies of a text make the network very sure of itself, and its errors then very steep.
-        steepness = max(1, math.sqrt(np.vdot(d_context, d_context) / inputs.size))
-        rates = -left / steepness * id_rates.take(inputs.ravel())
-        for column, d_column in zip(network.embeddings.T, d_context.reshape(-1, shape.width).T):
-            np.add.at(column, inputs.ravel(), rates * d_column)
+        _descend(network.embeddings, inputs.ravel(), d_context, id_rates, left)
+        _descend(network.forks, turns.forks, d_forks, fork_rates, left)
 
 
 def train_language_model(corpus: EncodedCorpus, training: Training = Training()) -> LanguageModel:
@@ -195,11 +214,13 @@ def train_language_model(corpus: EncodedCorpus, training: Training = Training())
     class_shares = np.bincount(classes, shares)
     class_logits = np.log(class_shares * shape.n_classes)
     parameters = Network.initial(shape, len(counts), class_logits, training.seed)
+    untrained = LanguageModel(shape, parameters, classes, np.log(shares / class_shares[classes]))
+    shared = corpus.rows.sparkSession.sparkContext.broadcast((classes, untrained.trees, shares))
     part_bytes = 2 * training.shard_ids * np.dtype(id_type(corpus.n_ids)).itemsize
 
     def learn_shard(round_no: int, state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for packed in gathered((batch["ids"] for batch in batches), part_bytes):
-            _learn(training, classes, shares, round_no, state, packed)
+            _learn(training, *shared.value, round_no, state, packed)
 
     n_shards = math.ceil(counts.sum() / training.rounds / training.shard_ids)
     round_of = F.pmod(F.xxhash64(*KEY, F.lit(training.seed)), training.rounds)
@@ -211,4 +232,5 @@ def train_language_model(corpus: EncodedCorpus, training: Training = Training())
             parameters,
             partial(learn_shard, round_no),
         )
-    return LanguageModel(shape, parameters, classes, np.log(shares / class_shares[classes]))
+    shared.destroy()
+    return replace(untrained, parameters=parameters)

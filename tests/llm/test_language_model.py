@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sectorflow.llm.attention import Network, Shape, Windows
+from sectorflow.llm.attention import MIN_VARIANCE, Network, Shape, Windows
 from sectorflow.llm.batches import gathered
 from sectorflow.llm.language_model import (
     EncodedCorpus,
@@ -20,7 +20,7 @@ from sectorflow.llm.language_model import (
 from sectorflow.llm.queries import language_model_scores
 from sectorflow.llm.unigrams import UnigramModel
 from tests.llm.texts import ODD_ROWS, documents, lower_ascii, prose, words_of
-from tests.support import as_tuples, assert_rows
+from tests.support import as_tuples, assert_rows, table
 
 SHAPE = Shape(width=3, stride=4, overlap=2, n_classes=3)
 CLASSES = np.array([0, 1, 1, 2, 2, 2])
@@ -46,8 +46,12 @@ def plain_score(model, ids):
         by_distance = network.position_bias[: len(seen)][::-1]
         attention = softmax(seen @ (seen[-1] @ network.query) + by_distance)
         hidden = seen[-1] + attention @ seen @ network.value
+        normed = (hidden - hidden.mean()) / math.sqrt(hidden.var() + MIN_VARIANCE)
+        hidden += np.maximum(network.widen @ normed + network.inner_bias, 0) @ network.narrow
         of_class = softmax(network.output @ hidden + network.class_bias)[CLASSES[target]]
-        total += math.log10(of_class * math.exp(model.log_shares[target]))
+        _, forks, sides, priors = model.trees.turns(np.array([target]))
+        of_turns = 1 / (1 + np.exp(-sides * (network.forks[forks] @ hidden + priors)))
+        total += math.log10(of_class * of_turns.prod())
     return total
 
 
@@ -61,18 +65,40 @@ def test_batched_windows_score_each_id_once_from_its_past_only(model):
 
 def test_gradients_equal_finite_differences(model):
     inputs, targets, is_real = Windows(np.arange(9) % END, np.array([0, 6, 9]), END, SHAPE)[:]
+    classes, turns = CLASSES[targets], model.trees.turns(targets)
 
     def loss(parameters):
         network = Network(SHAPE, parameters)
-        return -network.log_probabilities(inputs, CLASSES[targets])[is_real].sum()
+        return -network.log_probabilities(inputs, classes, turns)[is_real].sum()
 
     at = model.parameters
-    d_dense, d_context = Network(SHAPE, at).gradients(inputs, CLASSES[targets], is_real)
+    d_dense, d_context, d_turns = Network(SHAPE, at).gradients(inputs, classes, is_real, turns)
     d_embeddings = np.zeros((len(CLASSES), SHAPE.width))
     np.add.at(d_embeddings, inputs, d_context)
+    d_forks = np.zeros((len(CLASSES) - SHAPE.n_classes, SHAPE.width))
+    np.add.at(d_forks, turns.forks, d_turns)
     steps = np.eye(len(model.parameters)) * 1e-5
     slopes = [(loss(at + step) - loss(at - step)) / 2e-5 for step in steps]
-    assert [*d_dense, *d_embeddings.ravel()] == pytest.approx(slopes, abs=1e-3)
+    assert [*d_dense, *d_embeddings.ravel(), *d_forks.ravel()] == pytest.approx(slopes, abs=1e-3)
+
+
+def test_all_ids_share_a_probability_of_one_in_every_context(model):
+    network, inputs = Network(SHAPE, model.parameters), np.array([[0, 1, 2, 3, 4, 0]])
+    every_id = [np.full((1, SHAPE.stride), target) for target in range(len(CLASSES))]
+    by_id = [network.log_probabilities(inputs, CLASSES[t], model.trees.turns(t)) for t in every_id]
+    assert np.exp(by_id).sum(axis=0) == pytest.approx(1)
+
+
+def test_the_context_decides_between_ids_of_one_class(spark):
+    # Made-up documents that count in a circle, so that all ids are equally frequent.
+    circle = np.arange(200, dtype="<u2")
+    rows = [(number, 0, np.roll(circle, number).tobytes()) for number in range(3000)]
+    packed = table(spark, "doc_id bigint, text_hash bigint, ids binary", rows)
+    corpus = EncodedCorpus(packed, len(circle))
+    trained = train_language_model(corpus, Training(rounds=1, min_shards=1))
+    (score,) = trained.log10_probabilities(circle, np.array([0, len(circle)]))
+    with_every_class_known = trained.log_shares[circle].sum() / math.log(10)
+    assert score > with_every_class_known / 2
 
 
 def test_training_beats_id_frequencies_on_unseen_text_whatever_the_layout(spark, byte_tokenizer):
