@@ -1,16 +1,17 @@
 """Serving a whole queue of sector requests at once, with no loop over requests.
 
 A request is cut into *legs*: one per named partner, or a single one for the whole world. Trade
-is reduced once to weights per leg, product and sector. A request then costs only its own sector
-rows and its scenario's rates, and requests that share a leg and a scenario share that work too.
+is reduced once to weights per product and class, and to totals per leg and sector. Requests of one
+map and year are then dealt to *batches* of a bounded size. A batch receives each leg's totals once,
+however many of its requests have that leg, and merges them where they lie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorflow.functions.numbers import finite, sums, weighted_avg
 from sectorflow.operators.allocation import assign_sectors
-from sectorflow.operators.fan_out import salted_join
+from sectorflow.operators.fan_out import salted_join, spread
 from sectorflow.operators.join_sides import broadcast_if_small, shuffled
 from sectorflow.operators.tariffs import flag_exempt
 from sectorflow.plans.documents import nest_results
@@ -18,22 +19,34 @@ from sectorflow.plans.inputs import SectorInputs
 from sectorflow.plans.schedules import UNIFORM_RATE
 from sectorflow.plans.weights import class_weights
 from sectorflow.quality.requests import check_requests, record_refusals
-from sectorflow.schemas import PARTNER_GROUP, SECTOR_KEY, WORLD
+from sectorflow.schemas import PARTNER_GROUP, PARTNER_KEY, SECTOR_KEY, WORLD
+from sectorflow.session import task_count
 from sectorflow.sources.mappings import sector_maps
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import save, store
 
 LEG = ["map_file", "year", "partner_name"]
+RUN = ["scenario_id", *LEG]
+BATCH = ["map_file", "year", "batch"]
+FIGURES = ["trade_value", "weight", "liable_weight"]
+
+LEGS_PER_BATCH = 2048
+LEGS_PER_TASK = 4 * LEGS_PER_BATCH
 
 # The partner of a world leg. Cleaning drops lines without a name, so no real partner has it.
 EVERY_PARTNER = ""
+# A partner's weights are the same under every map. The world's are not.
+WEIGHED_UNDER = f"if(partner_name = '{EVERY_PARTNER}', map_file, '') AS weighed_under"
 
 
 def _legs(accepted: DataFrame) -> DataFrame:
-    return accepted.selectExpr(
+    n_batches = F.expr(f"ceil(sum(size(names)) / {LEGS_PER_BATCH}) AS n_batches")
+    sizes = accepted.groupBy("map_file", "year").agg(n_batches)
+    return accepted.join(sizes, ["map_file", "year"]).selectExpr(
         "request_id",
         "map_file",
         "year",
+        "pmod(xxhash64(request_id), n_batches) AS batch",
         f"explode(if(is_world, array('{EVERY_PARTNER}'), array_distinct(names))) AS partner_name",
         "scenario_id",
         "exempt_intermediates",
@@ -54,33 +67,41 @@ def _with_world_weights(pieces: DataFrame) -> DataFrame:
     return pieces.join(scaled, key, "left").withColumn("weight", F.expr("weight * nvl(scale, 1)"))
 
 
-def _leg_products(
-    legs: DataFrame, trade: DataFrame, concordance: DataFrame, maps: DataFrame
+def _leg_pieces(
+    needed: DataFrame, trade: DataFrame, concordance: DataFrame, sectors: DataFrame
 ) -> DataFrame:
-    """Value and weight of every product and sector, for the legs that some request needs.
+    """Value and weight of every product and class: once per partner, and the world's per map.
 
-    A flow meets only the maps under which it is asked for, and is summed in the same stage.
+    A flow meets only the maps under which the world is asked for, and is summed in the same stage.
     """
-    needed = broadcast_if_small(materialize(legs.select(LEG).distinct()))
-    pieces = materialize(class_weights(trade.join(needed, "year", "left_semi"), concordance))
-    sectors = assign_sectors(concordance, maps, ["map_file"])
+    # With each partner's flows together, its sector totals are complete before they are shuffled.
+    flows = spread(trade.join(needed, "year", "left_semi"), *PARTNER_KEY)
+    pieces = materialize(class_weights(flows, concordance))
+    key, liable = [*PARTNER_KEY, "product_code", "cpc"], "if(is_exempt, 0D, weight)"
     for_world = needed.where(F.col("partner_name") == EVERY_PARTNER).drop("partner_name")
-    own = pieces.join(needed, ["year", "partner_name"]).join(sectors, ["map_file", "cpc"])
-    world = _with_world_weights(pieces.join(for_world, "year").join(sectors, ["map_file", "cpc"]))
-    return (
-        own.unionByName(world.withColumn("partner_name", F.lit(EVERY_PARTNER)).drop("scale"))
-        .groupBy(*LEG, "indicator", "sam", "product_code")
-        .agg(
-            *sums("trade_value", "weight"),
-            F.expr("sum(if(is_exempt, 0D, weight)) AS liable_weight"),
-        )
+    world = (
+        _with_world_weights(pieces.join(for_world, "year").join(sectors, ["map_file", "cpc"]))
+        .withColumn("partner_name", F.lit(EVERY_PARTNER))
+        .groupBy("weighed_under", *key)
+        .agg(*sums("trade_value", "weight"), F.expr(f"sum({liable}) AS liable_weight"))
     )
+    own = pieces.withColumns({"weighed_under": F.lit(""), "liable_weight": F.expr(liable)})
+    return own.select(world.columns).union(materialize(world))
+
 
+def _sector_sums(rows: DataFrame, key: list[str], figures: list[str], name: str) -> DataFrame:
+    """One row per key, with a map from direction and sector to the summed figures."""
+    # Spark pairs up two maps by hashing if their keys are text, but all against all if structs.
+    entry = F.struct(F.to_json(F.array("indicator", "sam")), F.struct(*figures))
+    summed = rows.groupBy(*key, "indicator", "sam").agg(*sums(*figures))
+    return summed.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
 
-def _scenario_points(legs: DataFrame, products: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Rate times weight, summed per scenario, leg and sector, with and without the exemption."""
-    run = ["scenario_id", *LEG]
-    runs = materialize(legs.select(run).distinct())
+
+def _scenario_points(
+    legs: DataFrame, pieces: DataFrame, sectors: DataFrame, scenarios: DataFrame, n_tasks: int
+) -> DataFrame:
+    """Per scenario and leg, each sector's rate times weight, with and without the exemption."""
+    runs = materialize(legs.select(RUN).distinct())
     in_use = broadcast_if_small(runs.select("scenario_id"))
     # An accepted scenario lists only the world and one request's partners, each once per product.
     rates = (
@@ -89,16 +110,38 @@ def _scenario_points(legs: DataFrame, products: DataFrame, scenarios: DataFrame)
         .groupBy("scenario_id", "indicator", "product_code")
         .agg(F.expr("map_from_entries(collect_list((partner_name, value))) AS rates"))
     )
-    return (
+    flow = ["product_code", "weighed_under", *PARTNER_KEY]
+    points = (
         salted_join(runs, rates, ["scenario_id"])
-        .selectExpr("* EXCEPT (rates)", f"coalesce(rates[partner_name], rates['{WORLD}']) AS rate")
+        .withColumn("rate", F.expr(f"coalesce(rates[partner_name], rates['{WORLD}'])"))
         .where("rate != 0")
-        .join(shuffled(products), ["product_code", "indicator", *LEG])
-        .groupBy(*run, "indicator", "sam")
-        .agg(
-            F.expr("sum(rate * weight) AS points"),
-            F.expr("sum(rate * liable_weight) AS liable_points"),
-        )
+        .selectExpr("* EXCEPT (rates)", WEIGHED_UNDER)
+        .repartition(n_tasks, *flow)
+        .join(shuffled(pieces.repartition(n_tasks, *flow)), flow)
+        .join(sectors, ["map_file", "cpc"])
+        .selectExpr("*", "rate * weight AS points", "rate * liable_weight AS liable_points")
+        .repartition(n_tasks, *RUN)
+    )
+    return _sector_sums(points, RUN, ["points", "liable_points"], "rated")
+
+
+def _leg_rows(legs: DataFrame, totals: DataFrame, rated: DataFrame, n_tasks: int) -> DataFrame:
+    """Value and tariff per leg of a request and sector, spelled out only within each batch."""
+    copies = salted_join(legs.select("batch", *LEG).distinct(), totals, LEG)
+    of_leg = F.first("totals", ignorenulls=True).over(Window.partitionBy("batch", *LEG))
+    points = f"""CASE WHEN scenario_id IS NULL
+                      THEN {UNIFORM_RATE} * if(exempt_intermediates, liable_weight, weight)
+                      ELSE if(exempt_intermediates, liable_points, points) END"""
+    paired = "map_zip_with(totals, nvl(rated, map()), (sector, traded, taxed) -> (traded, taxed))"
+    return (
+        legs.join(shuffled(rated), RUN, "left")
+        .unionByName(copies, allowMissingColumns=True)
+        .repartition(n_tasks, *BATCH)
+        .withColumn("totals", of_leg)
+        .where("is_alone IS NOT NULL")
+        .selectExpr(*legs.columns, f"explode({paired}) AS (sector, figures)")
+        .select(*legs.columns, "sector", "figures.traded.*", "figures.taxed.*")
+        .withColumn("tariff", F.expr(f"coalesce(try_divide({points}, weight), 0D)"))
     )
 
 
@@ -110,28 +153,26 @@ def answer_requests(
     scenarios: DataFrame,
 ) -> DataFrame:
     """Sector rows per ``request_id``, from the trade table with ``is_exempt``."""
-    legs = _legs(accepted)
-    products = materialize(_leg_products(legs, trade, concordance, maps))
-    sectors = products.groupBy(*LEG, "indicator", "sam").agg(
-        *sums("trade_value", "weight", "liable_weight")
-    )
-    rated = _scenario_points(legs, products, scenarios)
-    points = f"""CASE WHEN scenario_id IS NULL
-                      THEN {UNIFORM_RATE} * if(exempt_intermediates, liable_weight, weight)
-                      ELSE if(exempt_intermediates, liable_points, points) END"""
-    leg_rows = (
-        salted_join(legs, sectors, LEG)
-        .join(shuffled(rated), ["scenario_id", "sam", "indicator", *LEG], "left")
-        .withColumn("tariff", F.expr(f"coalesce(try_divide({points}, weight), 0D)"))
-        .withColumn("partner_name", F.col("label"))
-    )
+    legs = materialize(_legs(accepted))
+    # A longer queue means more tasks rather than larger ones, which would spill.
+    n_tasks = max(task_count(legs.sparkSession), legs.count() // LEGS_PER_TASK)
+    needed = broadcast_if_small(materialize(legs.selectExpr(*LEG, WEIGHED_UNDER).distinct()))
+    claimed = assign_sectors(concordance, maps, ["map_file"]).select("map_file", "cpc", "sam")
+    sectors = broadcast_if_small(materialize(claimed))
+    pieces = _leg_pieces(needed, trade, concordance, sectors)
+    asked_for = pieces.join(needed, ["weighed_under", "year", "partner_name"])
+    totals = _sector_sums(asked_for.join(sectors, ["map_file", "cpc"]), LEG, FIGURES, "totals")
+    rated = _scenario_points(legs, pieces, sectors, scenarios, n_tasks)
+    leg_rows = _leg_rows(legs, totals, rated, n_tasks)
     # A lone leg is already the answer; merging it would zero the tariff of a negative total.
     merged = weighted_avg("tariff", "trade_value")
     tariff = F.when(F.col("is_alone"), F.max("tariff")).otherwise(merged)
     return (
-        leg_rows.groupBy("request_id", *SECTOR_KEY, "is_alone")
+        leg_rows.groupBy("request_id", *BATCH, "label", "sector", "is_alone")
         .agg(F.expr("sum(trade_value) AS trade_value"), tariff.alias("tariff"))
-        .drop("is_alone")
+        .withColumn("sector", F.from_json("sector", "array<string>"))
+        .selectExpr("*", "sector[0] AS indicator", "label AS partner_name", "sector[1] AS sam")
+        .select("request_id", *SECTOR_KEY, "trade_value", "tariff")
     )
 
 
@@ -147,7 +188,8 @@ def serve_requests(
 
     Writes ``refusals``, ``rows`` and ``documents`` under ``folder``. The last has one line per
     accepted request, ``{"request_id": ..., "document": ...}``, as a file each would mean millions
-    of small files. A rerun replaces all three, so no request is ever answered twice.
+    of small files. Its files are gzipped, since documents repeat their field names and the list of
+    intermediates. A rerun replaces all three, so no request is ever answered twice.
     """
     trade = materialize(inputs.trade())
     checked = materialize(check_requests(requests, trade, scenarios, map_documents))
@@ -161,5 +203,5 @@ def serve_requests(
 
     documents = nest_results(accepted.select("request_id"), rows, intermediates)
     line = F.format_string('{"request_id":%d,"document":%s}', "request_id", "body")
-    save(documents.select(line), f"{folder}/documents", "text")
+    save(documents.select(line), f"{folder}/documents", "text", compression="gzip")
     return rows

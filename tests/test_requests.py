@@ -1,11 +1,15 @@
 """What serving and checking a queue of requests leaves on disk."""
 
 import json
+import re
 
 from sectorflow import Landing, schemas
+from sectorflow.plans.batch import answer_requests
 from sectorflow.plans.queries import sector_request_batch
 from sectorflow.quality.requests import check_requests
 from sectorflow.quality.schedules import ScenarioAudit
+from sectorflow.sources.mappings import held_document, sector_maps
+from sectorflow.sources.scratch import materialize
 from tests.support import as_tuples, assert_rows, defined, table
 
 SCENARIOS = f"scenario_id bigint, {schemas.SCHEDULE}"
@@ -25,6 +29,34 @@ def test_a_rerun_leaves_each_request_once(spark, sample_dir, tmp_path):
     )
     refusals = spark.read.parquet(f"{tmp_path}/refusals").where("message IS NOT NULL")
     assert_rows(refusals.drop("message"), [item for item in status.items() if item[1] != "ok"])
+    stored_bytes = sum(part.stat().st_size for part in (tmp_path / "documents").iterdir())
+    assert stored_bytes < len(json.dumps(lines)) / 3
+
+
+def test_a_long_queue_is_answered_without_shuffling_its_sector_rows(spark, capsys):
+    codes = [f"{number:05d}" for number in range(20)]
+    flows = [("Imports", 2023, "A", code, 1.0) for code in codes]
+    flows += [("Imports", 2023, "B", code, 3.0) for code in codes]
+    maps = sector_maps(held_document(spark, {f'"{code}"': [code] for code in codes}))
+    accepted = spark.range(3000).selectExpr(
+        *("id AS request_id", "array('A', 'B') AS names", "false AS is_world", "2023L AS year"),
+        *("nullif(id % 2, 0) AS scenario_id", "'map' AS map_file", "true AS exempt_intermediates"),
+    )
+    answers = answer_requests(
+        materialize(accepted),
+        table(spark, schemas.TRADE, flows).selectExpr("*", "false AS is_exempt"),
+        table(spark, schemas.CONCORDANCE, [(code, code) for code in codes]),
+        maps.drop("map_file").selectExpr("*", "'map' AS map_file"),
+        table(spark, SCENARIOS, [(1, "Imports", "A", code, 8.0) for code in codes]),
+    )
+    assert sorted(answers.collect()) == [
+        (request, "Imports", 2023, "AGG_COUNTRY", f'"{code}"', 4.0, 2.0 if request % 2 else 100.0)
+        for request in range(3000)
+        for code in codes
+    ]
+    answers.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, counts)) < 3000 * len(codes) / 4
 
 
 def test_refusals_name_the_offending_values(spark, odd_dir):
